@@ -70,6 +70,9 @@ class Step:
         return Step.from_number(self.number + 1)
 
 
+END_OF_TIME = Step(date.max, SALES.priority).following()
+
+
 def step_date(step: str = "step") -> str:
     """SQL for the business date of a step."""
     return f"date_from_unix_date(shiftright({step}, {_PRIORITY_BITS}))"

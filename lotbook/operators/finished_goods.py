@@ -6,7 +6,7 @@ Running totals tell where in that queue each request is served; no row-by-row sc
 
 from pyspark.sql import DataFrame
 
-from lotbook.activities import REWORK, SALES, is_step_of, step_date
+from lotbook.activities import REWORK, SALES, is_step_of, step_activity, step_date
 from lotbook.functions.amounts import amount
 from lotbook.functions.sql import literal
 from lotbook.operators.ordering import OrderedGroups, count_through
@@ -118,6 +118,7 @@ def unit_shortages(queue: DataFrame) -> DataFrame:
         f"{step_date()} AS short_date",
         f"{amount('wanted')} AS wanted",
         f"{amount('wanted - served')} AS missing",
+        f"{step_activity()} AS activity",
     )
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.activities import PURCHASE, SALES, is_step_of, step_date
+from lotbook.activities import PURCHASE, SALES, is_step_of, step_activity, step_date
 from lotbook.functions.amounts import amount
 from lotbook.functions.sql import literal
 from lotbook.operators.catalogue import with_components
 from lotbook.operators.fifo import allocate_lots
 from lotbook.operators.finished_goods import SALE_DETAILS, torn_down
+from lotbook.operators.skew import Dimension
 from lotbook.rules import DEFAULT_RULES, Rules
 
 
@@ -145,6 +146,7 @@ def lot_shortages(lot_draws: DataFrame) -> DataFrame:
         f"{step_date()} AS short_date",
         "need AS wanted",
         "qty AS missing",
+        f"{step_activity()} AS activity",
     )
 
 
@@ -165,9 +167,15 @@ def apply_to_lots(lots: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def resold_goods(rows: DataFrame, items: Dimension, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows whose ``item`` is sold as it was bought, with its ``subcategory`` added."""
+    is_resold = f"subcategory = {literal(rules.resale_subcategory)}"
+    return items.attach(rows, "subcategory").where(is_resold)
+
+
 def resale_fifo(receipts: DataFrame, resales: DataFrame) -> DataFrame:
     """Split resale lines over purchase lots as if production used none of them."""
-    draws = resales.select("item", "step", "seq", "qty", "return_step")
+    draws = resales.selectExpr("item", "step", "seq", "qty", "int(NULL) AS return_step")
     return allocate_lots(receipts, draws).selectExpr(
         "seq AS row_no", "item", "lot_id AS purchase_id", f"{step_date()} sales_date", "qty", "cost"
     )

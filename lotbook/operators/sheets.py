@@ -1,5 +1,7 @@
 """Turning the hand-kept activity sheets into typed, long tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from lotbook.activities import COUNT, PRODUCTION, PURCHASE, REWORK, SALES, Activity
@@ -10,6 +12,7 @@ from lotbook.operators.ordering import top_row_per_key
 from lotbook.operators.skew import Dimension
 from lotbook.rules import DEFAULT_RULES, Rules
 from lotbook.sources.schemas import CELLS_COLUMN, CELLS_TYPE, SOURCE_FIELDS, column_names
+from lotbook.sources.tables import Sources
 
 # Submissions with the same id and date are one request; one without an id stands alone.
 REWORK_REQUEST_KEY = ("rework_id", "rework_date", "IF(rework_id IS NULL, row_no, NULL)")
@@ -30,6 +33,16 @@ def is_dated(day: str, rules: Rules = DEFAULT_RULES) -> str:
     return f"{day} > {literal(rules.opening_date)}"
 
 
+def dated_through(sources: Sources, day: date) -> Sources:
+    """The sources without the activity that took place after ``day``."""
+    return sources.where_activity(lambda activity: f"{business_date(activity)} <= {literal(day)}")
+
+
+def entered_through(sources: Sources, day: date) -> Sources:
+    """The sources as they were at the end of ``day``, before any later row was typed."""
+    return sources.where_activity(lambda activity: f"{entry_day(activity)} <= {literal(day)}")
+
+
 def dated(sheet: DataFrame, activity: Activity, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows that can be posted, with their date column typed and ``entered_at`` in UTC."""
     day = activity.date_column
@@ -97,10 +110,14 @@ def unpivot_sales(
     )
 
 
+def filled_lines(sales_sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The lines with anything typed in their cells: the event's columns, ``item`` and ``qty``."""
+    return _sales_lines(sales_sheet, "cell.item IS NOT NULL AND cell.qty IS NOT NULL", rules)
+
+
 def sold_lines(sales_sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The lines that sold something: the event's columns, ``item`` and a positive ``qty``."""
-    filled_cell = "cell.item IS NOT NULL AND cell.qty IS NOT NULL"
-    return _sales_lines(sales_sheet, filled_cell, rules).where("qty > 0")
+    """The ``filled_lines`` that sold something."""
+    return filled_lines(sales_sheet, rules).where("qty > 0")
 
 
 def unpivot_counts(count_sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

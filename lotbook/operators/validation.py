@@ -1,5 +1,7 @@
 """Checking raw sheet rows, so that the people who keep the sheets can correct them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from lotbook.activities import COUNT, PRODUCTION, PURCHASE, REWORK, SALES, Activity
@@ -45,6 +47,12 @@ _MENTIONED_ITEMS = {
 }
 
 
+def failed_checks(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+    """Repeat each row for every ``problem`` whose SQL test it meets; clean rows are dropped."""
+    found = ", ".join(f"IF({test}, {literal(problem)}, NULL)" for problem, test in checks.items())
+    return rows.selectExpr("*", f"explode(array({found})) AS problem").where("problem IS NOT NULL")
+
+
 def _narrow(sheet: DataFrame, activity: Activity) -> DataFrame:
     return pack_cells(sheet, activity) if activity.table in WIDE_SHEETS else sheet
 
@@ -63,16 +71,11 @@ def _failing_rows(
     if items and activity is REWORK:
         rows = items.attach(rows, "true AS _is_known", on="output_item")
         checks["unknown_output"] = "_is_known IS NULL"
-    found = ", ".join(f"IF({test}, {literal(problem)}, NULL)" for problem, test in checks.items())
-    return (
-        rows.selectExpr("*", f"explode(array({found})) AS problem")
-        .where("problem IS NOT NULL")
-        .selectExpr(
-            f"{literal(activity.table)} AS source",
-            f"{activity.id_column} AS row_id",
-            "problem",
-            f"{raw_values} AS raw_values",
-        )
+    return failed_checks(rows, checks).selectExpr(
+        f"{literal(activity.table)} AS source",
+        f"{activity.id_column} AS row_id",
+        "problem",
+        f"{raw_values} AS raw_values",
     )
 
 

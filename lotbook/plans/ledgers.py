@@ -62,11 +62,15 @@ class Ledgers:
         """One row per kind of product and supply that it takes."""
         return catalogue.unpivot_bom(self.sources["bill_of_materials"], self.rules)
 
+    @once
+    def step_totals(self) -> DataFrame:
+        """Row count and fingerprint per step."""
+        return stage(steps.step_totals(self.sources, self.rules))
+
     @once
     def steps(self) -> DataFrame:
         """The numbered steps."""
-        totals = steps.step_totals(self.sources, self.rules)
-        return stage(steps.number_steps(totals.drop("fingerprint")))
+        return steps.number_steps(self.step_totals)
 
     @once
     def purchases(self) -> DataFrame:
@@ -144,7 +148,7 @@ class Ledgers:
     @once
     def batches(self) -> DataFrame:
         """The ``fates`` with each batch's cost."""
-        return stage(costing.cost_batches(self.fates, self.lot_movements))
+        return stage(self._costed_batches())
 
     @once
     def movements(self) -> DataFrame:
@@ -210,10 +214,14 @@ class Ledgers:
         return stock.inventory_history(self._opening_stock(), changes, numbered_steps)
 
     @once
-    def current_inventory(self) -> DataFrame:
+    def balances(self) -> DataFrame:
         """Stock per item and lot after all activity."""
-        balances = stock.closing_stock(self.stock_changes, self.stocked_items, self.rules)
-        return stock.current_inventory(balances, self.items)
+        return stock.closing_stock(self.stock_changes, self.stocked_items, self.rules)
+
+    @once
+    def current_inventory(self) -> DataFrame:
+        """The ``balances`` with each item's attributes."""
+        return stock.current_inventory(self.balances, self.items)
 
     def _runs_on_offer(self) -> DataFrame:
         return production.unit_runs(self.units)
@@ -224,5 +232,8 @@ class Ledgers:
     def _receipts(self) -> DataFrame:
         return purchase_lots.lot_receipts(self._lots_before_draws())
 
+    def _costed_batches(self) -> DataFrame:
+        return costing.cost_batches(*self.gather("fates", "lot_movements"))
+
     def _opening_stock(self) -> DataFrame:
         return stock.opening_stock(self.stocked_items, self.rules)

@@ -85,8 +85,8 @@ class once(Generic[T]):
     def __get__(self, instance: Any, owner: type | None = None) -> T:
         if instance is None:
             return self
-        name, values = self._compute.__name__, vars(instance)
-        with values.setdefault(f"_{name}_lock", threading.Lock()):
+        name, values = self._compute.__qualname__, vars(instance)
+        with values.setdefault(f"{name}.lock", threading.Lock()):
             if name not in values:
                 values[name] = self._compute(instance)
         return values[name]

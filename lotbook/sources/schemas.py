@@ -1,4 +1,4 @@
-"""Declared columns of the source tables, and the spreadsheet headers they go by."""
+"""Declared columns of the source tables and of the books, with their spreadsheet headers."""
 
 from typing import NamedTuple
 
@@ -111,6 +111,115 @@ SOURCE_FIELDS: dict[str, tuple[Field, ...]] = {
     ),
 }
 
+_ENTERED_AT = Field("entered_at", "timestamp_ntz", "Timestamp")
+_ITEM = Field("item", "string", "Item")
+_ITEM_ATTRIBUTES = SOURCE_FIELDS["item_master"][2:]
+_PURCHASE_ID = Field("purchase_id", "bigint", "Purchase_ID")
+_BATCH_ID = Field("batch_id", "bigint", "Batch_ID")
+_COST = Field("cost", "decimal(18,4)", "Cost")
+
+# The nine tables of the books. The headers are those that the dashboards expect in an export.
+BOOK_FIELDS: dict[str, tuple[Field, ...]] = {
+    "item_dimension": (
+        Field("item", "string", "Key"),
+        *_ITEM_ATTRIBUTES,
+        Field("stock_kind", "string"),
+    ),
+    "event_ledger": (
+        _ROW_NO,
+        Field("event_id", "bigint", "Event_ID"),
+        _ENTERED_AT,
+        Field("sales_date", "date", "Date of Sales"),
+        Field("event_name", "string", "Event Name"),
+        Field("city", "string", "Location (City)"),
+        Field("total_sales", "string", "Total Sales($)"),
+        Field("tabling_costs", "string", "(Total) Tabling and Additional Costs ($)"),
+        Field("event_notes", "string", "Event Notes (weather, etc)"),
+    ),
+    "purchase_ledger": (
+        _PURCHASE_ID,
+        _ENTERED_AT,
+        Field("purchase_date", "date", "Date of Purchase"),
+        Field("invoice", "string", "Invoice / Purchase Orders"),
+        _ITEM,
+        Field("qty", "decimal(18,4)", "Quantity Bought"),
+        _COST,
+        Field("price_each", "string", "Price (each)"),
+        Field("subtotal", "string", "Subtotal"),
+        Field("status", "string", "Status"),
+        Field("qty_left", "decimal(18,4)"),
+    ),
+    "production_ledger": (
+        _BATCH_ID,
+        _ENTERED_AT,
+        Field("move_date", "date", "Date of Production"),
+        Field("activity", "string"),
+        _ITEM,
+        _PURCHASE_ID,
+        Field("move_type", "string", "Type"),
+        Field("qty", "decimal(18,4)", "Qty Delta"),
+        _COST,
+    ),
+    "production_lots": (
+        _BATCH_ID,
+        _ENTERED_AT,
+        Field("made_date", "date", "Date of Production"),
+        _ITEM,
+        _COST,
+        Field("qty", "bigint", "Qty"),
+        Field("status", "string", "Status"),
+    ),
+    "event_sales_ledger": (
+        Field("sales_id", "bigint", "Sales_ID"),
+        _ROW_NO,
+        _ENTERED_AT,
+        Field("event_id", "bigint", "Event_ID"),
+        Field("sales_date", "date", "Date of Sales"),
+        Field("event_name", "string", "Event Name"),
+        _ITEM,
+        Field("subcategory", "string", "Subcategory"),
+        Field("qty", "decimal(18,4)", "Qty Sold"),
+        _PURCHASE_ID,
+        _BATCH_ID,
+        Field("cost", "decimal(18,4)", "Cost (ea)"),
+    ),
+    "rework_ledger": (
+        _ROW_NO,
+        Field("unit_no", "bigint"),
+        Field("rework_id", "bigint", "Cannibal_ID"),
+        _ENTERED_AT,
+        Field("rework_date", "date", "Date of Cannibalization"),
+        Field("input_item", "string", "Input Item"),
+        Field("input_batch_id", "bigint", "Input Batch ID"),
+        Field("output_item", "string", "Output Item"),
+        Field("output_batch_id", "bigint", "Output Batch ID"),
+        Field("qty", "bigint", "Qty"),
+    ),
+    "current_inventory": (
+        _ENTERED_AT,
+        Field("stock_date", "date", "Date of Inventory"),
+        Field("activity", "string", "Inventory Activity"),
+        _ITEM,
+        *_ITEM_ATTRIBUTES,
+        _PURCHASE_ID,
+        _BATCH_ID,
+        Field("qty", "decimal(18,4)", "Qty in Stock"),
+        _COST,
+    ),
+    "inventory_history": (
+        Field("run_id", "bigint", "Run_ID"),
+        Field("next_run_id", "bigint"),
+        _ENTERED_AT,
+        Field("stock_date", "date", "Date of Inventory"),
+        Field("activity", "string", "Inventory Activity"),
+        _ITEM,
+        _PURCHASE_ID,
+        _BATCH_ID,
+        Field("qty", "decimal(18,4)", "Qty in Stock"),
+        _COST,
+    ),
+}
+
 
 def column_names(fields: tuple[Field, ...]) -> list[str]:
     """The names of ``fields``, in order."""
