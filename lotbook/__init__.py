@@ -1 +1,33 @@
 """Inventory ledgers and first-in-first-out costing on Apache Spark."""
+
+from lotbook.plans.books import (
+    BooksNotFoundError,
+    control_totals,
+    initialize_books,
+    open_books,
+    restore_books,
+)
+from lotbook.plans.ledgers import Ledgers
+from lotbook.plans.posting import PostingRefusedError, build_books, post_books
+from lotbook.rules import Rules
+from lotbook.runtime import session_builder
+from lotbook.sources.csv_export import export_books
+from lotbook.sources.csv_sheets import csv_sources
+from lotbook.sources.tables import Sources
+
+__all__ = [
+    "BooksNotFoundError",
+    "Ledgers",
+    "PostingRefusedError",
+    "Rules",
+    "Sources",
+    "build_books",
+    "control_totals",
+    "csv_sources",
+    "export_books",
+    "initialize_books",
+    "open_books",
+    "post_books",
+    "restore_books",
+    "session_builder",
+]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lotbook.activities import PRODUCTION
+from lotbook.activities import COUNT, PRODUCTION
 from lotbook.operators import finished_goods, stock
 from lotbook.operators.sheets import business_date
 from lotbook.plans.books import EarlierBooks
@@ -64,6 +64,20 @@ class ContinuedLedgers(Ledgers):
         """All finished units, those gone before the cut included."""
         return self._earlier_batches.where("status != 'Active'").union(super().production_lots)
 
+    @once
+    def count_adjustments(self) -> DataFrame:
+        """The counts from the cut on. Their ``book`` starts from the stock as last corrected."""
+        lines, entries, opening = self.gather("count_lines", "stock_entries", "opening_stock")
+        carried = opening.selectExpr("item", f"{COUNT.step('stock_date')} AS step", "qty")
+        return stock.count_adjustments(lines, entries.select(carried.columns).union(carried))
+
+    @once
+    def opening_stock(self) -> DataFrame:
+        """The stored balances, with untouched items opened anew in case the master has changed."""
+        touched = stock.latest_balances(self._earlier["inventory_history"]).where("run_id > 0")
+        adjusted = touched.where("purchase_id IS NULL AND batch_id IS NULL")
+        return touched.unionByName(super().opening_stock.join(adjusted, "item", "left_anti"))
+
     @once
     def balances(self) -> DataFrame:
         """Stock per item and lot after all activity."""
@@ -119,9 +133,3 @@ class ContinuedLedgers(Ledgers):
             "item", "step", "purchase_id AS lot_id", "qty", "cost"
         )
         return super()._receipts().unionByName(returns)
-
-    def _opening_stock(self) -> DataFrame:
-        """The stored balances, with untouched items opened anew in case the master has changed."""
-        touched = stock.latest_balances(self._earlier["inventory_history"]).where("run_id > 0")
-        adjusted = touched.where("purchase_id IS NULL AND batch_id IS NULL")
-        return touched.unionByName(super()._opening_stock().join(adjusted, "item", "left_anti"))

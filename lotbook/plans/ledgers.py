@@ -207,11 +207,16 @@ class Ledgers:
         adjustments = self.count_adjustments
         return stock.stock_changes(self.stock_entries, adjustments, self.items)
 
+    @once
+    def opening_stock(self) -> DataFrame:
+        """The history rows that stock starts from."""
+        return stock.opening_stock(self.stocked_items, self.rules)
+
     @once
     def inventory_history(self) -> DataFrame:
         """The balance of each stock row after every run that touched it."""
         changes, numbered_steps = self.gather("stock_changes", "steps")
-        return stock.inventory_history(self._opening_stock(), changes, numbered_steps)
+        return stock.inventory_history(self.opening_stock, changes, numbered_steps)
 
     @once
     def balances(self) -> DataFrame:
@@ -234,6 +239,3 @@ class Ledgers:
 
     def _costed_batches(self) -> DataFrame:
         return costing.cost_batches(*self.gather("fates", "lot_movements"))
-
-    def _opening_stock(self) -> DataFrame:
-        return stock.opening_stock(self.stocked_items, self.rules)

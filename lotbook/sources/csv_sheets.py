@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.functions.sql import literal
 from lotbook.functions.text import read_id, read_number, trimmed
-from lotbook.operators.ordering import number_rows
+from lotbook.operators.ordering import number_rows, top_row_per_key
 from lotbook.sources.schemas import CELLS_COLUMN, CELLS_TYPE, SOURCE_FIELDS, WIDE_SHEETS
 from lotbook.sources.tables import MissingColumnsError, Sources
 
@@ -29,12 +29,33 @@ def csv_sources(spark: SparkSession, folder: str) -> Sources:
     return Sources(spark, lambda table: read_sheet(spark, f"{folder}/{table}.csv", table))
 
 
+def _located(scan: DataFrame) -> DataFrame:
+    """Add ``_file`` and a rising ``_record``; a multi-line file is always read start to end."""
+    return scan.selectExpr("*", "_metadata.file_path _file", "monotonically_increasing_id() _record")
+
+
 def in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Number the records of a multi-line CSV scan from 1, across its files in name order."""
-    located = scan.selectExpr(
-        "*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _record"
-    )
-    return number_rows(located, ["_file", "_record"], name).drop("_file", "_record")
+    return number_rows(_located(scan), ["_file", "_record"], name).drop("_file", "_record")
+
+
+def _read_by_position(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The headers exactly as typed, and the records with columns named c0, c1 and so on.
+
+    Spark would rename headers that differ only in case, although they are different items.
+    """
+
+    def scan(width: int, header: bool) -> DataFrame:
+        schema = ", ".join(f"c{index} string" for index in range(width))
+        return spark.read.options(**CSV_DIALECT).csv(path, schema, header=header)
+
+    first_record = spark.read.options(**CSV_DIALECT).csv(path).first() or [None]
+    with_headers = scan(len(first_record) + 1, header=False)
+    if len(with_headers.inputFiles()) > 1:
+        headers = top_row_per_key(_located(with_headers), ["_file"], "-_record")
+        if headers.drop("_file", "_record").distinct().count() > 1:
+            raise ValueError(f"the files of {path} differ in their headers")
+    return [header or "" for header in first_record], scan(len(first_record), header=True)
 
 
 def read_sheet(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -44,14 +65,12 @@ def read_sheet(spark: SparkSession, path: str, table: str) -> DataFrame:
     ``row_no`` before anything is shuffled. The item columns of a wide sheet become cells.
     """
     fields = [field for field in SOURCE_FIELDS[table] if field.header]
-    first_record = spark.read.options(**CSV_DIALECT).csv(path).first() or ()
-    headers = [header or "" for header in first_record]
+    headers, scan = _read_by_position(spark, path)
     missing = [f.header for f in fields if f.header not in headers and not f.optional]
     if missing:
         raise MissingColumnsError(path, missing)
 
-    scan = spark.read.options(**CSV_DIALECT).csv(path, header=True, enforceSchema=False)
-    records = in_file_order(scan.toDF(*(f"c{index}" for index in range(len(headers)))), "row_no")
+    records = in_file_order(scan, "row_no")
     columns = [
         f"{_READERS[field.type](f'c{headers.index(field.header)}')} AS {field.name}"
         for field in fields

@@ -149,7 +149,7 @@ class Bookkeeper:
     def _short(self, kind, ref_id, item, wanted, missing):
         if missing:
             demand = {"kind": kind, "ref_id": ref_id, "item": item, "short_date": self.day}
-            self._add("stock_shortages", demand, wanted=wanted, missing=missing)
+            self._add("stock_shortages", demand, **self._step(), wanted=wanted, missing=missing)
 
     def _move_lot(self, move_type, ref_id, lot, qty):
         lot["qty_left"] += qty

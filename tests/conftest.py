@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from lotbook.runtime import session_builder
+from tests.messy import messy_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +35,9 @@ def data_root() -> Path:
 def sample_dir(data_root) -> str:
     """The smallest set of sample tables."""
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory) -> str:
+    """A random business full of odd rows, as Parquet tables."""
+    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(1))

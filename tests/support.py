@@ -9,8 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotbook.sources.schemas import SOURCE_FIELDS, schema_text
+from lotbook.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from lotbook.sources.schemas import BOOK_FIELDS, SOURCE_FIELDS, schema_text
 from lotbook.sources.tables import Sources
+from tests.bookkeeper import Bookkeeper
+
+# Settings under which even tiny tables take the paths meant for huge, skewed ones.
+AS_IF_HUGE = {
+    MAX_GROUP_ROWS: "12",
+    MAX_BROADCAST_BYTES: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
 
 
 def frame(spark, schema, rows) -> DataFrame:
@@ -21,12 +32,16 @@ def frame(spark, schema, rows) -> DataFrame:
     return spark.createDataFrame(table if records else [], struct)
 
 
-def source_frame(spark, table, rows) -> DataFrame:
-    """A source table from dicts. Keys beyond its declared columns become text columns."""
+def _source_schema(table, rows) -> StructType:
     struct = StructType.fromDDL(schema_text(SOURCE_FIELDS[table]))
     for name in sorted({name for row in rows for name in row} - set(struct.names)):
         struct.add(name, "string")
-    return frame(spark, struct, rows)
+    return struct
+
+
+def source_frame(spark, table, rows) -> DataFrame:
+    """A source table from dicts. Keys beyond its declared columns become text columns."""
+    return frame(spark, _source_schema(table, rows), rows)
 
 
 def sources_of(spark, tables) -> Sources:
@@ -85,3 +100,22 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def write_tables(folder, tables, part="part-0") -> str:
+    """Add lists of dicts to a folder of Parquet source tables; one not given gets no rows."""
+    for table in SOURCE_FIELDS:
+        rows = tables.get(table, [])
+        arrow = pa.Table.from_pylist(rows, schema=to_arrow_schema(_source_schema(table, rows)))
+        (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow, folder / f"{table}.parquet" / f"{part}.parquet")
+    return str(folder)
+
+
+def assert_books_match(books, tables) -> None:
+    """Compare stored books with what the brute-force bookkeeper makes of ``tables``."""
+    expected = Bookkeeper(tables).books
+    for table in (*BOOK_FIELDS, "stock_shortages"):
+        assert_same_rows(books[table], expected[table], table)
+    for table, fields in BOOK_FIELDS.items():
+        assert books[table].dtypes == [(field.name, field.type) for field in fields]
