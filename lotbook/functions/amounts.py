@@ -2,6 +2,7 @@
 
 AMOUNT = "DECIMAL(18,4)"
 VALUE = "DECIMAL(28,8)"
+TICKS_PER_UNIT = 10_000
 
 
 def amount(number: str) -> str:
@@ -9,6 +10,16 @@ def amount(number: str) -> str:
     return f"CAST({number} AS {AMOUNT})"
 
 
+def to_ticks(number: str) -> str:
+    """An amount as a whole number of ten-thousandths; any amount fits in 64 bits that way."""
+    return f"bigint({number} * {TICKS_PER_UNIT})"
+
+
+def from_ticks(ticks: str) -> str:
+    """The amount that ``to_ticks`` made ``ticks`` from."""
+    return amount(f"({ticks}) * 0.0001")
+
+
 def total_amount(number: str = "qty") -> str:
     """Aggregate: the sum as a quantity, 0 if nothing adds to it."""
     return amount(f"coalesce(sum({number}), 0)")

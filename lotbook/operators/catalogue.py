@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotbook.functions.sql import identifier, literal
 from lotbook.functions.text import filled, folded
 from lotbook.operators.ordering import top_row_per_key
+from lotbook.operators.skew import Dimension
 from lotbook.rules import DEFAULT_RULES, Rules
 
 ITEM_ATTRIBUTES = ("style", "subcategory", "category", "final_product", "input_product")
@@ -42,26 +43,27 @@ def unpivot_bom(bill_of_materials: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     )
 
 
+def recipe_book(bom_lines: DataFrame) -> Dimension:
+    """Per subcategory, a map from each of its supplies to how many of them one unit takes."""
+    needs = bom_lines.groupBy("subcategory", "component").count()
+    recipe = F.expr("map_from_entries(sort_array(collect_list(struct(component, count)))) recipe")
+    return Dimension(needs.groupBy("subcategory").agg(recipe), "subcategory")
+
+
 def with_components(
-    products: DataFrame, bom_lines: DataFrame, rules: Rules = DEFAULT_RULES
+    products: DataFrame, recipes: Dimension, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Repeat each product for every ``component`` of it, with the ``need`` of one unit.
 
     A product takes the supplies listed for its ``subcategory``, and the artwork of its
     ``style``: card stock if it is a card and otherwise a print.
     """
-    recipes = (
-        bom_lines.groupBy("subcategory", "component")
-        .count()
-        .groupBy("subcategory")
-        .agg(F.expr("map_from_entries(collect_list(struct(component, count))) AS _recipe"))
-    )
     is_card = f"startswith({folded('subcategory')}, {literal(rules.card_prefix.lower())})"
     suffix = f"IF({is_card}, {literal(rules.card_stock_suffix)}, {literal(rules.print_suffix)})"
     components = "array_union(coalesce(map_keys(_recipe), array()), array(_artwork))"
     need = "coalesce(try_element_at(_recipe, component), 0) + int(component <=> _artwork)"
     return (
-        products.join(recipes, "subcategory", "left")
+        recipes.attach(products, "recipe AS _recipe")
         .selectExpr("*", f"concat({filled('style')}, {suffix}) AS _artwork")
         .selectExpr("*", f"explode({components}) AS component")
         .where("component IS NOT NULL")

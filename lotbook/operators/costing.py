@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotbook.activities import SALES, is_step_of, step_activity, step_date
 from lotbook.functions.amounts import amount
 from lotbook.operators.finished_goods import SALE_DETAILS
-from lotbook.operators.ordering import number_rows
+from lotbook.operators.ordering import number_by_period
 
 _WAS_SOLD = is_step_of(SALES, "taken_step")
 
@@ -91,12 +91,5 @@ def costed_sales(movements: DataFrame) -> DataFrame:
 
 def event_sales_ledger(sales: DataFrame, last_sales_id: int = 0) -> DataFrame:
     """Number ``costed_sales`` by date, event name (unnamed last), item, sheet row and lot."""
-    order = [
-        "sales_date",
-        "event_name IS NULL",
-        "event_name",
-        "item",
-        "row_no",
-        "coalesce(purchase_id, batch_id)",
-    ]
-    return number_rows(sales, order, "sales_id", after=last_sales_id)
+    order = ["event_name IS NULL", "event_name", "item", "row_no", "purchase_id", "batch_id"]
+    return number_by_period(sales, "sales_date", order, "sales_id", after=last_sales_id)

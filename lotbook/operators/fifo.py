@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lotbook.functions.amounts import amount
 from lotbook.operators.fifo_blocks import split_into_blocks
 from lotbook.operators.fifo_scan import FILL_COLUMNS, scan_events
-from lotbook.operators.skew import busy_groups, has_busy_groups
-from lotbook.runtime import stage
+from lotbook.operators.skew import busy_groups
+from lotbook.runtime import max_group_rows, stage, stage_measured
 
 
 def allocate_lots(receipts: DataFrame, draws: DataFrame) -> DataFrame:
@@ -32,41 +31,32 @@ def allocate_lots(receipts: DataFrame, draws: DataFrame) -> DataFrame:
         ``lot_id``, its ``cost``, and ``qty_before``, what the draw had from lower lots. The
         part of a draw that found no stock is a row with a null ``lot_id``.
 
-    Items must not be null, and quantities must be positive. An item with more rows than one
-    task may take is cut into independent blocks first; the result is the same either way.
+    Items must not be null. Quantities and costs are 64-bit whole numbers, and quantities are
+    positive. An item with more rows than one task may take is cut into independent blocks
+    first; the result is the same either way.
     """
-    arrivals = receipts.selectExpr("item", "step", "lot_id AS seq", "qty", "cost", "false is_draw")
-    events = stage(
-        draws.selectExpr("*", "true AS is_draw").unionByName(arrivals, allowMissingColumns=True)
-    )
-    undivided = ("*", "0L AS block", f"{amount('0')} AS qty_before")
-    if not has_busy_groups(events, ["item"]):
-        return _scan(events.selectExpr(*undivided))
-
-    busy = F.broadcast(stage(busy_groups(events, ["item"])))
-    quiet = events.join(busy, "item", "left_anti").selectExpr(*undivided)
-    blocks = split_into_blocks(events.join(busy, "item", "left_semi"))
+    arrivals = receipts.selectExpr("item", "step", "lot_id AS seq", "qty", "cost")
+    both = draws.selectExpr("*", "0L AS qty_before").unionByName(arrivals, allowMissingColumns=True)
+    events, event_count = stage_measured(both, "count(*)")
+    undivided = events.selectExpr("*", "0L AS block")
+    if event_count <= max_group_rows(events.sparkSession):
+        return _scan(undivided)
+    busy, busy_count = stage_measured(busy_groups(events, ["item"]), "count(*)")
+    if not busy_count:
+        return _scan(undivided)
+
+    quiet = undivided.join(F.broadcast(busy), "item", "left_anti")
+    hot = stage(events.join(F.broadcast(busy), "item", "left_semi"))
+    blocks = split_into_blocks(hot.where("qty_before IS NULL"), hot.where("qty_before = 0"))
     return _scan(quiet.unionByName(blocks.events)).unionByName(blocks.fills)
 
 
 def _scan(events: DataFrame) -> DataFrame:
-    """Allocate within each item and block, in one shuffle."""
-    consumed = ("block", "is_draw", "qty", "cost")
-    kept = [field for field in events.schema if field.name not in consumed]
+    """Allocate within each item and block, in one shuffle. Only draws have a ``qty_before``."""
+    kept = [field for field in events.schema if field.name not in ("block", *FILL_COLUMNS)]
     schema = StructType([*kept, *(StructField(name, LongType()) for name in FILL_COLUMNS)])
-    fills = (
-        events.selectExpr(
-            "* EXCEPT (qty, cost)",
-            "bigint(qty * 10000) AS ticks",
-            "bigint(cost * 10000) AS cost_ticks",
-        )
-        .repartition("item", "block")
-        .sortWithinPartitions("item", "block", "step", "is_draw", "seq")
+    return (
+        events.repartition("item", "block")
+        .sortWithinPartitions("item", "block", "step", F.isnotnull("qty_before"), "seq")
         .mapInArrow(partial(scan_events, kept=[field.name for field in kept]), schema)
     )
-    return fills.selectExpr(
-        "* EXCEPT (qty_before, ticks_before, ticks, cost_ticks)",
-        f"{amount('ticks * 0.0001')} AS qty",
-        f"{amount('cost_ticks * 0.0001')} AS cost",
-        f"{amount('qty_before + ticks_before * 0.0001')} AS qty_before",
-    )

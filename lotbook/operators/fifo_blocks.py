@@ -17,13 +17,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.functions.amounts import amount
 from lotbook.functions.sql import exprs
-from lotbook.operators.ordering import OrderedGroups, count_through
-from lotbook.runtime import max_group_rows, stage
+from lotbook.operators.ordering import OrderedGroups, count_through, earlier_rows
+from lotbook.runtime import in_parallel, max_group_rows, stage, stage_measured
 
-_TOTAL = "DECIMAL(26,4)"
 _DRAWS_PER_BUCKET = 256
+_BLOCKS_PER_TASK = 4
+
+# Many lots together may hold more than 64 bits can count.
+_TOTAL_QTY = "sum(CAST(qty AS DECIMAL(20, 0)))"
 
 # Even blocks hold many small lots. An odd block holds one large lot or none, so its draws need
 # no scan; an item's last block is an empty one that takes whatever the others cannot serve.
@@ -37,73 +39,89 @@ class Blocks(NamedTuple):
     fills: DataFrame
 
 
-def split_into_blocks(events: DataFrame) -> Blocks:
-    """Divide the receipts and draws of busy items into blocks of a size that one task can scan.
+def split_into_blocks(receipts: DataFrame, draws: DataFrame) -> Blocks:
+    """Divide the receipts and draws of busy items into blocks that a task can scan with ease.
 
-    The per-item tables that are broadcast here have one row for each busy item.
+    Receipts hold their lot's id in ``seq``. What is broadcast here has one row per busy item.
     """
-    draws = _laid_end_to_end(events.where("is_draw"))
-    receipts = events.where("NOT is_draw")
-    lots = _assign_blocks(receipts, draws)
-    receipts = receipts.join(lots.select("item", "seq", "block"), ["item", "seq"])
-    demand = _demand_per_step(draws)
-    stretches = _settled_stretches(_block_calendar(receipts, draws, demand), draws, demand)
-
-    pieces = stage(_overlaps(_bucketed_draws(draws, demand), stretches))
-    arrivals = receipts.selectExpr("*", f"{amount('0')} AS qty_before")
-    large_lots = lots.where(f"NOT {_NEEDS_SCAN}").selectExpr("item", "block", "seq lot_id", "cost")
-    settled = pieces.where(f"NOT {_NEEDS_SCAN}").drop("cost", "is_draw")
+    demand, busiest_step = stage_measured(_demand_per_step(draws), "max(draws)")
+    placed, receipts = in_parallel(
+        draws.sparkSession,
+        lambda: _laid_end_to_end(draws, demand, busiest_step),
+        lambda: _assign_blocks(receipts, demand),
+    )
+    lent = placed.where("return_step IS NOT NULL")
+    lent = stage(lent.select("item", "step", "bucket", "draw_from", "qty", "return_step"))
+    stretches = _settled_stretches(_block_calendar(receipts, lent, demand), lent)
+
+    pieces = stage(_overlaps(placed.drop("qty_before", "cost"), stretches))
+    large_lots = receipts.where(f"NOT {_NEEDS_SCAN}").selectExpr("item", "block", "seq lot_id", "cost")
+    settled = pieces.where(f"NOT {_NEEDS_SCAN}")
     return Blocks(
-        events=pieces.unionByName(arrivals).where(_NEEDS_SCAN),
-        fills=settled.join(large_lots, ["item", "block"], "left").drop("block"),
+        events=pieces.unionByName(receipts, allowMissingColumns=True).where(_NEEDS_SCAN),
+        fills=settled.join(large_lots.distinct(), ["item", "block"], "left").drop("block"),
     )
 
 
-def _laid_end_to_end(draws: DataFrame) -> DataFrame:
-    """Give each draw its range ``draw_from`` to ``draw_to`` within its item's step."""
-    placed = OrderedGroups(draws, ["item", "step"], ["seq"]).add_sums(draw_from="qty").rows
-    return stage(placed.selectExpr("*", "draw_from + qty AS draw_to"))
+def _demand_per_step(draws: DataFrame) -> DataFrame:
+    """What each step ``asked`` of an item, and the width of the buckets to match its draws in."""
+    totals = draws.groupBy("item", "step").agg(*exprs("count(*) AS draws", "sum(qty) AS asked"))
+    buckets = f"(draws DIV {_DRAWS_PER_BUCKET} + 1)"
+    return totals.selectExpr("*", f"asked DIV {buckets} AS bucket_width")
 
 
-def _assign_blocks(receipts: DataFrame, draws: DataFrame) -> DataFrame:
-    """One row per lot with its ``block``. A lot weighs as many rows as it is expected to give."""
-    limit = max_group_rows(receipts.sparkSession)
-    typical = draws.groupBy("item").agg(F.expr("percentile_approx(double(qty), 0.5) AS typical"))
-    weight = f"bigint(least(1 + coalesce(qty / typical, 0), {limit})) AS weight"
-    lots = stage(
-        receipts.groupBy("item", "seq")
-        .agg(*exprs("sum(qty) AS qty", "max(cost) AS cost"))
-        .join(F.broadcast(typical), "item", "left")
-        .selectExpr("item", "seq", "cost", weight)
-    )
-    placed = OrderedGroups(lots, ["item"], ["seq"]).add_sums(weight_before="weight").rows
-    block = f"2 * (weight_before DIV {limit}) + int(weight = {limit}) AS block"
-    return stage(placed.selectExpr("item", "seq", "cost", block))
+def _in_buckets(ranges: DataFrame, start: str, stop: str) -> DataFrame:
+    """Repeat each range for every ``bucket`` of its step that it reaches into."""
+    first, last = f"{start} DIV bucket_width", f"({stop} - 1) DIV bucket_width"
+    return count_through(ranges, first, last, "bucket")
 
 
-def _demand_per_step(draws: DataFrame) -> DataFrame:
-    """What each step ``asked`` of an item, and the width of the buckets to match its draws in."""
-    width = f"CAST(avg(qty) * {_DRAWS_PER_BUCKET} AS {_TOTAL}) AS bucket_width"
-    asked = f"CAST(sum(qty) AS {_TOTAL}) AS asked"
-    return stage(draws.groupBy("item", "step").agg(*exprs(asked, width)))
+def _laid_end_to_end(draws: DataFrame, demand: DataFrame, busiest_step: int) -> DataFrame:
+    """Give each draw its start ``draw_from`` within its item's step, once for each bucket."""
+    in_steps = OrderedGroups(draws, ["item", "step"], ["seq"], at_most=busiest_step)
+    sized = in_steps.add_sums(draw_from="qty").rows.join(demand, ["item", "step"])
+    placed = _in_buckets(sized, "draw_from", "draw_from + qty")
+    return stage(placed.drop("draws", "asked", "bucket_width"))
+
+
+def _assign_blocks(receipts: DataFrame, demand: DataFrame) -> DataFrame:
+    """The receipts with their ``block``. A lot weighs as many rows as it is expected to give.
+
+    A lot's receipts are summed per step, so the calendar bounds the list that carries them.
+    """
+    limit = max(max_group_rows(receipts.sparkSession) // _BLOCKS_PER_TASK, 1)
+    draws_per_qty = F.expr("sum(draws / asked * draws) / sum(draws) AS draws_per_qty")
+    weight = f"bigint(least(size(arrivals) + coalesce(qty * draws_per_qty, 0), {limit})) AS weight"
+    arrivals = "collect_list(struct(step, qty)) AS arrivals"
+    lots, lot_count = stage_measured(
+        receipts.groupBy("item", "seq", "cost", "step")
+        .agg(F.expr("sum(qty) AS qty"))
+        .groupBy("item", "seq", "cost")
+        .agg(*exprs(f"{_TOTAL_QTY} AS qty", arrivals))
+        .join(F.broadcast(demand.groupBy("item").agg(draws_per_qty)), "item", "left")
+        .selectExpr("item", "seq", "cost", "arrivals", weight),
+        "count(*)",
+    )
+    in_id_order = OrderedGroups(lots, ["item"], ["seq"], at_most=lot_count)
+    block = f"2 * (weight_before DIV {limit}) + int(weight = {limit}) AS block"
+    weighed = in_id_order.add_sums(weight_before="weight").rows
+    return stage(weighed.selectExpr("item", "seq", "cost", block, "inline(arrivals)"))
 
 
-def _block_calendar(receipts: DataFrame, draws: DataFrame, demand: DataFrame) -> DataFrame:
+def _block_calendar(receipts: DataFrame, lent: DataFrame, demand: DataFrame) -> DataFrame:
     """One row per block and step of its item, with what was ``asked`` and what ``arrived``."""
-    arrived = F.expr(f"CAST(sum(qty) AS {_TOTAL}) AS arrived")
-    arrivals = stage(receipts.groupBy("item", "step", "block").agg(arrived))
+    arrivals = stage(receipts.groupBy("item", "step", "block").agg(F.expr(f"{_TOTAL_QTY} arrived")))
     last_blocks = arrivals.groupBy("item").agg(F.expr("(max(block) + 1) | 1 AS last_block"))
     steps = (
-        draws.where("return_step IS NOT NULL")
-        .selectExpr("item", "return_step AS step")
+        lent.selectExpr("item", "return_step AS step")
         .union(arrivals.select("item", "step"))
         .distinct()
-        .join(demand, ["item", "step"], "full")
+        .join(demand.drop("draws"), ["item", "step"], "full")
         .join(F.broadcast(last_blocks), "item", "left")
         .fillna({"last_block": 1, "asked": 0})
     )
     calendar = count_through(steps, "0", "last_block", "block")
-    return stage(calendar.join(arrivals, ["item", "step", "block"], "left"))
+    return stage(calendar.join(arrivals, ["item", "step", "block"], "left").fillna({"arrived": 0}))
 
 
 def _stretches(calendar: DataFrame) -> DataFrame:
@@ -113,28 +131,19 @@ def _stretches(calendar: DataFrame) -> DataFrame:
     ever ran ahead of its arrivals. One window here runs over an item's blocks and the others
     over a block's steps, so none of them holds more than a sliver of the item.
     """
-    lower_blocks = (
-        "(PARTITION BY item, step ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    lower_blocks = earlier_rows(["item", "step"], ["block"])
+    earlier_steps = earlier_rows(["item", "block"], ["step"])
     so_far = "(PARTITION BY item, block ORDER BY step ROWS UNBOUNDED PRECEDING)"
-    earlier = (
-        "(PARTITION BY item, block ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-
-    def running(change: str) -> str:
-        return f"CAST(sum({change}) OVER {so_far} AS {_TOTAL})"
 
     def served(gap: str) -> str:
-        return f"asked - greatest({gap} - greatest(max({gap}) OVER {earlier}, 0), 0)"
+        return f"bigint(asked - greatest({gap} - greatest(max({gap}) OVER {earlier_steps}, 0), 0))"
 
     return (
-        calendar.selectExpr(
-            "*", f"CAST(coalesce(sum(arrived) OVER {lower_blocks}, 0) AS {_TOTAL}) AS below"
-        )
+        calendar.selectExpr("*", f"coalesce(sum(arrived) OVER {lower_blocks}, 0) AS below")
         .selectExpr(
             "*",
-            f"{running('asked - below')} AS gap_below",
-            f"{running('asked - below - coalesce(arrived, 0)')} AS gap_through",
+            f"sum(asked - below) OVER {so_far} AS gap_below",
+            f"sum(asked - below - arrived) OVER {so_far} AS gap_through",
         )
         .selectExpr(
             "item",
@@ -148,51 +157,34 @@ def _stretches(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _settled_stretches(calendar: DataFrame, draws: DataFrame, demand: DataFrame) -> DataFrame:
-    """The stretches once every return goes back to the block that it was drawn from."""
-    lent = stage(
-        _bucketed_draws(draws.where("return_step IS NOT NULL"), demand).select(
-            "item", "step", "bucket", "draw_from", "draw_to", "qty", "return_step"
-        )
-    )
-    stretches, previous_height = stage(_stretches(calendar)), None
+def _settled_stretches(calendar: DataFrame, lent: DataFrame) -> DataFrame:
+    """The stretches once every ``lent`` draw goes back to the blocks that served it."""
+    stretches, previous_height = stage(_stretches(calendar)), 0
     while True:
-        returns = stage(
+        returns, height = stage_measured(
             _overlaps(lent, stretches)
             .groupBy(*exprs("item", "return_step AS step", "block"))
-            .agg(F.expr(f"CAST(sum(qty) AS {_TOTAL}) AS returned"))
+            .agg(F.expr(f"{_TOTAL_QTY} AS returned")),
+            "sum(returned * (block + 1))",
         )
         # Between passes returns only ever move to lower blocks, so an equal sum means none moved.
-        height = returns.selectExpr("sum(returned * int(block))").first()[0]
         if height == previous_height:
             return stretches
         refilled = calendar.join(returns, ["item", "step", "block"], "left").selectExpr(
-            "* EXCEPT (arrived, returned)", "coalesce(arrived, 0) + coalesce(returned, 0) arrived"
+            "* EXCEPT (arrived, returned)", "arrived + coalesce(returned, 0) AS arrived"
         )
         stretches, previous_height = stage(_stretches(refilled)), height
 
 
-def _in_buckets(ranges: DataFrame, start: str, stop: str) -> DataFrame:
-    """Repeat each range for every ``bucket`` of its step that it reaches into."""
-    return count_through(ranges, f"{start} DIV bucket_width", f"{stop} DIV bucket_width", "bucket")
-
-
-def _bucketed_draws(draws: DataFrame, demand: DataFrame) -> DataFrame:
-    sized = draws.join(demand.drop("asked"), ["item", "step"])
-    return _in_buckets(sized, "draw_from", "draw_to").drop("bucket_width")
-
-
-def _overlaps(bucketed_draws: DataFrame, stretches: DataFrame) -> DataFrame:
+def _overlaps(placed: DataFrame, stretches: DataFrame) -> DataFrame:
     """The piece of each draw within each stretch, found in the bucket where that piece starts."""
-    start, stop = "greatest(draw_from, served_from)", "least(draw_to, served_to)"
+    start, stop = "greatest(draw_from, served_from)", "least(draw_from + qty, served_to)"
     return (
-        bucketed_draws.join(
-            _in_buckets(stretches, "served_from", "served_to"), ["item", "step", "bucket"]
-        )
+        placed.join(_in_buckets(stretches, "served_from", "served_to"), ["item", "step", "bucket"])
         .where(f"{start} < {stop} AND {start} DIV bucket_width = bucket")
         .selectExpr(
-            "* EXCEPT (qty, bucket, bucket_width, draw_from, draw_to, served_from, served_to)",
-            f"{amount(f'{stop} - {start}')} AS qty",
-            f"{amount(f'{start} - draw_from')} AS qty_before",
+            "* EXCEPT (qty, bucket, bucket_width, draw_from, served_from, served_to)",
+            f"{stop} - {start} AS qty",
+            f"{start} - draw_from AS qty_before",
         )
     )

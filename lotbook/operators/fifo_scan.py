@@ -2,21 +2,26 @@
 
 Which lot is the lowest on hand depends on every earlier draw and return, which no window
 function can state. The caller keeps each group small; this scan streams through the groups and
-remembers only the open lots of the current one. Quantities and costs are scaled integers.
+remembers only the open lots of the current one.
 """
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-Lot = tuple[int | None, int | None]
+FILL_COLUMNS = ("lot_id", "cost", "qty_before", "qty")
 
-NO_LOT: Lot = (None, None)
-EVENT_COLUMNS = ("item", "block", "step", "is_draw", "seq", "ticks", "cost_ticks", "return_step")
-FILL_COLUMNS = ("lot_id", "cost_ticks", "ticks_before", "ticks")
+_EVENT_COLUMNS = ("block", "step", "seq", "qty_before", "qty", "cost", "return_step")
+
+# Two values that no cost, quantity or step can have stand for null and for "found no lot".
+_NULL = -(2**63)
+_SHORT = _NULL + 1
+
+Lot = tuple[int, int]
 
 
 class Shelf:
@@ -33,43 +38,47 @@ class Shelf:
             heappush(self._lots, lot)
         self._left[lot] = self._left.get(lot, 0) + qty
 
-    def take(self, step: int, wanted: int, return_step: int | None) -> tuple[Lot, int]:
-        """Take up to ``wanted`` from the lowest lot; from an empty shelf, all from ``NO_LOT``."""
+    def take(self, step: int, wanted: int, return_step: int) -> tuple[Lot, int]:
+        """Take up to ``wanted`` from the lowest lot; on an empty shelf, all of it is short."""
         while self._due_back and self._due_back[0][0] <= step:
             self.receive(*heappop(self._due_back)[1:])
         if not self._lots:
-            return NO_LOT, wanted
+            return (0, _SHORT), wanted
         lot, taken = self._lots[0], wanted
         if self._left[lot] > wanted:
             self._left[lot] -= wanted
         else:
             taken = self._left.pop(heappop(self._lots))
-        if return_step is not None:
+        if return_step != _NULL:
             heappush(self._due_back, (return_step, lot, taken))
         return lot, taken
 
 
 def scan_events(batches: Iterable[pa.RecordBatch], kept: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Yield, per draw and lot, the draw's ``kept`` columns followed by ``FILL_COLUMNS``."""
+    """Yield, per draw and lot, the draw's ``kept`` columns followed by ``FILL_COLUMNS``.
+
+    A receipt has a null ``qty_before`` and holds its lot's id in ``seq``.
+    """
     group, shelf = None, Shelf()
     for batch in batches:
+        items = batch["item"].to_numpy(zero_copy_only=False).tolist()
+        numbers = (batch[name].cast(pa.int64()).fill_null(_NULL) for name in _EVENT_COLUMNS)
+        events = zip(items, *(column.to_numpy().tolist() for column in numbers))
         fills = []
-        events = zip(*(batch.column(name).to_pylist() for name in EVENT_COLUMNS))
-        for row, (item, block, step, is_draw, seq, qty, cost, return_step) in enumerate(events):
+        for row, (item, block, step, seq, served, qty, cost, return_step) in enumerate(events):
             if (item, block) != group:
                 group, shelf = (item, block), Shelf()
-            if not is_draw:
+            if served == _NULL:
                 shelf.receive((seq, cost), qty)
                 continue
-            served = 0
-            while served < qty:
-                lot, taken = shelf.take(step, qty - served, return_step)
-                fills.append((row, *lot, served, taken))
-                served += taken
-        if fills:
-            rows, *found = (pa.array(column, pa.int64()) for column in zip(*fills))
-            draws = batch.select(kept).take(rows)
-            yield pa.record_batch([*draws.columns, *found], names=[*kept, *FILL_COLUMNS])
+            while qty > 0:
+                (lot_id, cost), taken = shelf.take(step, qty, return_step)
+                fills += row, lot_id, cost, served, taken
+                served, qty = served + taken, qty - taken
+        rows, lot_ids, costs, *quantities = np.array(fills, np.int64).reshape(-1, 5).T
+        draws = batch.select(kept).take(rows).columns
+        lots = [pa.array(lot_ids, mask=costs == _SHORT), pa.array(costs, mask=costs <= _SHORT)]
+        yield pa.record_batch([*draws, *lots, *quantities], names=[*kept, *FILL_COLUMNS])
 
 
 # Shipped with the tasks, so that executors need not have the package installed.

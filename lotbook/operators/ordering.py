@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.sql import exprs
 from lotbook.operators.skew import has_busy_groups
-from lotbook.runtime import stage
+from lotbook.runtime import stage, stage_measured
 
 SLICE = "_slice"
 
@@ -34,7 +34,8 @@ def _slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> str:
+def earlier_rows(keys: Sequence[str], order: Sequence[str]) -> str:
+    """The SQL window of the rows before the current one, for groups that are known to be small."""
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return f"({partition} ORDER BY {', '.join(order)} {frame})"
@@ -48,7 +49,7 @@ def _with_earlier_slices(
     Only the group that opens a slice can have begun earlier, so what is broadcast here has
     fewer rows than there are shuffle partitions.
     """
-    window = _earlier_rows(keys, [SLICE])
+    window = earlier_rows(keys, [SLICE])
     per_slice = rows.groupBy(SLICE, *keys).agg(
         *exprs(*(f"{function}({value}) AS {name}" for name, value in values.items()))
     )
@@ -72,16 +73,35 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return sliced.selectExpr(number, *rows.columns)
 
 
+def number_by_period(
+    rows: DataFrame, period: str, order: Sequence[str], name: str, after: int = 0, span: str = "1"
+) -> DataFrame:
+    """Like ``number_rows``, where the order starts with ``period``, a date or step column.
+
+    Each row takes ``span`` consecutive numbers and shows the first. The periods' own offsets are
+    broadcast, since the calendar bounds their number, and only a busy period needs slicing.
+    """
+    totals = rows.groupBy(period).agg(*exprs("count(*) AS _rows", f"sum({span}) AS _span"))
+    offset = f"coalesce(sum(_span) OVER {earlier_rows([], [period])}, 0) AS _offset"
+    offsets, largest = stage_measured(totals.selectExpr(period, "_rows", offset), "max(_rows)")
+    placed = OrderedGroups(rows, [period], order, at_most=largest).add_sums(_within=span).rows
+    number = f"{after + 1}L + _offset + _within AS {name}"
+    return placed.join(F.broadcast(offsets), period).selectExpr(number, *rows.columns)
+
+
 class OrderedGroups:
     """Rows in order within groups, to which running aggregates of earlier rows are added.
 
     Keys must not be null; without keys the whole table is one group. ``order`` holds SQL
-    expressions, ascending with nulls first, that tell the rows of a group apart.
+    expressions, ascending with nulls first, that tell the rows of a group apart. ``at_most`` is
+    a bound on the size of any group, if one is known.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
+    ):
         self._keys, self._order = keys, order
-        self._is_sliced = not keys or has_busy_groups(rows, keys)
+        self._is_sliced = not keys or has_busy_groups(rows, keys, at_most)
         self._rows = _slice_in_order(rows, [*keys, *order]) if self._is_sliced else rows
 
     @property
@@ -102,7 +122,7 @@ class OrderedGroups:
         if self._is_sliced:
             rows, keys = _with_earlier_slices(rows, keys, function, values), [SLICE, *keys]
             carried = {name: f"_earlier_{name}" for name in values}
-        window = _earlier_rows(keys, self._order)
+        window = earlier_rows(keys, self._order)
         added = [
             combine.format(f"{function}({value}) OVER {window}", carried[name]) + f" AS {name}"
             for name, value in values.items()

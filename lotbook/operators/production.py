@@ -4,40 +4,40 @@ from pyspark.sql import DataFrame
 
 from lotbook.activities import PRODUCTION, REWORK, step_activity, step_date
 from lotbook.operators.catalogue import with_components
-from lotbook.operators.ordering import count_through, number_rows
+from lotbook.operators.ordering import count_through, number_by_period
+from lotbook.operators.skew import Dimension
 from lotbook.rules import DEFAULT_RULES, Rules
 
 LONGEST_RUN = 256
 
 
-def number_units(orders: DataFrame, rework_orders: DataFrame, last_batch_id: int = 0) -> DataFrame:
-    """One row per unit of every production and rework order, in one gap-free batch series.
+def number_runs(orders: DataFrame, rework_orders: DataFrame, last_batch_id: int = 0) -> DataFrame:
+    """Give the units of all production and rework orders one gap-free series of batch ids.
 
-    Consecutive units of an order form runs of at most ``LONGEST_RUN``. The first unit of each
-    run holds its length in ``run_units``.
+    The result has one row per run: up to ``LONGEST_RUN`` consecutive ``units`` of an order, from
+    ``first_batch_id`` on. Queues and allocations shuffle runs instead of single units.
     """
     shared = ("row_no", "entered_at", "style", "subcategory", "qty")
     made = orders.selectExpr(f"{PRODUCTION.step('made_date')} AS step", "item", *shared)
     rebuilt = rework_orders.selectExpr(
         f"{REWORK.step()} AS step", "output_item AS item", *shared, "rework_id", "input_item"
     )
-    run_units = f"IF((unit_no - 1) % {LONGEST_RUN} = 0, least(qty - unit_no + 1, {LONGEST_RUN}), NULL)"
-    units = count_through(
-        made.unionByName(rebuilt, allowMissingColumns=True), "1", "qty", "unit_no"
-    ).selectExpr("* EXCEPT (qty)", f"{run_units} AS run_units")
-    return number_rows(units, ["step", "row_no", "unit_no"], "batch_id", after=last_batch_id)
+    all_orders = made.where("qty > 0").unionByName(rebuilt, allowMissingColumns=True)
+    runs = count_through(all_orders, "0", f"(qty - 1) DIV {LONGEST_RUN}", "run").selectExpr(
+        "* EXCEPT (qty, run)",
+        f"run * {LONGEST_RUN} + 1 AS first_unit_no",
+        f"least(qty - run * {LONGEST_RUN}, {LONGEST_RUN}) AS units",
+    )
+    order = ["row_no", "first_unit_no"]
+    return number_by_period(runs, "step", order, "first_batch_id", last_batch_id, span="units")
 
 
-def unit_runs(units: DataFrame) -> DataFrame:
-    """One row per run of like units. Queues and allocations shuffle these instead of units."""
-    return units.where("run_units IS NOT NULL").selectExpr(
-        "batch_id AS first_batch_id",
-        "run_units AS units",
-        "step",
-        "item",
-        "entered_at",
-        "style",
-        "subcategory",
+def single_units(runs: DataFrame) -> DataFrame:
+    """One row per unit of each run, with its ``batch_id`` and its ``unit_no`` within the order."""
+    return runs.selectExpr("*", "explode(sequence(0, units - 1)) AS unit").selectExpr(
+        "* EXCEPT (first_batch_id, first_unit_no, units, unit)",
+        "first_batch_id + unit AS batch_id",
+        "first_unit_no + unit AS unit_no",
     )
 
 
@@ -57,9 +57,9 @@ def production_units(units: DataFrame) -> DataFrame:
 
 
 def component_demand(
-    units: DataFrame, bom_lines: DataFrame, rules: Rules = DEFAULT_RULES
+    units: DataFrame, recipes: Dimension, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per unit made and component it needs, whether or not stock covers it."""
-    return with_components(production_units(units), bom_lines, rules).selectExpr(
+    return with_components(production_units(units), recipes, rules).selectExpr(
         "batch_id", "component", "made_date", "activity", "need AS qty"
     )

@@ -1,10 +1,13 @@
-"""Drawing materials and resold goods from purchase lots, and keeping the lots' balances."""
+"""Drawing materials and resold goods from purchase lots, and keeping the lots' balances.
+
+Receipts and draws hold their quantities and costs in ticks, as whole numbers.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.activities import PURCHASE, SALES, is_step_of, step_activity, step_date
-from lotbook.functions.amounts import amount
+from lotbook.functions.amounts import amount, from_ticks, to_ticks
 from lotbook.functions.sql import literal
 from lotbook.operators.catalogue import with_components
 from lotbook.operators.fifo import allocate_lots
@@ -18,15 +21,25 @@ def unopened_lots(purchases: DataFrame) -> DataFrame:
     return purchases.selectExpr("*", f"{amount('coalesce(qty, 0)')} AS qty_left")
 
 
+def as_receipts(rows: DataFrame, step: str = "step", qty: str = "qty") -> DataFrame:
+    """Rows that put stock into a purchase lot, in the form in which lots are allocated."""
+    return rows.selectExpr(
+        "item",
+        f"{step} AS step",
+        "purchase_id AS lot_id",
+        f"{to_ticks(qty)} AS qty",
+        f"{to_ticks('cost')} AS cost",
+    )
+
+
 def lot_receipts(lots: DataFrame) -> DataFrame:
     """What is left of the active lots of a purchase ledger, as receipts to allocate."""
-    return lots.where("status = 'Active' AND qty_left > 0 AND item IS NOT NULL").selectExpr(
-        "item", f"{PURCHASE.step()} AS step", "purchase_id AS lot_id", "qty_left AS qty", "cost"
-    )
+    on_offer = lots.where("status = 'Active' AND qty_left > 0 AND item IS NOT NULL")
+    return as_receipts(on_offer, PURCHASE.step(), "qty_left")
 
 
 def material_draws(
-    runs: DataFrame, fates: DataFrame, bom_lines: DataFrame, rules: Rules = DEFAULT_RULES
+    runs: DataFrame, fates: DataFrame, recipes: Dimension, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One draw per run of units and component.
 
@@ -53,13 +66,13 @@ def material_draws(
             "try_element_at(teardowns, seq) AS teardown",
         )
     )
-    return with_components(pieces, bom_lines, rules).selectExpr(
+    return with_components(pieces, recipes, rules).selectExpr(
         "component AS item",
         "step",
         "seq",
-        f"{amount('units * need')} AS qty",
+        f"{to_ticks('units * need')} AS qty",
         "teardown.taken_step AS return_step",
-        f"{amount('need')} AS need",
+        f"{to_ticks('need')} AS need",
         "entered_at",
         "teardown.taken_at AS returned_at",
     )
@@ -71,9 +84,8 @@ def resale_draws(sales_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         "item",
         f"{SALES.step()} AS step",
         "row_no AS seq",
-        "qty",
-        "int(NULL) AS return_step",
-        "qty AS need",
+        f"{to_ticks('qty')} AS qty",
+        f"{to_ticks('qty')} AS need",
         "entered_at",
         *SALE_DETAILS,
     )
@@ -86,18 +98,16 @@ def draw_lots(receipts: DataFrame, materials: DataFrame, resales: DataFrame) ->
     What was short is a row with a null ``purchase_id``.
     """
     fills = allocate_lots(receipts, materials.unionByName(resales, allowMissingColumns=True))
-    per_unit = "bigint(ceil(need))"
-    first_unit = f"bigint(qty_before) DIV {per_unit}"
-    last_unit = f"(bigint(ceil(qty_before + qty)) - 1) DIV {per_unit}"
-    share = "least(qty_before + qty, unit_from + need) - greatest(qty_before, unit_from)"
+    units = "sequence(qty_before DIV need, (qty_before + qty - 1) DIV need)"
+    share = "least(qty_before + qty, (unit + 1) * need) - greatest(qty_before, unit * need)"
     return (
-        fills.selectExpr("*", f"explode(sequence({first_unit}, {last_unit})) AS unit")
-        .selectExpr("*", f"{amount(f'unit * {per_unit}')} AS unit_from")
+        fills.selectExpr("* EXCEPT (cost)", f"{from_ticks('cost')} AS cost")
+        .selectExpr("*", f"explode({units}) AS unit")
         .selectExpr(
-            "* EXCEPT (seq, unit, unit_from, lot_id, qty, qty_before)",
+            "* EXCEPT (seq, unit, lot_id, qty, qty_before)",
             "seq + unit AS ref_id",
             "lot_id AS purchase_id",
-            f"{amount(share)} AS qty",
+            f"{from_ticks(share)} AS qty",
         )
     )
 
@@ -144,7 +154,7 @@ def lot_shortages(lot_draws: DataFrame) -> DataFrame:
         "ref_id",
         "item",
         f"{step_date()} AS short_date",
-        "need AS wanted",
+        f"{from_ticks('need')} AS wanted",
         "qty AS missing",
         f"{step_activity()} AS activity",
     )
@@ -177,5 +187,10 @@ def resale_fifo(receipts: DataFrame, resales: DataFrame) -> DataFrame:
     """Split resale lines over purchase lots as if production used none of them."""
     draws = resales.selectExpr("item", "step", "seq", "qty", "int(NULL) AS return_step")
     return allocate_lots(receipts, draws).selectExpr(
-        "seq AS row_no", "item", "lot_id AS purchase_id", f"{step_date()} sales_date", "qty", "cost"
+        "seq AS row_no",
+        "item",
+        "lot_id AS purchase_id",
+        f"{step_date()} AS sales_date",
+        f"{from_ticks('qty')} AS qty",
+        f"{from_ticks('cost')} AS cost",
     )

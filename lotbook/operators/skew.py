@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.runtime import max_broadcast_bytes, max_group_rows, stage
+from lotbook.runtime import max_broadcast_bytes, max_group_rows, stage, stage_measured
 
 
 def busy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,8 +19,13 @@ def busy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(tasks).where("tasks > 1")
 
 
-def has_busy_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any key has more rows than one task may take."""
+def has_busy_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> bool:
+    """Whether any key has more rows than one task may take.
+
+    ``at_most`` is a known bound on the rows of any key, which may spare counting them.
+    """
+    if at_most is not None and at_most <= max_group_rows(rows.sparkSession):
+        return False
     return not busy_groups(rows, keys).isEmpty()
 
 
@@ -32,11 +37,10 @@ class Dimension:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        size = Observation()
         row_bytes = f"octet_length(to_json(struct({', '.join(rows.columns)})))"
         self.key = key
-        self.rows = stage(rows.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-        self._is_small = size.get["bytes"] <= max_broadcast_bytes(rows.sparkSession)
+        self.rows, size = stage_measured(rows, f"sum({row_bytes})")
+        self._is_small = size <= max_broadcast_bytes(rows.sparkSession)
 
     def attach(self, facts: DataFrame, *attributes: str, on: str | None = None) -> DataFrame:
         """Add ``attributes``, SQL over the dimension, to each fact; null if its key is unknown.

@@ -18,6 +18,9 @@ from lotbook.operators.steps import with_run_id
 from lotbook.rules import DEFAULT_RULES, Rules
 
 STOCK_KEY = ("item", "purchase_id", "batch_id")
+IS_LISTED_LOT = (
+    "CASE stock_kind WHEN 'purchased' THEN purchase_id WHEN 'made' THEN batch_id END IS NOT NULL"
+)
 
 _STOCK_ACTIVITY = f"IF({is_step_of(COUNT)}, 'Hand Count', {step_activity()})"
 _NET_CHANGE = (f"{total_amount()} AS qty", "max(cost) AS cost", "max(entered_at) AS entered_at")
@@ -120,6 +123,23 @@ def count_adjustments(count_lines: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def latest_counts(count_lines: DataFrame) -> DataFrame:
+    """Each item's count of the latest date; of several that day, the one entered last."""
+    latest = F.expr("max(struct(count_date, row_no, entered_at, qty AS counted)) AS line")
+    return count_lines.groupBy("item").agg(latest).selectExpr("item", "line.*").drop("row_no")
+
+
+def latest_adjustments(counts: Dimension, entries: DataFrame) -> DataFrame:
+    """The ``latest_counts`` as if they were the only ones, which is all that closing stock needs."""
+    earlier = counts.attach(entries, "count_date").where(f"step < {COUNT.step()}")
+    return (
+        earlier.selectExpr("item", "count_date", "-qty AS variance")
+        .unionByName(counts.rows.withColumnRenamed("counted", "variance"), allowMissingColumns=True)
+        .groupBy("item", "count_date")
+        .agg(*exprs("max(entered_at) AS entered_at", f"{total_amount('variance')} AS variance"))
+    )
+
+
 def stock_changes(entries: DataFrame, adjustments: DataFrame, items: Dimension) -> DataFrame:
     """Entries and count variances as changes of the stock rows of classified items.
 
@@ -130,13 +150,13 @@ def stock_changes(entries: DataFrame, adjustments: DataFrame, items: Dimension)
         f"{COUNT.step()} AS step", "entered_at", "item", "variance AS qty"
     )
     changes = items.attach(entries.unionByName(variances, allowMissingColumns=True), "stock_kind")
-    is_shown = "IF(stock_kind = 'purchased', purchase_id, batch_id) IS NOT NULL"
+    lot_columns = ("purchase_id", "batch_id", "cost")
     return changes.where("stock_kind IS NOT NULL").selectExpr(
         "step",
         "entered_at",
         "item",
         "qty",
-        *(f"IF({is_shown}, {name}, NULL) AS {name}" for name in ("purchase_id", "batch_id", "cost")),
+        *(f"IF({IS_LISTED_LOT}, {name}, NULL) AS {name}" for name in lot_columns),
     )
 
 

@@ -49,8 +49,8 @@ _MENTIONED_ITEMS = {
 
 def failed_checks(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     """Repeat each row for every ``problem`` whose SQL test it meets; clean rows are dropped."""
-    found = ", ".join(f"IF({test}, {literal(problem)}, NULL)" for problem, test in checks.items())
-    return rows.selectExpr("*", f"explode(array({found})) AS problem").where("problem IS NOT NULL")
+    found = ", ".join(f"IF({test}, {literal(problem)}, '')" for problem, test in checks.items())
+    return rows.selectExpr("*", f"explode(array_remove(array({found}), '')) AS problem")
 
 
 def _narrow(sheet: DataFrame, activity: Activity) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lotbook.activities import COUNT, PRODUCTION
-from lotbook.operators import finished_goods, stock
+from lotbook.operators import finished_goods, purchase_lots, stock
 from lotbook.operators.sheets import business_date
 from lotbook.plans.books import EarlierBooks
 from lotbook.plans.ledgers import Ledgers
@@ -129,7 +129,4 @@ class ContinuedLedgers(Ledgers):
         return self._earlier_lots.unionByName(super()._lots_before_draws())
 
     def _receipts(self) -> DataFrame:
-        returns = self._carried_returns.selectExpr(
-            "item", "step", "purchase_id AS lot_id", "qty", "cost"
-        )
-        return super()._receipts().unionByName(returns)
+        return super()._receipts().unionByName(purchase_lots.as_receipts(self._carried_returns))

@@ -62,6 +62,11 @@ class Ledgers:
         """One row per kind of product and supply that it takes."""
         return catalogue.unpivot_bom(self.sources["bill_of_materials"], self.rules)
 
+    @once
+    def recipes(self) -> Dimension:
+        """The supplies that each kind of product takes."""
+        return catalogue.recipe_book(self.bom_lines)
+
     @once
     def step_totals(self) -> DataFrame:
         """Row count and fingerprint per step."""
@@ -70,17 +75,17 @@ class Ledgers:
     @once
     def steps(self) -> DataFrame:
         """The numbered steps."""
-        return steps.number_steps(self.step_totals)
+        return stage(steps.number_steps(self.step_totals))
 
     @once
     def purchases(self) -> DataFrame:
         """The typed purchases."""
-        return sheets.clean_purchases(self.sources["purchase_log"], self.rules)
+        return stage(sheets.clean_purchases(self.sources["purchase_log"], self.rules))
 
     @once
     def production_orders(self) -> DataFrame:
         """The typed production orders."""
-        return sheets.clean_production(self.sources["production_log"], self.rules)
+        return stage(sheets.clean_production(self.sources["production_log"], self.rules))
 
     @once
     def rework_requests(self) -> DataFrame:
@@ -105,21 +110,31 @@ class Ledgers:
         """One row per hand count and item."""
         return sheets.unpivot_counts(self.sources["count_sheet"], self.rules)
 
+    @once
+    def latest_counts(self) -> Dimension:
+        """Each item's last hand count."""
+        return Dimension(stock.latest_counts(self.count_lines), "item")
+
     @once
     def event_ledger(self) -> DataFrame:
         """One row per selling event."""
         return sheets.event_ledger(self.sources["sales_sheet"], self.rules)
 
+    @once
+    def runs(self) -> DataFrame:
+        """The units made or rebuilt, in runs of like units with consecutive batch ids."""
+        orders = self.gather("production_orders", "rework_orders")
+        return stage(production.number_runs(*orders, self.last_batch_id))
+
     @once
     def units(self) -> DataFrame:
         """Every unit made or rebuilt, with its batch id."""
-        orders, rework_orders = self.gather("production_orders", "rework_orders")
-        return production.number_units(orders, rework_orders, self.last_batch_id)
+        return production.single_units(self.runs)
 
     @once
     def queue(self) -> DataFrame:
         """Runs of units and the requests for them, placed in each item's queue."""
-        self.gather("units", "sales_lines")
+        self.gather("runs", "sales_lines")
         requests = finished_goods.withdrawal_requests(
             self.rework_orders, self.sales_lines, self.rules
         )
@@ -133,10 +148,8 @@ class Ledgers:
     @once
     def lot_draws(self) -> DataFrame:
         """What every batch and resale line took from each purchase lot, or could not get."""
-        self.gather("fates", "bom_lines", "purchases")
-        materials = purchase_lots.material_draws(
-            production.unit_runs(self.units), self.fates, self.bom_lines, self.rules
-        )
+        self.gather("fates", "recipes", "purchases")
+        materials = purchase_lots.material_draws(self.runs, self.fates, self.recipes, self.rules)
         resales = purchase_lots.resale_draws(self.sales_lines, self.rules)
         return stage(purchase_lots.draw_lots(self._receipts(), materials, resales))
 
@@ -201,12 +214,6 @@ class Ledgers:
         """Counted against book quantity, per item and day."""
         return stock.count_adjustments(*self.gather("count_lines", "stock_entries"))
 
-    @once
-    def stock_changes(self) -> DataFrame:
-        """Entries and count variances by stock row."""
-        adjustments = self.count_adjustments
-        return stock.stock_changes(self.stock_entries, adjustments, self.items)
-
     @once
     def opening_stock(self) -> DataFrame:
         """The history rows that stock starts from."""
@@ -215,13 +222,16 @@ class Ledgers:
     @once
     def inventory_history(self) -> DataFrame:
         """The balance of each stock row after every run that touched it."""
-        changes, numbered_steps = self.gather("stock_changes", "steps")
+        adjustments, numbered_steps = self.gather("count_adjustments", "steps")
+        changes = stock.stock_changes(self.stock_entries, adjustments, self.items)
         return stock.inventory_history(self.opening_stock, changes, numbered_steps)
 
     @once
     def balances(self) -> DataFrame:
         """Stock per item and lot after all activity."""
-        return stock.closing_stock(self.stock_changes, self.stocked_items, self.rules)
+        adjustments = stock.latest_adjustments(*self.gather("latest_counts", "stock_entries"))
+        changes = stock.stock_changes(self.stock_entries, adjustments, self.items)
+        return stock.closing_stock(changes, self.stocked_items, self.rules)
 
     @once
     def current_inventory(self) -> DataFrame:
@@ -229,7 +239,7 @@ class Ledgers:
         return stock.current_inventory(self.balances, self.items)
 
     def _runs_on_offer(self) -> DataFrame:
-        return production.unit_runs(self.units)
+        return self.runs
 
     def _lots_before_draws(self) -> DataFrame:
         return purchase_lots.unopened_lots(self.purchases)

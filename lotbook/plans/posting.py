@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from lotbook.activities import END_OF_TIME, Step
-from lotbook.operators import sheets, steps, stock, validation
+from lotbook.operators import sheets, stock, validation
 from lotbook.plans.books import (
     APPEND_ONLY_TABLES,
     POSTED_TABLES,
@@ -60,15 +60,13 @@ class Posting:
     @once
     def _notes(self) -> dict[str, str]:
         """Fingerprints of the inputs that belong to no step."""
-        bom = self._whole.bom_lines.groupBy("subcategory", "component").count()
-        recipes, undated = in_parallel(
+        recipes, totals, _ = self._whole.gather("recipes", "step_totals", "items")
+        (bom,), (undated,) = in_parallel(
             self._spark,
-            bom.selectExpr(f"bit_xor({steps.row_hash(bom.columns)})").first,
-            lambda: self._whole.step_totals.selectExpr(
-                "max(fingerprint) FILTER (WHERE step IS NULL)"
-            ).first(),
+            recipes.rows.selectExpr("bit_xor(xxhash64(subcategory, to_json(recipe)))").first,
+            totals.where("step IS NULL").selectExpr("max(fingerprint)").first,
         )
-        return {"basis": f"{self._whole.rules} {recipes[0]}", "undated_rows": str(undated[0])}
+        return {"basis": f"{self._whole.rules} {bom}", "undated_rows": str(undated)}
 
     @once
     def _can_continue(self) -> bool:

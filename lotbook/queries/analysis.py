@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.operators.sheets import sold_lines
+from lotbook.operators.sheets import clean_purchases, sold_lines
 from lotbook.plans.ledgers import Ledgers
 from lotbook.reports import costs, rework, sales
 from lotbook.sources.tables import Sources
@@ -66,12 +66,13 @@ def lot_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components with at least 1% of all material demand: candidates for buying in bulk."""
     ledgers = Ledgers.from_parquet(spark, data_dir)
-    return costs.heavy_components(*ledgers.gather("production_orders", "rework_orders", "bom_lines"))
+    return costs.heavy_components(*ledgers.gather("production_orders", "rework_orders", "recipes"))
 
 
 def purchase_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's mean purchase price from month to month."""
-    return costs.purchase_price_trend(Ledgers.from_parquet(spark, data_dir).purchases)
+    purchases = clean_purchases(Sources.parquet(spark, data_dir)["purchase_log"])
+    return costs.purchase_price_trend(purchases)
 
 
 def purchase_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

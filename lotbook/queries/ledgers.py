@@ -16,7 +16,7 @@ def production_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplies and artwork that each unit needs."""
     ledgers = Ledgers.from_parquet(spark, data_dir)
-    return production.component_demand(*ledgers.gather("units", "bom_lines"))
+    return production.component_demand(*ledgers.gather("units", "recipes"))
 
 
 def resale_fifo(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,12 +40,12 @@ def item_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated purchases as lots, with typed dates, entry times and unit costs."""
-    return Ledgers.from_parquet(spark, data_dir).purchases
+    return sheets.clean_purchases(Sources.parquet(spark, data_dir)["purchase_log"])
 
 
 def clean_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated production rows as orders for a whole number of units."""
-    return Ledgers.from_parquet(spark, data_dir).production_orders
+    return sheets.clean_production(Sources.parquet(spark, data_dir)["production_log"])
 
 
 def unpivot_sales(spark: SparkSession, data_dir: str) -> DataFrame:

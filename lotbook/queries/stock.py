@@ -73,7 +73,7 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> D
 def stock_aging(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """How much stock, and how much money, has been lying for how long on ``as_of``."""
     ledgers = Ledgers.from_parquet(spark, data_dir)
-    return stock_health.stock_aging(ledgers.stock_changes, ledgers.items, as_of)
+    return stock_health.stock_aging(ledgers.stock_entries, ledgers.items, as_of)
 
 
 def shrinkage_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def buildable_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many units of each product the components on hand would make."""
     ledgers = Ledgers.from_parquet(spark, data_dir)
     on_hand = _item_stock(ledgers)
-    return replenishment.buildable_units(ledgers.items.rows, ledgers.bom_lines, on_hand)
+    return replenishment.buildable_units(ledgers.items.rows, ledgers.recipes, on_hand)
 
 
 def count_less_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def lot_trace(purchases: DataFrame, lot_movements: DataFrame, fates: DataFrame)
 def heavy_components(
     production_orders: DataFrame,
     rework_orders: DataFrame,
-    bom_lines: DataFrame,
+    recipes: Dimension,
     rules: Rules = DEFAULT_RULES,
     min_percent: int = 1,
 ) -> DataFrame:
@@ -137,7 +137,7 @@ def heavy_components(
         .agg(F.expr("sum(qty) AS units"))
         .where("units > 0")
     )
-    components = with_components(units, bom_lines, rules)
+    components = with_components(units, recipes, rules)
     demand = stage(components.groupBy("component").agg(F.expr("sum(units * need) AS demand")))
     with_total = demand.withColumn("total_demand", demand.selectExpr("sum(demand)").scalar())
     return with_total.where(f"demand * 100 >= total_demand * {min_percent:d}")

@@ -7,6 +7,7 @@ from lotbook.functions.amounts import amount, total_amount, total_value
 from lotbook.functions.sql import exprs, literal
 from lotbook.operators.catalogue import ITEM_ATTRIBUTES, in_force, with_components
 from lotbook.operators.skew import Dimension
+from lotbook.operators.stock import latest_counts
 from lotbook.rules import DEFAULT_RULES, Rules
 
 # Names in the item master that planning depends on, and those of the per-style print total.
@@ -108,14 +109,14 @@ def purchase_order(queue: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def buildable_units(
-    items: DataFrame, bom_lines: DataFrame, item_stock: DataFrame, rules: Rules = DEFAULT_RULES
+    items: DataFrame, recipes: Dimension, item_stock: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How many units of each made item the stock allows, and the component that runs out first."""
     products = items.where("stock_kind = 'made'").select("item", "style", "subcategory")
     on_hand = item_stock.where("qty > 0").selectExpr("item AS component", "bigint(qty) AS on_hand")
     allowed = "struct(coalesce(on_hand, 0) DIV need AS buildable, component AS limiting_component)"
     limits = (
-        with_components(products, bom_lines, rules)
+        with_components(products, recipes, rules)
         .join(on_hand, "component", "left")
         .groupBy("item")
         .agg(*exprs("count(*) AS components", f"min({allowed}) AS tightest"))
@@ -127,14 +128,10 @@ def buildable_units(
 
 def count_less_sales(count_lines: DataFrame, sales_lines: DataFrame, events: DataFrame) -> DataFrame:
     """A stock estimate that needs no lots: each item's latest count less its sales since."""
-    latest = (
-        count_lines.groupBy("item")
-        .agg(F.expr("max(struct(count_date, row_no, qty)) AS line"))
-        .selectExpr("item", "line.count_date", "line.qty AS counted")
-    )
     daily = sales_lines.groupBy("item", "sales_date").agg(F.expr("sum(qty) AS qty"))
     return (
-        latest.join(daily, "item", "left")
+        latest_counts(count_lines)
+        .join(daily, "item", "left")
         .groupBy("item", "count_date", "counted")
         .agg(F.expr(f"{total_amount('IF(sales_date >= count_date, qty, 0)')} AS sold"))
         .selectExpr("*", f"{amount('counted - sold')} AS qty")

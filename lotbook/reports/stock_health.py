@@ -9,7 +9,7 @@ from lotbook.activities import step_date
 from lotbook.functions.amounts import amount, total_amount, total_value
 from lotbook.functions.sql import exprs, literal
 from lotbook.operators.skew import Dimension
-from lotbook.operators.stock import STOCK_KEY
+from lotbook.operators.stock import IS_LISTED_LOT, STOCK_KEY
 
 
 def stockout_spells(entries: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def stock_cover(
     )
 
 
-def stock_aging(stock_changes: DataFrame, items: Dimension, as_of: date) -> DataFrame:
+def stock_aging(entries: DataFrame, items: Dimension, as_of: date) -> DataFrame:
     """The lots on hand by kind of item and by how long before ``as_of`` they first came in."""
     age = f"datediff({literal(as_of)}, {step_date('min(step)')}) AS age"
     band = """CASE
@@ -66,13 +66,13 @@ def stock_aging(stock_changes: DataFrame, items: Dimension, as_of: date) -> Data
         ELSE '366+'
     END AS age_band"""
     lots = (
-        stock_changes.where("coalesce(purchase_id, batch_id) IS NOT NULL")
-        .groupBy(*STOCK_KEY)
+        entries.groupBy(*STOCK_KEY)
         .agg(*exprs(f"{total_amount()} AS qty", "max(cost) AS cost", age))
         .where("qty > 0")
     )
     return (
-        items.attach(lots, "category", "subcategory")
+        items.attach(lots, "category", "subcategory", "stock_kind")
+        .where(IS_LISTED_LOT)
         .groupBy(*exprs("category", "subcategory", band))
         .agg(
             *exprs(

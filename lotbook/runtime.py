@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Generic, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -68,6 +69,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_measured(rows: DataFrame, measure: str) -> tuple[DataFrame, int]:
+    """``stage`` the rows, and take the SQL aggregate ``measure`` of them in the same pass."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, F.expr(f"{measure} AS measure")))
+    return staged, observation.get["measure"] or 0
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:

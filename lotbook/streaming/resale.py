@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lotbook.activities import SALES
-from lotbook.functions.amounts import total_amount, total_value
+from lotbook.functions.amounts import to_ticks, total_amount, total_value
 from lotbook.functions.sql import exprs
 from lotbook.operators import purchase_lots, sheets
 from lotbook.operators.skew import Dimension
@@ -41,7 +41,7 @@ def keep_resale_costs(
     """
     lots = purchase_lots.unopened_lots(sheets.clean_purchases(purchases, rules))
     lines = sheets.sold_lines(sales, rules).selectExpr(
-        "item", f"{SALES.step()} AS step", "row_no AS seq", "qty"
+        "item", f"{SALES.step()} AS step", "row_no AS seq", f"{to_ticks('qty')} AS qty"
     )
     lots_and_lines = purchase_lots.lot_receipts(lots).unionByName(lines, allowMissingColumns=True)
 

@@ -1,8 +1,7 @@
-"""Lot allocation against a brute force that hands out stock a quarter unit at a time."""
+"""Lot allocation against a brute force that hands out stock one piece at a time."""
 
 import random
 from collections import Counter, defaultdict
-from decimal import Decimal
 
 import pytest
 
@@ -11,9 +10,14 @@ from lotbook.operators.fifo_blocks import split_into_blocks
 from lotbook.runtime import MAX_GROUP_ROWS
 from tests.support import AS_IF_HUGE, frame, settings, tuples
 
-RECEIPTS = "item string, step int, lot_id long, qty decimal(18,4), cost decimal(18,4)"
-DRAWS = "item string, step int, seq long, qty decimal(18,4), return_step int"
-QUARTER = Decimal("0.25")
+RECEIPTS = "item string, step int, lot_id long, qty long, cost long"
+DRAWS = "item string, step int, seq long, qty long, return_step int"
+SPLITS = {
+    "whole_items": {},
+    "blocks_of_several_lots": AS_IF_HUGE | {MAX_GROUP_ROWS: "56"},
+    "blocks_of_few_lots": AS_IF_HUGE,
+    "a_block_per_lot": AS_IF_HUGE | {MAX_GROUP_ROWS: "1"},
+}
 
 
 def random_history(seed):
@@ -22,30 +26,28 @@ def random_history(seed):
     for number in range(40):
         item, lots, requests = f"item{number}", chance.choice([0, 2, 30]), chance.choice([0, 3, 60])
         for _ in range(lots):
-            lot_id, qty = chance.randrange(60), chance.choice([1, 2, 4, 9, 14, 90]) * QUARTER
-            cost = Decimal(lot_id) / 8 if lot_id % 5 else None
+            lot_id, qty = chance.randrange(-5, 55), chance.choice([1, 2, 4, 9, 14, 90])
+            cost = lot_id * 1250 if lot_id % 5 else None
             receipts.append((item, chance.randrange(20), lot_id, qty, cost))
         for seq in range(requests):
-            step, qty = chance.randrange(20), chance.choice([1, 4, 4, 8, 60]) * QUARTER
+            step, qty = chance.randrange(20), chance.choice([1, 4, 4, 8, 60])
             back = step + chance.randint(1, 5) if chance.random() < 0.4 else None
             draws.append((item, step, seq, qty, back))
     return receipts, draws
 
 
 def brute_force(receipts, draws):
-    quarters, costs, fills = defaultdict(list), {}, []
+    pieces, costs, fills = defaultdict(list), {}, []
     for item, step, lot_id, qty, cost in receipts:
-        quarters[item] += [[lot_id, step] for _ in range(int(qty / QUARTER))]
+        pieces[item] += [[lot_id, step] for _ in range(qty)]
         costs[lot_id] = cost
     for item, step, seq, qty, back in sorted(draws, key=lambda draw: draw[:3]):
-        on_hand = sorted(piece for piece in quarters[item] if piece[1] <= step)
-        taken = on_hand[: int(qty / QUARTER)]
+        taken = sorted(piece for piece in pieces[item] if piece[1] <= step)[:qty]
         for piece in taken:
             piece[1] = back or float("inf")
-        lots = [lot_id for lot_id, _ in taken] + [None] * (int(qty / QUARTER) - len(taken))
+        lots = [lot_id for lot_id, _ in taken] + [None] * (qty - len(taken))
         for lot_id, count in Counter(lots).items():
-            before = lots.index(lot_id) * QUARTER
-            fills.append((item, seq, before, lot_id, count * QUARTER, costs.get(lot_id)))
+            fills.append((item, seq, lots.index(lot_id), lot_id, count, costs.get(lot_id)))
     return sorted(fills, key=lambda fill: fill[:3])
 
 
@@ -54,44 +56,47 @@ def allocated(spark, receipts, draws):
     return tuples(fills, "item", "seq", "qty_before", "lot_id", "qty", "cost")
 
 
-@pytest.mark.parametrize("size", [{}, AS_IF_HUGE], ids=["whole_items", "in_blocks"])
-def test_random_histories_match_brute_force(spark, size):
+@pytest.mark.parametrize("split", SPLITS)
+def test_random_histories_match_brute_force(spark, split):
     receipts, draws = random_history(7)
-    with settings(spark, size):
+    with settings(spark, SPLITS[split]):
         assert allocated(spark, receipts, draws) == brute_force(receipts, draws)
 
 
 def test_blocks_settle_when_one_piece_is_reused_again_and_again(spark):
-    one = Decimal(1)
-    receipts = [("frame", 0, lot_id, one, one) for lot_id in range(20)]
-    draws = [("frame", step, step, one * 7, step + 1) for step in range(1, 6)]
+    receipts = [("frame", 0, lot_id, 1, 1) for lot_id in range(20)]
+    draws = [("frame", step, step, 7, step + 1) for step in range(1, 6)]
     with settings(spark, AS_IF_HUGE):
         assert allocated(spark, receipts, draws) == brute_force(receipts, draws)
 
 
-def test_the_largest_quantities_stay_exact(spark):
-    most, least = Decimal("99999999999999.9999"), Decimal("0.0001")
-    receipts = [("sand", 0, 1, most, most), ("sand", 0, 2, most, least)]
-    draws = [("sand", 0, 1, least, None), ("sand", 0, 2, most, None)]
-    assert allocated(spark, receipts, draws) == [
-        ("sand", 1, 0, 1, least, most),
-        ("sand", 2, 0, 1, most - least, most),
-        ("sand", 2, most - least, 2, least, least),
-    ]
+@pytest.mark.parametrize("split", ["whole_items", "a_block_per_lot"])
+def test_the_largest_quantities_and_ids_stay_exact(spark, split):
+    most, lowest, highest = 10**18 - 1, -(2**63), 2**63 - 1
+    receipts = [("sand", 0, lowest, most, most), ("sand", 0, highest, most, 1)]
+    receipts += [("sand", 1, lot_id, most, 0) for lot_id in range(20)]
+    draws = [("sand", 0, 1, 1, None), ("sand", 0, 2, most, None)]
+    with settings(spark, SPLITS[split]):
+        assert allocated(spark, receipts, draws) == [
+            ("sand", 1, 0, lowest, 1, most),
+            ("sand", 2, 0, lowest, most - 1, most),
+            ("sand", 2, most - 1, highest, 1, 1),
+        ]
 
 
-def test_no_block_of_a_hot_item_is_much_larger_than_the_limit(spark):
+def test_no_block_of_a_hot_item_is_larger_than_the_limit(spark):
     """One lot holds half the stock and one step half the demand; neither ends up in one task."""
-    events = spark.range(22_000).selectExpr(
+    receipts = spark.range(2000).selectExpr(
+        "'sleeve' AS item", "int(id % 3) step", "id seq", "IF(id = 700, 10000L, 5) qty", "1L cost"
+    )
+    draws = spark.range(20_000).selectExpr(
         "'sleeve' AS item",
-        "int(IF(id < 2000, id % 3, IF(id < 12000, 5, id % 40))) AS step",
+        "int(IF(id < 10000, 5, id % 40)) AS step",
         "id AS seq",
-        "CAST(IF(id = 700, 10000, IF(id < 2000, 5, 1)) AS DECIMAL(18,4)) AS qty",
-        "CAST(1 AS DECIMAL(18,4)) AS cost",
+        "1L AS qty",
         "int(NULL) AS return_step",
-        "id >= 2000 AS is_draw",
     )
     with settings(spark, {MAX_GROUP_ROWS: "500"}):
-        blocks = split_into_blocks(events)
-    assert blocks.events.groupBy("block").count().selectExpr("max(count)").first()[0] <= 1000
-    assert blocks.events.where("is_draw").count() + blocks.fills.count() == 20_000
+        blocks = split_into_blocks(receipts, draws)
+    assert blocks.events.groupBy("block").count().selectExpr("max(count)").first()[0] <= 500
+    assert blocks.events.where("qty_before IS NOT NULL").count() + blocks.fills.count() == 20_000

@@ -29,7 +29,7 @@ def assert_ledgers_match(ledgers, tables):
         "unpivot_sales": sheets.unpivot_sales(ledgers.sources["sales_sheet"], ledgers.items),
         "unpivot_counts": ledgers.count_lines,
         "production_units": production.production_units(ledgers.units),
-        "component_demand": production.component_demand(ledgers.units, ledgers.bom_lines),
+        "component_demand": production.component_demand(ledgers.units, ledgers.recipes),
         "finished_withdrawals": finished_goods.finished_withdrawals(ledgers.queue, ledgers.fates),
         "purchase_lot_movements": purchase_lots.purchase_lot_movements(ledgers.lot_movements),
         "stock_movements": stock.stock_movements(ledgers.stock_entries, ledgers.steps),
