@@ -3,110 +3,128 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from lotbook.activities import ACTIVITIES, SALES
 from lotbook.plans import books, posting
+from lotbook.plans.audit import audit_books
+from lotbook.queries.registry import QUERIES
 from lotbook.rules import DEFAULT_RULES, Rules
-from lotbook.runtime import session_builder
+from lotbook.runtime import session_builder, stage
 from lotbook.sources.csv_export import export_books
 from lotbook.sources.csv_sheets import csv_sources
 from lotbook.sources.tables import MissingColumnsError, Sources
 from lotbook.streaming.books import keep_books
 from lotbook.streaming.runner import read_table_stream
 
+Job = Callable[[SparkSession, argparse.Namespace], int | None]
+
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     return (csv_sources if args.csv else Sources.parquet)(spark, args.sources)
 
 
-def _initialize(spark: SparkSession, args: argparse.Namespace) -> None:
+def _init(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set up empty books with all stock at zero."""
     opened = books.initialize_books(_sources(spark, args), args.books, Rules(args.opening_date))
     books.control_totals(opened).show()
 
 
+def _build(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Post all activity, setting the books up if there are none."""
+    sources, rules = _sources(spark, args), Rules(args.opening_date)
+    books.control_totals(posting.build_books(sources, args.books, rules, args.strict)).show()
+
+
 def _post(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = posting.build_books if args.command == "build" else posting.post_books
-    posted = job(_sources(spark, args), args.books, Rules(args.opening_date), args.strict)
-    books.control_totals(posted).show()
+    """Post new, late and corrected rows to existing books."""
+    sources, rules = _sources(spark, args), Rules(args.opening_date)
+    books.control_totals(posting.post_books(sources, args.books, rules, args.strict)).show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Post the activity files as they arrive."""
     streams = {a.table: read_table_stream(spark, args.sources, a.table) for a in ACTIVITIES}
     catalogue, rules = Sources.parquet(spark, args.sources), Rules(args.opening_date)
     keep_books(streams, catalogue, args.books, rules, args.every).awaitTermination()
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the books as they stood after a date and activity."""
     latest = books.open_books(spark, args.books)
     books.control_totals(books.restore_books(latest, args.target, args.date, args.activity)).show()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the nine tables as ordered CSV files, and print their folder."""
     print(export_books(spark, books.open_books(spark, args.books), args.target))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lotbook", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    for name, run, purpose in (
-        ("init", _initialize, "set up empty books with all stock at zero"),
-        ("build", _post, "post all activity, setting the books up if there are none"),
-        ("post", _post, "post new, late and corrected rows to existing books"),
-        ("stream", _stream, "post the activity files as they arrive"),
-    ):
-        command = commands.add_parser(name, help=purpose)
-        command.set_defaults(run=run)
-        command.add_argument("sources", help="folder of the source tables")
-        command.add_argument("books", help="folder of the books")
-        command.add_argument(
-            "--opening-date",
-            type=date.fromisoformat,
-            default=DEFAULT_RULES.opening_date,
-            help="only later activity is posted (default: %(default)s)",
-        )
-        if run is _stream:
-            command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-        else:
-            command.add_argument("--csv", action="store_true", help="read CSV sheets, not Parquet")
-        if run is _post:
-            command.add_argument(
-                "--strict",
-                action="store_true",
-                help="refuse shortages, unreadable dates and unknown rework outputs",
-            )
-
-    for name, run, purpose in (
-        ("restore", _restore, "copy the books as they stood after a date and activity"),
-        ("export", _export, "write the nine tables as ordered CSV files"),
-    ):
-        command = commands.add_parser(name, help=purpose)
-        command.set_defaults(run=run)
-        command.add_argument("books", help="folder of the books")
-        command.add_argument("target", help="folder to publish the result in")
-        if run is _restore:
-            command.add_argument("date", type=date.fromisoformat, help="last day to keep")
-            command.add_argument(
-                "--activity",
-                choices=[activity.name for activity in ACTIVITIES],
-                default=SALES.name,
-                help="last activity of that day to keep (default: %(default)s)",
-            )
-    return parser
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check that the stored tables agree with each other."""
+    findings = stage(audit_books(books.open_books(spark, args.books)))
+    findings.show(truncate=False)
+    return 0 if findings.where("failures > 0").isEmpty() else 1
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query and write its result to a new Parquet folder."""
+    QUERIES[args.query](spark, args.sources).write.parquet(args.target)
+
+
+_ARGUMENTS = {
+    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
+    "sources": {"help": "folder of the source tables"},
+    "books": {"help": "folder of the books"},
+    "target": {"help": "folder for the result"},
+    "date": {"type": date.fromisoformat, "help": "last day to keep"},
+    "--activity": {
+        "choices": [activity.name for activity in ACTIVITIES],
+        "default": SALES.name,
+        "help": "last activity of that day to keep (default: %(default)s)",
+    },
+    "--csv": {"action": "store_true", "help": "read CSV sheets instead of Parquet tables"},
+    "--every": {"help": "keep running, at an interval such as '5 minutes'"},
+    "--opening-date": {
+        "type": date.fromisoformat,
+        "default": DEFAULT_RULES.opening_date,
+        "help": "only later activity is posted (default: %(default)s)",
+    },
+    "--strict": {
+        "action": "store_true",
+        "help": "refuse shortages, unreadable dates and unknown rework outputs",
+    },
+}
+_COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {
+    "init": (_init, ("sources", "books", "--csv", "--opening-date")),
+    "build": (_build, ("sources", "books", "--csv", "--opening-date", "--strict")),
+    "post": (_post, ("sources", "books", "--csv", "--opening-date", "--strict")),
+    "stream": (_stream, ("sources", "books", "--opening-date", "--every")),
+    "restore": (_restore, ("books", "target", "date", "--activity")),
+    "export": (_export, ("books", "target")),
+    "audit": (_audit, ("books",)),
+    "report": (_report, ("query", "sources", "target")),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
-    args = _parser().parse_args(argv)
+    parser = argparse.ArgumentParser(prog="lotbook", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, (job, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    args = parser.parse_args(argv)
+
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("lotbook").setLevel(logging.INFO)
     try:
-        args.run(session_builder().getOrCreate(), args)
+        return args.job(session_builder().getOrCreate(), args) or 0
     except (books.BooksNotFoundError, posting.PostingRefusedError, MissingColumnsError) as error:
         print(f"lotbook: {error}", file=sys.stderr)
         return 1
-    return 0

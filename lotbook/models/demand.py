@@ -71,7 +71,10 @@ def forecast_style_demand(
     )
     best = min(_CHOICES, key=errors.first().__getitem__)
     return styles.selectExpr("*", "posexplode(later_units) AS (ahead, actual)").selectExpr(
-        "style", f"add_months({origin}, ahead + 1) AS month", "actual", f"levels[{best}] AS forecast"
+        "style",
+        f"add_months({origin}, ahead + 1) AS month",
+        "actual",
+        f"levels[{best}] AS forecast",
     )
 
 
@@ -81,12 +84,12 @@ def item_demand(movements: DataFrame, shortages: DataFrame) -> DataFrame:
     Counting only what left the shelf would teach a model that an item out of stock is not wanted.
     """
     served = movements.where("move_type IN ('Sale', 'Consumption')").selectExpr(
-        "item", f"{step_date()} AS day", "move_type = 'Sale' AS is_sale", "-qty AS qty", "0 missing"
+        "item", f"{step_date()} AS day", "move_type = 'Sale' AS is_sale", "-qty AS qty"
     )
     unserved = shortages.where("kind != 'teardown'").selectExpr(
         "item", "short_date AS day", "kind != 'material' AS is_sale", "missing AS qty", "missing"
     )
-    return served.unionByName(unserved)
+    return served.unionByName(unserved, allowMissingColumns=True)
 
 
 def learn_stock_levels(

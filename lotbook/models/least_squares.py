@@ -73,7 +73,8 @@ def _normal_equations(
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "part": sums.ravel()[cells]})
 
-    parts = rows.select("target", "feature", "value").mapInArrow(accumulate, "cell long, part double")
+    examples = rows.select("target", "feature", "value")
+    parts = examples.mapInArrow(accumulate, "cell long, part double")
     cells, totals = parts.groupBy("cell").sum("part").toArrow().columns
     system = np.zeros((width, width + 1))
     system.flat[cells.to_numpy()] = totals.to_numpy()

@@ -46,8 +46,8 @@ def unpivot_bom(bill_of_materials: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 def recipe_book(bom_lines: DataFrame) -> Dimension:
     """Per subcategory, a map from each of its supplies to how many of them one unit takes."""
     needs = bom_lines.groupBy("subcategory", "component").count()
-    recipe = F.expr("map_from_entries(sort_array(collect_list(struct(component, count)))) recipe")
-    return Dimension(needs.groupBy("subcategory").agg(recipe), "subcategory")
+    recipe = "map_from_entries(sort_array(collect_list(struct(component, count)))) AS recipe"
+    return Dimension(needs.groupBy("subcategory").agg(F.expr(recipe)), "subcategory")
 
 
 def with_components(

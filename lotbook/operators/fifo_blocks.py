@@ -55,7 +55,9 @@ def split_into_blocks(receipts: DataFrame, draws: DataFrame) -> Blocks:
     stretches = _settled_stretches(_block_calendar(receipts, lent, demand), lent)
 
     pieces = stage(_overlaps(placed.drop("qty_before", "cost"), stretches))
-    large_lots = receipts.where(f"NOT {_NEEDS_SCAN}").selectExpr("item", "block", "seq lot_id", "cost")
+    large_lots = receipts.where(f"NOT {_NEEDS_SCAN}").selectExpr(
+        "item", "block", "seq AS lot_id", "cost"
+    )
     settled = pieces.where(f"NOT {_NEEDS_SCAN}")
     return Blocks(
         events=pieces.unionByName(receipts, allowMissingColumns=True).where(_NEEDS_SCAN),
@@ -110,7 +112,8 @@ def _assign_blocks(receipts: DataFrame, demand: DataFrame) -> DataFrame:
 
 def _block_calendar(receipts: DataFrame, lent: DataFrame, demand: DataFrame) -> DataFrame:
     """One row per block and step of its item, with what was ``asked`` and what ``arrived``."""
-    arrivals = stage(receipts.groupBy("item", "step", "block").agg(F.expr(f"{_TOTAL_QTY} arrived")))
+    arrived = F.expr(f"{_TOTAL_QTY} AS arrived")
+    arrivals = stage(receipts.groupBy("item", "step", "block").agg(arrived))
     last_blocks = arrivals.groupBy("item").agg(F.expr("(max(block) + 1) | 1 AS last_block"))
     steps = (
         lent.selectExpr("item", "return_step AS step")

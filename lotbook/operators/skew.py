@@ -12,7 +12,7 @@ def busy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one task may take, and the ``tasks`` each of them needs.
 
     Each result row stands for more than ``max_group_rows`` input rows, so even a trillion rows
-    give under a million by default. That bound makes the result safe to broadcast.
+    give at most 250,000 by default. That bound makes the result safe to broadcast.
     """
     limit = max_group_rows(rows.sparkSession)
     tasks = F.expr(f"(count(*) - 1) DIV {limit} + 1 AS tasks")

@@ -13,6 +13,7 @@ from lotbook.activities import COUNT, PURCHASE, SALES, is_step_of, step_activity
 from lotbook.functions.amounts import amount, total_amount
 from lotbook.functions.sql import exprs, literal
 from lotbook.operators.catalogue import ITEM_ATTRIBUTES
+from lotbook.operators.ordering import earlier_rows
 from lotbook.operators.skew import Dimension
 from lotbook.operators.steps import with_run_id
 from lotbook.rules import DEFAULT_RULES, Rules
@@ -21,6 +22,14 @@ STOCK_KEY = ("item", "purchase_id", "batch_id")
 IS_LISTED_LOT = (
     "CASE stock_kind WHEN 'purchased' THEN purchase_id WHEN 'made' THEN batch_id END IS NOT NULL"
 )
+LOT_COUNT = "count(DISTINCT purchase_id IS NULL, coalesce(purchase_id, batch_id))"
+
+# A step and an entry time as one number that sorts like the pair, with an unknown time first.
+# Spark finds the maximum of a number by hashing, but would sort all rows for that of a struct.
+_BEFORE_ALL_TIMES = "TIMESTAMP_NTZ'0000-01-01 00:00:00'"
+_ALL_SECONDS = 10_001 * 366 * 86_400
+_SECONDS = f"bigint(CAST(entered_at - {_BEFORE_ALL_TIMES} AS INTERVAL SECOND))"
+_MOMENT = f"step * {_ALL_SECONDS} + coalesce({_SECONDS}, 0)"
 
 _STOCK_ACTIVITY = f"IF({is_step_of(COUNT)}, 'Hand Count', {step_activity()})"
 _NET_CHANGE = (f"{total_amount()} AS qty", "max(cost) AS cost", "max(entered_at) AS entered_at")
@@ -110,13 +119,10 @@ def count_adjustments(count_lines: DataFrame, entries: DataFrame) -> DataFrame:
             )
         )
     )
-    in_order = "PARTITION BY item ORDER BY count_date"
-    book = f"sum(moved) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    variance = f"adjustment - lag(adjustment, 1, 0) OVER ({in_order})"
+    book = amount(f"coalesce(sum(moved) OVER {earlier_rows(['item'], ['count_date'])}, 0)")
+    variance = "adjustment - lag(adjustment, 1, 0) OVER (PARTITION BY item ORDER BY count_date)"
     return (
-        days.selectExpr(
-            "item", "count_date", "entered_at", "counted", f"{amount(f'coalesce({book}, 0)')} book"
-        )
+        days.selectExpr("item", "count_date", "entered_at", "counted", f"{book} AS book")
         .where("counted IS NOT NULL")
         .selectExpr("*", f"{amount('counted - book')} AS adjustment")
         .selectExpr("*", f"{amount(variance)} AS variance")
@@ -130,7 +136,7 @@ def latest_counts(count_lines: DataFrame) -> DataFrame:
 
 
 def latest_adjustments(counts: Dimension, entries: DataFrame) -> DataFrame:
-    """The ``latest_counts`` as if they were the only ones, which is all that closing stock needs."""
+    """Counted minus book for the ``latest_counts``. Closing stock depends on no earlier count."""
     earlier = counts.attach(entries, "count_date").where(f"step < {COUNT.step()}")
     return (
         earlier.selectExpr("item", "count_date", "-qty AS variance")
@@ -210,14 +216,16 @@ def closing_stock(changes: DataFrame, items: DataFrame, rules: Rules = DEFAULT_R
     opening = items.selectExpr(
         "item", f"{opening_step} AS step", f"{_opening_time(rules)} AS entered_at"
     )
-    totals = (f"{total_amount()} AS qty", "max(cost) AS cost", "max(struct(step, entered_at)) last")
+    totals = (f"{total_amount()} AS qty", "max(cost) AS cost", f"max({_MOMENT}) AS moment")
     return (
         changes.unionByName(opening, allowMissingColumns=True)
         .groupBy(*STOCK_KEY)
         .agg(*exprs(*totals))
-        .selectExpr("* EXCEPT (last)", "last.*")
+        .selectExpr("*", f"pmod(moment, {_ALL_SECONDS}) AS seconds")
+        .selectExpr("*", f"int((moment - seconds) DIV {_ALL_SECONDS}) AS step")
         .selectExpr(
-            "* EXCEPT (step)",
+            "* EXCEPT (moment, seconds, step)",
+            f"{_BEFORE_ALL_TIMES} + CAST(nullif(seconds, 0) AS INTERVAL SECOND) AS entered_at",
             f"{step_date()} AS stock_date",
             f"IF(step = {opening_step}, 'Initialization', {_STOCK_ACTIVITY}) AS activity",
         )

@@ -50,7 +50,7 @@ def open_books(spark: SparkSession, path: str) -> TableStore:
     """The latest complete books under ``path``."""
     books = TableStore.open(spark, path)
     if any(table not in books for table in BOOK_FIELDS):
-        raise BooksNotFoundError(f"no books are set up under {path}; initialize or build them first")
+        raise BooksNotFoundError(f"no books are set up under {path}; initialize or build them")
     return books
 
 
@@ -106,6 +106,12 @@ def posted_before(table: str, step: Step) -> str:
     return f"({day} <= {limit} AND ({day} < {limit} OR {priority} < {step.priority}))"
 
 
+def clustered_by_date(table: str, rows: DataFrame) -> DataFrame:
+    """Order each file of a dated table by date, so that reading recent steps skips the rest."""
+    day, _ = _STEP_OF_ROW[table]
+    return rows.sortWithinPartitions(day)
+
+
 class EarlierBooks:
     """Posted books as they stood just before ``cut``, read by table name.
 
@@ -139,7 +145,8 @@ class EarlierBooks:
     def _reversals(self) -> DataFrame:
         lot = ("purchase_id", "batch_id")
         production = self._undone("production_ledger").selectExpr(*lot, "-qty AS qty", "move_type")
-        return production.union(self._undone("event_sales_ledger").selectExpr(*lot, "qty", "'Sale'"))
+        sales = self._undone("event_sales_ledger").selectExpr(*lot, "qty", "'Sale' AS move_type")
+        return production.unionByName(sales)
 
     @once
     def _purchase_ledger(self) -> DataFrame:

@@ -58,11 +58,12 @@ def merge_stock_deltas(store: TableStore, load: str, movements: DataFrame) -> Ta
         return store
 
     def balances(rows: DataFrame) -> DataFrame:
-        totals = (f"{total_amount()} AS qty", "max(cost) AS cost", "max(last_run_id) last_run_id")
-        return rows.groupBy(*STOCK_KEY).agg(*exprs(*totals))
+        totals = (f"{total_amount()} AS qty", "max(cost) AS cost")
+        return rows.groupBy(*STOCK_KEY).agg(*exprs(*totals, "max(last_run_id) AS last_run_id"))
 
     deltas = movements.selectExpr(*STOCK_KEY, "qty", "cost", "run_id AS last_run_id")
-    return store.publish({"stock": merged(store, "stock", deltas, balances)}, loads=[*applied, load])
+    change = merged(store, "stock", deltas, balances)
+    return store.publish({"stock": change}, loads=[*applied, load])
 
 
 def upsert_lots(store: TableStore, lot_tables: Mapping[str, DataFrame]) -> TableStore:
@@ -90,13 +91,14 @@ def upsert_lots(store: TableStore, lot_tables: Mapping[str, DataFrame]) -> Table
 
 
 def lot_status_changes(before: TableStore, after: TableStore) -> DataFrame:
-    """Every lot and batch of ``after``, and whether it is new or changed status since ``before``."""
+    """Every lot and batch of ``after``, and whether it is new or has changed since ``before``."""
 
     def statuses(store: TableStore) -> DataFrame:
         lots = store["purchase_ledger"].selectExpr(
             "'purchase' AS lot_kind", "purchase_id AS lot_id", "item", "status"
         )
-        return lots.union(store["production_lots"].selectExpr("'batch'", "batch_id", "item", "status"))
+        batches = store["production_lots"].selectExpr("'batch'", "batch_id", "item", "status")
+        return lots.union(batches)
 
     old = statuses(before).selectExpr("lot_kind", "lot_id", "struct(status) AS old")
     change = "IF(old IS NULL, 'inserted', IF(status <=> old.status, 'unchanged', 'updated'))"
@@ -104,7 +106,12 @@ def lot_status_changes(before: TableStore, after: TableStore) -> DataFrame:
         statuses(after)
         .join(old, ["lot_kind", "lot_id"], "left")
         .selectExpr(
-            "lot_kind", "lot_id", "item", "old.status AS old_status", "status", f"{change} AS change"
+            "lot_kind",
+            "lot_id",
+            "item",
+            "old.status AS old_status",
+            "status",
+            f"{change} AS change",
         )
     )
 

@@ -6,6 +6,7 @@ worked out from the books as they stood there. The outcome always equals a fresh
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from lotbook.plans.books import (
     APPEND_ONLY_TABLES,
     POSTED_TABLES,
     EarlierBooks,
+    clustered_by_date,
     open_books,
     posted_before,
 )
@@ -124,27 +126,34 @@ class Posting:
     def _quarantine(self) -> DataFrame:
         return validation.quarantine(self._whole.sources, self._whole.rules, self._whole.items)
 
-    def change(self, table: str) -> Change:
-        """What this posting does to one of the ``POSTED_TABLES``."""
-        if table == "item_dimension":
-            return Change.overwrite(self._whole.items.rows)
-        if table == "posted_steps":
-            return Change.overwrite(self._whole.steps)
-        if table == "quarantine":
-            return Change.overwrite(self._quarantine)
-        if table == "current_inventory":
-            balances = stock.latest_balances(self._history)
-            return Change.overwrite(stock.current_inventory(balances, self._whole.items))
-        restated = self._earlier if self._earlier and self._earlier.is_rewound else None
-        if table == "inventory_history":
-            rows = self._history
-            keep = f"next_run_id <= {restated.last_run_id}" if restated else "next_run_id > 0"
-        else:
-            rows = getattr(self._ledgers, table)
-            if table not in APPEND_ONLY_TABLES:
-                return Change.overwrite(rows)
-            keep = posted_before(table, restated.cut) if restated else "true"
-        return Change(rows, keep) if self._earlier else Change.overwrite(rows)
+    def _rows(self, table: str) -> DataFrame:
+        """The rows that this posting writes to one of the ``POSTED_TABLES``."""
+        match table:
+            case "item_dimension":
+                return self._whole.items.rows
+            case "posted_steps":
+                return self._whole.steps
+            case "quarantine":
+                return self._quarantine
+            case "inventory_history":
+                return self._history
+            case "current_inventory":
+                balances = stock.latest_balances(self._history)
+                return stock.current_inventory(balances, self._whole.items)
+        rows = getattr(self._ledgers, table)
+        return clustered_by_date(table, rows) if table in APPEND_ONLY_TABLES else rows
+
+    def _change(self, table: str) -> Change:
+        """Ledgers and history keep their settled rows; the tables of current state are replaced."""
+        rows, earlier = self._rows(table), self._earlier
+        if earlier and table == "inventory_history":
+            superseded = f"<= {earlier.last_run_id}" if earlier.is_rewound else "IS NOT NULL"
+            return Change(rows, keep=f"next_run_id {superseded}")
+        if earlier and table in APPEND_ONLY_TABLES:
+            if earlier.is_rewound:
+                return Change(rows, keep=posted_before(table, earlier.cut))
+            return Change.append(rows)
+        return Change.overwrite(rows)
 
     def check(self) -> None:
         """Refuse shortages, unreadable dates and unknown rework outputs."""
@@ -156,7 +165,7 @@ class Posting:
 
     def write(self, tables: tuple[str, ...] = POSTED_TABLES) -> TableStore:
         """Work out and write ``tables`` side by side. Readers see none of it yet."""
-        return self._books.draft({table: lambda table=table: self.change(table) for table in tables})
+        return self._books.draft({table: partial(self._change, table) for table in tables})
 
     def run(self, strict: bool = False) -> TableStore:
         """Publish all tables together, or write nothing if nothing has changed."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.functions.sql import literal
 from lotbook.operators import sheets, stock
-from lotbook.plans import books, merges, posting
+from lotbook.plans import audit, books, merges, posting
 from lotbook.plans.ledgers import Ledgers
 from lotbook.queries.output import output_folder
 from lotbook.reports.sales import restated_sales
@@ -36,6 +36,12 @@ def build_books(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return books.control_totals(built)
 
 
+def audit_books(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the books up to date, then check their stored tables against each other."""
+    built = posting.build_books(Sources.parquet(spark, data_dir), output_folder(spark, out_dir))
+    return audit.audit_books(built)
+
+
 def post_new_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, built_through: date = MIDYEAR
 ) -> DataFrame:
@@ -85,7 +91,7 @@ def restore_books_as_of(
     day: date = date(2026, 3, 14),
     activity: str = "Production",
 ) -> DataFrame:
-    """Build the books, restore them to just after ``activity`` on ``day``, and return that stock."""
+    """Build the books, restore them to just after ``activity`` on ``day``; return that stock."""
     folder = output_folder(spark, out_dir)
     latest = posting.build_books(Sources.parquet(spark, data_dir), f"{folder}/books")
     return books.restore_books(latest, f"{folder}/restored", day, activity)["current_inventory"]
@@ -121,9 +127,10 @@ def upsert_lot_status(
     def lot_tables(activity: Sources) -> dict[str, DataFrame]:
         return dict(zip(merges.LOT_TABLES, Ledgers(activity).gather(*merges.LOT_TABLES)))
 
+    earlier = sheets.dated_through(sources, stored_through)
     before, latest = in_parallel(
         spark,
-        lambda: merges.upsert_lots(store, lot_tables(sheets.dated_through(sources, stored_through))),
+        lambda: merges.upsert_lots(store, lot_tables(earlier)),
         lambda: lot_tables(sources),
     )
     return merges.lot_status_changes(before, merges.upsert_lots(before, latest))

@@ -7,7 +7,8 @@ FROM (
     UNION ALL
     SELECT 'purchase_log', 'Purchase', 1, purchase_id, purchase_date, entry_time FROM purchase_log
     UNION ALL
-    SELECT 'production_log', 'Production', 2, row_no, production_date, entry_time FROM production_log
+    SELECT 'production_log', 'Production', 2, row_no, production_date, entry_time
+    FROM production_log
     UNION ALL
     SELECT 'rework_log', 'Cannibalization', 3, row_no, rework_date, entry_time FROM rework_log
     UNION ALL

@@ -23,7 +23,8 @@ WITH asked AS (
     )) AS is_served
     FROM deficits
 ), places AS (
-    SELECT *, IF(is_served, count_if(is_served) OVER (PARTITION BY item ORDER BY turn), NULL) AS place
+    SELECT *,
+        IF(is_served, count_if(is_served) OVER (PARTITION BY item ORDER BY turn), NULL) AS place
     FROM outcomes
 )
 SELECT kind, row_no, item, unit_no, places.day AS taken_date, batch_id

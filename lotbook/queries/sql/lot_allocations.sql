@@ -27,7 +27,8 @@ WITH RECURSIVE demand AS (
         WHERE status = 'Active' AND qty > 0
     ) AS lots
     ASOF JOIN turns
-        ON lots.scope = turns.scope AND lots.item = turns.item AND purchase_date::TIMESTAMP <= moment
+        ON lots.scope = turns.scope AND lots.item = turns.item
+        AND purchase_date::TIMESTAMP <= moment
 ), walk (queue, turn, purchase_id, qty, on_hand_at, ref_id) AS (
     SELECT DISTINCT queue, 0::BIGINT, NULL::BIGINT, 0::DECIMAL(38, 4), NULL::TIMESTAMP, NULL::BIGINT
     FROM turns

@@ -3,8 +3,8 @@ WITH plans AS (
     SELECT *, (
         SELECT sum(p.shortfall)
         FROM production_queue AS p
-        WHERE p.queued AND p.style = q.style AND p.category = q.category AND p.subcategory
-            = CASE q.subcategory WHEN 'Print' THEN 'SumPrint' WHEN 'CStock' THEN 'Card, Greeting' END
+        WHERE p.queued AND p.style = q.style AND p.category = q.category AND p.subcategory =
+            CASE q.subcategory WHEN 'Print' THEN 'SumPrint' WHEN 'CStock' THEN 'Card, Greeting' END
     ) AS products
     FROM production_queue AS q
 )

@@ -9,6 +9,7 @@ from lotbook.plans.ledgers import Ledgers
 from lotbook.queries.output import output_folder, stored
 from lotbook.reports import replenishment, stock_health
 from lotbook.runtime import stage
+from lotbook.sources.store import Change, TableStore
 
 YEAR_END = date(2026, 12, 31)
 
@@ -44,13 +45,15 @@ def inventory_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored(out_dir, inventory_history=history)
 
 
-def inventory_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def inventory_snapshots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the whole stock per lot at each quarter's close, one partition folder per quarter."""
     ledgers = Ledgers.from_parquet(spark, data_dir)
     snapshots = stock.quarterly_snapshots(*ledgers.gather("inventory_history", "steps"))
-    path = f"{output_folder(spark, out_dir)}/inventory_snapshots"
-    snapshots.write.partitionBy("quarter_end").parquet(path)
-    return spark.read.schema(snapshots.schema).parquet(path).selectExpr(*snapshots.columns)
+    by_quarter = Change.overwrite(snapshots, partition_by="quarter_end")
+    store = TableStore.open(spark, output_folder(spark, out_dir))
+    return store.publish({"inventory_snapshots": by_quarter})["inventory_snapshots"]
 
 
 def unlisted_stock(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,7 +126,9 @@ def buildable_units(
     )
 
 
-def count_less_sales(count_lines: DataFrame, sales_lines: DataFrame, events: DataFrame) -> DataFrame:
+def count_less_sales(
+    count_lines: DataFrame, sales_lines: DataFrame, events: DataFrame
+) -> DataFrame:
     """A stock estimate that needs no lots: each item's latest count less its sales since."""
     daily = sales_lines.groupBy("item", "sales_date").agg(F.expr("sum(qty) AS qty"))
     return (

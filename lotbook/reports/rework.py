@@ -17,7 +17,9 @@ def rework_cost_uplift(rework_ledger: DataFrame, production_lots: DataFrame) ->
     inputs = production_lots.where("status = 'Cannibalized'").selectExpr(
         "batch_id AS input_batch_id", "cost AS input_cost"
     )
-    outputs = production_lots.selectExpr("batch_id output_batch_id", "cost output_cost", "status")
+    outputs = production_lots.selectExpr(
+        "batch_id AS output_batch_id", "cost AS output_cost", "status"
+    )
     return (
         rework_ledger.join(inputs, "input_batch_id")
         .join(outputs, "output_batch_id")

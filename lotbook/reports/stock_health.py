@@ -9,7 +9,10 @@ from lotbook.activities import step_date
 from lotbook.functions.amounts import amount, total_amount, total_value
 from lotbook.functions.sql import exprs, literal
 from lotbook.operators.skew import Dimension
-from lotbook.operators.stock import IS_LISTED_LOT, STOCK_KEY
+from lotbook.operators.stock import IS_LISTED_LOT, LOT_COUNT, STOCK_KEY
+
+_QTY = f"{total_amount()} AS qty"
+_VALUE = f"{total_value()} AS value"
 
 
 def stockout_spells(entries: DataFrame) -> DataFrame:
@@ -67,21 +70,14 @@ def stock_aging(entries: DataFrame, items: Dimension, as_of: date) -> DataFrame:
     END AS age_band"""
     lots = (
         entries.groupBy(*STOCK_KEY)
-        .agg(*exprs(f"{total_amount()} AS qty", "max(cost) AS cost", age))
+        .agg(*exprs(_QTY, "max(cost) AS cost", age))
         .where("qty > 0")
     )
     return (
         items.attach(lots, "category", "subcategory", "stock_kind")
         .where(IS_LISTED_LOT)
         .groupBy(*exprs("category", "subcategory", band))
-        .agg(
-            *exprs(
-                "count(*) AS lots",
-                f"{total_amount()} AS qty",
-                f"{total_value()} AS value",
-                "max(age) AS oldest_days",
-            )
-        )
+        .agg(*exprs("count(*) AS lots", _QTY, _VALUE, "max(age) AS oldest_days"))
     )
 
 
@@ -103,14 +99,9 @@ def shrinkage_by_category(adjustments: DataFrame, items: Dimension) -> DataFrame
 
 def unlisted_stock(entries: DataFrame, items: Dimension) -> DataFrame:
     """The stock of items that the master lacks, or classes as neither purchased nor made."""
-    per_item = (
-        entries.groupBy(*STOCK_KEY)
-        .agg(*exprs(f"{total_amount()} AS qty", "max(cost) AS cost"))
-        .groupBy("item")
-        .agg(*exprs("count(*) AS lots", f"{total_amount()} AS qty", f"{total_value()} AS value"))
-    )
     return (
-        items.attach(per_item, "stock_kind", "'unclassified' AS reason")
+        items.attach(entries, "stock_kind", "'unclassified' AS reason")
         .where("stock_kind IS NULL")
-        .selectExpr("item", "coalesce(reason, 'unknown') AS reason", "lots", "qty", "value")
+        .groupBy(*exprs("item", "coalesce(reason, 'unknown') AS reason"))
+        .agg(*exprs(f"{LOT_COUNT} AS lots", _QTY, _VALUE))
     )

@@ -36,12 +36,12 @@ def session_builder(app_name: str = "lotbook") -> SparkSession.Builder:
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may work through; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "4000000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a dimension table is broadcast."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
+    """The size, measured as JSON text, up to which a dimension table is broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(256 << 20)))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -31,7 +31,9 @@ def csv_sources(spark: SparkSession, folder: str) -> Sources:
 
 def _located(scan: DataFrame) -> DataFrame:
     """Add ``_file`` and a rising ``_record``; a multi-line file is always read start to end."""
-    return scan.selectExpr("*", "_metadata.file_path _file", "monotonically_increasing_id() _record")
+    return scan.selectExpr(
+        "*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _record"
+    )
 
 
 def in_file_order(scan: DataFrame, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lotbook.functions.sql import identifier
 from lotbook.runtime import in_parallel
 from lotbook.sources.versions import Version
 
@@ -29,6 +30,7 @@ class Change:
 
     rows: DataFrame
     keep: str
+    partition_by: str | None = None
 
     @classmethod
     def append(cls, rows: DataFrame) -> "Change":
@@ -36,9 +38,9 @@ class Change:
         return cls(rows, _ALL)
 
     @classmethod
-    def overwrite(cls, rows: DataFrame) -> "Change":
-        """Make ``rows`` the whole table."""
-        return cls(rows, _NONE)
+    def overwrite(cls, rows: DataFrame, partition_by: str | None = None) -> "Change":
+        """Make ``rows`` the whole table, in a folder per value of ``partition_by`` if given."""
+        return cls(rows, _NONE, partition_by)
 
 
 @dataclass(frozen=True)
@@ -66,12 +68,13 @@ class TableStore:
 
     def __getitem__(self, table: str) -> DataFrame:
         entry = self._tables[table]
-        reader = self.version.spark.read.schema(StructType.fromJson(entry["schema"]))
+        schema = StructType.fromJson(entry["schema"])
+        reader = self.version.spark.read.schema(schema)
         scans = []
         for scan in entry["scans"]:
             rows = reader.parquet(*(f"{self.version.path}/{name}" for name in scan["folders"]))
             scans.append(reduce(DataFrame.where, scan["conditions"], rows))
-        return reduce(DataFrame.union, scans)
+        return reduce(DataFrame.union, scans).selectExpr(*map(identifier, schema.names))
 
     def draft(self, changes: Mapping[str, Change | Callable[[], Change]]) -> "TableStore":
         """Write ``changes`` and return the tables with them applied, still unseen by others.
@@ -109,7 +112,7 @@ class TableStore:
             if len(folders_by_conditions) >= MAX_SCANS:
                 rows = self[table].where(change.keep).union(rows)
                 folders_by_conditions.clear()
-        rows.write.parquet(f"{self.version.path}/{folder}/{table}")
+        rows.write.parquet(f"{self.version.path}/{folder}/{table}", partitionBy=change.partition_by)
         folders_by_conditions[()].append(f"{folder}/{table}")
         scans = [
             {"conditions": list(conditions), "folders": folders}

@@ -1,5 +1,6 @@
 """The source tables of one business, read on demand under their declared schemas."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ class Sources:
         self.spark = spark
         self._load = load
         self._opened: dict[str, DataFrame] = {}
+        self._locks = {table: threading.Lock() for table in SOURCE_FIELDS}
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> "Sources":
@@ -55,8 +57,9 @@ class Sources:
         return cls(spark, tables.__getitem__)
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            self._opened[table] = conform(table, self._load(table))
+        with self._locks[table]:
+            if table not in self._opened:
+                self._opened[table] = conform(table, self._load(table))
         return self._opened[table]
 
     def map_activity(self, change: Callable[[Activity, DataFrame], DataFrame]) -> "Sources":

@@ -46,7 +46,8 @@ def keep_resale_costs(
     lots_and_lines = purchase_lots.lot_receipts(lots).unionByName(lines, allowMissingColumns=True)
 
     def changes(store: TableStore, batch: DataFrame) -> dict[str, Change]:
-        events = arrived = stage(purchase_lots.resold_goods(batch, items, rules).drop("subcategory"))
+        resold = purchase_lots.resold_goods(batch, items, rules)
+        events = arrived = stage(resold.drop("subcategory"))
         touched = arrived.select("item").distinct()
         if "resale_events" in store:
             events = store["resale_events"].join(touched, "item", "left_semi").unionByName(arrived)

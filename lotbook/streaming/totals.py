@@ -44,8 +44,8 @@ def keep_latest_counts(
     """Keep ``latest_counts``: each item's last hand count, and how often it was counted."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        totals = ("max(struct(count_date, row_no, qty)) latest", "sum(times_counted) times_counted")
-        per_item = rows.groupBy("item").agg(*exprs(*totals))
+        latest = "max(struct(count_date, row_no, qty)) AS latest"
+        per_item = rows.groupBy("item").agg(*exprs(latest, "sum(times_counted) AS times_counted"))
         return per_item.select("item", "latest.*", "times_counted")
 
     def changes(store: TableStore, batch: DataFrame) -> dict[str, Change]:
@@ -82,7 +82,9 @@ def keep_rework_requests(
     return maintain_tables(submissions, path, changes, every)
 
 
-def keep_monthly_file_sales(files: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def keep_monthly_file_sales(
+    files: DataFrame, path: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``monthly_sales`` from arriving sales files, each distinct content loaded once."""
 
     def combine(rows: DataFrame) -> DataFrame:

@@ -183,7 +183,7 @@ class Bookkeeper:
 
     def _components(self, style, subcategory):
         slots = ("backboard_size", "plastic_sleeve_size", "matting_size", "frame_size")
-        recipes = [r for r in self.bom if subcategory is not None and r["subcategory"] == subcategory]
+        recipes = [row for row in self.bom if subcategory == row["subcategory"] is not None]
         needed = [trim(recipe[slot]) for recipe in recipes for slot in slots if trim(recipe[slot])]
         if trim(style):
             is_card = trim(subcategory).lower().startswith("card")
@@ -220,8 +220,10 @@ class Bookkeeper:
         for unit_no, batch in enumerate(taken + [Record()] * missing, start=1):
             batch["status"] = "Exhausted" if kind == "Sale" else "Cannibalized"
             unit = {"kind": kind, "item": item, "unit_no": unit_no, "taken_date": self.day}
-            self._add("finished_withdrawals", unit, row_no=row["row_no"], batch_id=batch["batch_id"])
-        self._short("produced" if kind == "Sale" else "teardown", row["row_no"], item, wanted, missing)
+            ids = {"row_no": row["row_no"], "batch_id": batch["batch_id"]}
+            self._add("finished_withdrawals", unit | ids)
+        short_of = "produced" if kind == "Sale" else "teardown"
+        self._short(short_of, row["row_no"], item, wanted, missing)
         return taken
 
     def _rework(self, rows):

@@ -25,7 +25,8 @@ _STRAYS = [None, "fox-mat ", "ghost", "vague", "FOX-Stk", "FOX-Mat"]
 # A sticker that is also a component, a repeated recipe, and artwork that is also in a slot.
 _RECIPES = [
     {"subcategory": "Matted", "backboard_size": "board", "plastic_sleeve_size": " sleeve\t"},
-    {"subcategory": "Framed", "backboard_size": "board", "matting_size": "", "frame_size": "FOX-Stk"},
+    {"subcategory": "Framed", "backboard_size": "board", "frame_size": "FOX-Stk"},
+    {"subcategory": "Framed", "matting_size": ""},
     {"subcategory": "Framed", "backboard_size": "board", "matting_size": "FOX-Prin"},
     {"subcategory": "Card, Greeting", "plastic_sleeve_size": "sleeve"},
     {"subcategory": None, "backboard_size": "board"},

@@ -51,7 +51,7 @@ def sources_of(spark, tables) -> Sources:
 
 def read_tables(folder) -> dict[str, list[dict]]:
     """All source tables of a folder as lists of dicts."""
-    return {table: pq.read_table(f"{folder}/{table}.parquet").to_pylist() for table in SOURCE_FIELDS}
+    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SOURCE_FIELDS}
 
 
 def records(rows: DataFrame) -> list[dict]:

@@ -30,7 +30,7 @@ def write_sheets(folder, tables):
         headers |= {name: name for row in rows for name in row if name not in headers}
         names = [name for name, header in headers.items() if header][::-1]
         with open(folder / f"{table}.csv", "w", newline="", encoding="utf-8-sig") as file:
-            csv.writer(file).writerows([row.get(name) for name in names] for row in [headers, *rows])
+            csv.writer(file).writerows(map(row.get, names) for row in [headers, *rows])
 
 
 def test_the_command_line_keeps_books_from_csv_sheets(spark, tmp_path, capsys):
@@ -42,6 +42,7 @@ def test_the_command_line_keeps_books_from_csv_sheets(spark, tmp_path, capsys):
     assert main(["init", sheets, books, "--csv"]) == 0
     assert main(["post", sheets, books, "--csv", "--strict"]) == 0
     assert_books_match(open_books(spark, books), example_tables())
+    assert main(["audit", books]) == 0
 
     past = str(tmp_path / "past")
     assert main(["restore", books, past, "2025-01-03", "--activity", "Production"]) == 0
@@ -53,6 +54,11 @@ def test_the_command_line_keeps_books_from_csv_sheets(spark, tmp_path, capsys):
     ]
 
 
+def test_the_command_line_writes_a_report(spark, sample_dir, tmp_path):
+    assert main(["report", "unpivot_bom", sample_dir, str(tmp_path / "bom")]) == 0
+    assert "component" in spark.read.parquet(str(tmp_path / "bom")).columns
+
+
 def test_a_sheet_in_several_files_keeps_its_order_and_exact_item_names(spark, tmp_path):
     folder = tmp_path / "count_sheet.csv"
     folder.mkdir()

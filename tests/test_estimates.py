@@ -72,11 +72,11 @@ def test_distinct_items_stay_close_when_they_are_many(spark):
 
 
 def test_late_rows_change_the_cost_of_sales_already_posted(spark, messy_dir, tables, keeper):
-    known = dict(tables)
+    known, midyear = dict(tables), date(2026, 6, 30)
     for table, column, _ in SHEETS:
         typed = [(to_time(row["entry_time"]), row) for row in tables[table] if to_date(row[column])]
         known[table] = [
-            row for at, row in typed if (at.date() if at else to_date(row[column])) <= date(2026, 6, 30)
+            row for at, row in typed if (at.date() if at else to_date(row[column])) <= midyear
         ]
     lines = defaultdict(Counter)
     for age, ledgers in (("old", Bookkeeper(known).books), ("new", keeper.books)):

@@ -57,7 +57,8 @@ def test_fitting_block_by_block_reaches_the_same_fit(spark):
     matrix = chance.binomial(2, 0.06, (300, 5)).astype(float)
     target = matrix @ [3, -2, 8, 1, 5] + chance.normal(0, 0.5, 300)
     fit = fit_non_negative(sparse_rows(spark, matrix, target), 5, block_features=3)
-    assert np.sum((matrix @ fit - target) ** 2) == pytest.approx(least_error_by_search(matrix, target))
+    error = np.sum((matrix @ fit - target) ** 2)
+    assert error == pytest.approx(least_error_by_search(matrix, target))
 
 
 def test_reweighting_shrugs_off_mistyped_targets(spark):
@@ -99,7 +100,8 @@ def test_predicted_takings_beat_the_median_on_later_events(spark, sample_dir, ke
 def test_forecasts_match_a_recent_mean_and_never_see_the_future(spark, sample_dir, keeper):
     units = Counter()
     for line in sold(keeper):
-        units[keeper.master[line["item"]]["style"], line["sales_date"].replace(day=1)] += line["qty"]
+        style = keeper.master[line["item"]]["style"]
+        units[style, line["sales_date"].replace(day=1)] += line["qty"]
     forecasts = models.style_demand_forecast(spark, sample_dir)
     found = tuples(forecasts)
     styles = {style for style, month in units if style and month <= date(2026, 9, 1)}
@@ -133,8 +135,16 @@ def test_learned_levels_cover_later_demand_better_than_hand_set_ones(spark, samp
     assert {"Supplies", "Print"} <= {row["category"] for row in levels if row["style"] is None}
 
 
-@pytest.mark.parametrize("query", [models.event_takings_model, models.style_demand_forecast])
-def test_models_cope_with_nothing_to_learn_from(spark, tmp_path, query):
+@pytest.mark.parametrize(
+    "query, expected",
+    [
+        (models.event_takings_model, [(1, date(2026, 12, 1), None, 0)]),
+        (models.implied_selling_prices, []),
+        (models.style_demand_forecast, []),
+        (models.learned_stock_levels, []),
+    ],
+)
+def test_models_cope_with_nothing_to_learn_from(spark, tmp_path, query, expected):
     events = [{"row_no": 1, "sales_date": "12/1/2026", "unheard_of": "2"}]
     result = tuples(query(spark, write_tables(tmp_path, {"sales_sheet": events})))
-    assert result == ([(1, date(2026, 12, 1), None, 0)] if query is models.event_takings_model else [])
+    assert result == expected

@@ -15,7 +15,8 @@ EITHER_SIZE = pytest.mark.parametrize("size", [{}, AS_IF_HUGE], ids=["small", "h
 def skewed_rows():
     chance = random.Random(5)
     keys = chance.choices(["hot", "a", "b", "z"], [6, 1, 1, 1], k=200)
-    return [(key, seq, chance.randint(-5, 9)) for key, seq in zip(keys, chance.sample(range(999), 200))]
+    places = chance.sample(range(999), 200)
+    return [(key, seq, chance.randint(-5, 9)) for key, seq in zip(keys, places)]
 
 
 @EITHER_SIZE
@@ -33,7 +34,8 @@ def test_rows_are_numbered_in_order_without_gaps(spark, size):
 def test_running_sums_and_peaks_cover_all_earlier_rows(spark, size, keys):
     rows = skewed_rows()
     with settings(spark, size):
-        groups = OrderedGroups(frame(spark, "key string, seq long, value long", rows), keys, ["seq"])
+        table = frame(spark, "key string, seq long, value long", rows)
+        groups = OrderedGroups(table, keys, ["seq"])
         found = tuples(groups.add_sums(total="value").add_peaks(peak="total + value").rows)
     expected, totals, peaks = [], Counter(), Counter()
     for key, seq, value in sorted(rows, key=lambda row: row[1]):

@@ -52,14 +52,16 @@ def test_a_first_build_matches_the_bookkeeper(spark, path):
 
 def test_nothing_is_written_when_nothing_is_new(spark, path):
     before = files_under(path)
-    same = TABLES | {"sales_sheet": [row | {"new_item": None} for row in TABLES["sales_sheet"][::-1]]}
+    reordered_and_widened = [row | {"new_item": None} for row in TABLES["sales_sheet"][::-1]]
+    same = TABLES | {"sales_sheet": reordered_and_widened}
     lotbook.build_books(sources_of(spark, same), path)
     assert files_under(path) == before
 
 
 def test_restored_books_match_the_past_and_can_be_posted_forward(spark, path, tmp_path):
     target = str(tmp_path / "restored")
-    restored = lotbook.restore_books(lotbook.open_books(spark, path), target, HALFWAY[0], "Production")
+    latest = lotbook.open_books(spark, path)
+    restored = lotbook.restore_books(latest, target, HALFWAY[0], "Production")
     assert_books_match(restored, through(TABLES, HALFWAY))
 
     abandoned = Posting(sources_of(spark, TABLES), restored).write(("event_ledger",))
@@ -95,9 +97,10 @@ def test_late_edited_and_deleted_rows_restate_from_their_step(spark, path):
 
 def test_a_quantity_moved_to_the_next_item_column_is_noticed(spark, path):
     rows = TABLES["sales_sheet"]
-    edited = next(r for r in rows[::-1] if r["FOX-Stk"] and (r["sales_date"] or "").endswith("2026"))
+    edited = next(r for r in rows[::-1] if r["FOX-Stk"] and str(r["sales_date"]).endswith("2026"))
     moved = edited | {"FOX-Stk": None, "elk-Stk": edited["FOX-Stk"]}
-    sources = sources_of(spark, TABLES | {"sales_sheet": [moved if r is edited else r for r in rows]})
+    sheet = [moved if row is edited else row for row in rows]
+    sources = sources_of(spark, TABLES | {"sales_sheet": sheet})
     posting = Posting(sources, lotbook.open_books(spark, path))
     assert posting.first_changed_step == Step(to_date(edited["sales_date"]), SALES.priority)
 
@@ -121,7 +124,8 @@ def test_a_changed_recipe_recosts_all_units(spark, path):
 
 def test_the_quarantine_has_reasons_and_raw_values_but_no_addresses(spark, path):
     quarantine = lotbook.open_books(spark, path)["quarantine"]
-    assert {("bad_date",), ("before_opening",), ("unknown_output",)} < set(tuples(quarantine, "problem"))
+    problems = {problem for (problem,) in tuples(quarantine, "problem")}
+    assert {"bad_date", "before_opening", "unknown_output"} < problems
     assert not quarantine.where("contains(raw_values, '2/30/2025')").isEmpty()
     assert quarantine.where("contains(raw_values, '@')").isEmpty()
 
@@ -144,5 +148,6 @@ def test_books_must_be_set_up_before_a_routine_posting(spark, tmp_path):
 def test_a_strict_posting_refuses_problems_and_writes_nothing(spark, tmp_path):
     with pytest.raises(lotbook.PostingRefusedError) as refusal:
         lotbook.build_books(sources_of(spark, TABLES), str(tmp_path), strict=True)
-    assert set(refusal.value.problems) == {"unreadable_dates", "unknown_rework_outputs", "shortages"}
+    kinds = {"unreadable_dates", "unknown_rework_outputs", "shortages"}
+    assert set(refusal.value.problems) == kinds
     assert not files_under(tmp_path)

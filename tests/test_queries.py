@@ -5,16 +5,12 @@ from functools import cache
 import pytest
 
 from lotbook.plans.ledgers import Ledgers
-from lotbook.queries import analysis, books, ledgers, sheets, sql, stock, streams
+from lotbook.queries import sql
+from lotbook.queries.registry import QUERIES
 from tests.duck import StatedResults
 from tests.support import assert_same_rows, write_tables
 
-QUERIES = {
-    name: getattr(module, name)
-    for module in (sheets, ledgers, stock, analysis, streams, books)
-    for name in sql.stated_results()
-    if hasattr(module, name)
-}
+STATED_QUERIES = [name for name in QUERIES if name in sql.stated_results()]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +31,7 @@ def stated(folder):
     return StatedResults(folder)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", STATED_QUERIES)
 def test_query_agrees_with_its_sql(spark, folder, stated, name):
     result = QUERIES[name](spark, folder)
     assert_same_rows(result, stated[name], name)

@@ -33,7 +33,7 @@ HEADERS = {
 def split_csv(content):
     """The records of a file, or none at all if its quoting is broken."""
     found, fields, field, state = [], [], "", "line_start"
-    for char in [*re.findall(r"\r\n|.", content.removeprefix("﻿"), re.DOTALL), "\n"]:
+    for char in [*re.findall(r"\r\n|.", content.removeprefix("\ufeff"), re.DOTALL), "\n"]:
         if state == "quoted":
             field, state = (field, "closed") if char == '"' else (field + char, state)
         elif char == ",":
@@ -82,7 +82,8 @@ def expected_lines(files, sheet):
 
 def mangled_files():
     sound = (
-        '﻿\n"Date of Sales",a,Event_ID,"8.5x11, ""matte""",Name of Event/ Venue,a,Event_ID,\r\n'
+        '\ufeff\n"Date of Sales",a,Event_ID,"8.5x11, ""matte""",'
+        "Name of Event/ Venue,a,Event_ID,\r\n"
         '1/2/2025,1,7.0,2,"Fair,\r\n\n""big""",3,8,\n\r\n'
         ' 2/3/2020 ,x,nan,"4.5", Web\r ,,,9\n'
         '3/4/2025,"",,-1,"",5,1,""'
@@ -95,7 +96,9 @@ def mangled_files():
     return [{"file_id": -n, "sheet": "sales", "content": text} for n, text in enumerate(contents)]
 
 
-@pytest.mark.parametrize("ingest, sheet", [(ingest_sales_files, "sales"), (ingest_count_files, "counts")])
+@pytest.mark.parametrize(
+    "ingest, sheet", [(ingest_sales_files, "sales"), (ingest_count_files, "counts")]
+)
 def test_the_sample_files(spark, sample_dir, ingest, sheet):
     expected = expected_lines(read_tables(sample_dir)["sheet_files"], sheet)
     assert expected

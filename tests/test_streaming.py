@@ -25,7 +25,8 @@ def arrivals(folder, parts=3):
     """Land the tables in interleaved parts, so that every part brings backdated rows."""
     for part in reversed(range(parts)):
         landing = {table: TABLES[table][part::parts] for table in STREAMED}
-        yield write_tables(folder, TABLES | landing if part == parts - 1 else landing, f"part-{part}")
+        catalogue = TABLES if part == parts - 1 else {}
+        yield write_tables(folder, catalogue | landing, f"part-{part}")
 
 
 def forget_last_batch(path):

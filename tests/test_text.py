@@ -19,7 +19,7 @@ EXAMPLES = {
         "\t01/02/2025\r\n": date(2025, 1, 2),
         "2/29/2024": date(2024, 2, 29),
         **dict.fromkeys(["2/29/2025", "13/1/2025", "1/2/25", "2025-01-02", "1/2/2025 9:00"]),
-        **dict.fromkeys(["1/2/0000", "1/2/2025 ", "١/٢/٢٠٢٥", "", None]),
+        **dict.fromkeys(["1/2/0000", "1/2/2025\u2028", "١/٢/٢٠٢٥", "", None]),
     },
     text.read_time: {
         "3/9/2025 2:30": datetime(2025, 3, 9, 2, 30),
