@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from lotbook.functions.sql import literal
+from lotbook.functions.text import read_date
 
 _PRIORITY_BITS = 3
 _STEPS_PER_DAY = 1 << _PRIORITY_BITS
@@ -24,6 +25,16 @@ class Activity:
     id_column: str
     date_column: str
 
+    @property
+    def raw_date(self) -> str:
+        """SQL for the business date of a row as it was typed, null if unreadable."""
+        return read_date(self.date_column)
+
+    @property
+    def raw_step(self) -> str:
+        """SQL for the step of a row as it was typed, null if its date is unreadable."""
+        return self.step(self.raw_date)
+
     def step(self, day: str | None = None) -> str:
         """SQL for this activity's step on ``day``, by default the sheet's typed date column."""
         return f"(unix_date({day or self.date_column}) * {_STEPS_PER_DAY} + {self.priority})"

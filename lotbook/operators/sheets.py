@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lotbook.activities import COUNT, PRODUCTION, PURCHASE, REWORK, SALES, Activity
 from lotbook.functions.amounts import amount
 from lotbook.functions.sql import identifier, literal
-from lotbook.functions.text import number_or_zero, read_date, read_money, read_number, read_time
+from lotbook.functions.text import number_or_zero, read_money, read_number, read_time
 from lotbook.operators.ordering import top_row_per_key
 from lotbook.operators.skew import Dimension
 from lotbook.rules import DEFAULT_RULES, Rules
@@ -18,14 +18,9 @@ from lotbook.sources.tables import Sources
 REWORK_REQUEST_KEY = ("rework_id", "rework_date", "IF(rework_id IS NULL, row_no, NULL)")
 
 
-def business_date(activity: Activity) -> str:
-    """SQL for the business date of a raw sheet row, null if unreadable."""
-    return read_date(activity.date_column)
-
-
 def entry_day(activity: Activity) -> str:
     """SQL for the UTC day on which a raw sheet row was typed, or else its business date."""
-    return f"coalesce(date({read_time('entry_time')}), {business_date(activity)})"
+    return f"coalesce(date({read_time('entry_time')}), {activity.raw_date})"
 
 
 def is_dated(day: str, rules: Rules = DEFAULT_RULES) -> str:
@@ -35,7 +30,7 @@ def is_dated(day: str, rules: Rules = DEFAULT_RULES) -> str:
 
 def dated_through(sources: Sources, day: date) -> Sources:
     """The sources without the activity that took place after ``day``."""
-    return sources.where_activity(lambda activity: f"{business_date(activity)} <= {literal(day)}")
+    return sources.where_activity(lambda activity: f"{activity.raw_date} <= {literal(day)}")
 
 
 def entered_through(sources: Sources, day: date) -> Sources:
@@ -48,7 +43,7 @@ def dated(sheet: DataFrame, activity: Activity, rules: Rules = DEFAULT_RULES) ->
     day = activity.date_column
     return sheet.selectExpr(
         f"* EXCEPT ({day}, entry_time)",
-        f"{business_date(activity)} AS {day}",
+        f"{activity.raw_date} AS {day}",
         f"{read_time('entry_time')} AS entered_at",
     ).where(is_dated(day, rules))
 

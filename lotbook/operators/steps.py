@@ -15,7 +15,7 @@ from lotbook.activities import (
     step_priority,
 )
 from lotbook.functions.sql import exprs
-from lotbook.operators.sheets import business_date, is_dated, pack_cells
+from lotbook.operators.sheets import is_dated, pack_cells
 from lotbook.rules import DEFAULT_RULES, Rules
 from lotbook.runtime import in_parallel
 from lotbook.sources.schemas import SOURCE_FIELDS, WIDE_SHEETS, column_names
@@ -46,23 +46,24 @@ def _row_fingerprints(activity: Activity, sheet: DataFrame) -> DataFrame:
         cells = "filter(cells, cell -> cell.qty IS NOT NULL)" if activity is SALES else "cells"
         hashes = f"sort_array(transform({cells}, cell -> {row_hash(['cell.item', 'cell.qty'])}))"
         fingerprint = f"xxhash64({row_hash(sheet.drop('cells').columns)}, {hashes})"
-    step = activity.step(business_date(activity))
-    return sheet.selectExpr(f"{step} AS step", f"{fingerprint} AS fingerprint")
+    return sheet.selectExpr(f"{activity.raw_step} AS step", f"{fingerprint} AS fingerprint")
 
 
-def step_totals(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The ``row_count`` and ``fingerprint`` of every step. Undated rows form the null step."""
-    totals = exprs("count(*) AS row_count", "bit_xor(fingerprint) AS fingerprint")
-    return (
-        over_activities(sources, _row_fingerprints)
-        .groupBy(F.expr(f"IF({is_dated(step_date(), rules)}, step, NULL) AS step"))
-        .agg(*totals)
-    )
+def step_totals(sources: Sources) -> DataFrame:
+    """The ``row_count`` and ``fingerprint`` of every step; unreadable dates form the null step."""
+    rows = over_activities(sources, _row_fingerprints)
+    return combine_step_totals(rows.selectExpr("*", "1L AS row_count"))
+
+
+def combine_step_totals(parts: DataFrame) -> DataFrame:
+    """The ``step_totals`` of several sets of rows together, from those of each set."""
+    totals = exprs("sum(row_count) AS row_count", "bit_xor(fingerprint) AS fingerprint")
+    return parts.groupBy("step").agg(*totals)
 
 
-def number_steps(totals: DataFrame) -> DataFrame:
-    """Add ``run_id``, from 1 in posting order. The window sees at most five rows per day."""
-    steps = totals.where("step IS NOT NULL")
+def number_steps(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Give the steps after the opening a ``run_id`` from 1. The window sees five rows a day."""
+    steps = totals.where(is_dated(step_date(), rules))
     return steps.selectExpr("bigint(row_number() OVER (ORDER BY step)) AS run_id", "*")
 
 

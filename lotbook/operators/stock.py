@@ -22,6 +22,7 @@ STOCK_KEY = ("item", "purchase_id", "batch_id")
 IS_LISTED_LOT = (
     "CASE stock_kind WHEN 'purchased' THEN purchase_id WHEN 'made' THEN batch_id END IS NOT NULL"
 )
+IS_SPENT_BATCH = "(batch_id IS NOT NULL AND qty = 0)"
 LOT_COUNT = "count(DISTINCT purchase_id IS NULL, coalesce(purchase_id, batch_id))"
 
 # A step and an entry time as one number that sorts like the pair, with an unknown time first.

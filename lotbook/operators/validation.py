@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lotbook.activities import COUNT, PRODUCTION, PURCHASE, REWORK, SALES, Activity
 from lotbook.functions.sql import identifier, literal
 from lotbook.functions.text import filled, read_money, read_number, read_time
-from lotbook.operators.sheets import business_date, is_dated, pack_cells
+from lotbook.operators.sheets import is_dated, pack_cells
 from lotbook.operators.skew import Dimension
 from lotbook.operators.steps import over_activities
 from lotbook.rules import DEFAULT_RULES, Rules
@@ -63,8 +63,8 @@ def _failing_rows(
     rows = _narrow(sheet, activity).drop("email_address")
     raw_values = f"to_json(struct({', '.join(map(identifier, rows.columns))}))"
     checks = {
-        "bad_date": f"{business_date(activity)} IS NULL",
-        "before_opening": f"NOT {is_dated(business_date(activity), rules)}",
+        "bad_date": f"{activity.raw_date} IS NULL",
+        "before_opening": f"NOT {is_dated(activity.raw_date, rules)}",
         "bad_time": f"{read_time('entry_time')} IS NULL",
         **_CHECKS[activity],
     }
@@ -97,7 +97,7 @@ def item_mentions(sources: Sources) -> DataFrame:
         rows = _narrow(sheet, activity).selectExpr(
             f"{literal(activity.table)} AS source",
             f"{activity.id_column} AS row_id",
-            f"{activity.step(business_date(activity))} AS step",
+            f"{activity.raw_step} AS step",
             f"{_MENTIONED_ITEMS[activity]} AS items",
         )
         return rows.selectExpr("* EXCEPT (items)", "explode(items) AS item")

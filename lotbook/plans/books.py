@@ -28,18 +28,21 @@ POSTED_TABLES = (*BOOK_FIELDS, "stock_shortages", "quarantine", "posted_steps")
 _NAMES = ", ".join(literal(activity.name) for activity in ACTIVITIES)
 _ROW_PRIORITY = f"array_position(array({_NAMES}), activity) - 1"
 
-# For each dated table, the date column and the activity priority that place a row in its step.
-_STEP_OF_ROW = {
-    "purchase_ledger": ("purchase_date", PURCHASE.priority),
+# The date column and the activity priority that place a table's row in its step.
+_STEP_OF_LEDGER_ROW = {
     "production_ledger": ("move_date", _ROW_PRIORITY),
     "rework_ledger": ("rework_date", REWORK.priority),
     "event_ledger": ("sales_date", SALES.priority),
     "event_sales_ledger": ("sales_date", SALES.priority),
     "stock_shortages": ("short_date", _ROW_PRIORITY),
 }
+_STEP_OF_ROW = _STEP_OF_LEDGER_ROW | {
+    "purchase_ledger": ("purchase_date", PURCHASE.priority),
+    "current_inventory": ("stock_date", _ROW_PRIORITY),
+}
 
 # Later steps never change the rows of these tables.
-APPEND_ONLY_TABLES = tuple(table for table in _STEP_OF_ROW if table != "purchase_ledger")
+APPEND_ONLY_TABLES = tuple(_STEP_OF_LEDGER_ROW)
 
 
 class BooksNotFoundError(FileNotFoundError):
@@ -99,7 +102,7 @@ def production_totals(books: TableStore) -> DataFrame:
     return books["production_ledger"].groupBy("move_date", "move_type").agg(*totals)
 
 
-def posted_before(table: str, step: Step) -> str:
+def _posted_before(table: str, step: Step) -> str:
     """SQL for the rows of a dated table that belong to steps before ``step``."""
     day, priority = _STEP_OF_ROW[table]
     limit = literal(step.day)
@@ -135,11 +138,28 @@ class EarlierBooks:
             return self._kept(table)
         return getattr(self, f"_{table}")
 
+    def settled_rows(self, table: str) -> str:
+        """SQL for the stored rows of ``table`` that a posting from the cut on leaves in place.
+
+        These are the earlier rows of the ledgers, superseded balances, and batches that have
+        left the stock, since a batch never comes back.
+        """
+        if table == "inventory_history":
+            known = f"<= {self.last_run_id}" if self.is_rewound else "IS NOT NULL"
+            return f"next_run_id {known} OR ({stock.IS_SPENT_BATCH} AND run_id {known})"
+        if table == "production_lots" and not self.is_rewound:
+            return "status != 'Active'"
+        if table in (*APPEND_ONLY_TABLES, "current_inventory"):
+            earlier = _posted_before(table, self.cut) if self.is_rewound else "true"
+            is_ledger = table in APPEND_ONLY_TABLES
+            return earlier if is_ledger else f"{stock.IS_SPENT_BATCH} AND {earlier}"
+        return "false"
+
     def _kept(self, table: str) -> DataFrame:
-        return self._books[table].where(posted_before(table, self.cut))
+        return self._books[table].where(_posted_before(table, self.cut))
 
     def _undone(self, table: str) -> DataFrame:
-        return self._books[table].where(f"NOT {posted_before(table, self.cut)}")
+        return self._books[table].where(f"NOT {_posted_before(table, self.cut)}")
 
     @once
     def _reversals(self) -> DataFrame:

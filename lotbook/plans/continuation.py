@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from lotbook.activities import COUNT, PRODUCTION
 from lotbook.operators import finished_goods, purchase_lots, stock
-from lotbook.operators.sheets import business_date
 from lotbook.plans.books import EarlierBooks
 from lotbook.plans.ledgers import Ledgers
 from lotbook.runtime import once, stage
@@ -14,15 +13,12 @@ class ContinuedLedgers(Ledgers):
     """The part of ``whole`` from the cut of ``earlier`` on, worked out from the stored state.
 
     That state is the lots with stock left, the batches still on hand, the last ids, and the last
-    balance of every stock row. The append-only ledgers hold only the new rows. The two lot
-    tables are complete, and the history starts with the balances at the cut.
+    balance of every stock row. Each table holds the rows that the stored one needs beside its
+    ``EarlierBooks.settled_rows``.
     """
 
     def __init__(self, whole: Ledgers, earlier: EarlierBooks):
-        since_cut = whole.sources.where_activity(
-            lambda activity: f"{activity.step(business_date(activity))} >= {earlier.cut.number}"
-        )
-        super().__init__(since_cut, whole.rules)
+        super().__init__(whole.sources.since(earlier.cut), whole.rules)
         self.items = whole.items
         self.steps = whole.steps
         self._earlier = earlier
@@ -61,7 +57,9 @@ class ContinuedLedgers(Ledgers):
 
     @once
     def production_lots(self) -> DataFrame:
-        """All finished units, those gone before the cut included."""
+        """The new and carried batches, and after a rewind also those gone before the cut."""
+        if not self._earlier.is_rewound:
+            return super().production_lots
         return self._earlier_batches.where("status != 'Active'").union(super().production_lots)
 
     @once
@@ -74,7 +72,8 @@ class ContinuedLedgers(Ledgers):
     @once
     def opening_stock(self) -> DataFrame:
         """The stored balances, with untouched items opened anew in case the master has changed."""
-        touched = stock.latest_balances(self._earlier["inventory_history"]).where("run_id > 0")
+        balances = stock.latest_balances(self._earlier["inventory_history"])
+        touched = balances.where(f"run_id > 0 AND NOT {stock.IS_SPENT_BATCH}")
         adjusted = touched.where("purchase_id IS NULL AND batch_id IS NULL")
         return touched.unionByName(super().opening_stock.join(adjusted, "item", "left_anti"))
 

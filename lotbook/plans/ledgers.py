@@ -70,12 +70,12 @@ class Ledgers:
     @once
     def step_totals(self) -> DataFrame:
         """Row count and fingerprint per step."""
-        return stage(steps.step_totals(self.sources, self.rules))
+        return stage(steps.step_totals(self.sources))
 
     @once
     def steps(self) -> DataFrame:
         """The numbered steps."""
-        return stage(steps.number_steps(self.step_totals))
+        return stage(steps.number_steps(self.step_totals, self.rules))
 
     @once
     def purchases(self) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lotbook.activities import END_OF_TIME, Step
+from lotbook.activities import END_OF_TIME, Step, step_date
 from lotbook.operators import sheets, stock, validation
 from lotbook.plans.books import (
     APPEND_ONLY_TABLES,
@@ -18,12 +18,11 @@ from lotbook.plans.books import (
     EarlierBooks,
     clustered_by_date,
     open_books,
-    posted_before,
 )
 from lotbook.plans.continuation import ContinuedLedgers
 from lotbook.plans.ledgers import Ledgers
 from lotbook.rules import DEFAULT_RULES, Rules
-from lotbook.runtime import in_parallel, once, stage
+from lotbook.runtime import in_parallel, once, stage, stage_measured
 from lotbook.sources.store import Change, TableStore
 from lotbook.sources.tables import Sources
 
@@ -35,7 +34,7 @@ class PostingRefusedError(RuntimeError):
 
     def __init__(self, problems: dict[str, DataFrame]):
         found = ", ".join(f"{rows.count()} {kind}" for kind, rows in problems.items())
-        super().__init__(f"nothing was published, because of {found}")
+        super().__init__(f"refusing to publish: {found.replace('_', ' ')}")
         self.problems = problems
 
 
@@ -52,71 +51,100 @@ def _differing(stored: DataFrame, current: DataFrame) -> DataFrame:
 
 
 class Posting:
-    """One run that takes ``books`` to the state that ``sources`` describe."""
+    """One run that takes ``books`` to the state of ``target``, the ledgers of the whole sources."""
 
-    def __init__(self, sources: Sources, books: TableStore, rules: Rules = DEFAULT_RULES):
-        self._spark = sources.spark
+    def __init__(self, target: Ledgers, books: TableStore):
+        self._target = target
         self._books = books
-        self._whole = Ledgers(sources, rules)
 
-    @once
-    def _notes(self) -> dict[str, str]:
-        """Fingerprints of the inputs that belong to no step."""
-        recipes, totals, _ = self._whole.gather("recipes", "step_totals", "items")
-        (bom,), (undated,) = in_parallel(
-            self._spark,
-            recipes.rows.selectExpr("bit_xor(xxhash64(subcategory, to_json(recipe)))").first,
-            totals.where("step IS NULL").selectExpr("max(fingerprint)").first,
+    def run(self, strict: bool = False) -> TableStore:
+        """Publish all tables together, or write nothing if nothing has changed."""
+        if not self.is_needed:
+            logger.info("the books are up to date")
+            return self._books
+        if strict:
+            self.check()
+        draft = self.write()
+        problems, shortages, notes = in_parallel(
+            self._target.spark,
+            draft["quarantine"].count,
+            draft["stock_shortages"].count,
+            lambda: self._notes,
         )
-        return {"basis": f"{self._whole.rules} {bom}", "undated_rows": str(undated)}
+        logger.info("publishing with %d quarantined problems and %d shortages", problems, shortages)
+        return draft.commit(**notes)
 
-    @once
-    def _can_continue(self) -> bool:
-        """Whether anything was posted, under the same rules and bill of materials."""
-        return "posted_steps" in self._books and self._books.notes["basis"] == self._notes["basis"]
+    def check(self) -> None:
+        """Refuse unreadable dates, and shortages or unknown rework outputs in the steps to post."""
+        require_none(
+            unreadable_dates=self._quarantine.where("problem = 'bad_date'"),
+            unknown_rework_outputs=sheets.unknown_rework_outputs(self._ledgers.rework_requests),
+            shortages=self._ledgers.stock_shortages,
+        )
 
-    @once
-    def _changed_items(self) -> DataFrame | None:
-        changed = stage(_differing(self._books["item_dimension"], self._whole.items.rows))
-        return None if changed.isEmpty() else changed
+    def write(self, tables: tuple[str, ...] = POSTED_TABLES) -> TableStore:
+        """Work out and write ``tables`` side by side. Readers see none of it yet."""
+        return self._books.draft({table: partial(self._change, table) for table in tables})
+
+    @property
+    def is_needed(self) -> bool:
+        """Whether the sources differ at all from what the books were posted from."""
+        if "posted_steps" not in self._books:
+            return True
+        notes, changed_items, changed_step = in_parallel(
+            self._target.spark,
+            lambda: self._notes,
+            lambda: self._changed_items,
+            lambda: self.first_changed_step,
+        )
+        same_notes = notes.items() <= self._books.notes.items()
+        return not (same_notes and changed_items is None and changed_step is None)
 
     @once
     def first_changed_step(self) -> Step | None:
         """The earliest step that is new, edited or gone, or names an item whose master row is."""
-        changed = self._whole.steps.select("step")
-        if self._can_continue:
-            fingerprints = (self._books["posted_steps"], self._whole.steps)
+        changed = steps = self._target.steps.select("step")
+        if "posted_steps" in self._books:
+            fingerprints = (self._books["posted_steps"], self._target.steps)
             changed = _differing(*(rows.drop("run_id") for rows in fingerprints)).select("step")
             if self._changed_items is not None:
-                mentions = validation.item_mentions(self._whole.sources)
+                mentions = validation.item_mentions(self._target.sources)
                 affected = mentions.join(self._changed_items, "item", "left_semi").select("step")
-                changed = changed.union(affected.intersect(self._whole.steps.select("step")))
+                changed = changed.union(affected.intersect(steps))
         first = changed.selectExpr("min(step)").first()[0]
         return None if first is None else Step.from_number(first)
 
-    @property
-    def is_needed(self) -> bool:
-        """Whether the sources differ at all from what the books were posted from."""
-        if "posted_steps" not in self._books:
-            return True
-        notes, changed_items = in_parallel(
-            self._spark, lambda: self._notes, lambda: self._changed_items
-        )
-        return (
-            not notes.items() <= self._books.notes.items()
-            or changed_items is not None
-            or self.first_changed_step is not None
+    @once
+    def _notes(self) -> dict[str, str]:
+        """Fingerprints of the inputs that belong to no step."""
+        recipes, totals = self._target.gather("recipes", "step_totals")
+        is_posted = sheets.is_dated(step_date(), self._target.rules)
+        (bom,), (undated,) = in_parallel(
+            self._target.spark,
+            recipes.rows.selectExpr("bit_xor(xxhash64(subcategory, to_json(recipe)))").first,
+            totals.where(f"({is_posted}) IS NOT TRUE").selectExpr("bit_xor(fingerprint)").first,
         )
+        return {"basis": f"{self._target.rules} {bom}", "undated_rows": str(undated)}
+
+    @once
+    def _changed_items(self) -> DataFrame | None:
+        differing = _differing(self._books["item_dimension"], self._target.items.rows)
+        changed, count = stage_measured(differing, "count(*)")
+        return changed if count else None
 
     @once
     def _earlier(self) -> EarlierBooks | None:
-        if not self._can_continue:
+        """The books to go on from, if any were posted under these rules and this recipe book."""
+        if "posted_steps" not in self._books or self._books.notes["basis"] != self._notes["basis"]:
             return None
-        return EarlierBooks(self._books, self.first_changed_step or END_OF_TIME)
+        earlier = EarlierBooks(self._books, self.first_changed_step or END_OF_TIME)
+        verb = "restating" if earlier.is_rewound else "appending"
+        logger.info("%s after run %d", verb, earlier.last_run_id)
+        return earlier
 
     @once
     def _ledgers(self) -> Ledgers:
-        return ContinuedLedgers(self._whole, self._earlier) if self._earlier else self._whole
+        return ContinuedLedgers(self._target, self._earlier) if self._earlier else self._target
 
     @once
     def _history(self) -> DataFrame:
@@ -124,61 +152,27 @@ class Posting:
 
     @once
     def _quarantine(self) -> DataFrame:
-        return validation.quarantine(self._whole.sources, self._whole.rules, self._whole.items)
+        return validation.quarantine(self._target.sources, self._target.rules, self._target.items)
 
     def _rows(self, table: str) -> DataFrame:
-        """The rows that this posting writes to one of the ``POSTED_TABLES``."""
         match table:
             case "item_dimension":
-                return self._whole.items.rows
+                return self._target.items.rows
             case "posted_steps":
-                return self._whole.steps
+                return self._target.steps
             case "quarantine":
                 return self._quarantine
             case "inventory_history":
                 return self._history
             case "current_inventory":
                 balances = stock.latest_balances(self._history)
-                return stock.current_inventory(balances, self._whole.items)
+                return stock.current_inventory(balances, self._target.items)
         rows = getattr(self._ledgers, table)
         return clustered_by_date(table, rows) if table in APPEND_ONLY_TABLES else rows
 
     def _change(self, table: str) -> Change:
-        """Ledgers and history keep their settled rows; the tables of current state are replaced."""
         rows, earlier = self._rows(table), self._earlier
-        if earlier and table == "inventory_history":
-            superseded = f"<= {earlier.last_run_id}" if earlier.is_rewound else "IS NOT NULL"
-            return Change(rows, keep=f"next_run_id {superseded}")
-        if earlier and table in APPEND_ONLY_TABLES:
-            if earlier.is_rewound:
-                return Change(rows, keep=posted_before(table, earlier.cut))
-            return Change.append(rows)
-        return Change.overwrite(rows)
-
-    def check(self) -> None:
-        """Refuse shortages, unreadable dates and unknown rework outputs."""
-        require_none(
-            unreadable_dates=self._quarantine.where("problem = 'bad_date'"),
-            unknown_rework_outputs=sheets.unknown_rework_outputs(self._ledgers.rework_requests),
-            shortages=self._ledgers.stock_shortages,
-        )
-
-    def write(self, tables: tuple[str, ...] = POSTED_TABLES) -> TableStore:
-        """Work out and write ``tables`` side by side. Readers see none of it yet."""
-        return self._books.draft({table: partial(self._change, table) for table in tables})
-
-    def run(self, strict: bool = False) -> TableStore:
-        """Publish all tables together, or write nothing if nothing has changed."""
-        if not self.is_needed:
-            return self._books
-        if strict:
-            self.check()
-        draft = self.write()
-        problems, shortages = in_parallel(
-            self._spark, draft["quarantine"].count, draft["stock_shortages"].count
-        )
-        logger.info("publishing with %d quarantined problems and %d shortages", problems, shortages)
-        return draft.commit(**self._notes)
+        return Change(rows, keep=earlier.settled_rows(table)) if earlier else Change.overwrite(rows)
 
 
 def build_books(
@@ -189,11 +183,11 @@ def build_books(
     Bad rows and shortages are stored beside the books. With ``strict``, a shortage, an unreadable
     date or an unknown rework output raises ``PostingRefusedError`` before anything is written.
     """
-    return Posting(sources, TableStore.open(sources.spark, path), rules).run(strict)
+    return Posting(Ledgers(sources, rules), TableStore.open(sources.spark, path)).run(strict)
 
 
 def post_books(
     sources: Sources, path: str, rules: Rules = DEFAULT_RULES, strict: bool = False
 ) -> TableStore:
     """Like ``build_books``, for routine runs: it fails if the books were never set up."""
-    return Posting(sources, open_books(sources.spark, path), rules).run(strict)
+    return Posting(Ledgers(sources, rules), open_books(sources.spark, path)).run(strict)

@@ -80,7 +80,7 @@ def resume_interrupted_posting(
     """
     sources, path = Sources.parquet(spark, data_dir), output_folder(spark, out_dir)
     last_complete = posting.build_books(sheets.dated_through(sources, built_through), path)
-    posting.Posting(sources, last_complete).write(("event_ledger", "rework_ledger"))
+    posting.Posting(Ledgers(sources), last_complete).write(("event_ledger", "rework_ledger"))
     return books.production_totals(posting.post_books(Sources.parquet(spark, data_dir), path))
 
 

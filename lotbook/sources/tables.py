@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.activities import ACTIVITIES, Activity
+from lotbook.activities import ACTIVITIES, Activity, Step
 from lotbook.functions.sql import identifier
 from lotbook.sources.schemas import SOURCE_FIELDS, WIDE_SHEETS, column_names
 
@@ -74,3 +74,7 @@ class Sources:
     def where_activity(self, condition: Callable[[Activity], str]) -> "Sources":
         """These sources with only the activity rows that meet their sheet's SQL condition."""
         return self.map_activity(lambda activity, sheet: sheet.where(condition(activity)))
+
+    def since(self, step: Step) -> "Sources":
+        """These sources without the activity before ``step``."""
+        return self.where_activity(lambda activity: f"{activity.raw_step} >= {step.number}")

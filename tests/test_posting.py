@@ -8,6 +8,7 @@ import pytest
 
 import lotbook
 from lotbook.activities import PRODUCTION, REWORK, SALES, Step
+from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.posting import Posting
 from lotbook.sources.schemas import BOOK_FIELDS
 from tests.bookkeeper import SHEETS
@@ -64,7 +65,7 @@ def test_restored_books_match_the_past_and_can_be_posted_forward(spark, path, tm
     restored = lotbook.restore_books(latest, target, HALFWAY[0], "Production")
     assert_books_match(restored, through(TABLES, HALFWAY))
 
-    abandoned = Posting(sources_of(spark, TABLES), restored).write(("event_ledger",))
+    abandoned = Posting(Ledgers(sources_of(spark, TABLES)), restored).write(("event_ledger",))
     assert abandoned["event_ledger"].count() > restored["event_ledger"].count()
     assert lotbook.open_books(spark, target) == restored
 
@@ -76,6 +77,13 @@ def test_restored_books_match_the_past_and_can_be_posted_forward(spark, path, tm
     assert set(old_files) < set(new_files)
 
 
+def test_any_sequence_of_appends_and_rewinds_stays_right(spark, tmp_path):
+    ends = [(2025, 9, 1, 0), (2026, 3, 14, 1), (2026, 6, 30, 3), (2026, 3, 14, 3), (2027, 1, 1, 0)]
+    for *day, priority in ends:
+        tables = through(TABLES, (date(*day), priority))
+        assert_books_match(lotbook.build_books(sources_of(spark, tables), str(tmp_path)), tables)
+
+
 def test_restoring_to_before_all_activity_gives_the_opening_stock(spark, path, tmp_path):
     latest = lotbook.open_books(spark, path)
     restored = lotbook.restore_books(latest, str(tmp_path / "new"), date(2020, 1, 1), "Sales")
@@ -86,7 +94,7 @@ def test_restoring_to_before_all_activity_gives_the_opening_stock(spark, path, t
 def test_late_edited_and_deleted_rows_restate_from_their_step(spark, path):
     late = {"row_no": 1, "rework_date": "3/14/2026", "input_item": "FOX-Mat", "qty": 5}
     with_late = TABLES | {"rework_log": [*TABLES["rework_log"], late | {"output_item": "FOX-Frm"}]}
-    posting = Posting(sources_of(spark, with_late), lotbook.open_books(spark, path))
+    posting = Posting(Ledgers(sources_of(spark, with_late)), lotbook.open_books(spark, path))
     assert posting.first_changed_step == Step(date(2026, 3, 14), REWORK.priority)
     assert_books_match(posting.run(), with_late)
 
@@ -101,14 +109,14 @@ def test_a_quantity_moved_to_the_next_item_column_is_noticed(spark, path):
     moved = edited | {"FOX-Stk": None, "elk-Stk": edited["FOX-Stk"]}
     sheet = [moved if row is edited else row for row in rows]
     sources = sources_of(spark, TABLES | {"sales_sheet": sheet})
-    posting = Posting(sources, lotbook.open_books(spark, path))
+    posting = Posting(Ledgers(sources), lotbook.open_books(spark, path))
     assert posting.first_changed_step == Step(to_date(edited["sales_date"]), SALES.priority)
 
 
 def test_a_new_item_restates_nothing_but_a_reclassified_one_does(spark, path):
     new = {"row_no": 10**15, "item": "easel", "category": "Supplies", "input_product": True}
     extended = TABLES | {"item_master": [*TABLES["item_master"], new]}
-    posting = Posting(sources_of(spark, extended), lotbook.open_books(spark, path))
+    posting = Posting(Ledgers(sources_of(spark, extended)), lotbook.open_books(spark, path))
     assert posting.first_changed_step is None
     assert_books_match(posting.run(), extended)
 
