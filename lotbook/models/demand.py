@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from lotbook.activities import step_date
 from lotbook.functions.amounts import amount, total_amount
 from lotbook.functions.sql import exprs, literal
-from lotbook.operators.catalogue import in_force
 from lotbook.operators.skew import Dimension
 from lotbook.runtime import stage
 
-# The weights of the latest month that a backtest chooses from; ties go to the earlier entry.
-SMOOTHING_CHOICES = (0.3, 0.2, 0.4, 0.1, 0.5)
-_CHOICES = range(len(SMOOTHING_CHOICES))
+# The weight of the latest month in each of the smoothers that a forecast blends.
+SMOOTHINGS = (0.1, 0.2, 0.3, 0.4, 0.5)
 
 
 def _smoothed_level(smoothing: float, months_back: int) -> str:
@@ -34,9 +32,9 @@ def forecast_style_demand(
 ) -> DataFrame:
     """Forecast each style's units for the ``horizon`` months after ``last_month``.
 
-    The model is exponential smoothing. Its one parameter is shared by all styles, and chosen by
-    how well it would have forecast the last ``horizon`` months that are known. Later sales only
-    fill the column ``actual``.
+    The model blends exponential smoothers of short and long memory. Each counts by how well it
+    would have forecast the last ``horizon`` known months of all styles. Later sales only fill the
+    column ``actual``.
     """
     origin = literal(last_month.replace(day=1))
     age = f"int(months_between({origin}, trunc(sales_date, 'month'))) AS age"
@@ -48,7 +46,7 @@ def forecast_style_demand(
     )
 
     def levels(months_back: int) -> str:
-        return f"array({', '.join(_smoothed_level(s, months_back) for s in SMOOTHING_CHOICES)})"
+        return f"array({', '.join(_smoothed_level(s, months_back) for s in SMOOTHINGS)})"
 
     def units_at(ages: range) -> str:
         return f"array({', '.join(total_amount(f'IF(age = {a}, units, 0)') for a in ages)})"
@@ -66,18 +64,22 @@ def forecast_style_demand(
         )
         .where("first_sale_age >= 0")
     )
-    errors = styles.selectExpr("backtest_levels", "explode(backtest_units) AS units").selectExpr(
-        *(total_amount(amount(f"abs(backtest_levels[{choice}] - units)")) for choice in _CHOICES)
-    )
-    best = min(_CHOICES, key=errors.first().__getitem__)
+    weights = _blend_weights(styles)
+    blend = " + ".join(f"{weight}D * levels[{n}]" for n, weight in enumerate(weights))
     return styles.selectExpr("*", "posexplode(later_units) AS (ahead, actual)").selectExpr(
-        "style",
-        f"add_months({origin}, ahead + 1) AS month",
-        "actual",
-        f"levels[{best}] AS forecast",
+        "style", f"add_months({origin}, ahead + 1) AS month", "actual", f"{blend} AS forecast"
     )
 
 
+def _blend_weights(styles: DataFrame) -> list[float]:
+    """Each smoother's share of the blend, falling with the square of its backtest error."""
+    misses = (amount(f"abs(backtest_levels[{n}] - units)") for n in range(len(SMOOTHINGS)))
+    months = styles.selectExpr("backtest_levels", "explode(backtest_units) AS units")
+    errors = months.selectExpr(*map(total_amount, misses)).first()
+    merits = [1 / (1 + float(error)) ** 2 for error in errors]
+    return [merit / sum(merits) for merit in merits]
+
+
 def item_demand(movements: DataFrame, shortages: DataFrame) -> DataFrame:
     """All that customers and production asked for: ``qty`` in all, of which ``missing`` was short.
 
@@ -127,18 +129,3 @@ def learn_stock_levels(
         .groupBy("style", "category")
         .agg(*exprs(*totals, f"{amount('percentile_approx(level, 0.5)')} AS stock_level"))
     )
-
-
-def with_hand_set_levels(
-    levels: DataFrame, stock_levels: DataFrame, stock_exceptions: DataFrame
-) -> DataFrame:
-    """Put beside each learned level the ``hand_set_level`` that it would replace."""
-    exceptions = in_force(stock_exceptions, "style", "category").selectExpr(
-        "style", "category", "stock_level AS exception"
-    )
-    hand_set = amount("coalesce(exception, reorder_stock_level, 0)")
-    return (
-        levels.join(exceptions, ["style", "category"], "left")
-        .join(in_force(stock_levels, "category"), "category", "left")
-        .selectExpr(*levels.columns, f"{hand_set} AS hand_set_level")
-    )

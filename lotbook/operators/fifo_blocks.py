@@ -54,15 +54,13 @@ def split_into_blocks(receipts: DataFrame, draws: DataFrame) -> Blocks:
     lent = stage(lent.select("item", "step", "bucket", "draw_from", "qty", "return_step"))
     stretches = _settled_stretches(_block_calendar(receipts, lent, demand), lent)
 
-    pieces = stage(_overlaps(placed.drop("qty_before", "cost"), stretches))
     large_lots = receipts.where(f"NOT {_NEEDS_SCAN}").selectExpr(
         "item", "block", "seq AS lot_id", "cost"
     )
-    settled = pieces.where(f"NOT {_NEEDS_SCAN}")
-    return Blocks(
-        events=pieces.unionByName(receipts, allowMissingColumns=True).where(_NEEDS_SCAN),
-        fills=settled.join(large_lots.distinct(), ["item", "block"], "left").drop("block"),
-    )
+    stretches = stretches.join(large_lots.distinct(), ["item", "block"], "left")
+    pieces = stage(_overlaps(placed.drop("qty_before", "cost"), stretches))
+    events = pieces.drop("lot_id").unionByName(receipts, allowMissingColumns=True)
+    return Blocks(events.where(_NEEDS_SCAN), pieces.where(f"NOT {_NEEDS_SCAN}").drop("block"))
 
 
 def _demand_per_step(draws: DataFrame) -> DataFrame:

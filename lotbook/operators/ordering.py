@@ -103,6 +103,7 @@ class OrderedGroups:
         self._keys, self._order = keys, order
         self._is_sliced = not keys or has_busy_groups(rows, keys, at_most)
         self._rows = _slice_in_order(rows, [*keys, *order]) if self._is_sliced else rows
+        self._is_placed = False
 
     @property
     def rows(self) -> DataFrame:
@@ -122,6 +123,10 @@ class OrderedGroups:
         if self._is_sliced:
             rows, keys = _with_earlier_slices(rows, keys, function, values), [SLICE, *keys]
             carried = {name: f"_earlier_{name}" for name in values}
+            if not self._is_placed:
+                # Hashing the slices would put several into one task and leave other tasks idle.
+                tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+                rows, self._is_placed = rows.repartitionById(tasks, SLICE), True
         window = earlier_rows(keys, self._order)
         added = [
             combine.format(f"{function}({value}) OVER {window}", carried[name]) + f" AS {name}"
@@ -147,5 +152,5 @@ def count_through(rows: DataFrame, first: str, last: str, name: str) -> DataFram
 
 def top_row_per_key(rows: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
     """Keep each key's row with the highest ``rank``. Rows are reduced before they are shuffled."""
-    best = F.expr(f"max_by(struct({', '.join(rows.columns)}), {rank}) AS _best")
+    best = F.expr(f"max_by(struct(*), {rank}) AS _best")
     return rows.groupBy(*exprs(*keys)).agg(best).selectExpr("_best.*")

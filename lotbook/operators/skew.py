@@ -37,9 +37,8 @@ class Dimension:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        row_bytes = f"octet_length(to_json(struct({', '.join(rows.columns)})))"
         self.key = key
-        self.rows, size = stage_measured(rows, f"sum({row_bytes})")
+        self.rows, size = stage_measured(rows, "sum(octet_length(to_json(struct(*))))")
         self._is_small = size <= max_broadcast_bytes(rows.sparkSession)
 
     def attach(self, facts: DataFrame, *attributes: str, on: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from lotbook.functions.sql import literal
 from lotbook.models import demand, prices
 from lotbook.operators.sheets import sold_lines
 from lotbook.plans.ledgers import Ledgers
+from lotbook.reports.replenishment import with_wanted_level
 
 
 def implied_selling_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +43,9 @@ def learned_stock_levels(
     """Stock levels per style and category learned from demand, beside the hand-set ones."""
     ledgers = Ledgers.from_parquet(spark, data_dir)
     asked = demand.item_demand(ledgers.movements, ledgers.stock_shortages)
-    return demand.with_hand_set_levels(
+    return with_wanted_level(
         demand.learn_stock_levels(asked, ledgers.items, as_of),
         ledgers.sources["stock_levels"],
         ledgers.sources["stock_exceptions"],
+        "hand_set_level",
     )

@@ -54,6 +54,21 @@ def style_print_totals(item_stock: DataFrame) -> DataFrame:
     return items.unionByName(totals)
 
 
+def with_wanted_level(
+    rows: DataFrame, stock_levels: DataFrame, stock_exceptions: DataFrame, name: str
+) -> DataFrame:
+    """Add as ``name`` the level set for each row's style and category, else category, else 0."""
+    levels = Dimension(in_force(stock_levels, "category"), "category")
+    exceptions = in_force(stock_exceptions, "style", "category").selectExpr(
+        "style", "category", "stock_level AS _exception"
+    )
+    joined = levels.attach(rows, "reorder_stock_level").join(
+        exceptions, ["style", "category"], "left"
+    )
+    level = amount("coalesce(_exception, reorder_stock_level, 0)")
+    return joined.selectExpr(*rows.columns, f"{level} AS {name}")
+
+
 def production_queue(
     stock: DataFrame,
     stock_levels: DataFrame,
@@ -62,16 +77,14 @@ def production_queue(
 ) -> DataFrame:
     """Give ``style_print_totals`` their wanted level and shortfall, and queue what must be made.
 
-    A style's exception beats its category's level. Single prints have no level of their own.
+    Single prints have no level of their own, since their style's total has one.
     """
     planned = f"'{PRINT_TOTAL}', '{GREETING_CARD}', {literal(rules.resale_subcategory)}"
-    level = f"""CASE WHEN subcategory IN ({planned}) OR input_product
-        THEN {amount("coalesce(stock_level, reorder_stock_level, 0)")} END"""
+    level = f"IF(subcategory IN ({planned}) OR input_product, wanted, NULL)"
     shortfall = "IF(qty >= stock_level, 0, stock_level - qty)"
     is_made = f"final_product AND category != {literal(rules.resale_category)}"
     return (
-        stock.join(in_force(stock_exceptions, "style", "category"), ["style", "category"], "left")
-        .join(in_force(stock_levels, "category"), "category", "left")
+        with_wanted_level(stock, stock_levels, stock_exceptions, "wanted")
         .selectExpr(*stock.columns, f"{level} AS stock_level")
         .selectExpr(
             "*",
