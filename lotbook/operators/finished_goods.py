@@ -78,7 +78,7 @@ def batch_fates(queue: DataFrame) -> DataFrame:
         "unit_no",
         *SALE_DETAILS,
     )
-    return batches.join(takers, ["item", "place"], "left").drop("place")
+    return batches.join(takers, ["place", "item"], "left").drop("place")
 
 
 def torn_down(fates: DataFrame) -> DataFrame:

@@ -198,7 +198,8 @@ def inventory_history(opening: DataFrame, changes: DataFrame, steps: DataFrame)
     runs = with_run_id(netted, steps).selectExpr(
         "* EXCEPT (step)", f"{step_date()} AS stock_date", f"{_STOCK_ACTIVITY} AS activity"
     )
-    in_order = f"PARTITION BY {', '.join(STOCK_KEY)} ORDER BY run_id"
+    # Leading with the lot's id lets the sort compare numbers instead of a busy item's name.
+    in_order = "PARTITION BY coalesce(purchase_id, batch_id), batch_id, item ORDER BY run_id"
     return runs.unionByName(opening.drop("next_run_id")).selectExpr(
         "run_id",
         f"lead(run_id) OVER ({in_order}) AS next_run_id",

@@ -20,6 +20,7 @@ class ContinuedLedgers(Ledgers):
     def __init__(self, whole: Ledgers, earlier: EarlierBooks):
         super().__init__(whole.sources.since(earlier.cut), whole.rules)
         self.items = whole.items
+        self.recipes = whole.recipes
         self.steps = whole.steps
         self._earlier = earlier
 

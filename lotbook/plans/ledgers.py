@@ -5,6 +5,9 @@ made, queue them against sales and teardowns, draw purchase lots, cost the batch
 resulting movements into stock.
 """
 
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators import (
@@ -43,9 +46,9 @@ class Ledgers:
         """The ledgers of the Parquet tables in ``folder``, under the default rules."""
         return cls(Sources.parquet(spark, folder))
 
-    def gather(self, *names: str) -> list[DataFrame]:
-        """Several tables at once, with their independent stages running side by side."""
-        return in_parallel(self.spark, *(lambda name=name: getattr(self, name) for name in names))
+    def gather(self, *names: str) -> list[Any]:
+        """Several attributes at once, with their independent stages running side by side."""
+        return in_parallel(self.spark, *(partial(getattr, self, name) for name in names))
 
     @once
     def items(self) -> Dimension:
@@ -123,8 +126,8 @@ class Ledgers:
     @once
     def runs(self) -> DataFrame:
         """The units made or rebuilt, in runs of like units with consecutive batch ids."""
-        orders = self.gather("production_orders", "rework_orders")
-        return stage(production.number_runs(*orders, self.last_batch_id))
+        made, rebuilt, last_id = self.gather("production_orders", "rework_orders", "last_batch_id")
+        return stage(production.number_runs(made, rebuilt, last_id))
 
     @once
     def units(self) -> DataFrame:
@@ -191,7 +194,7 @@ class Ledgers:
     @once
     def event_sales_ledger(self) -> DataFrame:
         """Cost of goods sold per sales line and lot."""
-        return costing.event_sales_ledger(self.costed_sales, self.last_sales_id)
+        return costing.event_sales_ledger(*self.gather("costed_sales", "last_sales_id"))
 
     @once
     def rework_ledger(self) -> DataFrame:
