@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from lotbook.activities import ACTIVITIES, SALES
 from lotbook.plans import books, posting
 from lotbook.plans.audit import audit_books
-from lotbook.queries.registry import QUERIES
+from lotbook.queries.registry import QUERIES, REPORTS_ON_BOOKS
 from lotbook.rules import DEFAULT_RULES, Rules
 from lotbook.runtime import session_builder, stage
 from lotbook.sources.csv_export import export_books
@@ -72,7 +72,8 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query and write its result to a new Parquet folder."""
-    QUERIES[args.query](spark, args.sources).write.parquet(args.target)
+    options = {"books_dir": args.books} if args.books else {}
+    QUERIES[args.query](spark, args.sources, **options).write.parquet(args.target)
 
 
 _ARGUMENTS = {
@@ -86,6 +87,7 @@ _ARGUMENTS = {
         "default": SALES.name,
         "help": "last activity of that day to keep (default: %(default)s)",
     },
+    "--books": {"help": "read the ledgers from these books instead of deriving them"},
     "--csv": {"action": "store_true", "help": "read CSV sheets instead of Parquet tables"},
     "--every": {"help": "keep running, at an interval such as '5 minutes'"},
     "--opening-date": {
@@ -106,7 +108,7 @@ _COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {
     "restore": (_restore, ("books", "target", "date", "--activity")),
     "export": (_export, ("books", "target")),
     "audit": (_audit, ("books",)),
-    "report": (_report, ("query", "sources", "target")),
+    "report": (_report, ("query", "sources", "target", "--books")),
 }
 
 
@@ -120,6 +122,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
+    if args.job is _report and args.books and args.query not in REPORTS_ON_BOOKS:
+        parser.error(f"--books works with: {', '.join(REPORTS_ON_BOOKS)}")
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("lotbook").setLevel(logging.INFO)

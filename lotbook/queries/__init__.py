@@ -1,6 +1,9 @@
 """Ready-made jobs and reports, each a function of a session and a folder of Parquet tables.
 
 Those that store something also take ``out_dir``. Without it they write to a new folder under
-``spark.checkpoint.dir``. The folder ``sql`` states many of the results a second time in DuckDB's
-SQL; the tests compare the two.
+``spark.checkpoint.dir``. Reports on costed stock also take ``books_dir``, and then read the ledgers
+posted there instead of deriving them again.
+
+The folder ``sql`` states many of the results a second time in DuckDB's SQL; the tests compare
+the two.
 """

@@ -4,40 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators.sheets import clean_purchases, sold_lines
 from lotbook.plans.ledgers import Ledgers
+from lotbook.plans.posted import open_ledgers
 from lotbook.reports import costs, rework, sales
 from lotbook.sources.tables import Sources
 
 
-def event_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_item_sales(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """Units sold and their first-in-first-out cost, per event and item."""
-    return sales.event_item_sales(Ledgers.from_parquet(spark, data_dir).costed_sales)
+    return sales.event_item_sales(open_ledgers(spark, data_dir, books_dir).costed_sales)
 
 
-def event_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_profit(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """What each event earned after its expenses and the cost of the goods it sold."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     return sales.event_profit(*ledgers.gather("event_ledger", "costed_sales"))
 
 
-def venue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_ranking(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """The three venues with the most profit in each city and year."""
-    return sales.venue_ranking(event_profit(spark, data_dir))
+    return sales.venue_ranking(event_profit(spark, data_dir, books_dir))
 
 
-def cost_of_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_of_sales_rollup(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
     """Units and cost of goods sold by month, category and subcategory, with subtotals."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     return sales.cost_of_sales_rollup(ledgers.costed_sales, ledgers.items)
 
 
-def item_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_abc_classes(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """Items classed A, B or C by cost of goods sold, to tell which deserve the closest watch."""
-    return sales.item_abc_classes(Ledgers.from_parquet(spark, data_dir).costed_sales)
+    return sales.item_abc_classes(open_ledgers(spark, data_dir, books_dir).costed_sales)
 
 
-def shelf_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def shelf_time_quantiles(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
     """How long finished units wait to be sold, per kind of product."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     return sales.shelf_time_quantiles(ledgers.fates, ledgers.items)
 
 
@@ -46,20 +51,24 @@ def distinct_items_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.distinct_items_sold(sold_lines(Sources.parquet(spark, data_dir)["sales_sheet"]))
 
 
-def stock_value_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_value_rollforward(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
     """The monthly close: opening value, purchases and cost of goods sold, down to closing value."""
-    return costs.stock_value_rollforward(Ledgers.from_parquet(spark, data_dir).stock_entries)
+    return costs.stock_value_rollforward(open_ledgers(spark, data_dir, books_dir).stock_entries)
 
 
-def batch_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_cost_breakdown(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
     """Each product's monthly material cost by kind of component."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     return costs.batch_cost_breakdown(*ledgers.gather("fates", "lot_movements"), ledgers.items)
 
 
-def lot_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_trace(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """Where each purchase lot ended up, through production and rework, as for a recall."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     return costs.lot_trace(*ledgers.gather("purchases", "lot_movements", "fates"))
 
 
@@ -85,9 +94,11 @@ def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.invoice_reconciliation(Sources.parquet(spark, data_dir)["purchase_log"])
 
 
-def rework_cost_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def rework_cost_uplift(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
     """What each kind of rework adds in material cost, and how many rebuilt units then sold."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     return rework.rework_cost_uplift(*ledgers.gather("rework_ledger", "production_lots"))
 
 
@@ -97,10 +108,10 @@ def rework_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rework.rework_rule_audit(ledgers.sources["rework_log"], ledgers.items)
 
 
-def rework_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def rework_chains(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """For every rebuilt unit, the unit first made and how many reworks lie between."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
-    return rework.rework_chains(ledgers.rework_ledger, ledgers.units)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
+    return rework.rework_chains(ledgers.rework_ledger, ledgers.fates)
 
 
 def rework_item_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from lotbook.functions.sql import literal
 from lotbook.models import demand, prices
 from lotbook.operators.sheets import sold_lines
 from lotbook.plans.ledgers import Ledgers
+from lotbook.plans.posted import open_ledgers
 from lotbook.reports.replenishment import with_wanted_level
 
 
@@ -38,10 +39,13 @@ def style_demand_forecast(
 
 
 def learned_stock_levels(
-    spark: SparkSession, data_dir: str, as_of: date = date(2026, 12, 31)
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2026, 12, 31),
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Stock levels per style and category learned from demand, beside the hand-set ones."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     asked = demand.item_demand(ledgers.movements, ledgers.stock_shortages)
     return with_wanted_level(
         demand.learn_stock_levels(asked, ledgers.items, as_of),

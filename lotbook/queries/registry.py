@@ -13,3 +13,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+REPORTS_ON_BOOKS = sorted(
+    name for name, query in QUERIES.items() if "books_dir" in inspect.signature(query).parameters
+)

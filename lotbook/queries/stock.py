@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators import sheets, stock
 from lotbook.plans.ledgers import Ledgers
+from lotbook.plans.posted import open_ledgers
 from lotbook.queries.output import output_folder, stored
 from lotbook.reports import replenishment, stock_health
 from lotbook.runtime import stage
@@ -46,68 +47,76 @@ def inventory_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def inventory_snapshots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, books_dir: str | None = None
 ) -> DataFrame:
     """Write the whole stock per lot at each quarter's close, one partition folder per quarter."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     snapshots = stock.quarterly_snapshots(*ledgers.gather("inventory_history", "steps"))
     by_quarter = Change.overwrite(snapshots, partition_by="quarter_end")
     store = TableStore.open(spark, output_folder(spark, out_dir))
     return store.publish({"inventory_snapshots": by_quarter})["inventory_snapshots"]
 
 
-def unlisted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlisted_stock(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """The stock that inventory leaves out because its item is unknown or unclassified."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     return stock_health.unlisted_stock(ledgers.stock_entries, ledgers.items)
 
 
-def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """Every stretch of days on which an item was out of stock."""
-    return stock_health.stockout_spells(Ledgers.from_parquet(spark, data_dir).stock_entries)
+    return stock_health.stockout_spells(open_ledgers(spark, data_dir, books_dir).stock_entries)
 
 
-def stock_cover(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def stock_cover(
+    spark: SparkSession, data_dir: str, as_of: date = YEAR_END, books_dir: str | None = None
+) -> DataFrame:
     """How many days each item will last, at its use in the 90 days up to ``as_of``."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     return stock_health.stock_cover(_item_stock(ledgers), ledgers.movements, as_of)
 
 
-def stock_aging(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def stock_aging(
+    spark: SparkSession, data_dir: str, as_of: date = YEAR_END, books_dir: str | None = None
+) -> DataFrame:
     """How much stock, and how much money, has been lying for how long on ``as_of``."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     return stock_health.stock_aging(ledgers.stock_entries, ledgers.items, as_of)
 
 
-def shrinkage_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def shrinkage_by_category(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
     """What hand counts found missing or extra, per month and category."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     return stock_health.shrinkage_by_category(ledgers.count_adjustments, ledgers.items)
 
 
-def stock_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_per_item(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """Quantity and value on hand per item."""
-    return _item_stock(Ledgers.from_parquet(spark, data_dir))
+    return _item_stock(open_ledgers(spark, data_dir, books_dir))
 
 
-def style_print_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def style_print_totals(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
     """Stock per item, plus a row per style for all its finished prints together."""
-    return _stock_with_print_totals(Ledgers.from_parquet(spark, data_dir))
+    return _stock_with_print_totals(open_ledgers(spark, data_dir, books_dir))
 
 
-def production_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_queue(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """Stock against the levels wanted, marking the products that must be made."""
-    return _production_queue(Ledgers.from_parquet(spark, data_dir))
+    return _production_queue(open_ledgers(spark, data_dir, books_dir))
 
 
-def purchase_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_order(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """What to buy: artwork for the production queue, and supplies and stickers that run low."""
-    return replenishment.purchase_order(_production_queue(Ledgers.from_parquet(spark, data_dir)))
+    return replenishment.purchase_order(_production_queue(open_ledgers(spark, data_dir, books_dir)))
 
 
-def buildable_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def buildable_units(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """How many units of each product the components on hand would make."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = open_ledgers(spark, data_dir, books_dir)
     on_hand = _item_stock(ledgers)
     return replenishment.buildable_units(ledgers.items.rows, ledgers.recipes, on_hand)
 

@@ -53,7 +53,7 @@ def rework_rule_audit(rework_log: DataFrame, items: Dimension) -> DataFrame:
     return failed_checks(rows, checks).select("row_no", "problem", "input_item", "output_item")
 
 
-def rework_chains(rework_ledger: DataFrame, units: DataFrame) -> DataFrame:
+def rework_chains(rework_ledger: DataFrame, fates: DataFrame) -> DataFrame:
     """Trace every rebuilt batch back through all its reworks to the batch first made.
 
     Each pass doubles how far a batch has looked back, so the longest chain needs only its
@@ -80,8 +80,8 @@ def rework_chains(rework_ledger: DataFrame, units: DataFrame) -> DataFrame:
             "coalesce(onward.is_traced, true) AS is_traced",
         )
         chains = stage(chains.where("is_traced").union(advanced))
-    roots = units.selectExpr(
-        "batch_id AS root_batch_id", "item AS root_item", f"{step_date()} AS root_date"
+    roots = fates.selectExpr(
+        "batch_id AS root_batch_id", "item AS root_item", f"{step_date('made_step')} AS root_date"
     )
     return chains.join(roots, "root_batch_id").selectExpr(
         "batch_id", "item", "root_batch_id", "root_item", "root_date", "depth"

@@ -1,12 +1,13 @@
 """Every query that SQL can state must agree with that SQL, on sample, messy and empty tables."""
 
 from functools import cache
+from unittest.mock import patch
 
 import pytest
 
-from lotbook.plans.ledgers import Ledgers
+from lotbook import Ledgers, Sources, build_books
 from lotbook.queries import sql
-from lotbook.queries.registry import QUERIES
+from lotbook.queries.registry import QUERIES, REPORTS_ON_BOOKS
 from tests.duck import StatedResults
 from tests.support import assert_same_rows, write_tables
 
@@ -21,8 +22,7 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
 def folder(request):
     """A folder of tables. The queries over it share their ledger stages, to save time."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Ledgers, "from_parquet", cache(Ledgers.from_parquet))
+    with patch.object(Ledgers, "from_parquet", cache(Ledgers.from_parquet)):
         yield request.getfixturevalue(request.param)
 
 
@@ -38,6 +38,18 @@ def test_query_agrees_with_its_sql(spark, folder, stated, name):
     assert result.columns == stated.connection.table(name).columns
 
 
+def test_reports_from_stored_books_equal_those_from_the_sources(spark, messy_dir, tmp_path):
+    build_books(Sources.parquet(spark, messy_dir), str(tmp_path))
+    derived = Ledgers(Sources.parquet(spark, messy_dir))
+    for name in REPORTS_ON_BOOKS:
+        with patch.object(Ledgers, "from_parquet", return_value=derived):
+            expected = QUERIES[name](spark, messy_dir)
+        with patch.object(Ledgers, "runs", property(lambda _: pytest.fail("units renumbered"))):
+            found = QUERIES[name](spark, messy_dir, books_dir=str(tmp_path))
+        assert_same_rows(found, expected, name)
+        assert found.dtypes == expected.dtypes
+
+
 def test_a_single_statement_needs_only_the_source_tables(folder, stated):
     alone = StatedResults(folder).connection.sql(sql.statement("build_books"))
     totals = [tuple(row.values()) for row in stated["build_books"]]

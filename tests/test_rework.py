@@ -8,9 +8,9 @@ def test_long_chains_are_traced_to_a_made_unit_or_to_a_rebuild_from_nothing(spar
     ledger = spark.range(2, 151).selectExpr(
         "IF(id = 101, NULL, id - 1) AS input_batch_id", "id AS output_batch_id", "'x' output_item"
     )
-    units = spark.range(1, 151).selectExpr("id AS batch_id", "string(id) AS item", "0 AS step")
+    fates = spark.range(1, 151).selectExpr("id AS batch_id", "string(id) AS item", "0 AS made_step")
     roots = {batch: 1 if batch < 101 else 101 for batch in range(2, 151)}
-    found = tuples(rework_chains(ledger, units), "batch_id", "root_batch_id", "root_item", "depth")
+    found = tuples(rework_chains(ledger, fates), "batch_id", "root_batch_id", "root_item", "depth")
     assert found == [(batch, root, str(root), batch - root) for batch, root in roots.items()]
 
 
