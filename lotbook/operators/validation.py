@@ -76,13 +76,14 @@ def _failing_rows(
         f"{activity.id_column} AS row_id",
         "problem",
         f"{raw_values} AS raw_values",
+        f"{activity.raw_step} AS step",
     )
 
 
 def quarantine(
     sources: Sources, rules: Rules = DEFAULT_RULES, items: Dimension | None = None
 ) -> DataFrame:
-    """One row per activity row and problem, with the row's raw values as JSON.
+    """One row per activity row and problem, with the row's raw values as JSON and its step.
 
     E-mail addresses are left out of the raw values. Given ``items``, rework requests for an
     output that the master lacks are reported too.

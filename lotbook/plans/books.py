@@ -132,7 +132,7 @@ class EarlierBooks:
         self.is_rewound: bool = kept < posted
 
     def __getitem__(self, table: str) -> DataFrame:
-        if not self.is_rewound or table in ("item_dimension", "quarantine"):
+        if not self.is_rewound or table == "item_dimension":
             return self._books[table]
         if table in APPEND_ONLY_TABLES:
             return self._kept(table)
@@ -147,6 +147,8 @@ class EarlierBooks:
         if table == "inventory_history":
             known = f"<= {self.last_run_id}" if self.is_rewound else "IS NOT NULL"
             return f"next_run_id {known} OR ({stock.IS_SPENT_BATCH} AND run_id {known})"
+        if table == "quarantine":
+            return f"step IS NULL OR step < {self.cut.number}" if self.is_rewound else "true"
         if table == "production_lots" and not self.is_rewound:
             return "status != 'Active'"
         if table in (*APPEND_ONLY_TABLES, "current_inventory"):
@@ -200,6 +202,10 @@ class EarlierBooks:
         items = Dimension(self._books["item_dimension"], "item")
         return stock.current_inventory(stock.latest_balances(self._inventory_history), items)
 
+    @once
+    def _quarantine(self) -> DataFrame:
+        return self._books["quarantine"].where(self.settled_rows("quarantine"))
+
     @once
     def _posted_steps(self) -> DataFrame:
         return self._books["posted_steps"].where(f"step < {self.cut.number}")

@@ -77,7 +77,7 @@ class Posting:
     def check(self) -> None:
         """Refuse unreadable dates, and shortages or unknown rework outputs in the steps to post."""
         require_none(
-            unreadable_dates=self._quarantine.where("problem = 'bad_date'"),
+            unreadable_dates=self._quarantine(self._target.sources).where("problem = 'bad_date'"),
             unknown_rework_outputs=sheets.unknown_rework_outputs(self._ledgers.rework_requests),
             shortages=self._ledgers.stock_shortages,
         )
@@ -91,14 +91,10 @@ class Posting:
         """Whether the sources differ at all from what the books were posted from."""
         if "posted_steps" not in self._books:
             return True
-        notes, changed_items, changed_step = in_parallel(
-            self._target.spark,
-            lambda: self._notes,
-            lambda: self._changed_items,
-            lambda: self.first_changed_step,
+        only_steps_differ, changed_step = in_parallel(
+            self._target.spark, lambda: self._only_steps_differ, lambda: self.first_changed_step
         )
-        same_notes = notes.items() <= self._books.notes.items()
-        return not (same_notes and changed_items is None and changed_step is None)
+        return changed_step is not None or not only_steps_differ
 
     @once
     def first_changed_step(self) -> Step | None:
@@ -132,6 +128,11 @@ class Posting:
         changed, count = stage_measured(differing, "count(*)")
         return changed if count else None
 
+    @once
+    def _only_steps_differ(self) -> bool:
+        """Whether the rules, the catalogue and the undated rows are all as they were posted."""
+        return self._changed_items is None and self._notes.items() <= self._books.notes.items()
+
     @once
     def _earlier(self) -> EarlierBooks | None:
         """The books to go on from, if any were posted under these rules and this recipe book."""
@@ -150,9 +151,8 @@ class Posting:
     def _history(self) -> DataFrame:
         return stage(self._ledgers.inventory_history)
 
-    @once
-    def _quarantine(self) -> DataFrame:
-        return validation.quarantine(self._target.sources, self._target.rules, self._target.items)
+    def _quarantine(self, sources: Sources) -> DataFrame:
+        return validation.quarantine(sources, self._target.rules, self._target.items)
 
     def _rows(self, table: str) -> DataFrame:
         match table:
@@ -161,7 +161,7 @@ class Posting:
             case "posted_steps":
                 return self._target.steps
             case "quarantine":
-                return self._quarantine
+                return self._quarantine(self._ledgers.sources)
             case "inventory_history":
                 return self._history
             case "current_inventory":
@@ -171,6 +171,8 @@ class Posting:
         return clustered_by_date(table, rows) if table in APPEND_ONLY_TABLES else rows
 
     def _change(self, table: str) -> Change:
+        if table == "quarantine" and not (self._earlier and self._only_steps_differ):
+            return Change.overwrite(self._quarantine(self._target.sources))
         rows, earlier = self._rows(table), self._earlier
         return Change(rows, keep=earlier.settled_rows(table)) if earlier else Change.overwrite(rows)
 

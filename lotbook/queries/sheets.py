@@ -29,7 +29,7 @@ def validate_source_rows(
 ) -> DataFrame:
     """Quarantine the activity rows that need correcting, and list what is wrong with each."""
     failing = validation.quarantine(Sources.parquet(spark, data_dir))
-    return stored(out_dir, quarantine=failing).drop("raw_values")
+    return stored(out_dir, quarantine=failing).select("source", "row_id", "problem")
 
 
 def item_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

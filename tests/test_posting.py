@@ -8,6 +8,7 @@ import pytest
 
 import lotbook
 from lotbook.activities import PRODUCTION, REWORK, SALES, Step
+from lotbook.operators.validation import quarantine
 from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.posting import Posting
 from lotbook.sources.schemas import BOOK_FIELDS
@@ -15,7 +16,7 @@ from tests.bookkeeper import SHEETS
 from tests.example import example_tables
 from tests.messy import messy_tables
 from tests.plain_text import to_date
-from tests.support import assert_books_match, sources_of, tuples
+from tests.support import assert_books_match, assert_same_rows, sources_of, tuples
 
 TABLES = messy_tables(4)
 HALFWAY = (date(2026, 3, 14), PRODUCTION.priority)
@@ -81,7 +82,17 @@ def test_any_sequence_of_appends_and_rewinds_stays_right(spark, tmp_path):
     ends = [(2025, 9, 1, 0), (2026, 3, 14, 1), (2026, 6, 30, 3), (2026, 3, 14, 3), (2027, 1, 1, 0)]
     for *day, priority in ends:
         tables = through(TABLES, (date(*day), priority))
-        assert_books_match(lotbook.build_books(sources_of(spark, tables), str(tmp_path)), tables)
+        sources = sources_of(spark, tables)
+        books = lotbook.build_books(sources, str(tmp_path))
+        assert_books_match(books, tables)
+        assert_same_rows(books["quarantine"], quarantine(sources, items=Ledgers(sources).items))
+
+
+def test_a_new_row_without_a_date_only_adds_to_the_quarantine(spark, path):
+    tables = TABLES | {"production_log": [*TABLES["production_log"], {"row_no": 1}]}
+    books = lotbook.post_books(sources_of(spark, tables), path)
+    assert ("bad_date",) in tuples(books["quarantine"].where("row_id = 1"), "problem")
+    assert_books_match(books, TABLES)
 
 
 def test_restoring_to_before_all_activity_gives_the_opening_stock(spark, path, tmp_path):
@@ -131,11 +142,11 @@ def test_a_changed_recipe_recosts_all_units(spark, path):
 
 
 def test_the_quarantine_has_reasons_and_raw_values_but_no_addresses(spark, path):
-    quarantine = lotbook.open_books(spark, path)["quarantine"]
-    problems = {problem for (problem,) in tuples(quarantine, "problem")}
+    stored = lotbook.open_books(spark, path)["quarantine"]
+    problems = {problem for (problem,) in tuples(stored, "problem")}
     assert {"bad_date", "before_opening", "unknown_output"} < problems
-    assert not quarantine.where("contains(raw_values, '2/30/2025')").isEmpty()
-    assert quarantine.where("contains(raw_values, '@')").isEmpty()
+    assert not stored.where("contains(raw_values, '2/30/2025')").isEmpty()
+    assert stored.where("contains(raw_values, '@')").isEmpty()
 
 
 def test_books_must_be_set_up_before_a_routine_posting(spark, tmp_path):
