@@ -64,10 +64,11 @@ def split_into_blocks(receipts: DataFrame, draws: DataFrame) -> Blocks:
 
 
 def _demand_per_step(draws: DataFrame) -> DataFrame:
-    """What each step ``asked`` of an item, and the width of the buckets to match its draws in."""
+    """What each step ``asked`` of an item, and the item's width of buckets to match draws in."""
     totals = draws.groupBy("item", "step").agg(*exprs("count(*) AS draws", "sum(qty) AS asked"))
-    buckets = f"(draws DIV {_DRAWS_PER_BUCKET} + 1)"
-    return totals.selectExpr("*", f"asked DIV {buckets} AS bucket_width")
+    all_steps = "OVER (PARTITION BY item)"
+    buckets = f"(sum(draws) {all_steps} DIV {_DRAWS_PER_BUCKET} + 1)"
+    return totals.selectExpr("*", f"sum(asked) {all_steps} DIV {buckets} AS bucket_width")
 
 
 def _in_buckets(ranges: DataFrame, start: str, stop: str) -> DataFrame:
@@ -79,9 +80,9 @@ def _in_buckets(ranges: DataFrame, start: str, stop: str) -> DataFrame:
 def _laid_end_to_end(draws: DataFrame, demand: DataFrame, busiest_step: int) -> DataFrame:
     """Give each draw its start ``draw_from`` within its item's step, once for each bucket."""
     in_steps = OrderedGroups(draws, ["item", "step"], ["seq"], at_most=busiest_step)
-    sized = in_steps.add_sums(draw_from="qty").rows.join(demand, ["item", "step"])
-    placed = _in_buckets(sized, "draw_from", "draw_from + qty")
-    return stage(placed.drop("draws", "asked", "bucket_width"))
+    widths = F.broadcast(demand.select("item", "bucket_width").distinct())
+    sized = in_steps.add_sums(draw_from="qty").rows.join(widths, "item")
+    return stage(_in_buckets(sized, "draw_from", "draw_from + qty").drop("bucket_width"))
 
 
 def _assign_blocks(receipts: DataFrame, demand: DataFrame) -> DataFrame:

@@ -63,6 +63,13 @@ def test_random_histories_match_brute_force(spark, split):
         assert allocated(spark, receipts, draws) == brute_force(receipts, draws)
 
 
+def test_draws_and_stretches_that_span_several_buckets_are_matched_once(spark, monkeypatch):
+    monkeypatch.setattr("lotbook.operators.fifo_blocks._DRAWS_PER_BUCKET", 1)
+    receipts, draws = random_history(8)
+    with settings(spark, SPLITS["blocks_of_several_lots"]):
+        assert allocated(spark, receipts, draws) == brute_force(receipts, draws)
+
+
 def test_blocks_settle_when_one_piece_is_reused_again_and_again(spark):
     receipts = [("frame", 0, lot_id, 1, 1) for lot_id in range(20)]
     draws = [("frame", step, step, 7, step + 1) for step in range(1, 6)]
