@@ -132,6 +132,7 @@ class EarlierBooks:
         self.is_rewound: bool = kept < posted
 
     def __getitem__(self, table: str) -> DataFrame:
+        """A table that later steps change is wound back by the private attribute of its name."""
         if not self.is_rewound or table == "item_dimension":
             return self._books[table]
         if table in APPEND_ONLY_TABLES:
