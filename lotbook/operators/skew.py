@@ -29,6 +29,33 @@ def has_busy_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None =
     return not busy_groups(rows, keys).isEmpty()
 
 
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    busy: DataFrame | None = None,
+) -> DataFrame:
+    """Join by shuffle, with the facts of each busy key dealt over as many tasks as they need.
+
+    The ``lookup`` rows of such a key are copied to each of its tasks, so ``how`` must not keep
+    unmatched lookup rows. ``busy`` has the form of ``busy_groups`` and spares counting the facts.
+    """
+    busy = stage(busy_groups(facts, keys) if busy is None else busy.select(*keys, "tasks"))
+    if busy.isEmpty():
+        return facts.join(lookup, list(keys), how)
+    busy = F.broadcast(busy.toDF(*(f"_busy_{key}" for key in keys), "_salts"))
+    is_busy = F.expr(" AND ".join(f"{key} <=> _busy_{key}" for key in keys))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.join(busy, is_busy, "left")
+        return marked.selectExpr("*", f"{salt} AS _salt").drop(*busy.columns)
+
+    spread = salted(facts, "pmod(xxhash64(*), coalesce(_salts, 1))")
+    copies = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 class Dimension:
     """A table with one row per key, whose attributes get attached to many fact rows.
 
@@ -50,12 +77,4 @@ class Dimension:
         lookup = self.rows.selectExpr(f"{self.key} AS {key}", *attributes)
         if self._is_small:
             return facts.join(F.broadcast(lookup), key, "left")
-        busy = F.broadcast(stage(busy_groups(facts, [key]).toDF("_busy_key", "_salts")))
-
-        def salted(rows: DataFrame, salt: str) -> DataFrame:
-            marked = rows.join(busy, F.expr(f"{key} <=> _busy_key"), "left")
-            return marked.selectExpr("*", f"{salt} AS _salt").drop("_busy_key", "_salts")
-
-        spread = salted(facts, "pmod(xxhash64(*), coalesce(_salts, 1))")
-        copies = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-        return spread.join(copies, [key, "_salt"], "left").drop("_salt")
+        return salted_join(facts, lookup, [key], "left")
