@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lotbook.operators.fifo_blocks import split_into_blocks
+from lotbook.operators.fifo_queue import allocate_queues
 from lotbook.operators.fifo_scan import FILL_COLUMNS, scan_events
 from lotbook.operators.skew import busy_groups
 from lotbook.runtime import max_group_rows, stage, stage_measured
@@ -32,23 +33,26 @@ def allocate_lots(receipts: DataFrame, draws: DataFrame) -> DataFrame:
         part of a draw that found no stock is a row with a null ``lot_id``.
 
     Items must not be null. Quantities and costs are 64-bit whole numbers, and quantities are
-    positive. An item with more rows than one task may take is cut into independent blocks
-    first; the result is the same either way.
+    positive.
+
+    Few rows are simply scanned. Otherwise an item with more rows than one task may take is cut
+    into independent blocks first, and one that is a plain queue needs no scan at all. The result
+    is the same either way.
     """
     arrivals = receipts.selectExpr("item", "step", "lot_id AS seq", "qty", "cost")
     both = draws.selectExpr("*", "0L AS qty_before").unionByName(arrivals, allowMissingColumns=True)
     events, event_count = stage_measured(both, "count(*)")
-    undivided = events.selectExpr("*", "0L AS block")
     if event_count <= max_group_rows(events.sparkSession):
-        return _scan(undivided)
-    busy, busy_count = stage_measured(busy_groups(events, ["item"]), "count(*)")
-    if not busy_count:
-        return _scan(undivided)
+        return _scan(events.selectExpr("*", "0L AS block"))
 
-    quiet = undivided.join(F.broadcast(busy), "item", "left_anti")
-    hot = stage(events.join(F.broadcast(busy), "item", "left_semi"))
-    blocks = split_into_blocks(hot.where("qty_before IS NULL"), hot.where("qty_before = 0"))
-    return _scan(quiet.unionByName(blocks.events)).unionByName(blocks.fills)
+    busy, busy_count = stage_measured(busy_groups(events, ["item"]), "count(*)")
+    fills, quiet = allocate_queues(events.join(F.broadcast(busy), "item", "left_anti"))
+    to_scan = quiet.selectExpr("*", "0L AS block")
+    if busy_count:
+        hot = stage(events.join(F.broadcast(busy), "item", "left_semi"))
+        blocks = split_into_blocks(hot.where("qty_before IS NULL"), hot.where("qty_before = 0"))
+        to_scan, fills = to_scan.unionByName(blocks.events), fills.unionByName(blocks.fills)
+    return _scan(to_scan).unionByName(fills)
 
 
 def _scan(events: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ allocation problem of their own.
 
 Returns feed back: what comes back to a block depends on its earlier stretches. Starting without
 returns and repeating until nothing changes reaches the exact stretches. A return always comes
-after its draw, so every pass settles at least one more step, and in practice the number of
-passes is the number of times that one piece of stock is reused.
+after its draw, so all before an item's first wrongly assumed return is settled, and the next pass
+takes only the items and steps that are not. In practice the number of passes is the number of
+times that one piece of stock is reused.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,6 +33,9 @@ _TOTAL_QTY = "sum(CAST(qty AS DECIMAL(20, 0)))"
 # no scan; an item's last block is an empty one that takes whatever the others cannot serve.
 _NEEDS_SCAN = "(block & 1) = 0"
 
+_CELL = ("item", "step", "block")
+_STEP_FACTS = ("asked", "bucket_width", "last_block")
+
 
 class Blocks(NamedTuple):
     """The events still to be scanned, each with its ``block``, and the fills already known."""
@@ -123,11 +128,11 @@ def _block_calendar(receipts: DataFrame, lent: DataFrame, demand: DataFrame) ->
         .fillna({"last_block": 1, "asked": 0})
     )
     calendar = count_through(steps, "0", "last_block", "block")
-    return stage(calendar.join(arrivals, ["item", "step", "block"], "left").fillna({"arrived": 0}))
+    return calendar.join(arrivals, list(_CELL), "left").fillna({"arrived": 0})
 
 
-def _stretches(calendar: DataFrame) -> DataFrame:
-    """The part of each step's demand, ``served_from`` to ``served_to``, that a block serves.
+def _with_stretches(calendar: DataFrame) -> DataFrame:
+    """Add the part of each step's demand, ``served_from`` to ``served_to``, that a block serves.
 
     The demand that a set of lots has turned away by some step is the furthest that its demand
     ever ran ahead of its arrivals. One window here runs over an item's blocks and the others
@@ -141,41 +146,70 @@ def _stretches(calendar: DataFrame) -> DataFrame:
         return f"bigint(asked - greatest({gap} - greatest(max({gap}) OVER {earlier_steps}, 0), 0))"
 
     return (
-        calendar.selectExpr("*", f"coalesce(sum(arrived) OVER {lower_blocks}, 0) AS below")
+        calendar.selectExpr("*", "arrived + returned AS supply")
+        .selectExpr("*", f"coalesce(sum(supply) OVER {lower_blocks}, 0) AS below")
         .selectExpr(
             "*",
             f"sum(asked - below) OVER {so_far} AS gap_below",
-            f"sum(asked - below - arrived) OVER {so_far} AS gap_through",
+            f"sum(asked - below - supply) OVER {so_far} AS gap_through",
         )
         .selectExpr(
-            "item",
-            "step",
-            "block",
-            "bucket_width",
+            *calendar.columns,
             f"{served('gap_below')} AS served_from",
             f"IF(block = last_block, asked, {served('gap_through')}) AS served_to",
         )
-        .where("served_from < served_to")
     )
 
 
+def _stretches(grid: DataFrame) -> DataFrame:
+    served = grid.where("served_from < served_to")
+    return served.select(*_CELL, "bucket_width", "served_from", "served_to")
+
+
 def _settled_stretches(calendar: DataFrame, lent: DataFrame) -> DataFrame:
     """The stretches once every ``lent`` draw goes back to the blocks that served it."""
-    stretches, previous_height = stage(_stretches(calendar)), 0
+    calendar, settled = calendar.selectExpr("*", "0 AS returned"), []
     while True:
-        returns, height = stage_measured(
-            _overlaps(lent, stretches)
-            .groupBy(*exprs("item", "return_step AS step", "block"))
-            .agg(F.expr(f"{_TOTAL_QTY} AS returned")),
-            "sum(returned * (block + 1))",
+        grid = stage(_with_stretches(calendar))
+        returns = _overlaps(lent, _stretches(grid)).selectExpr(
+            "item", "return_step AS step", "block", "step AS drawn_step", "qty"
         )
-        # Between passes returns only ever move to lower blocks, so an equal sum means none moved.
-        if height == previous_height:
-            return stretches
-        refilled = calendar.join(returns, ["item", "step", "block"], "left").selectExpr(
-            "* EXCEPT (arrived, returned)", "arrived + coalesce(returned, 0) AS arrived"
-        )
-        stretches, previous_height = stage(_stretches(refilled)), height
+        frontiers, unsettled = stage_measured(_first_wrong_steps(grid, returns), "count(*)")
+        marked = grid.join(F.broadcast(frontiers), "item", "left")
+        settled.append(_stretches(marked.where("(step >= frontier) IS NOT TRUE")))
+        if not unsettled:
+            return reduce(DataFrame.union, settled)
+        calendar = _from_frontiers(marked, returns.join(F.broadcast(frontiers), "item"))
+
+
+def _first_wrong_steps(grid: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per item, the ``frontier``: the first step at which other returns come than were assumed."""
+    assumed = grid.where("returned != 0").selectExpr(*_CELL, "-returned AS qty")
+    errors = assumed.union(returns.select(*_CELL, "qty")).groupBy(*_CELL).sum("qty")
+    return errors.where("`sum(qty)` != 0").groupBy("item").agg(F.min("step").alias("frontier"))
+
+
+def _from_frontiers(grid: DataFrame, returns: DataFrame) -> DataFrame:
+    """The calendar from each item's frontier on, opened with what its blocks then hold.
+
+    What settled draws give back is certain, and has ``arrived``. The rest is only ``returned``.
+    """
+    is_settled, left_over = "step < frontier", "arrived + returned - (served_to - served_from)"
+    cells = grid.dropna(subset="frontier").selectExpr(
+        "item",
+        "greatest(step, frontier) AS step",
+        "block",
+        f"IF({is_settled}, {left_over}, arrived) AS arrived",
+        *(f"IF({is_settled}, NULL, {fact}) AS {fact}" for fact in _STEP_FACTS),
+    )
+    coming = returns.where(f"NOT {is_settled}").selectExpr(
+        *_CELL,
+        "IF(drawn_step < frontier, qty, 0) AS arrived",
+        "IF(drawn_step < frontier, 0, qty) AS returned",
+    )
+    sums = (f"CAST(nvl(sum({name}), 0) AS DECIMAL(30, 0)) AS {name}" for name in ("arrived", "returned"))
+    facts = (f"max({fact}) AS {fact}" for fact in _STEP_FACTS)
+    return cells.unionByName(coming, True).groupBy(*_CELL).agg(*exprs(*sums, *facts))
 
 
 def _overlaps(placed: DataFrame, stretches: DataFrame) -> DataFrame:

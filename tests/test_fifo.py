@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lotbook.operators import fifo_blocks
 from lotbook.operators.fifo import allocate_lots
 from lotbook.operators.fifo_blocks import split_into_blocks
+from lotbook.operators.fifo_queue import allocate_queues
 from lotbook.runtime import MAX_GROUP_ROWS
 from tests.support import AS_IF_HUGE, frame, settings, tuples
 
@@ -63,6 +65,36 @@ def test_random_histories_match_brute_force(spark, split):
         assert allocated(spark, receipts, draws) == brute_force(receipts, draws)
 
 
+def test_items_with_rising_ids_and_no_returns_need_no_scan(spark):
+    receipts, draws = random_history(9)
+    by_step = sorted(receipts, key=lambda receipt: receipt[1])
+    receipts = [(item, step, n, qty, n or None) for n, (item, step, _, qty, _) in enumerate(by_step)]
+    draws = [(*draw[:4], None) for draw in draws]
+    rows = [(*receipt, None, None) for receipt in receipts] + [(*draw, None, 0) for draw in draws]
+    rows += [("late", 1, 7, 1, 1, None, None), ("late", 2, 6, 1, 1, None, None)]
+    rows += [("lent", 1, 1, 1, None, 2, 0)]
+    schema = "item string, step int, seq long, qty long, cost long, return_step int, qty_before long"
+    fills, others = allocate_queues(frame(spark, schema, rows))
+    found = tuples(fills, "item", "seq", "qty_before", "lot_id", "qty", "cost")
+    assert found == brute_force(receipts, draws)
+    assert tuples(others, "item") == [("late",), ("late",), ("lent",)]
+
+
+def test_later_passes_take_only_the_unsettled_items_and_steps(spark, monkeypatch):
+    passes, with_stretches = [], fifo_blocks._with_stretches
+
+    def recorded(calendar):
+        passes.append(tuples(calendar.groupBy("item").min("step")))
+        return with_stretches(calendar)
+
+    monkeypatch.setattr(fifo_blocks, "_with_stretches", recorded)
+    receipts = [(item, 0, lot_id, 1, 1) for item in ("frame", "mat") for lot_id in range(20)]
+    draws = [("frame", step, step, 7, step + 1) for step in (1, 2)] + [("mat", 1, 1, 3, None)]
+    with settings(spark, AS_IF_HUGE):
+        assert allocated(spark, receipts, draws) == brute_force(receipts, draws)
+    assert passes == [[("frame", 0), ("mat", 0)], [("frame", 2)], [("frame", 3)]]
+
+
 def test_draws_and_stretches_that_span_several_buckets_are_matched_once(spark, monkeypatch):
     monkeypatch.setattr("lotbook.operators.fifo_blocks._DRAWS_PER_BUCKET", 1)
     receipts, draws = random_history(8)
