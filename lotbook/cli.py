@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -11,11 +12,13 @@ from pyspark.sql import SparkSession
 from lotbook.activities import ACTIVITIES, SALES
 from lotbook.plans import books, posting
 from lotbook.plans.audit import audit_books
-from lotbook.queries.registry import QUERIES, REPORTS_ON_BOOKS
+from lotbook.plans.year_end import carry_forward_books
+from lotbook.queries.registry import QUERIES, queries_taking
 from lotbook.rules import DEFAULT_RULES, Rules
 from lotbook.runtime import session_builder, stage
 from lotbook.sources.csv_export import export_books
-from lotbook.sources.csv_sheets import csv_sources
+from lotbook.sources.csv_sheets import as_parquet_folder, csv_sources
+from lotbook.sources.store import TableStore
 from lotbook.sources.tables import MissingColumnsError, Sources
 from lotbook.streaming.books import keep_books
 from lotbook.streaming.runner import read_table_stream
@@ -27,28 +30,36 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     return (csv_sources if args.csv else Sources.parquet)(spark, args.sources)
 
 
+def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules | None:
+    """The rules of the books with another opening date, if one was asked for."""
+    if args.opening_date is None:
+        return None
+    stored = books.stored_rules(TableStore.open(spark, args.books))
+    return replace(stored, opening_date=args.opening_date)
+
+
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set up empty books with all stock at zero."""
-    opened = books.initialize_books(_sources(spark, args), args.books, Rules(args.opening_date))
+    opened = books.initialize_books(_sources(spark, args), args.books, _rules(spark, args))
     books.control_totals(opened).show()
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Post all activity, setting the books up if there are none."""
-    sources, rules = _sources(spark, args), Rules(args.opening_date)
+    sources, rules = _sources(spark, args), _rules(spark, args)
     books.control_totals(posting.build_books(sources, args.books, rules, args.strict)).show()
 
 
 def _post(spark: SparkSession, args: argparse.Namespace) -> None:
     """Post new, late and corrected rows to existing books."""
-    sources, rules = _sources(spark, args), Rules(args.opening_date)
+    sources, rules = _sources(spark, args), _rules(spark, args)
     books.control_totals(posting.post_books(sources, args.books, rules, args.strict)).show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Post the activity files as they arrive."""
     streams = {a.table: read_table_stream(spark, args.sources, a.table) for a in ACTIVITIES}
-    catalogue, rules = Sources.parquet(spark, args.sources), Rules(args.opening_date)
+    catalogue, rules = Sources.parquet(spark, args.sources), _rules(spark, args)
     keep_books(streams, catalogue, args.books, rules, args.every).awaitTermination()
 
 
@@ -59,8 +70,25 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the nine tables as ordered CSV files, and print their folder."""
-    print(export_books(spark, books.open_books(spark, args.books), args.target))
+    """Write the nine tables as ordered CSV files, in place of an earlier export."""
+    export_books(spark, books.open_books(spark, args.books), args.target)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Post what is new, then renew the exported CSV files."""
+    posting.refresh_dashboard(_sources(spark, args), args.books, args.target, args.strict)
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the stock per lot as it stood after each of the given runs."""
+    stock = books.stock_after_runs(books.open_books(spark, args.books), args.runs)
+    stock.write.parquet(args.target)
+
+
+def _carry_forward(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Open new books with the closing state of the old ones."""
+    opened = carry_forward_books(books.open_books(spark, args.books), args.date, args.target)
+    books.control_totals(opened).show()
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -72,8 +100,13 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query and write its result to a new Parquet folder."""
-    options = {"books_dir": args.books} if args.books else {}
-    QUERIES[args.query](spark, args.sources, **options).write.parquet(args.target)
+    folder = as_parquet_folder(spark, args.sources) if args.csv else args.sources
+    QUERIES[args.query](spark, folder, **_report_options(args)).write.parquet(args.target)
+
+
+def _report_options(args: argparse.Namespace) -> dict[str, object]:
+    options = {"books_dir": args.books, "as_of": args.as_of}
+    return {name: value for name, value in options.items() if value}
 
 
 _ARGUMENTS = {
@@ -82,6 +115,8 @@ _ARGUMENTS = {
     "books": {"help": "folder of the books"},
     "target": {"help": "folder for the result"},
     "date": {"type": date.fromisoformat, "help": "last day to keep"},
+    "runs": {"type": int, "nargs": "+", "help": "run ids; 0 is the opening stock"},
+    "--as-of": {"type": date.fromisoformat, "help": "the day to report on"},
     "--activity": {
         "choices": [activity.name for activity in ACTIVITIES],
         "default": SALES.name,
@@ -92,8 +127,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running, at an interval such as '5 minutes'"},
     "--opening-date": {
         "type": date.fromisoformat,
-        "default": DEFAULT_RULES.opening_date,
-        "help": "only later activity is posted (default: %(default)s)",
+        "help": f"post only later activity (default: as stored, else {DEFAULT_RULES.opening_date})",
     },
     "--strict": {
         "action": "store_true",
@@ -107,8 +141,11 @@ _COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {
     "stream": (_stream, ("sources", "books", "--opening-date", "--every")),
     "restore": (_restore, ("books", "target", "date", "--activity")),
     "export": (_export, ("books", "target")),
+    "refresh": (_refresh, ("sources", "books", "target", "--csv", "--strict")),
+    "snapshot": (_snapshot, ("books", "target", "runs")),
+    "carry-forward": (_carry_forward, ("books", "target", "date")),
     "audit": (_audit, ("books",)),
-    "report": (_report, ("query", "sources", "target", "--books")),
+    "report": (_report, ("query", "sources", "target", "--books", "--csv", "--as-of")),
 }
 
 
@@ -122,8 +159,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    if args.job is _report and args.books and args.query not in REPORTS_ON_BOOKS:
-        parser.error(f"--books works with: {', '.join(REPORTS_ON_BOOKS)}")
+    for option in _report_options(args) if args.job is _report else ():
+        if args.query not in queries_taking(option):
+            parser.error(f"only these reports take {option}: {', '.join(queries_taking(option))}")
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("lotbook").setLevel(logging.INFO)

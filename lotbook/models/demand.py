@@ -1,12 +1,10 @@
-"""Forecasting demand per style, and learning from demand how much stock to hold."""
+"""Forecasting demand per style."""
 
 from datetime import date
-from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.activities import step_date
 from lotbook.functions.amounts import amount, total_amount
 from lotbook.functions.sql import exprs, literal
 from lotbook.operators.skew import Dimension
@@ -78,54 +76,3 @@ def _blend_weights(styles: DataFrame) -> list[float]:
     errors = months.selectExpr(*map(total_amount, misses)).first()
     merits = [1 / (1 + float(error)) ** 2 for error in errors]
     return [merit / sum(merits) for merit in merits]
-
-
-def item_demand(movements: DataFrame, shortages: DataFrame) -> DataFrame:
-    """All that customers and production asked for: ``qty`` in all, of which ``missing`` was short.
-
-    Counting only what left the shelf would teach a model that an item out of stock is not wanted.
-    """
-    served = movements.where("move_type IN ('Sale', 'Consumption')").selectExpr(
-        "item", f"{step_date()} AS day", "move_type = 'Sale' AS is_sale", "-qty AS qty"
-    )
-    unserved = shortages.where("kind != 'teardown'").selectExpr(
-        "item", "short_date AS day", "kind != 'material' AS is_sale", "missing AS qty", "missing"
-    )
-    return served.unionByName(unserved, allowMissingColumns=True)
-
-
-def learn_stock_levels(
-    demand: DataFrame,
-    items: Dimension,
-    as_of: date,
-    restock_days: int = 14,
-    periods: int = 13,
-    service_level: float = 0.95,
-) -> DataFrame:
-    """The stock that covers the demand between two restockings, ``service_level`` of the time.
-
-    A style's level in a category follows from its sales in the last ``periods`` stretches of
-    ``restock_days``. Items without a style, such as supplies, are judged by all their use. Each
-    category also gets a default, with a null style: the median of the levels within it.
-    """
-    period = f"datediff({literal(as_of)}, day) DIV {restock_days:d}"
-    recent = demand.where(f"day <= {literal(as_of)} AND {period} < {periods:d}")
-    per_period = (
-        items.attach(recent, "style", "category")
-        .where("category IS NOT NULL AND (is_sale OR style IS NULL)")
-        .groupBy(*exprs("style", "category", "IF(style IS NULL, item, NULL) AS supply", period))
-        .agg(*exprs(f"{total_amount()} AS qty", "sum(missing) AS missing"))
-    )
-    mean = f"(double(sum(qty)) / {periods})"
-    # Few sales understate the spread, so it is taken to be at least that of Poisson arrivals.
-    variance = f"greatest(double(sum(qty * qty)) / {periods} - {mean} * {mean}, {mean})"
-    level = f"ceil({mean} + {NormalDist().inv_cdf(service_level)}D * sqrt({variance}))"
-    totals = (f"{total_amount('demand')} AS demand", f"{total_amount('missing')} AS missing")
-    scopes = "explode(array_distinct(array(style, NULL))) AS style"
-    return (
-        per_period.groupBy("style", "category", "supply")
-        .agg(*exprs("sum(qty) AS demand", "sum(missing) AS missing", f"greatest({level}, 0) level"))
-        .selectExpr("* EXCEPT (style)", scopes)
-        .groupBy("style", "category")
-        .agg(*exprs(*totals, f"{amount('percentile_approx(level, 0.5)')} AS stock_level"))
-    )

@@ -11,7 +11,7 @@ from lotbook.functions.text import number_or_zero, read_money, read_number, read
 from lotbook.operators.ordering import top_row_per_key
 from lotbook.operators.skew import Dimension
 from lotbook.rules import DEFAULT_RULES, Rules
-from lotbook.sources.schemas import CELLS_COLUMN, CELLS_TYPE, SOURCE_FIELDS, column_names
+from lotbook.sources.schemas import CELLS_COLUMN, CELLS_TYPE, NO_CELL, SOURCE_FIELDS, column_names
 from lotbook.sources.tables import Sources
 
 # Submissions with the same id and date are one request; one without an id stands alone.
@@ -56,7 +56,10 @@ def pack_cells(sheet: DataFrame, activity: Activity) -> DataFrame:
         for name in sheet.columns
         if name not in known
     )
-    cells = f"CAST(array({item_columns}) AS {CELLS_TYPE}) || coalesce({CELLS_COLUMN}, array())"
+    cells = f"CAST(array({item_columns}) AS {CELLS_TYPE})"
+    if activity is COUNT:
+        cells = f"filter({cells}, cell -> NOT cell.qty <=> {literal(NO_CELL)})"
+    cells += f" || coalesce({CELLS_COLUMN}, array())"
     return sheet.selectExpr(*(name for name in known if name != CELLS_COLUMN), f"{cells} AS cells")
 
 

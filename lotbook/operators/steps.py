@@ -1,6 +1,6 @@
 """The posting order, and fingerprints that tell whether a step's rows have changed."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,7 @@ def row_hash(values: Iterable[str]) -> str:
     return f"xxhash64({', '.join(f'{value} IS NULL, {value}' for value in values)})"
 
 
-def _row_fingerprints(activity: Activity, sheet: DataFrame) -> DataFrame:
+def _row_fingerprints(activity: Activity, sheet: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """Each row's step and hash. A new, empty item column of the sales sheet changes no hash."""
     fingerprint = row_hash(column_names(SOURCE_FIELDS[activity.table]))
     if activity.table in WIDE_SHEETS:
@@ -46,19 +46,23 @@ def _row_fingerprints(activity: Activity, sheet: DataFrame) -> DataFrame:
         cells = "filter(cells, cell -> cell.qty IS NOT NULL)" if activity is SALES else "cells"
         hashes = f"sort_array(transform({cells}, cell -> {row_hash(['cell.item', 'cell.qty'])}))"
         fingerprint = f"xxhash64({row_hash(sheet.drop('cells').columns)}, {hashes})"
-    return sheet.selectExpr(f"{activity.raw_step} AS step", f"{fingerprint} AS fingerprint")
+    columns = {**keys, "step": activity.raw_step, "fingerprint": fingerprint}
+    return sheet.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
 
 
-def step_totals(sources: Sources) -> DataFrame:
-    """The ``row_count`` and ``fingerprint`` of every step; unreadable dates form the null step."""
-    rows = over_activities(sources, _row_fingerprints)
-    return combine_step_totals(rows.selectExpr("*", "1L AS row_count"))
+def step_totals(sources: Sources, **keys: str) -> DataFrame:
+    """The ``row_count`` and ``fingerprint`` of every step; unreadable dates form the null step.
 
+    ``keys`` are named SQL expressions by which the steps are divided further.
+    """
+    rows = over_activities(sources, lambda kind, sheet: _row_fingerprints(kind, sheet, keys))
+    return combine_step_totals(rows.selectExpr("*", "1L AS row_count"), *keys)
 
-def combine_step_totals(parts: DataFrame) -> DataFrame:
+
+def combine_step_totals(parts: DataFrame, *keys: str) -> DataFrame:
     """The ``step_totals`` of several sets of rows together, from those of each set."""
     totals = exprs("sum(row_count) AS row_count", "bit_xor(fingerprint) AS fingerprint")
-    return parts.groupBy("step").agg(*totals)
+    return parts.groupBy(*keys, "step").agg(*totals)
 
 
 def number_steps(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

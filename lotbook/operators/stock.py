@@ -4,6 +4,7 @@ A stock row is an item with one purchase lot, one batch, or neither. Hand counts
 lot: the difference between counted and book quantity sits on the item's row without ids.
 """
 
+from collections.abc import Iterable
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ STOCK_KEY = ("item", "purchase_id", "batch_id")
 IS_LISTED_LOT = (
     "CASE stock_kind WHEN 'purchased' THEN purchase_id WHEN 'made' THEN batch_id END IS NOT NULL"
 )
-IS_SPENT_BATCH = "(batch_id IS NOT NULL AND qty = 0)"
+IS_OPEN_ROW = "(qty != 0 OR coalesce(purchase_id, batch_id) IS NULL)"
 LOT_COUNT = "count(DISTINCT purchase_id IS NULL, coalesce(purchase_id, batch_id))"
 
 # A step and an entry time as one number that sorts like the pair, with an unknown time first.
@@ -172,19 +173,29 @@ def _opening_time(rules: Rules) -> str:
 
 
 def opening_stock(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Run 0 of the history: every given item at zero, in the last second of the opening day."""
-    return items.selectExpr(
-        "0L AS run_id",
-        "bigint(NULL) AS next_run_id",
-        f"{_opening_time(rules)} AS entered_at",
-        f"{literal(rules.opening_date)} AS stock_date",
-        "'Initialization' AS activity",
+    """Run 0 of the history of new books: every given item at zero."""
+    nothing = items.selectExpr(
         "item",
         "bigint(NULL) AS purchase_id",
         "bigint(NULL) AS batch_id",
         f"{amount('0')} AS qty",
         f"{amount('NULL')} AS cost",
     )
+    return as_opening_stock(nothing, rules)
+
+
+def as_opening_stock(balances: DataFrame, rules: Rules) -> DataFrame:
+    """Stock rows as run 0 of a history, in the last second of the opening day."""
+    return balances.selectExpr(
+        "0L AS run_id",
+        "bigint(NULL) AS next_run_id",
+        f"{_opening_time(rules)} AS entered_at",
+        f"{literal(rules.opening_date)} AS stock_date",
+        "'Initialization' AS activity",
+        *STOCK_KEY,
+        "qty",
+        "cost",
+    )
 
 
 def inventory_history(opening: DataFrame, changes: DataFrame, steps: DataFrame) -> DataFrame:
@@ -254,6 +265,19 @@ def current_inventory(balances: DataFrame, items: Dimension) -> DataFrame:
     )
 
 
+def snapshots_after(history: DataFrame, run_ids: Iterable[int]) -> DataFrame:
+    """The whole stock after each of ``run_ids``, emptied lots included.
+
+    A snapshot is dated by its latest row; those dates, one per run, are broadcast.
+    """
+    runs = f"CAST(array({', '.join(map(literal, sorted(set(run_ids))))}) AS ARRAY<BIGINT>)"
+    held = f"filter({runs}, run -> run >= run_id AND (run < next_run_id) IS NOT FALSE)"
+    details = (*STOCK_KEY, "entered_at", "stock_date", "activity", "qty", "cost")
+    rows = history.selectExpr(f"explode({held}) AS run_id", *details)
+    dates = rows.groupBy("run_id").agg(F.expr("max(stock_date) AS snapshot_date"))
+    return rows.join(F.broadcast(dates), "run_id").select("run_id", "snapshot_date", *details)
+
+
 def quarterly_snapshots(history: DataFrame, steps: DataFrame) -> DataFrame:
     """Full copies of the stock after the last step of every quarter that has one.
 

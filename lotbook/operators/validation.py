@@ -91,6 +91,17 @@ def quarantine(
     return over_activities(sources, lambda kind, sheet: _failing_rows(kind, sheet, rules, items))
 
 
+def rejected_records(rejects: DataFrame) -> DataFrame:
+    """The ``Sources.rejects`` in the form of the ``quarantine``. They have no row id and no step."""
+    return rejects.selectExpr(
+        "sheet AS source",
+        "bigint(NULL) AS row_id",
+        "outcome AS problem",
+        "to_json(struct(file_id, record_no, text)) AS raw_values",
+        "int(NULL) AS step",
+    )
+
+
 def item_mentions(sources: Sources) -> DataFrame:
     """One row per use of an item key in a sheet; ``step`` is null if the date is unreadable."""
 

@@ -1,48 +1,31 @@
 """Stored books: setting them up, totalling them, and reading them as of an earlier step.
 
-The books are the nine tables of ``BOOK_FIELDS`` in one ``TableStore``. Posting keeps three more
-beside them: ``stock_shortages``, ``quarantine`` and ``posted_steps``. Every ledger row tells the
-step it belongs to, so any earlier state follows from the latest one and no copies are kept.
+The books are the nine tables of ``BOOK_FIELDS`` in one ``TableStore``. Posting keeps the shortages,
+the hand counts, the quarantine and the posted steps beside them, and the rules in its notes. Every
+ledger row tells its step, so any earlier state follows from the latest one and no copies are kept.
 """
 
+from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.activities import ACTIVITIES, PURCHASE, REWORK, SALES, Step, activity_named
-from lotbook.functions.amounts import total_amount, total_value
+from lotbook.activities import Step, activity_named
+from lotbook.functions.amounts import amount, total_amount, total_value
 from lotbook.functions.sql import exprs, literal
 from lotbook.operators import purchase_lots, stock
 from lotbook.operators.skew import Dimension
+from lotbook.plans import layout
 from lotbook.plans.ledgers import Ledgers
 from lotbook.rules import DEFAULT_RULES, Rules
-from lotbook.runtime import once
+from lotbook.runtime import in_parallel, once
 from lotbook.sources.schemas import BOOK_FIELDS, column_names, schema_text
-from lotbook.sources.store import Change, TableStore
+from lotbook.sources.store import PARTITION, TableStore
 from lotbook.sources.tables import Sources
 
-POSTED_TABLES = (*BOOK_FIELDS, "stock_shortages", "quarantine", "posted_steps")
-
-_NAMES = ", ".join(literal(activity.name) for activity in ACTIVITIES)
-_ROW_PRIORITY = f"array_position(array({_NAMES}), activity) - 1"
-
-# The date column and the activity priority that place a table's row in its step.
-_STEP_OF_LEDGER_ROW = {
-    "production_ledger": ("move_date", _ROW_PRIORITY),
-    "rework_ledger": ("rework_date", REWORK.priority),
-    "event_ledger": ("sales_date", SALES.priority),
-    "event_sales_ledger": ("sales_date", SALES.priority),
-    "stock_shortages": ("short_date", _ROW_PRIORITY),
-}
-_STEP_OF_ROW = _STEP_OF_LEDGER_ROW | {
-    "purchase_ledger": ("purchase_date", PURCHASE.priority),
-    "current_inventory": ("stock_date", _ROW_PRIORITY),
-}
-
-# Later steps never change the rows of these tables.
-APPEND_ONLY_TABLES = tuple(_STEP_OF_LEDGER_ROW)
+POSTED_TABLES = (*BOOK_FIELDS, "stock_shortages", "count_lines", "quarantine", "posted_steps")
 
 
 class BooksNotFoundError(FileNotFoundError):
@@ -57,13 +40,26 @@ def open_books(spark: SparkSession, path: str) -> TableStore:
     return books
 
 
-def initialize_books(sources: Sources, path: str, rules: Rules = DEFAULT_RULES) -> TableStore:
+def require_posted(books: TableStore) -> TableStore:
+    """``books``, unless they were only set up."""
+    if "posted_steps" not in books:
+        raise BooksNotFoundError(f"nothing has been posted under {books.version.path} yet")
+    return books
+
+
+def stored_rules(books: TableStore) -> Rules:
+    """The rules that ``books`` are kept under; the default ones where there are no books yet."""
+    return Rules.from_notes(books.notes["rules"]) if "rules" in books.notes else DEFAULT_RULES
+
+
+def initialize_books(sources: Sources, path: str, rules: Rules | None = None) -> TableStore:
     """Create the tables that are absent: empty ledgers, the item master, and all stock at zero."""
     spark = sources.spark
     books = TableStore.open(spark, path)
     absent = [table for table in BOOK_FIELDS if table not in books]
     if not absent:
         return books
+    rules = rules or stored_rules(books)
     items = Ledgers(sources, rules).items
     opening = stock.opening_stock(items.rows, rules)
     tables = {
@@ -73,11 +69,12 @@ def initialize_books(sources: Sources, path: str, rules: Rules = DEFAULT_RULES)
     tables["item_dimension"] = items.rows
     tables["inventory_history"] = opening
     tables["current_inventory"] = stock.current_inventory(opening, items)
-    return books.publish({table: Change.overwrite(tables[table]) for table in absent})
+    changes = {table: layout.whole_table(table, tables[table]) for table in absent}
+    return books.publish(changes, rules=rules.as_notes())
 
 
-def control_totals(books: TableStore) -> DataFrame:
-    """Row count, total quantity and total value of each of the nine stored tables."""
+def control_totals(books: TableStore | Mapping[str, DataFrame]) -> DataFrame:
+    """Row count, total quantity and total value of each of the nine tables."""
 
     def totals(table: str) -> DataFrame:
         columns = column_names(BOOK_FIELDS[table])
@@ -88,7 +85,9 @@ def control_totals(books: TableStore) -> DataFrame:
             f"{total_value('qty * cost' if 'cost' in columns else '0')} AS value_total",
         )
 
-    return reduce(DataFrame.union, map(totals, BOOK_FIELDS))
+    spark = books["item_dimension"].sparkSession
+    parts = in_parallel(spark, *(partial(totals, table) for table in BOOK_FIELDS))
+    return reduce(DataFrame.union, parts)
 
 
 def production_totals(books: TableStore) -> DataFrame:
@@ -102,17 +101,32 @@ def production_totals(books: TableStore) -> DataFrame:
     return books["production_ledger"].groupBy("move_date", "move_type").agg(*totals)
 
 
-def _posted_before(table: str, step: Step) -> str:
-    """SQL for the rows of a dated table that belong to steps before ``step``."""
-    day, priority = _STEP_OF_ROW[table]
-    limit = literal(step.day)
-    return f"({day} <= {limit} AND ({day} < {limit} OR {priority} < {step.priority}))"
+def restated_items(before: TableStore, after: TableStore) -> DataFrame:
+    """Per costed table, the items whose row count, quantity or value differs between two books."""
+    tables = ("production_ledger", "production_lots", "event_sales_ledger", "current_inventory")
+    sides = (
+        books[table].selectExpr(f"'{table}' AS table_name", "item", "qty", "cost", f"'{age}' AS age")
+        for age, books in (("old", before), ("new", after))
+        for table in tables
+    )
+    measures = {
+        "rows": "count_if(age = '{age}')",
+        "qty": total_amount("IF(age = '{age}', qty, NULL)"),
+        "value": total_value("IF(age = '{age}', qty, NULL) * cost"),
+    }
+    totals = [
+        f"{measure.format(age=age)} AS {age}_{name}"
+        for name, measure in measures.items()
+        for age in ("old", "new")
+    ]
+    rows = reduce(DataFrame.union, sides).withColumn("qty", F.expr(amount("qty")))
+    differs = " OR ".join(f"old_{name} != new_{name}" for name in measures)
+    return rows.groupBy("table_name", "item").agg(*exprs(*totals)).where(differs)
 
 
-def clustered_by_date(table: str, rows: DataFrame) -> DataFrame:
-    """Order each file of a dated table by date, so that reading recent steps skips the rest."""
-    day, _ = _STEP_OF_ROW[table]
-    return rows.sortWithinPartitions(day)
+def stock_after_runs(books: TableStore, run_ids: Iterable[int]) -> DataFrame:
+    """The stock per lot after each of ``run_ids``, from the stored history. Run 0 is the opening."""
+    return stock.snapshots_after(books["inventory_history"], run_ids)
 
 
 class EarlierBooks:
@@ -123,7 +137,7 @@ class EarlierBooks:
     """
 
     def __init__(self, books: TableStore, cut: Step):
-        self._books = books
+        self.books = books
         self.cut = cut
         kept, posted = books["posted_steps"].selectExpr(
             f"count_if(step < {cut.number})", "count(*)"
@@ -132,85 +146,91 @@ class EarlierBooks:
         self.is_rewound: bool = kept < posted
 
     def __getitem__(self, table: str) -> DataFrame:
-        """A table that later steps change is wound back by the private attribute of its name."""
+        return self.rows(table, "true")
+
+    def rows(self, table: str, partitions: str) -> DataFrame:
+        """What is stored in the ``partitions`` (a SQL condition) of a table, wound back."""
+        stored = self.books.where(table, partitions)
         if not self.is_rewound or table == "item_dimension":
-            return self._books[table]
-        if table in APPEND_ONLY_TABLES:
-            return self._kept(table)
-        return getattr(self, f"_{table}")
-
-    def settled_rows(self, table: str) -> str:
-        """SQL for the stored rows of ``table`` that a posting from the cut on leaves in place.
-
-        These are the earlier rows of the ledgers, superseded balances, and batches that have
-        left the stock, since a batch never comes back.
-        """
-        if table == "inventory_history":
-            known = f"<= {self.last_run_id}" if self.is_rewound else "IS NOT NULL"
-            return f"next_run_id {known} OR ({stock.IS_SPENT_BATCH} AND run_id {known})"
-        if table == "quarantine":
-            return f"step IS NULL OR step < {self.cut.number}" if self.is_rewound else "true"
-        if table == "production_lots" and not self.is_rewound:
-            return "status != 'Active'"
-        if table in (*APPEND_ONLY_TABLES, "current_inventory"):
-            earlier = _posted_before(table, self.cut) if self.is_rewound else "true"
-            is_ledger = table in APPEND_ONLY_TABLES
-            return earlier if is_ledger else f"{stock.IS_SPENT_BATCH} AND {earlier}"
-        return "false"
-
-    def _kept(self, table: str) -> DataFrame:
-        return self._books[table].where(_posted_before(table, self.cut))
-
-    def _undone(self, table: str) -> DataFrame:
-        return self._books[table].where(f"NOT {_posted_before(table, self.cut)}")
+            return stored
+        match table:
+            case "purchase_ledger":
+                lots = stored.where(layout.posted_before(table, self.cut))
+                return purchase_lots.apply_to_lots(lots, self._reversals("purchase_id IS NOT NULL"))
+            case "production_lots":
+                return self._restocked(stored)
+            case "inventory_history":
+                still_known = F.expr(f"IF(next_run_id <= {self.last_run_id}, next_run_id, NULL)")
+                history = stored.where(f"run_id <= {self.last_run_id}")
+                return history.withColumn("next_run_id", still_known)
+            case "current_inventory":
+                balances = stock.latest_balances(self["inventory_history"])
+                return stock.current_inventory(balances, self.items)
+            case "quarantine" | "posted_steps":
+                return stored.where(f"step IS NULL OR step < {self.cut.number}")
+        return stored.where(layout.posted_before(table, self.cut))
+
+    @property
+    def open_partitions(self) -> str:
+        """SQL for the partitions that hold the lots and batches which were active at the cut."""
+        return "true" if self.is_rewound else layout.IN_OPEN_PARTITIONS
 
     @once
-    def _reversals(self) -> DataFrame:
+    def items(self) -> Dimension:
+        """The item master that the books were posted with."""
+        return Dimension(self.books["item_dimension"], "item")
+
+    def last_id(self, table: str, column: str) -> int:
+        """The highest id of a series before the cut. Ids rise with time, so two months tell."""
+        months = [m for m in self.books.partitions(table) if m <= layout.month_name(self.cut)]
+        recent = self.rows(table, f"{PARTITION} >= '{min(months[-2:], default='')}'")
+        highest = recent.selectExpr(f"max({column})").first()[0] or 0
+        return max(highest, self.books.notes.get("carried_ids", {}).get(column, 0))
+
+    def undone_lots(self) -> DataFrame:
+        """The ``purchase_id`` of the lots that were bought or moved from the cut on."""
+        later = f"NOT {layout.posted_before('purchase_ledger', self.cut)}"
+        bought = self._undone("purchase_ledger", later).select("purchase_id")
+        return bought.union(self._reversals("purchase_id IS NOT NULL").select("purchase_id"))
+
+    def undone_batches(self) -> DataFrame:
+        """The ``batch_id`` of the batches that were made or taken from the cut on."""
+        return self._reversals("purchase_id IS NULL").select("batch_id")
+
+    def undone_stock(self) -> DataFrame:
+        """The keys of the stock rows that changed from the cut on."""
+        later = f"{layout.in_force_from(self.last_run_id)} AND run_id > {self.last_run_id}"
+        return self._undone("inventory_history", later).select(*stock.STOCK_KEY)
+
+    def _undone(self, table: str, condition: str) -> DataFrame:
+        return self.books.where(table, condition if self.is_rewound else "false")
+
+    def _reversals(self, condition: str) -> DataFrame:
+        """The movements from the cut on that meet ``condition``, with their signs turned."""
+        production, sales = (
+            self._undone(table, f"{layout.posted_from(table, self.cut)} AND {condition}")
+            for table in ("production_ledger", "event_sales_ledger")
+        )
         lot = ("purchase_id", "batch_id")
-        production = self._undone("production_ledger").selectExpr(*lot, "-qty AS qty", "move_type")
-        sales = self._undone("event_sales_ledger").selectExpr(*lot, "qty", "'Sale' AS move_type")
-        return production.unionByName(sales)
-
-    @once
-    def _purchase_ledger(self) -> DataFrame:
-        reversals = self._reversals.where("purchase_id IS NOT NULL")
-        return purchase_lots.apply_to_lots(self._kept("purchase_ledger"), reversals)
+        return production.selectExpr(*lot, "-qty AS qty", "move_type").union(
+            sales.selectExpr(*lot, "qty", "'Sale'")
+        )
 
-    @once
-    def _production_lots(self) -> DataFrame:
+    def _restocked(self, batches: DataFrame) -> DataFrame:
+        """``batches`` without those made from the cut on, and with those taken since put back."""
         touched = (
-            self._reversals.where("purchase_id IS NULL")
+            self._reversals("purchase_id IS NULL")
             .groupBy("batch_id")
             .agg(F.expr("bool_or(move_type = 'Production') AS is_unmade"))
         )
         return (
-            self._books["production_lots"]
-            .join(touched, "batch_id", "left")
+            batches.join(touched, "batch_id", "left")
             .where("is_unmade IS NOT TRUE")
             .selectExpr(
                 "* EXCEPT (status, is_unmade)", "IF(is_unmade IS NULL, status, 'Active') AS status"
             )
         )
 
-    @once
-    def _inventory_history(self) -> DataFrame:
-        still_known = F.expr(f"IF(next_run_id <= {self.last_run_id}, next_run_id, NULL)")
-        history = self._books["inventory_history"].where(f"run_id <= {self.last_run_id}")
-        return history.withColumn("next_run_id", still_known)
-
-    @once
-    def _current_inventory(self) -> DataFrame:
-        items = Dimension(self._books["item_dimension"], "item")
-        return stock.current_inventory(stock.latest_balances(self._inventory_history), items)
-
-    @once
-    def _quarantine(self) -> DataFrame:
-        return self._books["quarantine"].where(self.settled_rows("quarantine"))
-
-    @once
-    def _posted_steps(self) -> DataFrame:
-        return self._books["posted_steps"].where(f"step < {self.cut.number}")
-
 
 def restore_books(books: TableStore, target_path: str, day: date, activity: str) -> TableStore:
     """Publish under ``target_path`` the books as they stood after ``activity`` on ``day``.
@@ -220,5 +240,6 @@ def restore_books(books: TableStore, target_path: str, day: date, activity: str)
     """
     cut = Step(day, activity_named(activity).priority).following()
     earlier = EarlierBooks(books, cut) if "posted_steps" in books else books
-    changes = {table: Change.overwrite(earlier[table]) for table in POSTED_TABLES if table in books}
+    stored = (table for table in POSTED_TABLES if table in books)
+    changes = {table: layout.whole_table(table, earlier[table]) for table in stored}
     return TableStore.open(books.version.spark, target_path).publish(changes, **books.notes)

@@ -1,43 +1,67 @@
 """Ledgers that go on from stored books instead of starting empty."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from lotbook.activities import COUNT, PRODUCTION
 from lotbook.operators import finished_goods, purchase_lots, stock
+from lotbook.operators.skew import stage_sized
+from lotbook.plans import layout
 from lotbook.plans.books import EarlierBooks
 from lotbook.plans.ledgers import Ledgers
-from lotbook.runtime import once, stage
+from lotbook.runtime import in_parallel, once, stage, stage_measured
+from lotbook.sources.store import Change, with_keys
 
 
 class ContinuedLedgers(Ledgers):
     """The part of ``whole`` from the cut of ``earlier`` on, worked out from the stored state.
 
     That state is the lots with stock left, the batches still on hand, the last ids, and the last
-    balance of every stock row. Each table holds the rows that the stored one needs beside its
-    ``EarlierBooks.settled_rows``.
+    balance of every open stock row. ``changed_items`` are those whose master row is new, edited or
+    gone. Only the lots and stock rows that the undone or the new steps touch are written again.
     """
 
-    def __init__(self, whole: Ledgers, earlier: EarlierBooks):
+    def __init__(self, whole: Ledgers, earlier: EarlierBooks, changed_items: DataFrame | None):
         super().__init__(whole.sources.since(earlier.cut), whole.rules)
         self.items = whole.items
         self.recipes = whole.recipes
         self.steps = whole.steps
         self._earlier = earlier
+        self._changed_items = changed_items
+
+    def change(self, table: str) -> Change:
+        """What takes a stored ledger, lot table or stock table to its new state."""
+        if table in layout.APPEND_ONLY_TABLES:
+            rows, earlier = getattr(self, table), self._earlier
+            undone = layout.posted_from(table, earlier.cut)
+            return Change(rows, undone) if earlier.is_rewound else Change.append(rows)
+        in_play = self._in_play(table)
+        match table:
+            case "purchase_ledger":
+                return Change(self.purchase_ledger, in_play, self._touched_lots)
+            case "production_lots":
+                return Change(self.production_lots, in_play, self._touched_batches)
+            case "current_inventory":
+                return Change(self.current_inventory, in_play, self._touched_stock)
+        unsettled = f"(next_run_id <= {self._earlier.last_run_id}) IS NOT TRUE"
+        return Change(self.inventory_history, f"{in_play} AND {unsettled}", self._touched_stock)
 
     @once
     def last_batch_id(self) -> int:
         """The highest batch id before the cut."""
-        return self._earlier_batches.selectExpr("max(batch_id)").first()[0] or 0
+        return self._earlier.last_id("production_ledger", "batch_id")
 
     @once
     def last_sales_id(self) -> int:
         """The highest sales id before the cut."""
-        return self._earlier["event_sales_ledger"].selectExpr("max(sales_id)").first()[0] or 0
+        return self._earlier.last_id("event_sales_ledger", "sales_id")
 
     @once
     def lot_movements(self) -> DataFrame:
         """The new draws and returns, with those from batches that were made before the cut."""
-        return super().lot_movements.unionByName(self._carried_returns, allowMissingColumns=True)
+        returns, _ = self._carried_returns
+        return super().lot_movements.unionByName(returns, allowMissingColumns=True)
 
     @once
     def batches(self) -> DataFrame:
@@ -56,64 +80,120 @@ class ContinuedLedgers(Ledgers):
             f"move_type != 'Production' OR batch_id > {self.last_batch_id}"
         )
 
+    @once
+    def purchase_ledger(self) -> DataFrame:
+        """The new lots, and the stored ones that an undone or a new movement changes."""
+        stored = self._earlier.rows("purchase_ledger", self._in_play("purchase_ledger"))
+        lots = with_keys(stored, self._touched_lots).unionByName(super()._lots_before_draws())
+        return purchase_lots.apply_to_lots(lots, self.lot_movements)
+
     @once
     def production_lots(self) -> DataFrame:
-        """The new and carried batches, and after a rewind also those gone before the cut."""
-        if not self._earlier.is_rewound:
-            return super().production_lots
-        return self._earlier_batches.where("status != 'Active'").union(super().production_lots)
+        """The new batches, and the stored ones that an undone or a new movement changes."""
+        return with_keys(super().production_lots, self._touched_batches)
 
     @once
     def count_adjustments(self) -> DataFrame:
         """The counts from the cut on. Their ``book`` starts from the stock as last corrected."""
-        lines, entries, opening = self.gather("count_lines", "stock_entries", "opening_stock")
-        carried = opening.selectExpr("item", f"{COUNT.step('stock_date')} AS step", "qty")
+        lines, entries = self.gather("count_lines", "stock_entries")
+        on_hand = self._balances(layout.in_force_from(self._earlier.last_run_id))
+        carried = on_hand.selectExpr("item", f"{COUNT.step('stock_date')} AS step", "qty")
         return stock.count_adjustments(lines, entries.select(carried.columns).union(carried))
 
     @once
     def opening_stock(self) -> DataFrame:
-        """The stored balances, with untouched items opened anew in case the master has changed."""
-        balances = stock.latest_balances(self._earlier["inventory_history"])
-        touched = balances.where(f"run_id > 0 AND NOT {stock.IS_SPENT_BATCH}")
-        adjusted = touched.where("purchase_id IS NULL AND batch_id IS NULL")
-        return touched.unionByName(super().opening_stock.join(adjusted, "item", "left_anti"))
+        """The balances at the cut of the touched stock rows. A changed item is opened anew."""
+        stored = with_keys(self._balances(self._in_play("inventory_history")), self._touched_stock)
+        if self._changed_items is None:
+            return stored
+        changed = super().opening_stock.join(self._changed_items, "item", "left_semi")
+        new = with_keys(changed, stored.select(*stock.STOCK_KEY), "left_anti")
+        return stored.join(self.stocked_items, "item", "left_semi").unionByName(new)
+
+    @once
+    def inventory_history(self) -> DataFrame:
+        """The history of the touched stock rows, from their last balance before the cut on."""
+        return stage(stock.inventory_history(self.opening_stock, self._stock_changes, self.steps))
 
     @once
     def balances(self) -> DataFrame:
-        """Stock per item and lot after all activity."""
+        """The touched stock rows after all activity."""
         return stock.latest_balances(self.inventory_history)
 
+    def _in_play(self, table: str) -> str:
+        """SQL for the partitions in which a changing table can have a row that is touched.
+
+        A closed row changes only if a movement is undone, or if a teardown refills an emptied lot.
+        """
+        _, n_returns = self._carried_returns
+        if n_returns and table != "production_lots":
+            return "true"
+        if table == "inventory_history":
+            return layout.in_force_from(self._earlier.last_run_id)
+        return self._earlier.open_partitions
+
+    def _balances(self, partitions: str) -> DataFrame:
+        return stock.latest_balances(self._earlier.rows("inventory_history", partitions))
+
+    def _touched(self, *keys: DataFrame) -> DataFrame:
+        """The union of ``keys``, computed once, and broadcast if it measures small."""
+        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), keys)
+        touched, is_small = stage_sized(together.distinct())
+        return touched.hint("broadcast") if is_small else touched
+
+    @once
+    def _touched_lots(self) -> DataFrame:
+        new = (rows.select("purchase_id") for rows in (self.lot_movements, self.purchases))
+        return self._touched(self._earlier.undone_lots(), *new)
+
     @once
-    def _earlier_batches(self) -> DataFrame:
-        return self._stage_if_rewound("production_lots")
+    def _touched_batches(self) -> DataFrame:
+        moved = self.fates.where(f"batch_id > {self.last_batch_id} OR taken_step IS NOT NULL")
+        return self._touched(self._earlier.undone_batches(), moved.select("batch_id"))
 
     @once
-    def _earlier_lots(self) -> DataFrame:
-        return self._stage_if_rewound("purchase_ledger")
+    def _stock_changes(self) -> DataFrame:
+        entries, adjustments = self.gather("stock_entries", "count_adjustments")
+        return stage(stock.stock_changes(entries, adjustments, self.items))
 
-    def _stage_if_rewound(self, table: str) -> DataFrame:
-        return stage(self._earlier[table]) if self._earlier.is_rewound else self._earlier[table]
+    @once
+    def _touched_stock(self) -> DataFrame:
+        keys = [self._earlier.undone_stock(), self._stock_changes.select(*stock.STOCK_KEY)]
+        if self._changed_items is not None:
+            described = self._balances("true").join(self._changed_items, "item", "left_semi")
+            keys += [described.select(*stock.STOCK_KEY), self._changed_items.select("item")]
+        return self._touched(*keys)
 
-    @property
+    @once
     def _carried_batches(self) -> DataFrame:
-        return self._earlier_batches.where("status = 'Active'")
+        batches = self._earlier.rows("production_lots", self._earlier.open_partitions)
+        on_hand = batches.where("status = 'Active'")
+        return stage(on_hand) if self._earlier.is_rewound else on_hand
 
     @once
-    def _carried_returns(self) -> DataFrame:
-        """What carried batches give back when torn down: what the stored ledger says they drew."""
-        teardowns = finished_goods.torn_down(self.fates).selectExpr(
+    def _carried_returns(self) -> tuple[DataFrame, int]:
+        """What carried batches give back when torn down, by the stored ledger; and how many rows."""
+        fates, ledger, lots = in_parallel(
+            self.spark,
+            lambda: self.fates,
+            lambda: self._earlier["production_ledger"],
+            lambda: self._earlier.books["purchase_ledger"],
+        )
+        teardowns = finished_goods.torn_down(fates).selectExpr(
             "batch_id", "taken_step AS step", "taken_at AS entered_at"
         )
-        drawn = (
-            self._earlier["production_ledger"]
-            .where("move_type = 'Consumption'")
-            .selectExpr("batch_id", "item", "purchase_id", "-qty AS qty")
+        teardowns, count = stage_measured(
+            teardowns.where(f"batch_id <= {self.last_batch_id}"), "count(*)"
         )
-        return stage(
+        drawn = ledger.where("move_type = 'Consumption'" if count else "false").selectExpr(
+            "batch_id", "item", "purchase_id", "-qty AS qty"
+        )
+        returns = (
             drawn.join(teardowns, "batch_id")
-            .join(self._earlier_lots.select("purchase_id", "cost"), "purchase_id")
+            .join(lots.select("purchase_id", "cost"), "purchase_id")
             .selectExpr("*", "'Return to Stock' AS move_type")
         )
+        return stage_measured(returns, "count(*)") if count else (returns, 0)
 
     def _runs_on_offer(self) -> DataFrame:
         carried = self._carried_batches.selectExpr(
@@ -126,7 +206,9 @@ class ContinuedLedgers(Ledgers):
         return super()._runs_on_offer().unionByName(carried, allowMissingColumns=True)
 
     def _lots_before_draws(self) -> DataFrame:
-        return self._earlier_lots.unionByName(super()._lots_before_draws())
+        stored = self._earlier.rows("purchase_ledger", self._earlier.open_partitions)
+        return stored.unionByName(super()._lots_before_draws())
 
     def _receipts(self) -> DataFrame:
-        return super()._receipts().unionByName(purchase_lots.as_receipts(self._carried_returns))
+        returns, _ = self._carried_returns
+        return super()._receipts().unionByName(purchase_lots.as_receipts(returns))

@@ -73,7 +73,8 @@ class Ledgers:
     @once
     def step_totals(self) -> DataFrame:
         """Row count and fingerprint per step."""
-        return stage(steps.step_totals(self.sources))
+        known = self.sources.known_step_totals
+        return stage(steps.step_totals(self.sources)) if known is None else known
 
     @once
     def steps(self) -> DataFrame:

@@ -1,15 +1,18 @@
 """Keeping single stored tables current by merging changes into them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lotbook.functions.amounts import total_amount
 from lotbook.functions.sql import exprs, literal
-from lotbook.operators.stock import STOCK_KEY
+from lotbook.operators.skew import stage_sized
+from lotbook.operators.stock import IS_OPEN_ROW, STOCK_KEY
+from lotbook.plans import layout
 from lotbook.runtime import stage
-from lotbook.sources.store import Change, TableStore
+from lotbook.sources.store import PARTITION, Change, TableStore, month_of, with_keys
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -20,32 +23,48 @@ LOT_TABLES = {
 }
 
 
-def _dates_of(rows: DataFrame, column: str) -> list[date]:
-    """The distinct values of a date column; the calendar bounds how many there are."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
+def _distinct(rows: DataFrame, period: str) -> list:
+    """The distinct values of a date or month; the calendar bounds how many there are."""
+    return sorted(value for (value,) in rows.selectExpr(period).distinct().collect())
 
 
-def is_among(column: str, days: list[date]) -> str:
-    """SQL that tells whether a date column holds one of ``days``."""
-    return f"{column} IN ({', '.join(map(literal, days))})" if days else "false"
+def is_among(column: str, values: Sequence[date | str]) -> str:
+    """SQL that tells whether a column holds one of ``values``."""
+    return f"{column} IN ({', '.join(map(literal, values))})" if values else "false"
 
 
 def merged(
-    store: TableStore, table: str, rows: DataFrame, combine: Combine, by_date: str | None = None
+    store: TableStore, table: str, rows: DataFrame, combine: Combine, by_date: str
 ) -> Change:
-    """The change that folds ``rows`` into a stored table of the same columns.
+    """The change that folds ``rows`` into a stored table whose key includes the date ``by_date``.
 
     ``combine`` reduces rows to one per key, and must give the same result however its input is
-    split. If the key includes the date column ``by_date``, only the dates in ``rows`` are read
-    and rewritten.
+    split. The table is kept by month; only the months in ``rows`` are read and rewritten.
     """
     if table not in store:
-        return Change.overwrite(combine(rows))
-    if by_date is None:
-        return Change.overwrite(combine(store[table].unionByName(rows)))
+        return Change.overwrite(combine(rows), month_of(by_date))
     rows = stage(combine(rows))
-    touched = is_among(by_date, _dates_of(rows, by_date))
-    return Change(combine(store[table].where(touched).unionByName(rows)), f"NOT {touched}")
+    touched = is_among(PARTITION, _distinct(rows, month_of(by_date)))
+    return Change(combine(store.where(table, touched).unionByName(rows)), touched)
+
+
+def merged_by_key(
+    store: TableStore,
+    table: str,
+    rows: DataFrame,
+    combine: Combine,
+    key: Sequence[str],
+    partition_by: str,
+) -> Change:
+    """Like ``merged``, for a table in which the row of a ``key`` may move to another partition.
+
+    Only the partitions that hold a key of ``rows`` are rewritten.
+    """
+    if table not in store:
+        return Change.overwrite(combine(rows), partition_by)
+    rows, is_small = stage_sized(combine(rows))
+    keys = rows.select(*key).hint("broadcast") if is_small else rows.select(*key)
+    return Change(combine(with_keys(store[table], keys).unionByName(rows)), keys=keys)
 
 
 def merge_stock_deltas(store: TableStore, load: str, movements: DataFrame) -> TableStore:
@@ -62,7 +81,8 @@ def merge_stock_deltas(store: TableStore, load: str, movements: DataFrame) -> Ta
         return rows.groupBy(*STOCK_KEY).agg(*exprs(*totals, "max(last_run_id) AS last_run_id"))
 
     deltas = movements.selectExpr(*STOCK_KEY, "qty", "cost", "run_id AS last_run_id")
-    change = merged(store, "stock", deltas, balances)
+    by_age = layout.open_or_closed(IS_OPEN_ROW, layout.month_of_runs("last_run_id"))
+    change = merged_by_key(store, "stock", deltas, balances, STOCK_KEY, by_age)
     return store.publish({"stock": change}, loads=[*applied, load])
 
 
@@ -70,24 +90,25 @@ def upsert_lots(store: TableStore, lot_tables: Mapping[str, DataFrame]) -> Table
     """Insert new lots into the given ``LOT_TABLES`` and update the status of known ones by id.
 
     A known lot keeps all else as stored, its entry time included, and so does a lot not given.
+    Only the partitions in which a lot has changed are rewritten.
     """
 
-    def upserted(table: str, lots: DataFrame) -> DataFrame:
+    def upsert(table: str, lots: DataFrame) -> Change:
         if table not in store:
-            return lots
+            return layout.whole_table(table, lots)
         key, changing = LOT_TABLES[table]
         old = store[table].selectExpr(key, "struct(*) AS old")
-        new = lots.selectExpr(key, "struct(*) AS new")
-        return old.join(new, key, "full").selectExpr(
-            *(
-                f"coalesce({'new, old' if name in changing else 'old, new'}).{name} AS {name}"
-                for name in lots.columns
-            )
+        is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in (key, *changing))
+        columns = (
+            f"{'new' if name in changing else 'coalesce(old, new)'}.{name} AS {name}"
+            for name in lots.columns
         )
+        pairs = lots.selectExpr(key, "struct(*) AS new").join(old, key, "left")
+        changed = stage(pairs.where(f"NOT ({is_same})").selectExpr(*columns))
+        return Change(changed, keys=changed.select(key))
 
-    return store.publish(
-        {table: Change.overwrite(upserted(table, lots)) for table, lots in lot_tables.items()}
-    )
+    changes = {table: partial(upsert, table, lots) for table, lots in lot_tables.items()}
+    return store.draft(changes).commit()
 
 
 def lot_status_changes(before: TableStore, after: TableStore) -> DataFrame:
@@ -117,12 +138,17 @@ def lot_status_changes(before: TableStore, after: TableStore) -> DataFrame:
 
 
 def backfill_events(store: TableStore, events: DataFrame) -> tuple[TableStore, list[date]]:
-    """Rewrite from ``events`` just the sales dates on which the stored events table lacks a row.
+    """Write from ``events`` just the sales dates on which the stored events table lacks a row.
 
-    Returns the store and the dates rewritten. The files of the stored table stay as they are.
+    Returns the store and those dates. Each date is a partition; the others keep their files.
     """
-    days = _dates_of(events.join(store["event_ledger"], "row_no", "left_anti"), "sales_date")
-    if days:
-        touched = is_among("sales_date", days)
-        store = store.publish({"event_ledger": Change(events.where(touched), f"NOT {touched}")})
+    lacking = events
+    if "event_ledger" in store:
+        lacking = events.join(store["event_ledger"], "row_no", "left_anti")
+    days = _distinct(lacking, "sales_date")
+    if days or "event_ledger" not in store:
+        rows = events.where(is_among("sales_date", days))
+        replaced = is_among(PARTITION, [day.isoformat() for day in days])
+        change = Change(rows, replaced, partition_by="string(sales_date)")
+        store = store.publish({"event_ledger": change})
     return store, days

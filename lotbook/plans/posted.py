@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.activities import PRODUCTION, REWORK, SALES
+from lotbook.activities import COUNT, PRODUCTION, REWORK, SALES
 from lotbook.functions.sql import literal
 from lotbook.operators import stock
 from lotbook.operators.skew import Dimension
-from lotbook.plans.books import BooksNotFoundError, open_books
+from lotbook.plans.books import open_books, require_posted, stored_rules
 from lotbook.plans.ledgers import Ledgers
-from lotbook.rules import DEFAULT_RULES, Rules
 from lotbook.runtime import once
 from lotbook.sources.store import TableStore
 from lotbook.sources.tables import Sources
@@ -21,12 +20,14 @@ def _stored(table: str) -> property:
 class PostedLedgers(Ledgers):
     """The tables of ``Ledgers`` taken from posted ``books`` wherever the books hold them.
 
-    ``sources`` supplies the rest, such as hand counts and wanted levels. As in the production
+    All activity and the rules are those that were posted, however far the sheets have moved on;
+    ``sources`` supplies only what planning needs, such as wanted levels. As in the production
     ledger, a component whose price was unreadable moves at a cost of 0.
     """
 
     steps = _stored("posted_steps")
     event_ledger = _stored("event_ledger")
+    count_lines = _stored("count_lines")
     purchase_ledger = _stored("purchase_ledger")
     production_ledger = _stored("production_ledger")
     production_lots = _stored("production_lots")
@@ -36,17 +37,21 @@ class PostedLedgers(Ledgers):
     event_sales_ledger = costed_sales = _stored("event_sales_ledger")
     current_inventory = balances = _stored("current_inventory")
 
-    def __init__(self, books: TableStore, sources: Sources, rules: Rules = DEFAULT_RULES):
-        if "posted_steps" not in books:
-            raise BooksNotFoundError(f"nothing has been posted under {books.version.path} yet")
-        super().__init__(sources, rules)
-        self.books = books
+    def __init__(self, books: TableStore, sources: Sources):
+        super().__init__(sources, stored_rules(books))
+        self.books = require_posted(books)
 
     @once
     def items(self) -> Dimension:
         """The item master that the books were posted with."""
         return Dimension(self.books["item_dimension"], "item")
 
+    @once
+    def purchases(self) -> DataFrame:
+        """The posted lots as they arrived: one that has been drawn from was active."""
+        status = "IF(qty_left != qty, 'Active', status) AS status"
+        return self.purchase_ledger.selectExpr("* EXCEPT (status, qty_left)", status)
+
     @once
     def movements(self) -> DataFrame:
         """The rows of the production and sales ledgers as signed movements."""
@@ -77,9 +82,13 @@ class PostedLedgers(Ledgers):
         return made.join(taken, "batch_id", "left")
 
     @once
-    def stock_entries(self) -> DataFrame:
-        """Every signed change of a lot or batch, purchases included."""
-        return stock.stock_entries(self.purchase_ledger, self.movements)
+    def count_adjustments(self) -> DataFrame:
+        """Counted against book quantity, which includes any adjustments carried forward."""
+        carried = self.inventory_history.where(
+            "run_id = 0 AND qty != 0 AND coalesce(purchase_id, batch_id) IS NULL"
+        ).selectExpr("item", f"{COUNT.step('stock_date')} AS step", "qty")
+        entries = self.stock_entries.select(carried.columns).union(carried)
+        return stock.count_adjustments(self.count_lines, entries)
 
 
 def open_ledgers(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> Ledgers:

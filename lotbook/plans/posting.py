@@ -7,24 +7,22 @@ worked out from the books as they stood there. The outcome always equals a fresh
 
 import logging
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from lotbook.activities import END_OF_TIME, Step, step_date
+from lotbook.activities import END_OF_TIME, SALES, Step, step_date
 from lotbook.operators import sheets, stock, validation
-from lotbook.plans.books import (
-    APPEND_ONLY_TABLES,
-    POSTED_TABLES,
-    EarlierBooks,
-    clustered_by_date,
-    open_books,
-)
+from lotbook.plans import layout
+from lotbook.plans.books import POSTED_TABLES, EarlierBooks, open_books, stored_rules
 from lotbook.plans.continuation import ContinuedLedgers
 from lotbook.plans.ledgers import Ledgers
-from lotbook.rules import DEFAULT_RULES, Rules
+from lotbook.plans.source_files import TrackedSources
+from lotbook.rules import Rules
 from lotbook.runtime import in_parallel, once, stage, stage_measured
-from lotbook.sources.store import Change, TableStore
-from lotbook.sources.tables import Sources
+from lotbook.sources.csv_export import export_books
+from lotbook.sources.store import PARTITION, Change, TableStore
+from lotbook.sources.tables import ParquetSources, Sources
 
 logger = logging.getLogger(__name__)
 
@@ -50,20 +48,28 @@ def _differing(stored: DataFrame, current: DataFrame) -> DataFrame:
     return stored.unionByName(current).groupBy(*stored.columns).count().where("count = 1")
 
 
+def _fingerprint(rows: DataFrame, row_hash: str) -> int:
+    """One number for all ``rows``, whatever their order."""
+    return rows.selectExpr(f"bit_xor({row_hash})").first()[0] or 0
+
+
 class Posting:
     """One run that takes ``books`` to the state of ``target``, the ledgers of the whole sources."""
 
     def __init__(self, target: Ledgers, books: TableStore):
+        opening_date = stored_rules(books).opening_date
+        if "carried_ids" in books.notes and target.rules.opening_date != opening_date:
+            raise ValueError(f"these books were carried forward to open on {opening_date}")
         self._target = target
         self._books = books
 
     def run(self, strict: bool = False) -> TableStore:
         """Publish all tables together, or write nothing if nothing has changed."""
+        if strict:
+            self.check()
         if not self.is_needed:
             logger.info("the books are up to date")
             return self._books
-        if strict:
-            self.check()
         draft = self.write()
         problems, shortages, notes = in_parallel(
             self._target.spark,
@@ -75,18 +81,26 @@ class Posting:
         return draft.commit(**notes)
 
     def check(self) -> None:
-        """Refuse unreadable dates, and shortages or unknown rework outputs in the steps to post."""
+        """Refuse books that would hold any problem of the strict kind, posted earlier or now."""
+        quarantine, shortages = (
+            self._books.preview(table, self._change(table)) if self.is_needed else self._books[table]
+            for table in ("quarantine", "stock_shortages")
+        )
         require_none(
-            unreadable_dates=self._quarantine(self._target.sources).where("problem = 'bad_date'"),
-            unknown_rework_outputs=sheets.unknown_rework_outputs(self._ledgers.rework_requests),
-            shortages=self._ledgers.stock_shortages,
+            unreadable_dates=quarantine.where("problem = 'bad_date'"),
+            rejected_records=quarantine.where("row_id IS NULL"),
+            unknown_rework_outputs=sheets.unknown_rework_outputs(self._target.rework_requests),
+            shortages=shortages,
         )
 
     def write(self, tables: tuple[str, ...] = POSTED_TABLES) -> TableStore:
         """Work out and write ``tables`` side by side. Readers see none of it yet."""
-        return self._books.draft({table: partial(self._change, table) for table in tables})
+        changes = {table: partial(self._change, table) for table in tables}
+        if isinstance(sources := self._target.sources, TrackedSources):
+            changes["source_files"] = lambda: Change.overwrite(sources.file_totals)
+        return self._books.draft(changes)
 
-    @property
+    @once
     def is_needed(self) -> bool:
         """Whether the sources differ at all from what the books were posted from."""
         if "posted_steps" not in self._books:
@@ -111,16 +125,28 @@ class Posting:
         return None if first is None else Step.from_number(first)
 
     @once
-    def _notes(self) -> dict[str, str]:
-        """Fingerprints of the inputs that belong to no step."""
-        recipes, totals = self._target.gather("recipes", "step_totals")
-        is_posted = sheets.is_dated(step_date(), self._target.rules)
-        (bom,), (undated,) = in_parallel(
-            self._target.spark,
-            recipes.rows.selectExpr("bit_xor(xxhash64(subcategory, to_json(recipe)))").first,
-            totals.where(f"({is_posted}) IS NOT TRUE").selectExpr("bit_xor(fingerprint)").first,
+    def _notes(self) -> dict[str, Any]:
+        """The rules, and fingerprints of the other inputs that belong to no step."""
+        target, rejects = self._target, self._target.sources.rejects
+        recipes, undated, rejected = in_parallel(
+            target.spark,
+            lambda: _fingerprint(target.recipes.rows, "xxhash64(subcategory, to_json(recipe))"),
+            lambda: self._undated_fingerprint(target.step_totals),
+            lambda: None if rejects is None else _fingerprint(rejects, "xxhash64(*)"),
         )
-        return {"basis": f"{self._target.rules} {bom}", "undated_rows": str(undated)}
+        return {
+            "rules": target.rules.as_notes(),
+            "recipes": recipes,
+            "undated_rows": undated,
+            "rejects": rejected,
+        }
+
+    def _undated_fingerprint(self, totals: DataFrame) -> int:
+        is_posted = sheets.is_dated(step_date(), self._target.rules)
+        return _fingerprint(totals.where(f"({is_posted}) IS NOT TRUE"), "fingerprint")
+
+    def _is_as_posted(self, *notes: str) -> bool:
+        return all(self._notes[note] == self._books.notes.get(note) for note in notes)
 
     @once
     def _changed_items(self) -> DataFrame | None:
@@ -131,65 +157,116 @@ class Posting:
     @once
     def _only_steps_differ(self) -> bool:
         """Whether the rules, the catalogue and the undated rows are all as they were posted."""
-        return self._changed_items is None and self._notes.items() <= self._books.notes.items()
+        changed_items, notes = in_parallel(
+            self._target.spark, lambda: self._changed_items, lambda: self._notes
+        )
+        return changed_items is None and self._is_as_posted(*notes)
 
     @once
     def _earlier(self) -> EarlierBooks | None:
-        """The books to go on from, if any were posted under these rules and this recipe book."""
-        if "posted_steps" not in self._books or self._books.notes["basis"] != self._notes["basis"]:
+        """The books to go on from. Other rules or recipes leave only what was carried forward."""
+        if "posted_steps" not in self._books:
             return None
-        earlier = EarlierBooks(self._books, self.first_changed_step or END_OF_TIME)
+        if self._is_as_posted("rules", "recipes"):
+            cut = self.first_changed_step or END_OF_TIME
+        else:
+            logger.warning("the rules or the bill of materials have changed; restating everything")
+            if "carried_ids" not in self._books.notes:
+                return None
+            cut = Step(self._target.rules.opening_date, SALES.priority).following()
+        earlier = EarlierBooks(self._books, cut)
         verb = "restating" if earlier.is_rewound else "appending"
         logger.info("%s after run %d", verb, earlier.last_run_id)
         return earlier
 
     @once
-    def _ledgers(self) -> Ledgers:
-        return ContinuedLedgers(self._target, self._earlier) if self._earlier else self._target
+    def _continued(self) -> ContinuedLedgers:
+        return ContinuedLedgers(self._target, self._earlier, self._changed_items)
 
     @once
     def _history(self) -> DataFrame:
-        return stage(self._ledgers.inventory_history)
+        return stage(self._target.inventory_history)
 
-    def _quarantine(self, sources: Sources) -> DataFrame:
-        return validation.quarantine(sources, self._target.rules, self._target.items)
-
-    def _rows(self, table: str) -> DataFrame:
+    def _change(self, table: str) -> Change:
+        if self._earlier is None or table == "posted_steps":
+            return layout.whole_table(table, self._all_rows(table))
+        if table == "item_dimension":
+            items = self._all_rows(table)
+            unchanged = self._changed_items is None
+            return Change.append(items.limit(0)) if unchanged else layout.whole_table(table, items)
+        return self._quarantine_change() if table == "quarantine" else self._continued.change(table)
+
+    def _all_rows(self, table: str) -> DataFrame:
         match table:
             case "item_dimension":
                 return self._target.items.rows
             case "posted_steps":
                 return self._target.steps
             case "quarantine":
-                return self._quarantine(self._ledgers.sources)
+                rows, rejects = self._failing_rows(self._target.sources), self._target.sources.rejects
+                return rows if rejects is None else rows.union(validation.rejected_records(rejects))
             case "inventory_history":
                 return self._history
             case "current_inventory":
                 balances = stock.latest_balances(self._history)
                 return stock.current_inventory(balances, self._target.items)
-        rows = getattr(self._ledgers, table)
-        return clustered_by_date(table, rows) if table in APPEND_ONLY_TABLES else rows
+        return getattr(self._target, table)
 
-    def _change(self, table: str) -> Change:
-        if table == "quarantine" and not (self._earlier and self._only_steps_differ):
-            return Change.overwrite(self._quarantine(self._target.sources))
-        rows, earlier = self._rows(table), self._earlier
-        return Change(rows, keep=earlier.settled_rows(table)) if earlier else Change.overwrite(rows)
+    def _failing_rows(self, sources: Sources) -> DataFrame:
+        return validation.quarantine(sources, self._target.rules, self._target.items)
+
+    def _quarantine_change(self) -> Change:
+        """Check just the steps being posted and any new undated rows, where the rest must stand."""
+        if self._changed_items is None and self._is_as_posted("rules", "rejects"):
+            cut, rows = self._earlier.cut, self._failing_rows(self._continued.sources)
+            replayed = f"{PARTITION} >= '{layout.month_name(cut)}' AND step >= {cut.number}"
+            if self._is_as_posted("undated_rows"):
+                return Change(rows, replayed)
+            if (added := self._added_undated_rows()) is not None:
+                return Change(rows.union(self._failing_rows(added)), replayed)
+        return layout.whole_table("quarantine", self._all_rows("quarantine"))
+
+    def _added_undated_rows(self) -> Sources | None:
+        """The undated rows of changed files, if the unchanged files hold all that were posted."""
+        sources, rules = self._target.sources, self._target.rules
+        if not isinstance(sources, TrackedSources) or sources.unchanged_totals is None:
+            return None
+        if self._undated_fingerprint(sources.unchanged_totals) != self._books.notes["undated_rows"]:
+            return None
+        return sources.changed.where_activity(
+            lambda activity: f"({sheets.is_dated(activity.raw_date, rules)}) IS NOT TRUE"
+        )
+
+
+def _post(sources: Sources, books: TableStore, rules: Rules | None, strict: bool) -> TableStore:
+    if isinstance(sources, ParquetSources):
+        sources = TrackedSources(sources, books["source_files"] if "source_files" in books else None)
+    return Posting(Ledgers(sources, rules or stored_rules(books)), books).run(strict)
 
 
 def build_books(
-    sources: Sources, path: str, rules: Rules = DEFAULT_RULES, strict: bool = False
+    sources: Sources, path: str, rules: Rules | None = None, strict: bool = False
 ) -> TableStore:
     """Post ``sources`` to the books under ``path``, setting those up if there are none.
 
-    Bad rows and shortages are stored beside the books. With ``strict``, a shortage, an unreadable
-    date or an unknown rework output raises ``PostingRefusedError`` before anything is written.
+    The books keep their rules; giving other ``rules`` restates them all. Bad rows and shortages
+    are stored beside the books. With ``strict``, a shortage, an unreadable date or record, or an
+    unknown rework output, however old, raises ``PostingRefusedError`` before anything is written.
     """
-    return Posting(Ledgers(sources, rules), TableStore.open(sources.spark, path)).run(strict)
+    return _post(sources, TableStore.open(sources.spark, path), rules, strict)
 
 
 def post_books(
-    sources: Sources, path: str, rules: Rules = DEFAULT_RULES, strict: bool = False
+    sources: Sources, path: str, rules: Rules | None = None, strict: bool = False
 ) -> TableStore:
     """Like ``build_books``, for routine runs: it fails if the books were never set up."""
-    return Posting(Ledgers(sources, rules), open_books(sources.spark, path)).run(strict)
+    return _post(sources, open_books(sources.spark, path), rules, strict)
+
+
+def refresh_dashboard(
+    sources: Sources, books_path: str, export_path: str, strict: bool = False
+) -> TableStore:
+    """Post what is new, then renew the nine CSV tables under ``export_path`` from that one state."""
+    books = post_books(sources, books_path, strict=strict)
+    export_books(sources.spark, books, export_path)
+    return books

@@ -8,16 +8,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.functions.sql import literal
+from lotbook.functions.amounts import total_amount
+from lotbook.functions.sql import exprs, literal
 from lotbook.operators import sheets, stock
-from lotbook.plans import audit, books, merges, posting
+from lotbook.plans import audit, books, merges, posting, year_end
 from lotbook.plans.ledgers import Ledgers
 from lotbook.queries.output import output_folder
 from lotbook.reports.sales import restated_sales
 from lotbook.runtime import in_parallel, stage
-from lotbook.sources.csv_export import export_books, read_export
-from lotbook.sources.csv_sheets import in_file_order
-from lotbook.sources.store import Change, TableStore
+from lotbook.sources.csv_export import export_books, in_file_order, read_export
+from lotbook.sources.schemas import BOOK_FIELDS
+from lotbook.sources.store import TableStore
 from lotbook.sources.tables import Sources
 
 MIDYEAR = date(2026, 6, 30)
@@ -74,13 +75,14 @@ def resume_interrupted_posting(
     out_dir: str | None = None,
     built_through: date = date(2025, 12, 31),
 ) -> DataFrame:
-    """A recovery drill: abandon a posting after two tables, post again, and total production.
+    """A recovery drill: abandon a posting after three tables, post again, and total production.
 
     The result has one row per day and kind of movement in the stored production ledger.
     """
     sources, path = Sources.parquet(spark, data_dir), output_folder(spark, out_dir)
     last_complete = posting.build_books(sheets.dated_through(sources, built_through), path)
-    posting.Posting(Ledgers(sources), last_complete).write(("event_ledger", "rework_ledger"))
+    half = ("production_ledger", "event_ledger", "rework_ledger")
+    posting.Posting(Ledgers(sources), last_complete).write(half)
     return books.production_totals(posting.post_books(Sources.parquet(spark, data_dir), path))
 
 
@@ -97,6 +99,59 @@ def restore_books_as_of(
     return books.restore_books(latest, f"{folder}/restored", day, activity)["current_inventory"]
 
 
+def stock_after_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, entered_through: date = MIDYEAR
+) -> DataFrame:
+    """The stock at the opening, halfway and at the end of the books as of ``entered_through``."""
+    known = sheets.entered_through(Sources.parquet(spark, data_dir), entered_through)
+    built = posting.build_books(known, output_folder(spark, out_dir))
+    last_run_id = built["posted_steps"].count()
+    return books.stock_after_runs(built, [0, last_run_id // 2, last_run_id])
+
+
+def carry_forward_books(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    closing_date: date = date(2025, 12, 31),
+) -> DataFrame:
+    """Close the books as known on ``closing_date``, and post all later activity to new ones.
+
+    The result has the opening and closing quantity of every stock row for which either is not 0.
+    """
+    sources, folder = Sources.parquet(spark, data_dir), output_folder(spark, out_dir)
+    known = sheets.entered_through(sheets.dated_through(sources, closing_date), closing_date)
+    old = posting.build_books(known, f"{folder}/old")
+    opened = year_end.carry_forward_books(old, closing_date, f"{folder}/new")
+    posted = posting.post_books(sources, f"{folder}/new")
+    opening = opened["current_inventory"].selectExpr(*stock.STOCK_KEY, "qty AS opening_qty")
+    totals = (f"{total_amount('opening_qty')} AS opening_qty", f"{total_amount()} AS closing_qty")
+    return (
+        opening.unionByName(posted["current_inventory"], allowMissingColumns=True)
+        .groupBy(*stock.STOCK_KEY)
+        .agg(*exprs(*totals, "max(cost) AS cost"))
+        .where("opening_qty != 0 OR closing_qty != 0")
+    )
+
+
+def refresh_dashboard_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, entered_through: date = MIDYEAR
+) -> DataFrame:
+    """Export the books as of ``entered_through``, refresh them, and total the files both times."""
+    sources, folder = Sources.parquet(spark, data_dir), output_folder(spark, out_dir)
+    books_path, export_path = f"{folder}/books", f"{folder}/export"
+
+    def exported_totals() -> DataFrame:
+        files = {table: read_export(spark, export_path, table) for table in BOOK_FIELDS}
+        return stage(books.control_totals(files))
+
+    known = posting.build_books(sheets.entered_through(sources, entered_through), books_path)
+    export_books(spark, known, export_path)
+    first = exported_totals().selectExpr("table_name", "row_count AS first_rows")
+    posting.refresh_dashboard(sources, books_path, export_path)
+    return first.join(exported_totals(), "table_name")
+
+
 def export_books_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and export the books, and read the exported inventory back record by record."""
     folder = output_folder(spark, out_dir)
@@ -159,7 +214,7 @@ def backfill_event_dates(
     sources = Sources.parquet(spark, data_dir)
     known = Ledgers(sheets.entered_through(sources, entered_through)).event_ledger
     store = TableStore.open(spark, output_folder(spark, out_dir))
-    before = store.publish({"event_ledger": Change.overwrite(known)})
+    before, _ = merges.backfill_events(store, known)
     after, days = merges.backfill_events(before, Ledgers(sources).event_ledger)
     was_stored = before["event_ledger"].selectExpr("row_no", "false AS is_new")
     return (

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.functions.sql import literal
-from lotbook.models import demand, prices
+from lotbook.models import demand, prices, stock_levels
 from lotbook.operators.sheets import sold_lines
 from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.posted import open_ledgers
-from lotbook.reports.replenishment import with_wanted_level
+from lotbook.queries.stock import YEAR_END
+from lotbook.reports.replenishment import stock_per_item, with_wanted_level
 
 
 def implied_selling_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +40,29 @@ def style_demand_forecast(
 
 
 def learned_stock_levels(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: date = date(2026, 12, 31),
-    books_dir: str | None = None,
+    spark: SparkSession, data_dir: str, as_of: date = YEAR_END, books_dir: str | None = None
 ) -> DataFrame:
-    """Stock levels per style and category learned from demand, beside the hand-set ones."""
+    """Stock levels per style and category, and per supply, learned beside the hand-set ones."""
     ledgers = open_ledgers(spark, data_dir, books_dir)
-    asked = demand.item_demand(ledgers.movements, ledgers.stock_shortages)
     return with_wanted_level(
-        demand.learn_stock_levels(asked, ledgers.items, as_of),
+        stock_levels.learn_stock_levels(_demand(ledgers), ledgers.items, as_of),
         ledgers.sources["stock_levels"],
         ledgers.sources["stock_exceptions"],
         "hand_set_level",
     )
+
+
+def reorder_points(
+    spark: SparkSession, data_dir: str, as_of: date = YEAR_END, books_dir: str | None = None
+) -> DataFrame:
+    """Which purchased items must be ordered now to arrive before they run out."""
+    ledgers = open_ledgers(spark, data_dir, books_dir)
+    purchased = ledgers.items.rows.where("stock_kind = 'purchased'")
+    on_hand = stock_per_item(ledgers.balances, ledgers.items).join(purchased, "item", "left_semi")
+    lead_times = ledgers.sources["lead_times"]
+    return stock_levels.reorder_points(_demand(ledgers), on_hand, lead_times, as_of)
+
+
+def _demand(ledgers: Ledgers) -> DataFrame:
+    needed = ledgers.gather("movements", "stock_shortages", "count_adjustments")
+    return stock_levels.item_demand(*needed)

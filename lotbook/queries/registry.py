@@ -14,6 +14,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-REPORTS_ON_BOOKS = sorted(
-    name for name, query in QUERIES.items() if "books_dir" in inspect.signature(query).parameters
-)
+
+def queries_taking(parameter: str) -> list[str]:
+    """The names of the queries that have ``parameter``."""
+    signatures = {name: inspect.signature(query) for name, query in QUERIES.items()}
+    return sorted(name for name in signatures if parameter in signatures[name].parameters)
+
+
+REPORTS_ON_BOOKS = queries_taking("books_dir")

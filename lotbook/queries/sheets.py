@@ -8,6 +8,7 @@ from lotbook.operators import catalogue, sheets, steps, validation
 from lotbook.plans.ledgers import Ledgers
 from lotbook.queries.output import output_folder, stored
 from lotbook.reports import data_entry
+from lotbook.sources.csv_sheets import ingest_exports, ingested_sources
 from lotbook.sources.sheet_files import COUNT_FILES, SALES_FILES, ingest_files
 from lotbook.sources.tables import Sources
 
@@ -24,6 +25,15 @@ def ingest_count_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest_files(files, COUNT_FILES, output_folder(spark, out_dir))["lines"]
 
 
+def ingest_sheet_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the CSV exports of all nine sheets as typed tables, and account for every record."""
+    exports = Sources.parquet(spark, data_dir)["sheet_exports"]
+    store = ingest_exports(exports, output_folder(spark, out_dir))
+    return data_entry.record_outcomes(store["loaded_records"], ingested_sources(store))
+
+
 def validate_source_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators import sheets, stock
 from lotbook.plans.ledgers import Ledgers
-from lotbook.plans.posted import open_ledgers
+from lotbook.plans.posted import PostedLedgers, open_ledgers
+from lotbook.plans.posting import build_books
 from lotbook.queries.output import output_folder, stored
 from lotbook.reports import replenishment, stock_health
 from lotbook.runtime import stage
+from lotbook.sources.csv_sheets import ingest_exports, ingested_sources
 from lotbook.sources.store import Change, TableStore
+from lotbook.sources.tables import Sources
 
 YEAR_END = date(2026, 12, 31)
 
@@ -52,7 +55,7 @@ def inventory_snapshots(
     """Write the whole stock per lot at each quarter's close, one partition folder per quarter."""
     ledgers = open_ledgers(spark, data_dir, books_dir)
     snapshots = stock.quarterly_snapshots(*ledgers.gather("inventory_history", "steps"))
-    by_quarter = Change.overwrite(snapshots, partition_by="quarter_end")
+    by_quarter = Change.overwrite(snapshots, partition_by="string(quarter_end)")
     store = TableStore.open(spark, output_folder(spark, out_dir))
     return store.publish({"inventory_snapshots": by_quarter})["inventory_snapshots"]
 
@@ -111,14 +114,26 @@ def production_queue(spark: SparkSession, data_dir: str, books_dir: str | None =
 
 def purchase_order(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """What to buy: artwork for the production queue, and supplies and stickers that run low."""
-    return replenishment.purchase_order(_production_queue(open_ledgers(spark, data_dir, books_dir)))
+    ledgers = open_ledgers(spark, data_dir, books_dir)
+    return replenishment.purchase_order(_production_queue(ledgers), ledgers.rules)
+
+
+def reorder_from_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """From CSV exports to a plan: load the sheets, post them, and tell what to make and buy."""
+    folder, exports = output_folder(spark, out_dir), Sources.parquet(spark, data_dir)["sheet_exports"]
+    sources = ingested_sources(ingest_exports(exports, f"{folder}/sheets"))
+    ledgers = PostedLedgers(build_books(sources, f"{folder}/books"), sources)
+    queue = stage(_production_queue(ledgers))
+    return replenishment.reorder_plan(_item_stock(ledgers), queue, ledgers.rules)
 
 
 def buildable_units(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """How many units of each product the components on hand would make."""
     ledgers = open_ledgers(spark, data_dir, books_dir)
     on_hand = _item_stock(ledgers)
-    return replenishment.buildable_units(ledgers.items.rows, ledgers.recipes, on_hand)
+    return replenishment.buildable_units(ledgers.items.rows, ledgers.recipes, on_hand, ledgers.rules)
 
 
 def count_less_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +157,5 @@ def _production_queue(ledgers: Ledgers) -> DataFrame:
         _stock_with_print_totals(ledgers),
         ledgers.sources["stock_levels"],
         ledgers.sources["stock_exceptions"],
+        ledgers.rules,
     )

@@ -121,6 +121,17 @@ def purchase_order(queue: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def reorder_plan(
+    item_stock: DataFrame, queue: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``production_queue`` and the ``purchase_order`` in one, with each item's stock value."""
+    orders = purchase_order(queue, rules).select("item", "is_total", "need", "to_order")
+    values = item_stock.selectExpr("item", "false AS is_total", "value")
+    key = ["item", "is_total"]
+    plan = queue.join(orders, key).join(values, key, "left")
+    return plan.select(*key, "qty", "value", "stock_level", "shortfall", "queued", "need", "to_order")
+
+
 def buildable_units(
     items: DataFrame, recipes: Dimension, item_stock: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -129,8 +140,8 @@ def buildable_units(
     on_hand = item_stock.where("qty > 0").selectExpr("item AS component", "bigint(qty) AS on_hand")
     allowed = "struct(coalesce(on_hand, 0) DIV need AS buildable, component AS limiting_component)"
     limits = (
-        with_components(products, recipes, rules)
-        .join(on_hand, "component", "left")
+        Dimension(on_hand, "component")
+        .attach(with_components(products, recipes, rules), "on_hand")
         .groupBy("item")
         .agg(*exprs("count(*) AS components", f"min({allowed}) AS tightest"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lotbook.activities import step_date
 from lotbook.functions.amounts import total_amount
 from lotbook.functions.sql import exprs
-from lotbook.operators.skew import Dimension
+from lotbook.operators.skew import Dimension, salted_join
 from lotbook.operators.validation import failed_checks
 from lotbook.runtime import stage
 
@@ -92,6 +92,7 @@ def rework_item_paths(rework_orders: DataFrame) -> DataFrame:
     """Which items past reworks have shown can become which others, and in how few ``hops``.
 
     This is a breadth-first search from all items at once; each pass extends only the newest pairs.
+    Those that end at a hub, which many items can become, are salted over several tasks.
     """
     pair = ["from_item", "to_item"]
     links = stage(
@@ -103,8 +104,7 @@ def rework_item_paths(rework_orders: DataFrame) -> DataFrame:
     layers = [links]
     while not layers[-1].isEmpty():
         further = (
-            layers[-1]
-            .join(onward, "to_item")
+            salted_join(layers[-1], onward, ["to_item"])
             .selectExpr("from_item", "next_item AS to_item", "hops + 1 AS hops")
             .where("from_item != to_item")
             .distinct()

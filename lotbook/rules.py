@@ -1,7 +1,8 @@
 """The business rules that a set of books is kept under."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
+from typing import Any
 
 
 @dataclass(frozen=True)
@@ -31,5 +32,16 @@ class Rules:
         "frame_size",
     )
 
+    def as_notes(self) -> dict[str, Any]:
+        """The rules as plain values, to be stored with the books."""
+        spelled = {"opening_date": self.opening_date.isoformat(), "bom_slots": list(self.bom_slots)}
+        return asdict(self) | spelled
+
+    @classmethod
+    def from_notes(cls, notes: dict[str, Any]) -> "Rules":
+        """The rules that ``as_notes`` spelled out."""
+        opening_date = date.fromisoformat(notes["opening_date"])
+        return cls(**notes | {"opening_date": opening_date, "bom_slots": tuple(notes["bom_slots"])})
+
 
 DEFAULT_RULES = Rules()

@@ -1,96 +1,188 @@
-"""Reading the source tables straight from spreadsheet exports."""
+"""Reading the source tables from spreadsheet exports, with every record loaded or rejected.
+
+Exports are either files, or rows of a table that hold a file each. Every file has a header of its
+own, by which its columns are found. A rejected record is kept with its reason and its raw text, and
+is never posted in part.
+"""
+
+import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotbook.activities import ACTIVITIES, PURCHASE
 from lotbook.functions.sql import literal
-from lotbook.functions.text import read_id, read_number, trimmed
-from lotbook.operators.ordering import number_rows, top_row_per_key
-from lotbook.sources.schemas import CELLS_COLUMN, CELLS_TYPE, SOURCE_FIELDS, WIDE_SHEETS
-from lotbook.sources.tables import MissingColumnsError, Sources
-
-# CSV as spreadsheets write it: quotes are doubled, fields may span lines, blanks are data.
-CSV_DIALECT = {
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-_READERS = {
-    "string": lambda text: text,
-    "bigint": read_id,
-    "decimal(18,4)": read_number,
-    "boolean": lambda text: f"try_cast({trimmed(text)} AS BOOLEAN)",
-}
+from lotbook.functions.text import folded, read_id, read_number, trimmed
+from lotbook.operators.ordering import OrderedGroups
+from lotbook.operators.skew import salted_join
+from lotbook.runtime import in_parallel, once, scratch_folder, stage
+from lotbook.sources.csv_records import split_contents, split_path
+from lotbook.sources.files import names_in
+from lotbook.sources.schemas import CELLS_COLUMN, SHEETS, SOURCE_FIELDS, WIDE_SHEETS, Field
+from lotbook.sources.store import Change, TableStore
+from lotbook.sources.tables import MissingColumnsError, Sources, conform
+
+logger = logging.getLogger(__name__)
+
+_POSTED_SHEETS = ("item_master", "bill_of_materials", *(kind.table for kind in ACTIVITIES))
+_RECORD_KEY = ("file_id", "sheet", "record_no")
+
+
+class CsvSources(Sources):
+    """Tables kept as ``<folder>/<table>.csv``, each a file or a folder of files in name order.
+
+    Broken quoting rejects a file from that record on.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, self._read)
+        self._folder = folder
+        self._rejects: dict[str, DataFrame] = {}
+
+    @once
+    def rejects(self) -> DataFrame:
+        """What was rejected from the sheets that the books are posted from."""
+        readers = (partial(self.rejects_of, table) for table in _POSTED_SHEETS)
+        return reduce(DataFrame.union, in_parallel(self.spark, *readers))
+
+    def rejects_of(self, table: str) -> DataFrame:
+        """What was rejected from one sheet, which is read for this if it has not been yet."""
+        self.open(table)
+        return self._rejects[table]
+
+    def _read(self, table: str) -> DataFrame:
+        path = f"{self._folder}/{table}.csv"
+        split = split_path(self.spark, path, table)
+        required = [f.header for f in SOURCE_FIELDS[table] if f.header and not f.optional]
+        lacking = split.files.select(F.explode(F.array_except(F.lit(required), "header")))
+        if missing := {header for (header,) in lacking.distinct().collect()}:
+            raise MissingColumnsError(path, [header for header in required if header in missing])
+
+        judged = _judge(split.records)
+        broken = split.broken_lines.selectExpr("*", "'broken_quoting' AS outcome")
+        self._rejects[table] = _rejected(judged).unionByName(broken)
+        return _typed(judged, table)
 
 
 def csv_sources(spark: SparkSession, folder: str) -> Sources:
-    """Tables kept as ``<folder>/<table>.csv``, each a file or a folder of like files."""
-    return Sources(spark, lambda table: read_sheet(spark, f"{folder}/{table}.csv", table))
+    """The source tables of a folder of CSV sheets."""
+    return CsvSources(spark, folder)
 
 
-def _located(scan: DataFrame) -> DataFrame:
-    """Add ``_file`` and a rising ``_record``; a multi-line file is always read start to end."""
-    return scan.selectExpr(
-        "*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _record"
-    )
+def as_parquet_folder(spark: SparkSession, folder: str) -> str:
+    """Type the CSV sheets that ``folder`` has into a scratch folder of Parquet tables; return it."""
+    sources, target = CsvSources(spark, folder), scratch_folder(spark, "sheets")
+    present = names_in(spark, folder, "")
 
+    def convert(table: str) -> None:
+        sources[table].write.parquet(f"{target}/{table}.parquet")
+        if rejected := sources.rejects_of(table).count():
+            logger.warning("%d records of %s are malformed and left out", rejected, table)
 
-def in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the records of a multi-line CSV scan from 1, across its files in name order."""
-    return number_rows(_located(scan), ["_file", "_record"], name).drop("_file", "_record")
+    in_parallel(spark, *(partial(convert, table) for table in SHEETS if f"{table}.csv" in present))
+    return target
 
 
-def _read_by_position(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The headers exactly as typed, and the records with columns named c0, c1 and so on.
+def ingest_exports(exports: DataFrame, path: str) -> TableStore:
+    """Load ``exports`` (file_id, sheet, content) as the nine source tables under ``path``.
 
-    Spark would rename headers that differ only in case, although they are different items.
+    Beside them lie ``loaded_records``, with each record's ``row_id`` in its table, and ``rejects``.
+    A file of an unknown sheet, one sent before, or one with broken quoting is rejected whole, as
+    record 0. Loading the same files again writes nothing.
     """
+    store = TableStore.open(exports.sparkSession, path)
+    files = stage(exports.selectExpr("file_id", "sheet", "sha2(content, 256) AS digest"))
+    fingerprint = files.selectExpr("bit_xor(xxhash64(*))").first()[0]
+    if "rejects" in store and store.notes["files"] == fingerprint:
+        return store
+
+    firsts = files.groupBy("sheet", "digest").agg(F.min("file_id").alias("first_id"))
+    outcome = f"""CASE
+        WHEN sheet NOT IN ({", ".join(map(literal, SHEETS))}) THEN 'unknown_sheet'
+        WHEN file_id > first_id THEN 'repeated_file'
+    END AS outcome"""
+    files = stage(salted_join(files, firsts, ["sheet", "digest"]).selectExpr("file_id", outcome))
+    split = split_contents(exports.join(files.where("outcome IS NULL"), "file_id", "left_semi"))
+    broken = split.files.where("first_broken IS NOT NULL")
+    refused = files.dropna().union(broken.selectExpr("file_id", "'broken_quoting'"))
+    refused = exports.join(refused, "file_id").selectExpr(
+        "file_id", "sheet", "0L AS record_no", "outcome", "content AS text"
+    )
 
-    def scan(width: int, header: bool) -> DataFrame:
-        schema = ", ".join(f"c{index} string" for index in range(width))
-        return spark.read.options(**CSV_DIALECT).csv(path, schema, header=header)
+    judged = _judge(split.records.join(broken, "file_id", "left_anti"))
+    tables = {table: conform(table, _typed(judged, table)) for table in SHEETS}
+    tables["loaded_records"] = judged.where("outcome = 'loaded'").select(*_RECORD_KEY, "row_id")
+    tables["rejects"] = _rejected(judged).unionByName(refused)
+    changes = {table: Change.overwrite(rows) for table, rows in tables.items()}
+    return store.publish(changes, files=fingerprint)
+
+
+def ingested_sources(store: TableStore) -> Sources:
+    """The tables that ``ingest_exports`` stored, as sources to keep books from."""
+    sources = Sources(store.version.spark, store.__getitem__)
+    sources.rejects = store["rejects"]
+    return sources
+
+
+def _value(field: Field) -> str:
+    """SQL for a record's typed value of ``field``: null if empty, unreadable or not in the file."""
+    place = f"int(array_position(header, {literal(field.header)})) - 1"
+    text = f"nullif(get(fields, {place}), '')"
+    match field.type:
+        case "boolean":
+            return f"CASE {folded(text)} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        case "bigint" if field.name.endswith("_id"):
+            return f"IF({trimmed(text)} RLIKE '^[+-]?[0-9]', {read_id(text)}, NULL)"
+        case "bigint":
+            return f"IF({read_number(text)} % 1 = 0, bigint({read_number(text)}), NULL)"
+        case "string":
+            return text
+    return read_number(text)
+
+
+def _judge(records: DataFrame) -> DataFrame:
+    """Add each record's ``outcome``, and if that is 'loaded' its ``row_id``.
+
+    A purchase goes by its own id. Batch ids and costs depend on the order of entry, so the records
+    of the other sheets are numbered in the order of their files.
+    """
+    is_purchase = f"sheet = {literal(PURCHASE.table)}"
+    outcome = f"""CASE
+        WHEN size(fields) < size(header) THEN 'too_short'
+        WHEN size(fields) > size(header) THEN 'too_long'
+        WHEN {is_purchase} AND own_id IS NULL THEN 'bad_id'
+    END AS outcome"""
+    own_id = f"IF({is_purchase}, {_value(SOURCE_FIELDS[PURCHASE.table][0])}, NULL) AS own_id"
+    shaped = stage(records.selectExpr("*", own_id).selectExpr("*", outcome))
+    sound = shaped.where("outcome IS NULL")
+
+    purchases, place = sound.where(is_purchase), "struct(file_id, record_no)"
+    firsts = purchases.groupBy("own_id").agg(F.expr(f"min({place}) AS first"))
+    identified = salted_join(purchases, firsts, ["own_id"]).selectExpr(
+        *records.columns,
+        f"IF({place} = first, 'loaded', 'repeated_id') AS outcome",
+        f"IF({place} = first, own_id, NULL) AS row_id",
+    )
+    in_order = OrderedGroups(sound.where(f"NOT {is_purchase}"), ["sheet"], ["file_id", "record_no"])
+    numbered = in_order.add_sums(earlier="1").rows.selectExpr(
+        *records.columns, "'loaded'", "earlier + 1"
+    )
+    misshapen = shaped.dropna(subset="outcome").selectExpr(*records.columns, "outcome", "NULL")
+    return stage(identified.union(numbered).union(misshapen))
 
-    first_record = spark.read.options(**CSV_DIALECT).csv(path).first() or [None]
-    with_headers = scan(len(first_record) + 1, header=False)
-    if len(with_headers.inputFiles()) > 1:
-        headers = top_row_per_key(_located(with_headers), ["_file"], "-_record")
-        if headers.drop("_file", "_record").distinct().count() > 1:
-            raise ValueError(f"the files of {path} differ in their headers")
-    return [header or "" for header in first_record], scan(len(first_record), header=True)
 
+def _rejected(judged: DataFrame) -> DataFrame:
+    return judged.where("outcome != 'loaded'").select(*_RECORD_KEY, "outcome", "text")
 
-def read_sheet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one sheet by its headers into the declared columns of ``table``.
 
-    Batch ids and costs depend on the order of entry, so each record's position is captured as
-    ``row_no`` before anything is shuffled. The item columns of a wide sheet become cells.
-    """
-    fields = [field for field in SOURCE_FIELDS[table] if field.header]
-    headers, scan = _read_by_position(spark, path)
-    missing = [f.header for f in fields if f.header not in headers and not f.optional]
-    if missing:
-        raise MissingColumnsError(path, missing)
-
-    records = in_file_order(scan, "row_no")
-    columns = [
-        f"{_READERS[field.type](f'c{headers.index(field.header)}')} AS {field.name}"
-        for field in fields
-        if field.header in headers
-    ]
+def _typed(judged: DataFrame, table: str) -> DataFrame:
+    """The loaded records of one sheet as its table. The other columns of a wide one become cells."""
+    key, *fields = SOURCE_FIELDS[table]
+    columns = [f"{_value(field)} AS {field.name}" for field in fields if field.header]
     if table in WIDE_SHEETS:
-        known = {field.header for field in fields}
-        cells = ", ".join(
-            f"named_struct('item', {literal(header)}, 'qty', c{index})"
-            for index, header in enumerate(headers)
-            if header not in known
-        )
-        columns.append(f"CAST(array({cells}) AS {CELLS_TYPE}) AS {CELLS_COLUMN}")
-
-    key = SOURCE_FIELDS[table][0]
-    if key.header is None:
-        return records.selectExpr("row_no", *columns)
-    rows = records.selectExpr(*columns)
-    if rows.selectExpr(f"count(*) > count(DISTINCT {key.name})").first()[0]:
-        raise ValueError(f"every row of {path} needs a whole number of its own as {key.header}")
-    return rows
+        known = ", ".join(literal(field.header) for field in fields if field.header)
+        cells = "zip_with(header, fields, (item, qty) -> struct(item, nullif(qty, '') AS qty))"
+        columns.append(f"filter({cells}, cell -> cell.item NOT IN ('', {known})) AS {CELLS_COLUMN}")
+    loaded = judged.where(f"sheet = {literal(table)} AND outcome = 'loaded'")
+    return loaded.selectExpr(f"row_id AS {key.name}", *columns)

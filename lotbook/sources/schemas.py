@@ -8,6 +8,9 @@ CELLS_TYPE = "array<struct<item:string,qty:string>>"
 # Sheets in which every column beyond the declared ones is an item.
 WIDE_SHEETS = ("sales_sheet", "count_sheet")
 
+# Stands in an item column for the rows of a file that lacks the column.
+NO_CELL = "<no such column>"
+
 
 class Field(NamedTuple):
     """A column: its name, SQL type and spreadsheet header, and whether a table may lack it."""
@@ -109,8 +112,23 @@ SOURCE_FIELDS: dict[str, tuple[Field, ...]] = {
         Field("file_name", "string"),
         Field("content", "string"),
     ),
+    "sheet_exports": (
+        Field("file_id", "bigint"),
+        Field("sheet", "string"),
+        Field("file_name", "string"),
+        Field("content", "string"),
+    ),
+    "lead_times": (
+        _ROW_NO,
+        Field("item", "string"),
+        Field("supplier", "string"),
+        Field("lead_days", "bigint"),
+    ),
 }
 
+# The nine tables that are kept as spreadsheets.
+SHEETS = tuple(name for name, fields in SOURCE_FIELDS.items() if any(f.header for f in fields))
+
 _ENTERED_AT = Field("entered_at", "timestamp_ntz", "Timestamp")
 _ITEM = Field("item", "string", "Item")
 _ITEM_ATTRIBUTES = SOURCE_FIELDS["item_master"][2:]

@@ -14,16 +14,13 @@ from lotbook.activities import COUNT, SALES, Activity
 from lotbook.functions.sql import literal
 from lotbook.functions.text import number_or_zero, read_date, read_id, read_time
 from lotbook.runtime import stage
+from lotbook.sources.csv_records import BYTE_ORDER_MARK, FIELD, split_fields
 from lotbook.sources.schemas import SOURCE_FIELDS
-from lotbook.sources.store import Change, TableStore
+from lotbook.sources.store import BY_DAY_WRITTEN, Change, TableStore
 
 # All repetition is possessive, so long files are matched without backtracking or deep recursion.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?>{_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
-_WELL_QUOTED_FILE = literal(rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z")
+_WELL_QUOTED_FILE = literal(rf"\A{FIELD}(?:(?:,|\r?\n){FIELD})*+\z")
 _RECORD = literal(r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++')
-_FIELD_AND_COMMA = literal(rf"({_QUOTED}|[^,]*+),")
-_BYTE_ORDER_MARK = literal(r"\A\x{FEFF}")
 
 
 class FileLayout(NamedTuple):
@@ -45,14 +42,6 @@ class ParsedFiles(NamedTuple):
     rejects: DataFrame
 
 
-def _fields(record: str) -> str:
-    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    return f"""transform(
-        regexp_extract_all({record} || ',', {_FIELD_AND_COMMA}, 1),
-        field -> IF(startswith(field, '"'), {unquoted}, field)
-    )"""
-
-
 def _records(files: DataFrame, layout: FileLayout) -> DataFrame:
     """One typed row per record, or per file that yields none because it is rejected whole."""
     known = {field.name: field for field in SOURCE_FIELDS[layout.activity.table] if field.header}
@@ -78,13 +67,13 @@ def _records(files: DataFrame, layout: FileLayout) -> DataFrame:
         WHEN {read_date(day)} IS NULL THEN 'bad_date'
     END"""
     return (
-        files.selectExpr("file_id", f"regexp_replace(content, {_BYTE_ORDER_MARK}, '') AS body")
+        files.selectExpr("file_id", f"regexp_replace(content, {BYTE_ORDER_MARK}, '') AS body")
         .selectExpr("*", f"body RLIKE {_WELL_QUOTED_FILE} AS is_well_quoted")
         .selectExpr("* EXCEPT (body)", f"{records} AS records")
-        .selectExpr("*", f"{_fields('get(records, 0)')} AS header")
+        .selectExpr("*", f"{split_fields('get(records, 0)')} AS header")
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
         .where("NOT record_no <=> 0")
-        .selectExpr("*", f"{_fields('record')} AS fields")
+        .selectExpr("*", f"{split_fields('record')} AS fields")
         .selectExpr(
             "*",
             "size(fields) = size(header) AS is_complete",
@@ -137,11 +126,8 @@ def load_new_files(store: TableStore, files: DataFrame, layout: FileLayout) -> d
     if "loaded_files" in store and new.isEmpty():
         return {}
     parsed = parse_files(files.join(new, "file_id", "left_semi"), layout)
-    return {
-        "lines": Change.append(parsed.lines),
-        "rejects": Change.append(parsed.rejects),
-        "loaded_files": Change.append(new),
-    }
+    tables = {"lines": parsed.lines, "rejects": parsed.rejects, "loaded_files": new}
+    return {table: Change.append(rows, BY_DAY_WRITTEN) for table, rows in tables.items()}
 
 
 def ingest_files(files: DataFrame, layout: FileLayout, path: str) -> TableStore:

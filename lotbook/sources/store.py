@@ -1,46 +1,85 @@
-"""Parquet tables that change together, without rewriting the rows that stay.
+"""Partitioned Parquet tables that change together, without rewriting the partitions that stay.
 
-A stored table is a list of Parquet folders, each with the SQL conditions that its rows must meet
-to still count. Appending adds a folder; replacing some rows also adds a condition to the older
-folders. The lists live in the manifest of a ``Version``.
+Each write goes to new folders, ``<table>/written=<version>/part=<partition>``. The manifest of a
+``Version`` lists which of them make up each partition. Appending adds a folder to a partition;
+replacing some of its rows writes that partition anew.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotbook.functions.sql import identifier
 from lotbook.runtime import in_parallel
+from lotbook.sources.files import names_in
 from lotbook.sources.versions import Version
 
-# A table that would need more differently filtered scans than this is rewritten as one folder.
-MAX_SCANS = 16
+PARTITION = "part"
+
+# A partition that would get more folders than this is folded into one.
+MAX_FOLDERS = 16
+
+# The partitions of a log that is only ever appended to and read whole.
+BY_DAY_WRITTEN = "string(current_date())"
 
 _ALL, _NONE = "true", "false"
 
 
+def month_of(day: str) -> str:
+    """SQL for the partition of a date: its year and month, or 'none'."""
+    return f"coalesce(left(string({day}), 7), 'none')"
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys`` in all its columns, nulls included."""
+    same = " AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), F.expr(same), how)
+
+
 @dataclass(frozen=True)
 class Change:
-    """New ``rows`` for a table, and the SQL condition for which of its stored rows to ``keep``."""
+    """New ``rows`` for a table, in place of the stored rows that meet the SQL ``replaces``.
+
+    That condition may name ``PARTITION``, so that other partitions are not even read. With
+    ``keys``, a row must also have one of those to be replaced. ``partition_by`` is SQL for the
+    partition of a row, in letters, digits and hyphens; it counts when a table is written whole.
+    """
 
     rows: DataFrame
-    keep: str
+    replaces: str = _ALL
+    keys: DataFrame | None = None
     partition_by: str | None = None
 
     @classmethod
-    def append(cls, rows: DataFrame) -> "Change":
+    def append(cls, rows: DataFrame, partition_by: str | None = None) -> "Change":
         """Add ``rows`` to the table."""
-        return cls(rows, _ALL)
+        return cls(rows, _NONE, partition_by=partition_by)
 
     @classmethod
     def overwrite(cls, rows: DataFrame, partition_by: str | None = None) -> "Change":
-        """Make ``rows`` the whole table, in a folder per value of ``partition_by`` if given."""
-        return cls(rows, _NONE, partition_by)
+        """Make ``rows`` the whole table."""
+        return cls(rows, partition_by=partition_by)
+
+    @property
+    def is_overwrite(self) -> bool:
+        """Whether no stored row stays."""
+        return self.replaces == _ALL and self.keys is None
+
+    def replaced(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that go."""
+        found = stored.where(self.replaces)
+        return found if self.keys is None else with_keys(found, self.keys)
+
+    def remaining(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that stay."""
+        others = stored.where(f"({self.replaces}) IS NOT TRUE")
+        if self.keys is None:
+            return others
+        return others.union(with_keys(stored.where(self.replaces), self.keys, "left_anti"))
 
 
 @dataclass(frozen=True)
@@ -48,6 +87,7 @@ class TableStore:
     """The tables of a folder as of one version. Publishing returns a new store."""
 
     version: Version
+    _opened: dict[str, DataFrame] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "TableStore":
@@ -67,14 +107,21 @@ class TableStore:
         return table in self._tables
 
     def __getitem__(self, table: str) -> DataFrame:
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        reader = self.version.spark.read.schema(schema)
-        scans = []
-        for scan in entry["scans"]:
-            rows = reader.parquet(*(f"{self.version.path}/{name}" for name in scan["folders"]))
-            scans.append(reduce(DataFrame.where, scan["conditions"], rows))
-        return reduce(DataFrame.union, scans).selectExpr(*map(identifier, schema.names))
+        return self._scan(table).drop(PARTITION)
+
+    def where(self, table: str, condition: str) -> DataFrame:
+        """The rows of ``table`` that meet a SQL condition, which may name ``PARTITION``."""
+        return self._scan(table).where(condition).drop(PARTITION)
+
+    def partitions(self, table: str) -> list[str]:
+        """The partitions of ``table`` that hold rows, in order."""
+        return sorted(self._tables[table]["folders"])
+
+    def preview(self, table: str, change: Change) -> DataFrame:
+        """The rows that ``table`` would have after ``change``. Nothing is written."""
+        if table not in self or change.is_overwrite:
+            return change.rows
+        return change.remaining(self._scan(table)).drop(PARTITION).unionByName(change.rows)
 
     def draft(self, changes: Mapping[str, Change | Callable[[], Change]]) -> "TableStore":
         """Write ``changes`` and return the tables with them applied, still unseen by others.
@@ -94,28 +141,59 @@ class TableStore:
     def commit(self, **notes: Any) -> "TableStore":
         """Publish all that was drafted, together with updated ``notes``."""
         manifest = {"tables": self._tables, "notes": self.notes | notes}
-        return TableStore(self.version.publish_next(manifest))
+        return TableStore(self.version.publish_next(manifest), self._opened)
 
     def publish(self, changes: Mapping[str, Change], **notes: Any) -> "TableStore":
         """Apply ``changes`` to all their tables, or to none."""
         return self.draft(changes).commit(**notes)
 
+    def _scan(self, table: str) -> DataFrame:
+        """All rows of ``table``, with their ``PARTITION``."""
+        if table not in self._opened:
+            spark, entry = self.version.spark, self._tables[table]
+            schema = StructType.fromJson(entry["schema"]).add(PARTITION, "string")
+            base = f"{self.version.path}/{table}"
+            paths = [
+                f"{base}/written={folder}/{PARTITION}={partition}"
+                for partition, folders in entry["folders"].items()
+                for folder in folders
+            ]
+            self._opened[table] = (
+                spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("written")
+                if paths
+                else spark.createDataFrame([], schema).limit(0)
+            )
+        return self._opened[table]
+
+    def _to_rewrite(self, table: str, change: Change) -> Collection[str]:
+        """The partitions that lose rows, and those that have no room for another folder."""
+        folders = self._tables[table]["folders"]
+        full = {partition for partition in folders if len(folders[partition]) >= MAX_FOLDERS}
+        if change.replaces == _NONE:
+            return full
+        losing = change.replaced(self._scan(table)).select(PARTITION).distinct().collect()
+        return full | {partition for (partition,) in losing}
+
     def _write(self, folder: str, table: str, change: Change) -> dict[str, Any]:
-        rows, folders_by_conditions = change.rows, defaultdict(list)
-        if table in self and change.keep != _NONE:
-            stored = StructType.fromJson(self._tables[table]["schema"])
-            if rows.schema.simpleString() != stored.simpleString():
-                raise ValueError(f"rows added to {table} must be {stored.simpleString()}")
-            for scan in self._tables[table]["scans"]:
-                conditions = tuple(sorted({*scan["conditions"], change.keep} - {_ALL}))
-                folders_by_conditions[conditions] += scan["folders"]
-            if len(folders_by_conditions) >= MAX_SCANS:
-                rows = self[table].where(change.keep).union(rows)
-                folders_by_conditions.clear()
-        rows.write.parquet(f"{self.version.path}/{folder}/{table}", partitionBy=change.partition_by)
-        folders_by_conditions[()].append(f"{folder}/{table}")
-        scans = [
-            {"conditions": list(conditions), "folders": folders}
-            for conditions, folders in folders_by_conditions.items()
-        ]
-        return {"schema": rows.schema.jsonValue(), "scans": scans}
+        rows, partition_by, folders, rewritten = change.rows, change.partition_by, {}, ()
+        if table in self and not change.is_overwrite:
+            entry = self._tables[table]
+            stored = StructType.fromJson(entry["schema"]).simpleString()
+            if rows.schema.simpleString() != stored:
+                raise ValueError(f"rows added to {table} must be {stored}")
+            partition_by, rewritten = entry["partition_by"], self._to_rewrite(table, change)
+            folders = {key: names for key, names in entry["folders"].items() if key not in rewritten}
+
+        placed = rows.withColumn(PARTITION, F.expr(partition_by or "'all'"))
+        if rewritten:
+            affected = self._scan(table).where(F.col(PARTITION).isin(sorted(rewritten)))
+            placed = placed.union(change.remaining(affected))
+        if rewritten or partition_by not in (None, BY_DAY_WRITTEN):
+            # This gathers a small partition in one file, and spreads a large one over tasks.
+            placed = placed.hint("rebalance", PARTITION)
+        path = f"{self.version.path}/{table}/written={folder}"
+        placed.write.parquet(path, partitionBy=PARTITION)
+        for name in names_in(self.version.spark, path, f"{PARTITION}="):
+            partition = name.partition("=")[2]
+            folders[partition] = [*folders.get(partition, []), folder]
+        return {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "folders": folders}

@@ -4,10 +4,11 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
-from lotbook.activities import ACTIVITIES, Activity, Step
-from lotbook.functions.sql import identifier
-from lotbook.sources.schemas import SOURCE_FIELDS, WIDE_SHEETS, column_names
+from lotbook.activities import ACTIVITIES, COUNT, Activity, Step
+from lotbook.functions.sql import identifier, literal
+from lotbook.sources.schemas import NO_CELL, SOURCE_FIELDS, WIDE_SHEETS, column_names
 
 
 class MissingColumnsError(ValueError):
@@ -32,13 +33,38 @@ def conform(table: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*declared, *further)
 
 
+def read_files(spark: SparkSession, table: str, *paths: str) -> DataFrame:
+    """Read Parquet files of ``table``; those of a wide sheet may differ in their item columns.
+
+    An empty cell of a hand count is a count of 0, while an item that a file has no column for was
+    not counted. Such a column therefore reads as ``NO_CELL`` instead of null.
+    """
+    rows = spark.read.parquet(*paths, mergeSchema=table in WIDE_SHEETS)
+    if table != COUNT.table:
+        return rows
+    schema, declared = rows.schema, column_names(SOURCE_FIELDS[table])
+    for field in schema:
+        if field.name not in declared and field.dataType == StringType():
+            field.metadata = {"EXISTS_DEFAULT": literal(NO_CELL)}
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read ``<folder>/<table>.parquet``; the files of a wide sheet may differ in item columns."""
-    return spark.read.parquet(f"{folder}/{table}.parquet", mergeSchema=table in WIDE_SHEETS)
+    """Read ``<folder>/<table>.parquet``, a file or a folder of files."""
+    return read_files(spark, table, f"{folder}/{table}.parquet")
 
 
 class Sources:
-    """Source tables by name. A table is opened when a job first asks for it."""
+    """Source tables by name. A table is opened when a job first asks for it.
+
+    Attributes:
+        rejects: The records that could not be read as rows, where the tables come from CSV files:
+            ``file_id``, ``sheet``, ``record_no``, ``outcome`` and ``text``.
+        known_step_totals: The fingerprints of the steps, where they need no pass over all rows.
+    """
+
+    rejects: DataFrame | None = None
+    known_step_totals: DataFrame | None = None
 
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
         self.spark = spark
@@ -49,17 +75,21 @@ class Sources:
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> "Sources":
         """Tables kept as ``<folder>/<table>.parquet``, each a file or a folder of files."""
-        return cls(spark, lambda table: read_parquet(spark, folder, table))
+        return ParquetSources(spark, folder)
 
     @classmethod
     def frames(cls, spark: SparkSession, **tables: DataFrame) -> "Sources":
         """Tables that are already DataFrames, for example those of a catalog."""
         return cls(spark, tables.__getitem__)
 
-    def __getitem__(self, table: str) -> DataFrame:
+    def open(self, table: str) -> None:
+        """Load ``table`` and check its columns, unless that has been done."""
         with self._locks[table]:
             if table not in self._opened:
                 self._opened[table] = conform(table, self._load(table))
+
+    def __getitem__(self, table: str) -> DataFrame:
+        self.open(table)
         return self._opened[table]
 
     def map_activity(self, change: Callable[[Activity, DataFrame], DataFrame]) -> "Sources":
@@ -69,7 +99,9 @@ class Sources:
         def load(table: str) -> DataFrame:
             return change(by_table[table], self[table]) if table in by_table else self[table]
 
-        return Sources(self.spark, load)
+        changed = Sources(self.spark, load)
+        changed.rejects = self.rejects
+        return changed
 
     def where_activity(self, condition: Callable[[Activity], str]) -> "Sources":
         """These sources with only the activity rows that meet their sheet's SQL condition."""
@@ -78,3 +110,11 @@ class Sources:
     def since(self, step: Step) -> "Sources":
         """These sources without the activity before ``step``."""
         return self.where_activity(lambda activity: f"{activity.raw_step} >= {step.number}")
+
+
+class ParquetSources(Sources):
+    """The Parquet tables of ``folder``, as they are."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, lambda table: read_parquet(spark, folder, table))
+        self.folder = folder

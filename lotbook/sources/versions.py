@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from lotbook.sources.files import locate, write_bytes
+
 _MANIFESTS = "_versions"
 
 
@@ -19,12 +21,6 @@ class ConcurrentPublishError(RuntimeError):
     """Another job has published since this one read the version it builds on."""
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop file system and path object for ``path``, whatever its scheme."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 @dataclass(frozen=True)
 class Version:
     """One published state of the folder ``path``. Number 0 means that there is none yet."""
@@ -37,7 +33,7 @@ class Version:
     @classmethod
     def latest(cls, spark: SparkSession, path: str) -> "Version":
         """The last version that was completely published."""
-        files, pattern = _locate(spark, f"{path}/{_MANIFESTS}/*.json")
+        files, pattern = locate(spark, f"{path}/{_MANIFESTS}/*.json")
         in_name_order = files.globStatus(pattern)
         if not in_name_order:
             return cls(spark, path, 0, {})
@@ -50,19 +46,15 @@ class Version:
         return cls(spark, path, int(newest.getName().removesuffix(".json")), manifest)
 
     def unused_folder(self) -> str:
-        """A new folder name, relative to ``path``, for the data of the next version."""
+        """A new folder name for the data of the next version."""
         return f"v{self.number + 1:08d}-{uuid.uuid4().hex[:12]}"
 
     def publish_next(self, manifest: dict[str, Any]) -> "Version":
         """Make ``manifest`` the version after this one, unless another job got there first."""
         folder = f"{self.path}/{_MANIFESTS}"
-        files, draft = _locate(self.spark, f"{folder}/{uuid.uuid4().hex}.draft")
-        _, final = _locate(self.spark, f"{folder}/{self.number + 1:08d}.json")
-        stream = files.create(draft, False)
-        try:
-            stream.write(json.dumps(manifest, indent=1).encode())
-        finally:
-            stream.close()
-        if files.exists(final) or not files.rename(draft, final):
+        draft = f"{folder}/{uuid.uuid4().hex}.draft"
+        write_bytes(self.spark, draft, json.dumps(manifest, indent=1).encode())
+        files, final = locate(self.spark, f"{folder}/{self.number + 1:08d}.json")
+        if files.exists(final) or not files.rename(locate(self.spark, draft)[1], final):
             raise ConcurrentPublishError(f"{self.path} has changed since version {self.number}")
         return Version(self.spark, self.path, self.number + 1, manifest)

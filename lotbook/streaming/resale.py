@@ -1,17 +1,24 @@
 """Keeping the cost of resold goods current as purchases and sales stream in."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lotbook.activities import SALES
+from lotbook.activities import COUNT, PURCHASE, SALES, is_step_of, step_date
 from lotbook.functions.amounts import to_ticks, total_amount, total_value
 from lotbook.functions.sql import exprs
 from lotbook.operators import purchase_lots, sheets
 from lotbook.operators.skew import Dimension
 from lotbook.rules import DEFAULT_RULES, Rules
 from lotbook.runtime import stage
-from lotbook.sources.store import Change, TableStore
-from lotbook.streaming.runner import maintain_tables
+from lotbook.sources.store import PARTITION, Change, TableStore, month_of, with_keys
+from lotbook.sources.tables import Sources
+from lotbook.streaming.runner import batch_sources, combined_stream, maintain_tables
+
+_LOT = ("item", "lot_id", "cost")
+_BY_ITEM = "string(pmod(xxhash64(item), 16))"
 
 
 def monthly_resale_costs(allocations: DataFrame) -> DataFrame:
@@ -35,28 +42,68 @@ def keep_resale_costs(
 ) -> StreamingQuery:
     """Keep ``resale_costs`` per item and month.
 
-    A late row can change which lot every later sale of its item takes. The lots and sales seen
-    so far are therefore kept in ``resale_events``, and the items that a batch touches are costed
-    again; the totals of all other items are carried over.
+    A late row can change which lot every later sale of its item takes. The items that a batch
+    touches are therefore costed again from the batch's earliest month on. Their lots as of then
+    follow from ``open_lots`` by undoing the later months of ``lot_changes``, and the rows to replay
+    are kept in ``resale_events``. Earlier months are neither read nor written.
     """
-    lots = purchase_lots.unopened_lots(sheets.clean_purchases(purchases, rules))
-    lines = sheets.sold_lines(sales, rules).selectExpr(
+
+    def changes(store: TableStore, batch: DataFrame) -> dict[str, Change]:
+        events = purchase_lots.resold_goods(_events(batch_sources(batch), rules), items, rules)
+        return _recost(store, stage(events.drop("subcategory")))
+
+    together = combined_stream({PURCHASE.table: purchases, SALES.table: sales})
+    return maintain_tables(together, path, changes, every)
+
+
+def _events(arrived: Sources, rules: Rules) -> DataFrame:
+    """Purchases as receipts of a lot, and sales lines as draws, which have no ``lot_id``."""
+    lots = purchase_lots.unopened_lots(sheets.clean_purchases(arrived[PURCHASE.table], rules))
+    lines = sheets.sold_lines(arrived[SALES.table], rules).selectExpr(
         "item", f"{SALES.step()} AS step", "row_no AS seq", f"{to_ticks('qty')} AS qty"
     )
-    lots_and_lines = purchase_lots.lot_receipts(lots).unionByName(lines, allowMissingColumns=True)
+    return purchase_lots.lot_receipts(lots).unionByName(lines, allowMissingColumns=True)
 
-    def changes(store: TableStore, batch: DataFrame) -> dict[str, Change]:
-        resold = purchase_lots.resold_goods(batch, items, rules)
-        events = arrived = stage(resold.drop("subcategory"))
-        touched = arrived.select("item").distinct()
-        if "resale_events" in store:
-            events = store["resale_events"].join(touched, "item", "left_semi").unionByName(arrived)
-        allocations = purchase_lots.resale_fifo(
-            events.where("lot_id IS NOT NULL"), events.where("lot_id IS NULL")
+
+def _balances(*changes: DataFrame, by: Sequence[str] = _LOT) -> DataFrame:
+    """The sums of signed ``changes`` of lots that are not 0."""
+    together = reduce(DataFrame.union, (rows.select(*by, "qty") for rows in changes))
+    return together.groupBy(*by).agg(*exprs("sum(qty) AS qty")).where("qty != 0")
+
+
+def _recost(store: TableStore, arrived: DataFrame) -> dict[str, Change]:
+    """The changes that take the ``arrived`` events into all four tables."""
+    first_step, first_month = arrived.selectExpr(
+        "min(step)", month_of(f"min({step_date()})")
+    ).first()
+    replayed, touched = f"{PARTITION} >= '{first_month}'", stage(arrived.select("item").distinct())
+    events, opening = arrived, arrived.limit(0)
+    if "resale_events" in store and first_step is not None:
+        later = with_keys(store.where("lot_changes", replayed), touched)
+        on_hand = with_keys(store["open_lots"], touched)
+        opening = stage(_balances(on_hand, later.selectExpr(*_LOT, "-qty AS qty")))
+        start = COUNT.step(f"DATE'{first_month}-01'")
+        events = (
+            with_keys(store.where("resale_events", replayed), touched)
+            .unionByName(arrived)
+            .unionByName(opening.selectExpr("*", f"{start} AS step"), allowMissingColumns=True)
         )
-        costs = monthly_resale_costs(allocations)
-        if "resale_costs" in store:
-            costs = store["resale_costs"].join(touched, "item", "left_anti").unionByName(costs)
-        return {"resale_events": Change.append(arrived), "resale_costs": Change.overwrite(costs)}
 
-    return maintain_tables(lots_and_lines, path, changes, every)
+    receipts = events.where("lot_id IS NOT NULL")
+    allocations = stage(purchase_lots.resale_fifo(receipts, events.where("lot_id IS NULL")))
+    bought = receipts.where(is_step_of(PURCHASE)).selectExpr("*", f"{month_of(step_date())} month")
+    drawn = allocations.where("purchase_id IS NOT NULL").selectExpr(
+        "item",
+        "purchase_id AS lot_id",
+        f"{to_ticks('cost')} AS cost",
+        f"-{to_ticks('qty')} AS qty",
+        f"{month_of('sales_date')} AS month",
+    )
+    lot_changes = _balances(bought, drawn, by=(*_LOT, "month"))
+    costs = monthly_resale_costs(allocations)
+    return {
+        "resale_events": Change.append(arrived, month_of(step_date())),
+        "lot_changes": Change(lot_changes, replayed, touched, "month"),
+        "open_lots": Change(_balances(opening, bought, drawn), keys=touched, partition_by=_BY_ITEM),
+        "resale_costs": Change(costs, replayed, touched, month_of("month")),
+    }

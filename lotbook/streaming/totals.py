@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lotbook.activities import REWORK
+from lotbook.activities import COUNT, REWORK, SALES
 from lotbook.functions.amounts import total_amount
 from lotbook.functions.sql import exprs
 from lotbook.operators import sheets
 from lotbook.operators.skew import Dimension
-from lotbook.plans.merges import merged
+from lotbook.plans.merges import merged, merged_by_key
 from lotbook.rules import DEFAULT_RULES, Rules
 from lotbook.sources.sheet_files import SALES_FILES, load_new_files
-from lotbook.sources.store import Change, TableStore
-from lotbook.streaming.runner import maintain_tables
+from lotbook.sources.store import Change, TableStore, month_of
+from lotbook.streaming.runner import batch_rows, maintain_tables
 
 
 def keep_daily_item_sales(
@@ -30,7 +30,7 @@ def keep_daily_item_sales(
         return days.select("sales_date", "item", "category", "qty", "events")
 
     def changes(store: TableStore, batch: DataFrame) -> dict[str, Change]:
-        lines = sheets.sold_lines(batch, rules).selectExpr(
+        lines = sheets.sold_lines(batch_rows(batch, SALES.table), rules).selectExpr(
             "sales_date", "item", "string(NULL) AS category", "qty", "1L AS events"
         )
         return {"daily_item_sales": merged(store, "daily_item_sales", lines, combine, "sales_date")}
@@ -49,10 +49,11 @@ def keep_latest_counts(
         return per_item.select("item", "latest.*", "times_counted")
 
     def changes(store: TableStore, batch: DataFrame) -> dict[str, Change]:
-        lines = sheets.unpivot_counts(batch, rules).selectExpr(
+        lines = sheets.unpivot_counts(batch_rows(batch, COUNT.table), rules).selectExpr(
             "item", "count_date", "row_no", "qty", "1L AS times_counted"
         )
-        return {"latest_counts": merged(store, "latest_counts", lines, combine)}
+        table, by_month = "latest_counts", month_of("count_date")
+        return {table: merged_by_key(store, table, lines, combine, ["item"], by_month)}
 
     return maintain_tables(counts, path, changes, every)
 

@@ -108,7 +108,9 @@ def write_tables(folder, tables, part="part-0") -> str:
         rows = tables.get(table, [])
         arrow = pa.Table.from_pylist(rows, schema=to_arrow_schema(_source_schema(table, rows)))
         (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow, folder / f"{table}.parquet" / f"{part}.parquet")
+        hidden = folder / f"{table}.parquet" / f".{part}"
+        pq.write_table(arrow, hidden)
+        hidden.rename(hidden.with_name(f"{part}.parquet"))
     return str(folder)
 
 

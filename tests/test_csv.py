@@ -1,14 +1,12 @@
 """From spreadsheet exports to books, through the command line, and back out to CSV."""
 
 import csv
-from pathlib import Path
 
 import pytest
 
 from lotbook import Sources, csv_sources, export_books, open_books
 from lotbook.cli import main
-from lotbook.sources.csv_export import read_export
-from lotbook.sources.csv_sheets import in_file_order
+from lotbook.sources.csv_export import in_file_order, read_export
 from lotbook.sources.schemas import BOOK_FIELDS, SOURCE_FIELDS, schema_text
 from lotbook.sources.tables import MissingColumnsError
 from tests.bookkeeper import Bookkeeper, Record
@@ -47,11 +45,19 @@ def test_the_command_line_keeps_books_from_csv_sheets(spark, tmp_path, capsys):
     past = str(tmp_path / "past")
     assert main(["restore", books, past, "2025-01-03", "--activity", "Production"]) == 0
     assert main(["export", past, str(tmp_path / "export")]) == 0
-    folder = Path(capsys.readouterr().out.splitlines()[-1])
-    assert min((folder / "production_lots").glob("*.csv")).read_text().splitlines()[:2] == [
+    exported = tmp_path / "export" / "production_lots" / "part-00000000.csv"
+    assert exported.read_text().splitlines()[:2] == [
         "Batch_ID,Timestamp,Date of Production,Item,Cost,Qty,Status",
         "1,,2025-01-03,FOX-Mat,4.8500,1,Active",
     ]
+    assert main(["refresh", sheets, past, str(tmp_path / "export"), "--csv"]) == 0
+    assert exported.read_text().splitlines()[1].endswith("Cannibalized")
+
+    aging, options = str(tmp_path / "aging"), ["--books", books, "--csv", "--as-of", "2025-01-12"]
+    assert main(["report", "stock_aging", sheets, aging, *options]) == 0
+    assert tuples(spark.read.parquet(aging), "max(oldest_days)") == [(10,)]
+    assert main(["snapshot", books, str(tmp_path / "runs"), "1", "2"]) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "runs")), "sum(qty)") == [(30 + 50,)]
 
 
 def test_the_command_line_writes_a_report(spark, sample_dir, tmp_path):
@@ -71,15 +77,12 @@ def test_a_sheet_in_several_files_keeps_its_order_and_exact_item_names(spark, tm
     assert cells == {"tape": "1", "Tape": "2", "8.5x11, matte": "3", "notes": "4"}
 
 
-def test_missing_columns_and_repeated_ids_fail_clearly(spark, tmp_path):
+def test_missing_columns_fail_clearly(spark, tmp_path):
     (tmp_path / "rework_log.csv").write_text("Cannibal_ID,Timestamp,Input Item,Output Item,Qty\n")
     with pytest.raises(MissingColumnsError, match="Date of Cannibalization"):
         csv_sources(spark, str(tmp_path))["rework_log"]
     with pytest.raises(MissingColumnsError, match="category, reorder_stock_level"):
         Sources.frames(spark, stock_levels=spark.range(1).toDF("row_no"))["stock_levels"]
-    write_sheets(tmp_path, {"purchase_log": example_tables()["purchase_log"] * 2})
-    with pytest.raises(ValueError, match="Purchase_ID"):
-        csv_sources(spark, str(tmp_path))["purchase_log"]
 
 
 def test_an_export_reads_back_unchanged_in_order_and_replaces_the_last(spark, tmp_path):
@@ -96,3 +99,10 @@ def test_an_export_reads_back_unchanged_in_order_and_replaces_the_last(spark, tm
     placed = tuples(in_file_order(inventory, "place"), "place", "item", "purchase_id", "batch_id")
     assert len(inventory.inputFiles()) > 1
     assert placed == sorted(placed, key=lambda row: [(value is None, value) for value in row[1:]])
+
+    own_file = tmp_path / "current_inventory" / "notes.txt"
+    own_file.write_text("kept")
+    export_books(spark, {table: books[table].limit(1) for table in books}, str(tmp_path))
+    assert spark.read.csv(f"{tmp_path}/current_inventory/*.csv", header=True).count() == 1
+    assert own_file.read_text() == "kept"
+    assert {folder.name for folder in tmp_path.iterdir()} == set(books)

@@ -2,8 +2,10 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from functools import cache
 from itertools import product
 from statistics import median
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from lotbook.models import demand
 from lotbook.models.least_squares import fit_non_negative, solve_non_negative
 from lotbook.queries import models
 from tests.bookkeeper import Bookkeeper
+from tests.example import example_tables
 from tests.plain_text import to_money
 from tests.support import frame, read_tables, records, tuples, write_tables
 
@@ -123,8 +126,10 @@ def test_learned_levels_cover_later_demand_better_than_hand_set_ones(spark, samp
         item, fortnight = keeper.master[line["item"]], ((line["sales_date"] - as_of).days - 1) // 14
         later[item["style"], item["category"], fortnight] += line["qty"]
     levels = records(models.learned_stock_levels(spark, sample_dir, as_of))
-    trials = [(row, later[row["style"], row["category"], n]) for row in levels for n in range(6)]
-    trials = [(row, asked) for row, asked in trials if row["style"]]
+    by_pair = {(row["style"], row["category"]): row for row in levels}
+    pairs = {(style, category) for style, category, _ in later if style and category}
+    assert pairs <= set(by_pair)
+    trials = [(by_pair[pair], later[*pair, n]) for pair in pairs for n in range(6)]
 
     def loss(level):
         """A unit short weighs 19 times a unit left over, as befits a 95% service level."""
@@ -132,7 +137,41 @@ def test_learned_levels_cover_later_demand_better_than_hand_set_ones(spark, samp
 
     assert sum(asked <= row["stock_level"] for row, asked in trials) >= 0.85 * len(trials)
     assert loss("stock_level") < loss("hand_set_level")
-    assert {"Supplies", "Print"} <= {row["category"] for row in levels if row["style"] is None}
+    defaults = {row["category"] for row in levels if row["style"] is row["item"] is None}
+    assert {"Supplies", "Print"} <= defaults
+
+
+def test_levels_and_reorder_points_use_old_demand_artwork_and_count_losses(spark, tmp_path):
+    tables = example_tables()
+    tables["item_master"].append({"row_no": 99, "item": "new", "style": "OWL", "category": "Card"})
+    tables["count_sheet"] = [{"row_no": 1, "count_date": "1/6/2025", "BOARD": "2"}]
+    quotes = [("BOARD", 7), ("BOARD", 28), ("MAT", 7), ("MAT", None)]
+    tables["lead_times"] = [
+        {"row_no": n, "item": item, "lead_days": days} for n, (item, days) in enumerate(quotes)
+    ]
+    folder, that_week = write_tables(tmp_path, tables), date(2025, 1, 6)
+    with patch.object(Ledgers, "from_parquet", cache(Ledgers.from_parquet)):
+        levels = models.learned_stock_levels(spark, folder, that_week)
+        years_later = models.learned_stock_levels(spark, folder)
+        points = models.reorder_points(spark, folder, that_week)
+
+    # With one period known, a demand of d needs d + 1.645 * sqrt(d), rounded up.
+    columns = ("coalesce(item, style)", "category", "demand", "lost", "stock_level")
+    assert tuples(levels.where("coalesce(item, style) IS NOT NULL"), *columns) == [
+        ("BOARD", "Supplies", 9, 5, 14),
+        ("FOX", "Card", 1 + 2, 0, 5),
+        ("FOX", "Print", 3 + 4, 0, 8),
+        ("FOX", "Sticker", 9, 0, 14),
+        ("FRAME", "Supplies", 1, 0, 3),
+        ("MAT", "Supplies", 4, 0, 8),
+        ("OWL", "Card", 0, 0, 0),
+        ("SLEEVE", "Supplies", 5, 0, 9),
+    ]
+    assert tuples(years_later.where("item = 'BOARD'"), "demand", "stock_level") == [(9, 1)]
+    assert tuples(points.where("item IN ('BOARD', 'MAT')").drop("supplier")) == [
+        ("BOARD", 28, True, 9, 46, 2, True),
+        ("MAT", 14, False, 4, 13, 0, True),
+    ]
 
 
 @pytest.mark.parametrize(

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from lotbook import Ledgers
 from lotbook.queries import analysis, ledgers, sheets, stock
+from lotbook.reports.replenishment import buildable_units
 from lotbook.runtime import CHECKPOINT_DIR, scratch_folder, stage
-from tests.support import AS_IF_HUGE, settings
+from tests.example import example_tables
+from tests.support import AS_IF_HUGE, frame, settings, write_tables
 
 QUERIES = (
     ledgers.event_sales_ledger,
@@ -49,6 +52,18 @@ def test_split_groups_keep_to_equi_joins_and_costing_never_reads_notes(spark, pl
     assert "event_notes" not in columns_read and "email_address" not in columns_read
 
 
+def test_a_supply_that_all_products_share_is_salted(spark, plans_of, tmp_path):
+    tables = example_tables()
+    tables["item_master"] += [tables["item_master"][4] | {"item": f"card{n}"} for n in range(40)]
+    folder = write_tables(tmp_path, tables)
+    derived = Ledgers.from_parquet(spark, folder)
+    on_hand = frame(spark, "item string, qty long", [("SLEEVE", 6), ("FOX-CSto", 9)])
+    with settings(spark, AS_IF_HUGE):
+        units = buildable_units(derived.items.rows, derived.recipes, on_hand)
+        assert re.search(r"keys \[2\]: \[component#\d+, _salt", plans_of(lambda *_: units, folder))
+        assert units.where("buildable = 6 AND limiting_component = 'SLEEVE'").count() == 41
+
+
 def test_staged_rows_and_scratch_output_go_to_the_shared_folder(spark):
     lineage = stage(spark.range(5)).rdd.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage

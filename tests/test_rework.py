@@ -1,7 +1,7 @@
 """Chains and paths of rework that are longer than the sample tables have."""
 
 from lotbook.reports.rework import rework_chains, rework_item_paths
-from tests.support import frame, tuples
+from tests.support import AS_IF_HUGE, frame, settings, tuples
 
 
 def test_long_chains_are_traced_to_a_made_unit_or_to_a_rebuild_from_nothing(spark):
@@ -20,3 +20,14 @@ def test_paths_go_around_a_cycle_but_pair_no_item_with_itself(spark):
     found = tuples(rework_item_paths(frame(spark, "input_item string, output_item string", links)))
     hops = {(x, y): (ring.index(y) - ring.index(x)) % len(ring) for x in ring for y in ring}
     assert found == [(*pair, count) for pair, count in hops.items() if count]
+
+
+def test_paths_through_a_salted_hub_are_all_found(spark):
+    links = [*((f"in{n}", "hub") for n in range(40)), ("hub", "out")]
+    with settings(spark, AS_IF_HUGE):
+        paths = rework_item_paths(frame(spark, "input_item string, output_item string", links))
+    assert tuples(paths.groupBy("to_item", "hops").count()) == [
+        ("hub", 1, 40),
+        ("out", 1, 1),
+        ("out", 2, 40),
+    ]

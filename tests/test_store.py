@@ -1,6 +1,7 @@
 """Tables published together, and merges into them."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -30,7 +31,7 @@ def test_a_failed_write_publishes_nothing_and_old_versions_stay_readable(spark,
         first.draft({"a": Change.append(spark.range(5)), "b": failing})
     assert reopened(store) == first
 
-    second = first.publish({"a": Change(spark.range(7, 8), "id != 0")})
+    second = first.publish({"a": Change(spark.range(7, 8), "id = 0")})
     assert (tuples(second["a"]), second.notes) == ([(1,), (7,)], {"load": 1})
     assert tuples(first["a"]) == [(0,), (1,)]
 
@@ -48,13 +49,25 @@ def test_rows_of_another_shape_cannot_be_appended(spark, store):
         store.publish({"a": Change.append(spark.range(1).toDF("other"))})
 
 
-def test_many_partial_replacements_are_folded_together(spark, store, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_SCANS", 3)
-    for key, value in [(1, 1), (2, 2), (1, 3), (3, 4), (4, 5), (2, 6)]:
+def test_replacing_rows_rewrites_only_their_partitions(spark, store):
+    def change(key, value):
         row = frame(spark, "key int, value int", [(key, value)])
-        store = store.publish({"a": Change(row, f"key != {key}")})
-        assert len(store.version.manifest["tables"]["a"]["scans"]) <= 3
-    assert tuples(store["a"]) == [(1, 3), (2, 6), (3, 4), (4, 5)]
+        return Change(row, keys=row.select("key"), partition_by="string(key IS NULL OR key > 2)")
+
+    for key, value in [(1, 1), (2, 2), (1, 3), (None, 0), (None, 4), (4, 5)]:
+        store = store.publish({"a": change(key, value)})
+    after = store.publish({"a": change(2, 6)})
+    assert tuples(after["a"]) == [(None, 4), (1, 3), (2, 6), (4, 5)]
+    kept = set(store["a"].inputFiles()) & set(after["a"].inputFiles())
+    assert tuples(spark.read.parquet(*kept)) == [(None, 4), (4, 5)]
+
+
+def test_many_appends_are_folded_together(spark, store, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 3)
+    for number in range(7):
+        store = store.publish({"a": Change.append(spark.range(number, number + 1))})
+        assert len(store["a"].inputFiles()) <= 3
+    assert tuples(store["a"]) == [(number,) for number in range(7)]
 
 
 def test_upserts_change_only_the_status_of_known_lots(spark, store):
@@ -62,20 +75,38 @@ def test_upserts_change_only_the_status_of_known_lots(spark, store):
     early, late = datetime(2025, 1, 1), datetime(2026, 1, 1)
     stored = frame(spark, schema, [(1, early, "Active"), (2, None, "Active"), (3, early, "Active")])
     latest = frame(spark, schema, [(1, late, "Exhausted"), (2, late, None), (4, late, "Active")])
+    files = []
     for lots in (stored, latest, latest):
-        store = merges.upsert_lots(store, {"production_lots": lots})
-    assert tuples(store["production_lots"]) == [
+        dated = lots.selectExpr("*", "make_date(2025, int(batch_id), 1) AS made_date")
+        store = merges.upsert_lots(store, {"production_lots": dated})
+        files.append(set(store["production_lots"].inputFiles()))
+    assert tuples(store["production_lots"].drop("made_date")) == [
         (1, early, "Exhausted"),
         (2, None, None),
         (3, early, "Active"),
         (4, late, "Active"),
     ]
+    assert tuples(spark.read.parquet(*files[0] & files[1]), "batch_id") == [(3,)]
+    assert files[1] == files[2]
+
+
+def test_a_load_of_stock_changes_leaves_untouched_partitions_in_their_files(spark, store):
+    def load(*rows):
+        schema = "run_id long, purchase_id long, qty decimal(18,4), item string, batch_id long"
+        changes = [(run_id, lot, Decimal(qty), "tape") for run_id, lot, qty in rows]
+        return frame(spark, f"{schema}, cost decimal(18,4)", changes)
+
+    before = merges.merge_stock_deltas(store, "a", load((1, 1, 0), (1, 2, 5), (900, 3, 5)))
+    after = merges.merge_stock_deltas(before, "b", load((901, 3, -2), (901, 4, 1)))
+    assert tuples(after["stock"], "purchase_id", "qty") == [(1, 0), (2, 5), (3, 3), (4, 1)]
+    added = set(after["stock"].inputFiles()) - set(before["stock"].inputFiles())
+    assert tuples(spark.read.parquet(*added), "purchase_id") == [(3,), (4,)]
 
 
 def test_a_backfill_rewrites_only_dates_with_new_rows_and_only_once(spark, store):
     rows = [(1, date(2025, 5, 1)), (2, date(2025, 5, 2)), (3, date(2025, 5, 2))]
     events = frame(spark, "row_no long, sales_date date", rows)
-    before = store.publish({"event_ledger": Change.overwrite(events.where("row_no < 3"))})
+    before, _ = merges.backfill_events(store, events.where("row_no < 3"))
     after, days = merges.backfill_events(before, events)
     assert (tuples(after["event_ledger"]), days) == (rows, [date(2025, 5, 2)])
     added = set(after["event_ledger"].inputFiles()) - set(before["event_ledger"].inputFiles())

@@ -1,6 +1,7 @@
 """Streams must end where a batch run does, however their rows are cut, ordered or replayed."""
 
 from collections import defaultdict
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,13 @@ from lotbook.queries import streams
 from lotbook.sources.store import TableStore
 from lotbook.streaming.resale import keep_resale_costs
 from lotbook.streaming.runner import read_table_stream
+from lotbook.streaming.totals import keep_latest_counts
 from tests.bookkeeper import SHEETS
 from tests.duck import StatedResults
+from tests.example import example_tables
 from tests.messy import messy_tables
-from tests.support import assert_books_match, assert_same_rows, write_tables
+from tests.support import assert_books_match, assert_same_rows, tuples, write_tables
+from tests.test_incremental import sticker_day
 from tests.test_sheet_files import expected_lines, mangled_files
 
 TABLES = messy_tables(1) | {"sheet_files": mangled_files()}
@@ -82,6 +86,46 @@ def test_resale_costs_are_corrected_by_late_rows(spark, messy_dir, tmp_path):
     assert_same_rows(store["resale_costs"], StatedResults(messy_dir)["monthly_resale_costs"])
 
 
+def test_a_late_purchase_recosts_from_its_month_on_and_leaves_earlier_files(spark, tmp_path):
+    out, late = str(tmp_path / "out"), sticker_day(51, "2/20/2025", 1, 0)
+    files = []
+    for part, tables in enumerate([example_tables(), sticker_day(50, "3/1/2025", 1, 9), late]):
+        folder = write_tables(tmp_path / "in", tables, f"part-{part}")
+        purchases, sales = (read_table_stream(spark, folder, table) for table in late)
+        items = Ledgers.from_parquet(spark, folder).items
+        keep_resale_costs(purchases, sales, items, out).awaitTermination()
+        costs = TableStore.open(spark, out)["resale_costs"]
+        files.append(set(costs.inputFiles()))
+    assert tuples(costs, "month", "qty", "double(value)", "missing") == [
+        (date(2025, 1, 1), 9, 5 * 0.40 + 4 * 0.45, 0),
+        (date(2025, 3, 1), 8, 6 * 0.45 + 1 + 1, 1),
+    ]
+    assert files[0] < files[2] and not files[1] <= files[2]
+
+
+def test_a_running_stream_takes_up_a_new_item_column(spark, tmp_path):
+    def land(row_no, **found):
+        row = {"row_no": row_no, "count_date": f"1/{row_no}/2025", **found}
+        return write_tables(tmp_path / "in", {"count_sheet": [row]}, f"part [{row_no}]")
+
+    folder, out = land(1, tape="4"), str(tmp_path / "out")
+    counts = read_table_stream(spark, folder, "count_sheet")
+    running = keep_latest_counts(counts, out, every="1 second")
+    try:
+        running.processAllAvailable()
+        land(2, bags="7", tissue=None)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    latest = TableStore.open(spark, out)["latest_counts"]
+    assert tuples(latest, "item", "qty", "times_counted") == [
+        ("bags", 7, 1),
+        ("tape", 4, 1),
+        ("tissue", 0, 1),
+    ]
+    assert_same_rows(streams.stream_latest_counts(spark, folder), latest, "in one batch")
+
+
 def test_streamed_books_equal_a_fresh_build(spark, tmp_path):
     books = str(tmp_path / "books")
     for folder in arrivals(tmp_path / "in", parts=2):
