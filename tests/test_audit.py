@@ -32,3 +32,11 @@ def test_a_damaged_row_breaks_its_rule_and_no_other(spark, table, edit, broken):
     rows[table][0].update(edit)
     books = {name: frame(spark, schema_text(f), rows[name]) for name, f in BOOK_FIELDS.items()}
     assert {rule for rule, _, failures in tuples(audit_books(books)) if failures} == broken
+
+
+def test_a_batch_renumbered_everywhere_only_leaves_a_gap(spark):
+    rows = Bookkeeper(example_tables()).books
+    for row in (row for table in BOOK_FIELDS for row in rows[table] if row["batch_id"] == 5):
+        row["batch_id"] = 50
+    books = {name: frame(spark, schema_text(f), rows[name]) for name, f in BOOK_FIELDS.items()}
+    assert tuples(audit_books(books).where("failures > 0")) == [("batch_ids_are_gap_free", 6, 1)]
