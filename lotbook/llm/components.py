@@ -15,22 +15,27 @@ def connected_components(links: DataFrame) -> Staged:
     to the grandparent, which halves all paths, and hands its other links to its parent. Links never
     multiply, and no task gathers a component or the neighbours of a node.
     """
-    edges = _downward(links)
-    while True:
+    edges = _downward(links.withColumn("moved", F.lit(True)))
+    while edges.total:
         lowest = edges.rows.groupBy("node").agg(F.min("root").alias("parent"))
         parents = Staged(lowest, edges.count)
         grandparents = Staged(lowest.toDF("root", "grandparent"), edges.count)
         family = grandparents.attach_to(parents.attach_to(edges.rows, ["node"]), ["root"], "left")
-        if family.where("root != parent OR grandparent IS NOT NULL").isEmpty():
-            return edges
         edges = _downward(
-            family.selectExpr("IF(root = parent, node, parent)", "coalesce(grandparent, root)")
+            family.selectExpr(
+                "IF(root = parent, node, parent)",
+                "coalesce(grandparent, root)",
+                "root != parent OR grandparent IS NOT NULL",
+            )
         )
+    return Staged(edges.rows.drop("moved"), edges.count)
 
 
 def _downward(links: DataFrame) -> Staged:
-    """Each link once, from its larger ``node`` to the smaller, which may yet prove the ``root``."""
-    pairs = links.toDF("a", "b").where("a != b")
-    return stage_table(
-        pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct(), "links"
-    )
+    """Each link once, from its larger ``node`` to the smaller, which may yet prove the ``root``.
+
+    The third column of ``links`` tells which have moved; the ``total`` counts those.
+    """
+    pairs = links.toDF("a", "b", "moved").where("a != b")
+    edges = pairs.groupBy(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    return stage_table(edges.agg(F.bool_or("moved").alias("moved")), "links", "int(moved)")

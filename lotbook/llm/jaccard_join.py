@@ -19,10 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.llm.arrays import row_numbers
+from lotbook.llm.arrays import row_numbers, row_sums
 from lotbook.llm.components import connected_components
+from lotbook.llm.exchange import Exchange, Meeting, packed_schema
 from lotbook.llm.pigeonhole import Candidates, Similarity, find_candidates
-from lotbook.llm.shards import Columns, map_shards, texts_of
+from lotbook.llm.shards import Columns, map_groups, map_shards, texts_of
 from lotbook.llm.shingles import ShingleSets, hashed_shingles
 from lotbook.llm.staging import Staged, only_ids, stage_table, without_ids
 from lotbook.llm.verification import assign_homes, verify
@@ -48,16 +49,17 @@ def find_near_duplicates(
         raise ValueError("threshold must be above 0 and at most 1")
     similarity = Similarity(width, Fraction(threshold).limit_denominator(10_000))
     texts = texts_of(docs)
-    members = stage_table(_members(texts, width), "members").rows
-    sets = _distinct_sets(only_ids(texts, _open_ids(texts, members, similarity)), similarity)
+    members = stage_table(_members(texts, similarity), "members", "n_counted")
+    sets = _numbered_sets(only_ids(texts, _open_ids(texts, members, similarity)), width)
 
-    homes = assign_homes(sets.rows, home_bytes)
-    search = _Search(sets, homes, find_candidates(sets, similarity), similarity, home_bytes)
+    n_shingles = sets.rows.agg(F.sum("n_shingles")).first()[0] or 0
+    candidates = find_candidates(sets.rows.select("set_id", "text"), n_shingles, similarity)
+    search = _Search(sets, assign_homes(sets, home_bytes), candidates, similarity, home_bytes)
     stars = connected_components(search.links_to_typical_sets())
     components = connected_components(stars.rows.union(search.links_across(stars)))
 
-    labels = stage_table(_smallest_ids(members, sets, components), "labels")
-    return labels.attach_to(members, ["digest"], "left").selectExpr(
+    labels = stage_table(_smallest_ids(members.rows, sets, components), "labels")
+    return labels.attach_to(members.rows, ["digest"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
     )
 
@@ -72,78 +74,91 @@ def _digests(sets: ShingleSets) -> list[bytes | None]:
     return [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets]
 
 
-def _members(texts: DataFrame, width: int) -> DataFrame:
-    """Each document's set by size and digest; an empty set has no digest."""
+def _short_digests(sets: ShingleSets) -> np.ndarray:
+    return row_sums(sets.values.view(np.int64), sets.bounds)
+
+
+def _is_counted(sets: ShingleSets, similarity: Similarity) -> np.ndarray:
+    """Whether each shingle lies in a part of the universe somewhat above ``1 - threshold``."""
+    share = min(1, (1 - similarity.threshold) * Fraction(3, 2))
+    return sets.values <= np.uint64(int(share * np.iinfo(np.uint64).max))
+
+
+def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's set by size and digests; an empty set has no ``digest``."""
 
     def describe(shard: pa.RecordBatch) -> Columns:
-        sets = hashed_shingles(shard["text"], width)
-        return {"doc_id": shard["doc_id"], "n_shingles": sets.sizes, "digest": _digests(sets)}
+        sets = hashed_shingles(shard["text"], similarity.width)
+        return {
+            "doc_id": shard["doc_id"],
+            "n_shingles": sets.sizes,
+            "n_counted": row_sums(_is_counted(sets, similarity), sets.bounds),
+            "digest": _digests(sets),
+            "short_digest": _short_digests(sets),
+        }
 
-    return map_shards(texts, describe, "doc_id long, n_shingles long, digest binary")
+    schema = "doc_id long, n_shingles long, n_counted long, digest binary, short_digest long"
+    return map_shards(texts, describe, schema)
 
 
 def _copies(members: DataFrame) -> DataFrame:
     """Each distinct set with its smallest ``doc_id`` and its number of rows, ``n_docs``."""
-    filled = members.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
-    return filled.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs"))
+    sets = members.where("digest IS NOT NULL").groupBy(*members.drop("doc_id").columns)
+    return sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs"))
 
 
-def _open_ids(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Staged:
+def _open_ids(texts: DataFrame, members: Staged, similarity: Similarity) -> Staged:
     """The smallest id of each set that may be similar to a different one.
 
     A set needs ``threshold`` of its shingles in any partner. To prove that too many are its own
-    alone, it is enough to count those in a part of the universe somewhat above ``1 - threshold``.
-    All other shingles are taken to be shared, which can only keep a set open.
+    alone, it is enough to look at the counted ones. Whatever is in doubt is taken to be shared,
+    which can only keep a set open.
     """
-    counted_share = min(1, (1 - similarity.threshold) * Fraction(3, 2))
-    highest = np.uint64(int(counted_share * np.iinfo(np.uint64).max))
+    exchange = Exchange(members.total)
 
-    def counted(shard: pa.RecordBatch) -> Columns:
+    def send(shard: pa.RecordBatch) -> Columns:
         sets = hashed_shingles(shard["text"], similarity.width)
-        picked = np.flatnonzero(sets.values <= highest)
-        owners = shard["doc_id"].take(row_numbers(sets.bounds)[picked])
-        return {"shingle": sets.values[picked].view(np.int64), "doc_id": owners}
-
-    # A shingle is a set's own if it occurs in just as many rows as the set does.
-    own = (
-        map_shards(texts, counted, "shingle long, doc_id long")
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs"))
-        .groupBy("doc_id", "n_docs")
-        .agg(F.count("*").alias("n_own"))
-    )
+        counted = np.flatnonzero(_is_counted(sets, similarity))
+        owners = _short_digests(sets)[row_numbers(sets.bounds)[counted]]
+        return exchange.pack_meeting(sets.values[counted].view(np.int64), {"owner": owners})
+
+    def count_shared(slot: pa.RecordBatch) -> Columns:
+        meeting = Meeting(slot)
+        owner = meeting.entries["owner"]
+        has_two_owners = meeting.per_key(np.minimum, owner) < meeting.per_key(np.maximum, owner)
+        owners, counts = np.unique(owner[has_two_owners | (meeting.crowd > 0)], return_counts=True)
+        return {"short_digest": owners, "n": counts}
+
+    sent = map_shards(texts, send, packed_schema(key="long", crowd="float", owner="long"))
+    shared = map_groups(sent, ["slot"], count_shared, "short_digest long, n long")
+    shared = shared.groupBy("short_digest").agg(F.sum("n").alias("shared_in_all_copies"))
+    n_own = "(n_counted - coalesce(shared_in_all_copies, 0) DIV n_docs)"
     part, whole = similarity.threshold.as_integer_ratio()
-    may_link = f"{whole} * (n_shingles - coalesce(n_own, 0)) >= {part} * n_shingles"
-    # Where different sets go by one id, their counts are mixed up and prove nothing.
-    ids = (
-        _copies(members)
-        .join(own, ["doc_id", "n_docs"], "left")
-        .groupBy("doc_id")
-        .agg(F.expr(f"count(*) > 1 OR any({may_link}) AS is_open"))
-    )
-    return stage_table(ids.where("is_open").select("doc_id"), "open-ids")
+    judged = _copies(members.rows).join(shared, "short_digest", "left")
+    may_link = judged.where(f"{whole} * (n_shingles - {n_own}) >= {part} * n_shingles")
+    return stage_table(may_link.select("doc_id"), "open-ids")
 
 
-def _distinct_sets(texts: DataFrame, similarity: Similarity) -> Staged:
-    """One numbered row for each distinct set of ``texts``, with one text that has it."""
+def _numbered_sets(texts: DataFrame, width: int) -> Staged:
+    """The sets of ``texts``, each with a ``set_id`` and its text. The total is of ``n_bytes``."""
 
     def describe(shard: pa.RecordBatch) -> Columns:
-        sets = hashed_shingles(shard["text"], similarity.width)
+        sets = hashed_shingles(shard["text"], width)
         return {
             "text": shard["text"],
+            "n_shingles": sets.sizes,
             "digest": _digests(sets),
             "lowest": np.append(sets.values.view(np.int64), 0)[sets.bounds[:-1]],
-            "spare_units": similarity.spare_units(np.maximum(sets.sizes, 1)),
         }
 
-    schema = "text string, digest binary, lowest long, spare_units long"
+    schema = "text string, n_shingles long, digest binary, lowest long"
     sets = map_shards(texts.select("text"), describe, schema).where("digest IS NOT NULL")
-    numbered = sets.dropDuplicates(["digest"]).selectExpr(
+    numbered = sets.selectExpr(
         "monotonically_increasing_id() AS set_id",
         "*",
         f"octet_length(text) + {_BYTES_PER_SET}L AS n_bytes",
     )
-    return stage_table(numbered, "sets")
+    return stage_table(numbered, "sets", "n_bytes")
 
 
 @dataclass(frozen=True)
@@ -158,7 +173,7 @@ class _Search:
 
     def links_to_typical_sets(self) -> DataFrame:
         """Let each set visit the most popular set with which it probes a crowded bucket."""
-        probes = self.candidates.probes.rows.where(f"cost >= {_CROWDED_BUCKET}")
+        probes = self.candidates.probes.where(f"cost >= {_CROWDED_BUCKET}")
         leaders = probes.groupBy("bucket").agg(F.expr("max(struct(popularity, set_id)) AS leader"))
         choices = (
             stage_table(leaders, "leaders")
@@ -167,10 +182,12 @@ class _Search:
             .agg(F.expr("max(leader).set_id AS host"))
             .where("host != set_id")
         )
-        choices = stage_table(choices, "choices").rows
+        choices = stage_table(choices, "choices")
+        if not choices.count:
+            return choices.rows
         host_homes = self.homes.side("set_id AS host", "home")
-        hosts = choices.select("host").distinct().join(host_homes, "host")
-        visits = choices.join(self.homes.side("set_id", "n_bytes"), "set_id")
+        hosts = choices.rows.select("host").distinct().join(host_homes, "host")
+        visits = choices.rows.join(self.homes.side("set_id", "n_bytes"), "set_id")
         return self._verify(
             hosts.selectExpr("host AS set_id", "host AS component", "home"),
             Staged(hosts, self.homes.count)
@@ -184,7 +201,7 @@ class _Search:
         placed = Staged(
             placed.withColumn("component", F.coalesce("root", "set_id")), self.homes.count
         )
-        probes = self.candidates.probes.rows.select("set_id", "bucket").join(
+        probes = self.candidates.probes.select("set_id", "bucket").join(
             placed.side("set_id", "component", "n_bytes"), "set_id"
         )
         postings = self.candidates.postings.join(
@@ -212,10 +229,9 @@ class _Search:
 def _smallest_ids(members: DataFrame, sets: Staged, components: Staged) -> DataFrame:
     """The ``component_id`` for each ``digest`` that has copies or links."""
     roots = components.rows.selectExpr("root AS node", "root").distinct()
-    linked = sets.rows.select("set_id", "digest").join(
-        components.rows.union(roots).toDF("set_id", "root"), "set_id"
-    )
-    classes = _copies(members).join(linked, "digest", "left")
+    rooted = components.rows.union(roots).toDF("set_id", "root")
+    linked = sets.rows.join(rooted, "set_id").select("digest", "root").distinct()
+    classes = _copies(members.select("doc_id", "digest")).join(linked, "digest", "left")
     classes = classes.where("n_docs > 1 OR root IS NOT NULL").select("digest", "doc_id", "root")
     classes = stage_table(classes, "classes")
     smallest = classes.rows.groupBy("root").agg(F.min("doc_id").alias("smallest"))

@@ -16,13 +16,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lotbook.llm.arrays import bounds_of, ranges, row_numbers, scramble
-from lotbook.llm.shards import Columns, map_tasks
+from lotbook.llm.arrays import bounds_of, ranges, row_numbers, run_starts, scramble
+from lotbook.llm.exchange import Exchange, Meeting, packed_schema, unpack
+from lotbook.llm.shards import Columns, map_groups, map_tasks
 from lotbook.llm.shingles import ShingleSets, hashed_shingles
-from lotbook.llm.staging import Staged, busy_by_count, stage_table
+from lotbook.llm.staging import stage_table
 
 # The segment of entries by which a set is only found, in the band of larger sets.
 _GUEST = -1
@@ -72,39 +72,43 @@ class Candidates:
     set's ``popularity``: how often its subsets occur in other sets.
     """
 
-    probes: Staged
+    probes: DataFrame
     postings: DataFrame
 
 
-def find_candidates(sets: Staged, similarity: Similarity) -> Candidates:
-    """Index ``sets`` (set_id, text, spare_units), and choose the buckets that each must probe."""
+def find_candidates(sets: DataFrame, n_shingles: int, similarity: Similarity) -> Candidates:
+    """Index ``sets`` (set_id, text) of ``n_shingles`` in all, and choose the buckets to probe.
+
+    The entries are shuffled twice: by signature to measure the lists, and by set to allocate.
+    """
+    exchange = Exchange(2 * n_shingles)
 
     def index(shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in shards:
             shingles = hashed_shingles(shard["text"], similarity.width)
-            yield from _entries(shard["set_id"].to_numpy(), shingles, similarity)
+            for signatures, entries in _entries(shard["set_id"].to_numpy(), shingles, similarity):
+                yield exchange.pack_meeting(signatures, entries)
 
-    schema = "signature long, set_id long, segment int, shortened boolean"
-    entries = map_tasks(sets.rows.select("set_id", "text"), index, schema)
-    counts = entries.groupBy("signature").agg(
-        F.expr("count_if(NOT shortened) AS n_whole"), F.expr("count_if(shortened) AS n_shortened")
-    )
-    # Two shortened subsets are two differences apart, so a match needs a whole one.
-    lengths = stage_table(counts.where("n_whole > 0 AND n_whole + n_shortened > 1"), "lists")
-    busy = busy_by_count(lengths.rows, "signature", "n_whole + n_shortened")
-    shared = stage_table(lengths.attach_to(entries, ["signature"], busy=busy), "index").rows
+    def measure(slot: pa.RecordBatch) -> Columns:
+        shared = _with_lists(Meeting(slot))
+        return exchange.pack(shared["set_id"], shared)
 
-    probes = _allocate(shared.where(f"segment != {_GUEST}"), sets.side("set_id", "spare_units"))
-    postings = shared.selectExpr("set_id", "signature + CAST(shortened AS INT) AS bucket")
-    return Candidates(stage_table(probes, "probes"), postings)
+    entry = {"set_id": "long", "segment": "int", "shortened": "boolean", "spare_units": "int"}
+    lists = {"whole_bucket": "long", "short_bucket": "long", "n_whole": "float", "n_short": "float"}
+    entries = map_tasks(sets, index, packed_schema(key="long", crowd="float", **entry))
+    shared = map_groups(entries, ["slot"], measure, packed_schema(**entry, **lists))
+    schema = "set_id long, bucket long, cost float, popularity double"
+    chosen = stage_table(map_groups(shared, ["slot"], _allocate, schema), "buckets").rows
+    return Candidates(chosen.where("cost > 0"), chosen.where("cost = 0").select("set_id", "bucket"))
 
 
-def _entries(ids: np.ndarray, sets: ShingleSets, similarity: Similarity) -> Iterator[Columns]:
-    """The index entries of each set in its own band, then in higher ones that it may match.
+def _entries(
+    ids: np.ndarray, sets: ShingleSets, similarity: Similarity
+) -> Iterator[tuple[np.ndarray, Columns]]:
+    """Each set's signatures and entries in its own band, then in higher ones that it may match.
 
     A subset's signature is the sum of its shingles and of a seed for its band and segment, so that
-    leaving a shingle out is one subtraction. Signatures are even; the odd number above one names
-    the bucket of the subsets that equal it after such a deletion.
+    leaving a shingle out, which gives a ``shortened`` entry, is one subtraction.
     """
     own_band, top_band = band_of(sets.sizes), band_of(similarity.largest_partner(sets.sizes))
     for lift in range((top_band - own_band).max() + 1):
@@ -122,37 +126,75 @@ def _entries(ids: np.ndarray, sets: ShingleSets, similarity: Similarity) -> Iter
         np.add.at(whole, subset, shingles)
 
         source = np.concatenate([np.arange(len(whole)), subset])
-        yield {
-            "signature": np.concatenate([whole, whole[subset] - shingles]).view(np.int64) & ~1,
+        signatures = np.concatenate([whole, whole[subset] - shingles]).view(np.int64)
+        yield signatures, {
             "set_id": ids[rows][owner[source]],
-            "segment": np.where(lift, _GUEST, segment[source]).astype(np.int32),
+            "segment": np.where(lift, _GUEST, segment).astype(np.int32)[source],
             "shortened": np.arange(len(source)) >= len(whole),
+            "spare_units": similarity.spare_units(sizes).astype(np.int32)[owner[source]],
         }
 
 
-def _allocate(entries: DataFrame, spare_units: DataFrame) -> DataFrame:
-    """Let each set leave out its dearest units, and return the lookups of the others.
+def _with_lists(meeting: Meeting) -> Columns:
+    """The entries that match another, with the names and lengths of their signature's two lists.
 
-    Units whose buckets hold no other set are free and have no entries here. A segment's second
-    unit counts only together with its first, so it is never priced below it.
+    One list has the whole subsets and one the shortened. Two shortened subsets are two differences
+    apart, so a match needs a whole one. A list is named by its members where all are known, so that
+    the many lists which the same few sets share become one bucket.
+    """
+    entries, crowd = meeting.entries, meeting.crowd
+    member = scramble(entries["set_id"] + 1).view(np.int64)
+    lists = {}
+    for kind, is_in in (("whole", ~entries["shortened"]), ("short", entries["shortened"])):
+        by_signature = entries["key"] + (kind == "short")
+        by_members = meeting.per_key(np.add, member * is_in)
+        lists[f"{kind}_bucket"] = np.where(crowd > 0, by_signature, by_members)
+        lists[f"n_{kind}"] = meeting.per_key(np.add, is_in.astype(np.float32)) + crowd
+    matches = np.flatnonzero((lists["n_whole"] > 0) & (lists["n_whole"] + lists["n_short"] > 1))
+    return {name: values[matches] for name, values in (entries | lists).items() if name != "key"}
+
+
+def _allocate(slot: pa.RecordBatch) -> Columns:
+    """Each set's distinct buckets: those it is in, at no ``cost``, and those that it probes."""
+    entries = unpack(slot)
+    ids, owner = np.unique(entries["set_id"], return_inverse=True)
+    shortened, is_own = entries["shortened"], entries["segment"] != _GUEST
+    first_cost = np.where(is_own & ~shortened, entries["n_whole"] - 1, 0)
+    second_cost = is_own * np.where(shortened, entries["n_whole"], entries["n_short"])
+    spends = _spent_units(owner, entries["segment"], entries["spare_units"], first_cost, second_cost)
+
+    own_list = np.where(shortened, entries["short_bucket"], entries["whole_bucket"])
+    other_list = np.where(shortened, entries["whole_bucket"], entries["short_bucket"])
+    cost = np.stack([np.zeros_like(first_cost), first_cost * spends[0], second_cost * spends[1]])
+    wanted = (cost > 0) | [[True], [False], [False]]
+    bucket = np.stack([own_list, own_list, other_list])[wanted]
+    cost, row_owner = cost[wanted], np.broadcast_to(owner, wanted.shape)[wanted]
+
+    order = np.lexsort([bucket, 2 * row_owner + (cost > 0)])
+    kept = order[run_starts(bucket[order]) | run_starts((2 * row_owner + (cost > 0))[order])]
+    return {
+        "set_id": ids[row_owner[kept]],
+        "bucket": bucket[kept],
+        "cost": cost[kept],
+        "popularity": np.bincount(owner, first_cost)[row_owner[kept]],
+    }
+
+
+def _spent_units(
+    owner: np.ndarray, segment: np.ndarray, spare_units: np.ndarray, *costs: np.ndarray
+) -> np.ndarray:
+    """For each entry, whether its segment gets the first unit, and whether it gets the second.
+
+    Every set leaves out its dearest units. Those whose lists hold no other set are free, and have
+    no entries here. A second unit counts only together with the first, so is never priced below it.
     """
-    lookups = entries.repartition("set_id").selectExpr(
-        "set_id",
-        "segment",
-        """inline(IF(
-            shortened,
-            array(struct(2 AS unit, signature AS bucket, n_whole AS cost)),
-            array(struct(1 AS unit, signature AS bucket, n_whole - 1 AS cost),
-                  struct(2 AS unit, signature + 1 AS bucket, n_shortened AS cost))))""",
-    )
-    in_segment, in_set = Window.partitionBy("set_id", "segment"), Window.partitionBy("set_id")
-    first, second = (F.expr(f"sum(IF(unit = {n}, cost, 0))").over(in_segment) for n in (1, 2))
-    priced = lookups.withColumn("price", F.greatest(first, F.when(F.col("unit") == 2, second)))
-    dearest_first = in_set.orderBy(F.desc("price"), F.desc("unit"), "segment")
-    return (
-        priced.withColumn("dearness", F.dense_rank().over(dearest_first))
-        .withColumn("popularity", F.expr("sum(IF(unit = 1, cost, 0))").over(in_set))
-        .join(spare_units, "set_id")
-        .where("dearness > spare_units AND cost > 0")
-        .select("set_id", "bucket", "cost", "popularity")
-    )
+    segments = (owner << 32) + segment
+    _, first_entry, place = np.unique(segments, return_index=True, return_inverse=True)
+    prices = np.maximum.accumulate([np.bincount(place, cost) for cost in costs]).ravel()
+    unit_owner = np.tile(owner[first_entry], 2)
+    is_first = np.arange(len(prices)) < len(first_entry)
+    dearest_first = np.lexsort([is_first, -prices, unit_owner])
+    in_order = unit_owner[dearest_first]
+    dearer = np.empty(len(prices), np.int64)
+    dearer[dearest_first] = np.arange(len(prices)) - np.searchsorted(in_order, in_order)
+    return (dearer.reshape(2, -1) >= spare_units[first_entry])[:, place]

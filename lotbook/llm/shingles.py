@@ -10,10 +10,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from lotbook.llm.arrays import bounds_of, factorize, ranges, run_starts, scramble
-from lotbook.llm.words import WHITE_SPACE, split_words
+from lotbook.llm.words import WHITE_SPACE, Words, split_words
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,9 +35,8 @@ class ShingleSets:
 
 def hashed_shingles(texts: pa.Array, width: int) -> ShingleSets:
     """Shingles as unsigned 64-bit hashes, which mean the same in every shard."""
-    stream, starts, bounds, vocabulary = _windows(texts, width)
-    words = [b"", *vocabulary.cast(pa.binary()).to_pylist()]
-    stream = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[stream]
+    words = split_words(texts, WHITE_SPACE)
+    stream, starts, bounds = _windows(words, words.hashes(), width)
     hashes = stream[: len(stream) - width + 1].copy()
     for offset in range(1, width):
         hashes *= _ODD_MULTIPLIER
@@ -48,7 +46,9 @@ def hashed_shingles(texts: pa.Array, width: int) -> ShingleSets:
 
 def numbered_shingles(texts: pa.Array, width: int) -> ShingleSets:
     """Shingles numbered from 0 within these texts: equal numbers mean equal words, exactly."""
-    stream, starts, bounds, vocabulary = _windows(texts, width)
+    words = split_words(texts, WHITE_SPACE)
+    codes, vocabulary = factorize(words.tokens)
+    stream, starts, bounds = _windows(words, codes + 1, width)
     base = len(vocabulary) + 1
     numbers = stream[starts]
     for offset in range(1, width):
@@ -58,15 +58,13 @@ def numbered_shingles(texts: pa.Array, width: int) -> ShingleSets:
     return _distinct(factorize(numbers)[0], bounds)
 
 
-def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Word codes from 1 with zeros after each text, the shingles' starts and bounds, the words."""
-    words = split_words(texts, WHITE_SPACE)
-    codes, vocabulary = factorize(words.tokens)
+def _windows(words: Words, values: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The words' ``values`` with zeros after each text, and the shingles' starts and bounds."""
     padded = bounds_of(words.counts + width - 1)
-    stream = np.zeros(padded[-1] + width, np.int64)
-    stream[ranges(padded[:-1], words.counts)] = codes + 1
+    stream = np.zeros(padded[-1] + width, values.dtype)
+    stream[ranges(padded[:-1], words.counts)] = values
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    return stream, ranges(padded[:-1], counts), bounds_of(counts), vocabulary
+    return stream, ranges(padded[:-1], counts), bounds_of(counts)
 
 
 def _distinct(values: np.ndarray, bounds: np.ndarray) -> ShingleSets:

@@ -4,11 +4,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.operators.skew import salted_join
-from lotbook.runtime import max_group_rows, scratch_folder
+from lotbook.runtime import scratch_folder
 
 MAX_BROADCAST_ROWS = "spark.lotbook.llm.maxBroadcastRows"
 
@@ -21,6 +21,7 @@ class Staged:
 
     rows: DataFrame
     count: int
+    total: int = 0
 
     @property
     def is_small(self) -> bool:
@@ -32,20 +33,14 @@ class Staged:
         rows = self.rows.selectExpr(*columns) if columns else self.rows
         return F.broadcast(rows) if self.is_small else rows
 
-    def attach_to(
-        self,
-        facts: DataFrame,
-        keys: Sequence[str],
-        how: str = "inner",
-        busy: DataFrame | None = None,
-    ) -> DataFrame:
+    def attach_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts``, which may crowd on a few keys, to this table of narrow rows.
 
         A small table is broadcast. Otherwise both are shuffled, and busy keys are salted.
         """
         if self.is_small:
             return facts.join(self.side(), list(keys), how)
-        return salted_join(facts, self.rows, keys, how, busy)
+        return salted_join(facts, self.rows, keys, how)
 
 
 @contextmanager
@@ -59,23 +54,17 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def stage_table(rows: DataFrame, label: str) -> Staged:
+def stage_table(rows: DataFrame, label: str, measure: str = "0") -> Staged:
     """Compute ``rows`` once into a new Parquet table, which outlives any executor.
 
-    Generated ids are fixed from then on.
+    Generated ids are fixed from then on. ``measure`` is SQL whose ``total`` is taken on the way.
     """
-    spark = rows.sparkSession
+    spark, observation = rows.sparkSession, Observation()
     folder = scratch_folder(spark, label)
+    totals = F.count("*").alias("count"), F.expr(f"coalesce(sum({measure}), 0) AS total")
     with _releasing_shuffles(spark):
-        rows.write.parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    return Staged(stored, stored.count())
-
-
-def busy_by_count(counts: DataFrame, key: str, count: str) -> DataFrame:
-    """The ``busy`` keys for a join, from a table that already has the ``count`` of each."""
-    tasks = f"({count} - 1) DIV {max_group_rows(counts.sparkSession)} + 1 AS tasks"
-    return counts.selectExpr(key, tasks).where("tasks > 1")
+        rows.observe(observation, *totals).write.parquet(folder)
+    return Staged(spark.read.schema(rows.schema).parquet(folder), **observation.get)
 
 
 def only_ids(docs: DataFrame, ids: Staged) -> DataFrame:

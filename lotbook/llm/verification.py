@@ -5,8 +5,6 @@ has candidates in some home visits it once, however many they are, and is there
 hosts together through an inverted index. Only links that join components leave the task.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,15 +17,15 @@ from lotbook.llm.shingles import numbered_shingles
 from lotbook.llm.staging import Staged, stage_table
 
 
-def assign_homes(sets: DataFrame, home_bytes: int) -> Staged:
-    """Deal ``sets`` (set_id, n_bytes, lowest) into homes of about ``home_bytes``.
+def assign_homes(sets: Staged, home_bytes: int) -> Staged:
+    """Deal ``sets`` (set_id, n_bytes, lowest; their total is of bytes) into homes of that size.
 
     Sets with the same ``lowest`` shingle hash share a home, or as few homes as they can fill.
     Returns ``set_id``, ``n_bytes`` and ``home``.
     """
-    n_homes = math.ceil((sets.agg(F.sum("n_bytes")).first()[0] or 1) / home_bytes)
+    n_homes = sets.total // home_bytes + 1
     home = f"pmod(xxhash64(lowest, part), {n_homes}) AS home"
-    homes = _dealt(sets, _oversized(sets, "lowest", home_bytes), "lowest")
+    homes = _dealt(sets.rows, _oversized(sets, "lowest", home_bytes), "lowest")
     return stage_table(homes.selectExpr("set_id", "n_bytes", home), "homes")
 
 
@@ -40,10 +38,11 @@ def verify(
     ``n_bytes``; ``texts`` has ``set_id`` and ``text``. A home with more than ``home_bytes`` of
     visitors receives them in several parts, each with a copy of the hosts.
     """
-    visits = stage_table(visits, "visits").rows
-    crowded = _oversized(visits, "home", home_bytes)
+    planned = stage_table(visits, "visits", "n_bytes")
+    crowded = _oversized(planned, "home", home_bytes)
     columns = ("set_id", "component", "home")
-    visitors = _dealt(visits, crowded, "home").selectExpr(*columns, "part", "false AS is_host")
+    dealt = _dealt(planned.rows, crowded, "home")
+    visitors = dealt.selectExpr(*columns, "part", "false AS is_host")
     copies = hosts.join(crowded, "home", "left").selectExpr(
         *columns, "explode(sequence(0L, coalesce(n_parts, 1) - 1)) AS part", "true AS is_host"
     )
@@ -53,10 +52,10 @@ def verify(
     )
 
 
-def _oversized(sets: DataFrame, key: str, limit: int) -> DataFrame:
+def _oversized(sets: Staged, key: str, limit: int) -> DataFrame:
     """The keys whose sets exceed ``limit`` bytes together, and the ``n_parts`` they need."""
-    parts = sets.groupBy(key).agg(F.ceil(F.sum("n_bytes") / limit).alias("n_parts"))
-    return stage_table(parts.where("n_parts > 1"), "oversized").side()
+    parts = sets.rows.groupBy(key).agg(F.ceil(F.sum("n_bytes") / limit).alias("n_parts"))
+    return Staged(parts.where("n_parts > 1"), sets.total // limit).side()
 
 
 def _dealt(sets: DataFrame, oversized: DataFrame, key: str) -> DataFrame:

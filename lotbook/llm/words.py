@@ -5,8 +5,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from lotbook.llm.arrays import cut_bytes, utf8_bytes
+from lotbook.llm.arrays import cut_bytes, scramble, utf8_bytes
 
 # The two kinds of word separators. No character beyond ASCII ever separates words.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -14,6 +15,9 @@ NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 UNKNOWN = -1
 
+_LONG_WORD_BYTES = 48
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -31,6 +35,22 @@ class Words:
         """Each word's place in ``vocabulary``, or ``UNKNOWN``."""
         return pc.index_in(self.tokens, value_set=vocabulary).fill_null(UNKNOWN).to_numpy()
 
+    def hashes(self) -> np.ndarray:
+        """An unsigned 64-bit hash of each word. All words are read at once, eight bytes a time."""
+        data, bounds = utf8_bytes(self.tokens)
+        eight_at = np.ndarray(len(data) + 1, "<u8", data.tobytes() + bytes(8), strides=1)
+        lengths = np.diff(bounds)
+        hashes = scramble(lengths)
+        unread = np.flatnonzero(lengths <= _LONG_WORD_BYTES)
+        for offset in range(0, _LONG_WORD_BYTES, 8):
+            left = lengths[unread] - offset
+            piece = eight_at[bounds[unread] + offset] & _FIRST_BYTES[np.minimum(left, 8)]
+            hashes[unread] = scramble(hashes[unread] ^ piece)
+            unread = unread[left > 8]
+        for word in np.flatnonzero(lengths > _LONG_WORD_BYTES):
+            hashes[word] = xxhash.xxh3_64_intdigest(data[bounds[word] : bounds[word + 1]])
+        return hashes
+
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:
     """The longest runs of characters other than ``separators``, with A to Z in lower case."""

@@ -4,13 +4,11 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
 import pytest
 
 from lotbook.llm.components import connected_components
 from lotbook.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
 from lotbook.llm.pigeonhole import Similarity, find_candidates
-from lotbook.llm.staging import stage_table
 from tests.llm.corpus import (
     AS_IF_LARGE,
     ODD_TEXTS,
@@ -98,10 +96,9 @@ def test_the_pigeonhole_filter_loses_no_pair_and_keeps_few_others(spark):
     similarity = Similarity(5, Fraction(3, 4))
     texts = [text for text in edited_texts(3) if text]
     sets = [shingles(text, 5) for text in texts]
-    spare = similarity.spare_units(np.array([len(found) for found in sets])).tolist()
-    rows = table(spark, zip(range(len(texts)), texts, spare), "set_id long, text string, spare_units long")
-    candidates = find_candidates(stage_table(rows, "sets"), similarity)
-    met = candidates.probes.rows.join(candidates.postings.toDF("other", "bucket"), "bucket")
+    rows = spark.createDataFrame(list(enumerate(texts)), "set_id long, text string").coalesce(3)
+    candidates = find_candidates(rows, sum(map(len, sets)), similarity)
+    met = candidates.probes.join(candidates.postings.toDF("other", "bucket"), "bucket")
     pairs = met.selectExpr("least(set_id, other)", "greatest(set_id, other)").distinct().collect()
     assert set(similar_pairs(sets, Fraction(3, 4))) <= set(map(tuple, pairs))
     assert sum(sets[i].isdisjoint(sets[j]) for i, j in pairs) < len(texts) ** 2 / 100
