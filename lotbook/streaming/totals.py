@@ -75,7 +75,7 @@ def keep_rework_requests(
         return requests.select("first.*", "submissions", "conflicting")
 
     def changes(store: TableStore, batch: DataFrame) -> dict[str, Change]:
-        rows = sheets.dated(batch, REWORK, rules).selectExpr(
+        rows = sheets.dated(batch_rows(batch, REWORK.table), REWORK, rules).selectExpr(
             *request, "1L AS submissions", "false AS conflicting"
         )
         return {"rework_requests": merged(store, "rework_requests", rows, combine, "rework_date")}
@@ -93,7 +93,7 @@ def keep_monthly_file_sales(
         return rows.groupBy("month", "item").agg(*totals)
 
     def changes(store: TableStore, batch: DataFrame) -> dict[str, Change]:
-        loaded = load_new_files(store, batch, SALES_FILES)
+        loaded = load_new_files(store, batch_rows(batch, "sheet_files"), SALES_FILES)
         if loaded:
             per_file = (
                 loaded.pop("lines")
