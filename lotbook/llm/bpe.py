@@ -8,6 +8,7 @@ import base64
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -78,11 +79,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     split over several tokens, each of them covers it. Null and empty texts have no tokens, and the
     names of special tokens are ordinary text. Every row, repeated or not, gives one row.
     """
+    token_sizes = np.diff(utf8_bytes(vocabulary.token_bytes().fill_null(b""))[1])
 
     def encode_shards(shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer = Tokenizer.from_str(vocabulary.definition)
-        for shard in shards:
-            yield {"doc_id": shard["doc_id"], **_encode_texts(shard["text"], tokenizer)}
+        return map(_Encoder(vocabulary.definition, token_sizes).encode_shard, shards)
 
     schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
     return map_tasks(texts_of(docs), encode_shards, schema)
@@ -127,10 +127,11 @@ def _list_bounds(rows: pa.ListArray) -> np.ndarray:
     return bounds_of(rows.value_lengths().fill_null(0).to_numpy())
 
 
-def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut where ASCII white space follows a character that is not white space.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place from 0 to the end: does ASCII white space follow other than white space?
 
-    No match of the split pattern crosses such a place, so chunks can be encoded on their own.
+    No match of the split pattern crosses such a place, so the chunks between them have the same
+    tokens wherever they stand.
     """
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     cuts = np.zeros(len(data) + 1, bool)
@@ -143,38 +144,54 @@ def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     )
     in_space = np.isin(last_three, _WIDE_SPACES) | np.isin(last_three & 0xFFFF, _WIDE_SPACES)
     cuts[after_wide[in_space]] = False
-    cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
-
-
-def _encode_chunks(chunks: pa.StringArray, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """The rows id, start and end for the tokens of all ``chunks``, and the bounds of each chunk."""
-    tokens, counts = [np.empty((3, 0), np.int32)], [np.empty(0, np.int64)]
-    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-        some = chunks.slice(first, _CHUNKS_PER_CALL).to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        tokens.append(np.array([encoding.ids, *zip(*encoding.offsets)], np.int32))
-        counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-    return np.hstack(tokens), bounds_of(np.concatenate(counts))
-
-
-def _encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> Columns:
-    """Encode each distinct chunk of a shard once, and put the texts together from the chunks."""
-    data, text_bounds = utf8_bytes(texts)
-    chunk_bounds = _chunk_bounds(data, text_bounds)
-    codes, distinct = factorize(cut_bytes(data, chunk_bounds, pa.string()))
-    (ids, starts, ends), distinct_bounds = _encode_chunks(distinct, tokenizer)
-
-    counts = np.diff(distinct_bounds)[codes]
-    picked = ranges(distinct_bounds[codes], counts)
-    first_chunks = np.searchsorted(chunk_bounds, text_bounds)
-    bounds = bounds_of(counts)[first_chunks]
-
-    in_shard = bounds_of(pc.utf8_length(distinct).to_numpy()[codes])
-    in_text = in_shard[:-1] - np.repeat(in_shard[first_chunks[:-1]], np.diff(first_chunks))
-    shift = np.repeat(in_text.astype(np.int32), counts)
-    return {
-        "ids": lists(ids[picked], bounds),
-        "starts": lists(starts[picked] + shift, bounds),
-        "ends": lists(ends[picked] + shift, bounds),
-    }
+    return cuts
+
+
+class _Encoder:
+    """Encodes each distinct chunk of a shard once, and puts the texts together from the chunks."""
+
+    def __init__(self, definition: str, token_sizes: np.ndarray):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._token_sizes = token_sizes
+
+    def encode_shard(self, shard: pa.RecordBatch) -> Columns:
+        data, text_bounds = utf8_bytes(shard["text"])
+        cuts = _safe_cuts(data)
+        cuts[text_bounds] = True
+        chunk_bounds = np.flatnonzero(cuts)
+        codes, distinct = factorize(cut_bytes(data, chunk_bounds, pa.string()))
+        (ids, starts, ends), distinct_bounds = self._encode_chunks(distinct)
+
+        counts = np.diff(distinct_bounds)[codes]
+        picked = ranges(distinct_bounds[codes], counts)
+        first_chunks = np.searchsorted(chunk_bounds, text_bounds)
+        bounds = bounds_of(counts)[first_chunks]
+
+        in_shard = bounds_of(pc.utf8_length(distinct).to_numpy()[codes])
+        in_text = in_shard[:-1] - np.repeat(in_shard[first_chunks[:-1]], np.diff(first_chunks))
+        shift = np.repeat(in_text.astype(np.int32), counts)
+        return {
+            "doc_id": shard["doc_id"],
+            "ids": lists(ids[picked], bounds),
+            "starts": lists(starts[picked] + shift, bounds),
+            "ends": lists(ends[picked] + shift, bounds),
+        }
+
+    def _encode_chunks(self, chunks: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows id, start and end for the tokens of all ``chunks``, and each chunk's bounds.
+
+        Chunks that meet at a safe cut go to the library as one string, which spares it many calls.
+        """
+        data, bounds = utf8_bytes(chunks)
+        apart = ~_safe_cuts(data)[bounds]
+        apart[::_CHUNKS_PER_CALL] = True
+        runs = cut_bytes(data, bounds[apart], pa.string()).to_pylist()
+        encoded = (self._tokenizer.encode(run, add_special_tokens=False).ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+
+        byte_bounds = bounds_of(self._token_sizes[ids])
+        token_bounds = np.searchsorted(byte_bounds, bounds)
+        character = np.cumsum(data & 0xC0 != 0x80, dtype=np.int32)
+        origin = np.repeat(character[bounds[:-1]], np.diff(token_bounds))
+        starts, lasts = character[byte_bounds[:-1]], character[byte_bounds[1:] - 1]
+        return np.stack([ids, starts - origin, lasts + 1 - origin]), token_bounds

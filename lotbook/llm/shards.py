@@ -1,5 +1,7 @@
 """Running vectorised Python over documents, one shard (a small Arrow batch) at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -14,6 +16,10 @@ Columns = Mapping[str, Any]
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHARD_BYTES = 2 << 20
 
+# Options of glibc's allocator, and the sizes up to which it should hold on to freed memory.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+_ALLOCATOR_LIMITS = {_M_TRIM_THRESHOLD: 256 << 20, _M_MMAP_THRESHOLD: 32 << 20}
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
@@ -35,6 +41,16 @@ def limit_shard_bytes(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_BYTES, SHARD_BYTES)
 
 
+def _reuse_freed_memory() -> None:
+    """Let the arrays of the next shard take the memory of the last one's.
+
+    By default each large array goes back to the system, and is faulted in again page by page.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        for option, limit in _ALLOCATOR_LIMITS.items():
+            ctypes.CDLL(None).mallopt(option, limit)
+
+
 def map_tasks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -43,6 +59,7 @@ def map_tasks(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _reuse_freed_memory()
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
 
@@ -64,6 +81,7 @@ def map_groups(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
+        _reuse_freed_memory()
         shard = pa.concat_batches(group.to_batches())
         return pa.Table.from_pydict(dict(work(shard)), schema=arrow_schema)
 
