@@ -2,10 +2,11 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+import xxhash
+
 # Elements whose content is never shown as text, and is not markup either.
 _UNSHOWN = frozenset("iframe noscript script style template textarea title".split())
 # Elements that end one block of text and begin another. All others are inline.
@@ -14,8 +15,6 @@ _BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     section select summary svg table tbody td tfoot th thead tr ul""".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_DOCUMENT = frozenset("body head html".split())
 # Elements that group blocks, and those that their next sibling closes.
 _CONTAINERS = frozenset("article div main section td".split())
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
@@ -41,6 +40,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _UNSHOWN_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _UNSHOWN}
+# A class such as "has-sidebar" or "tag-cookies" describes an element without naming what it is.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _DIGITS = re.compile(r"\d+")
@@ -50,51 +51,34 @@ PAGE = 0
 
 
 class Place(NamedTuple):
-    """Where in a page an element lies.
+    """Where an element lies, in terms that mean the same on every page.
 
-    ``slot`` numbers its path of tags and classes, alike on all pages that share ``slots``.
-    ``container`` numbers the nearest grouping element within the page, or is ``PAGE``. ``chrome``
-    counts the enclosing elements that are declared as menus, adverts, comments and the like.
+    ``slot`` is a hash of its path of tags and classes. ``chrome`` counts the enclosing elements
+    that are declared as menus, adverts, comments and the like.
     """
 
     tag: str
+    classes: str
     slot: int
-    container: int
     landmark: int
     chrome: int
 
 
-@dataclass(frozen=True, slots=True)
-class Block:
-    """A run of text, with references decoded and white space reduced to single spaces."""
+class Block(NamedTuple):
+    """A run of text, with references decoded and white space reduced to single spaces.
+
+    Blocks of one ``group`` have the same classes and container, which is numbered within the page.
+    """
 
     text: str
     place: Place
+    group: tuple[int, str]
     is_links: bool
 
 
-def read_blocks(html: str, slots: dict[tuple, int]) -> list[Block]:
-    """The visible blocks of ``html`` in page order. New paths are added to ``slots``."""
-    reader, position = _Reader(slots), 0
-    html = html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
-    while markup := _MARKUP.search(html, position):
-        reader.text(html[position : markup.start()])
-        position, tag = markup.end(), (markup["tag"] or "").lower()
-        if markup["end"]:
-            reader.close(tag)
-        elif tag in _UNSHOWN:
-            if not markup["attributes"].endswith("/"):
-                position = _UNSHOWN_ENDS[tag].search(html, position).end()
-        elif tag:
-            reader.open(tag, markup["attributes"])
-    reader.text(html[position:])
-    reader.end_block()
-    return reader.blocks
-
-
 def _is_chrome(tag: str, attributes: dict[str, str], landmark: int) -> bool:
     """Whether the element is declared as no part of an article. An article's own header is one."""
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    names = _DESCRIPTION.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     return (
         tag in _CHROME_TAGS
@@ -106,45 +90,81 @@ def _is_chrome(tag: str, attributes: dict[str, str], landmark: int) -> bool:
     )
 
 
+def _child_place(parent: Place, tag: str, raw_attributes: str) -> Place:
+    found = _ATTRIBUTE.findall(raw_attributes)
+    attributes = {name.lower(): "".join(value) for name, *value in found}
+    classes, role = _DIGITS.sub("", attributes.get("class", "")), attributes.get("role")
+    landmark = parent.landmark
+    if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
+        landmark = IN_ARTICLE
+    elif "main" in (tag, role):
+        landmark = max(landmark, IN_MAIN)
+    slot = xxhash.xxh3_64_intdigest(f"{parent.slot}/{tag}.{classes}".encode())
+    chrome = parent.chrome + _is_chrome(tag, attributes, landmark)
+    return Place(tag, classes, slot, landmark, chrome)
+
+
+def read_blocks(html: str, known_places: dict[tuple, Place]) -> list[Block]:
+    """The visible blocks of ``html`` in page order. ``known_places`` is a cache for many pages."""
+    reader, position = _Reader(known_places), 0
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
+    while markup := _MARKUP.search(html, position):
+        if position < markup.start():
+            reader.text(html[position : markup.start()])
+        is_end, tag, attributes = markup.groups("")
+        position, tag = markup.end(), tag.lower()
+        if is_end:
+            reader.close(tag)
+        elif tag not in _UNSHOWN:
+            reader.open(tag, attributes)
+        elif not attributes.endswith("/"):
+            position = _UNSHOWN_ENDS[tag].search(html, position).end()
+    reader.text(html[position:])
+    reader.end_block()
+    return reader.blocks
+
+
 class _Reader:
     """Keeps the stack of open elements, and gathers the text between block boundaries."""
 
-    def __init__(self, slots: dict[tuple, int]):
+    def __init__(self, known_places: dict[tuple, Place]):
         self.blocks: list[Block] = []
-        self._slots = slots
-        self._stack = [Place("", 0, PAGE, OUTSIDE, 0)]
-        self._open_tags: Counter[str] = Counter()
+        self._known_places = known_places
+        self._stack = [Place("", "", 0, OUTSIDE, 0)]
+        self._containers = [PAGE]
         self._n_containers = 0
+        self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link = False
         self._link_chars = 0
 
     def text(self, raw: str) -> None:
-        if raw:
-            self._pieces.append(unescape(raw))
-            if self._in_link:
-                self._link_chars += len(self._pieces[-1].strip())
+        self._pieces.append(unescape(raw))
+        if self._in_link:
+            self._link_chars += len(self._pieces[-1].strip())
 
     def end_block(self) -> None:
+        if not self._pieces:
+            return
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._stack[-1], 2 * self._link_chars > len(text)))
+            place = self._stack[-1]
+            # A container with a class that holds text itself is grouped like a paragraph.
+            container = self._containers[-2 if place.classes and place.tag in _CONTAINERS else -1]
+            is_links = 2 * self._link_chars > len(text)
+            self.blocks.append(Block(text, place, (container, place.classes), is_links))
         self._pieces, self._link_chars = [], 0
 
-    def open(self, tag: str, raw_attributes: str) -> None:
-        if tag in _VOID or tag in _DOCUMENT:
-            self.text(" " if tag in ("br", "hr") else "")
-            return
-        attributes = {
-            name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(raw_attributes)
-        }
+    def open(self, tag: str, attributes: str) -> None:
         if tag == "a":
-            self._in_link = "href" in attributes
-        elif tag in _BLOCKS and not (tag == "svg" and raw_attributes.endswith("/")):
+            self._in_link = "href" in attributes.lower()
+        elif tag in ("br", "hr"):
+            self.text(" ")
+        elif tag in _BLOCKS and not (tag == "svg" and attributes.endswith("/")):
             self.end_block()
             if self._stack[-1].tag == "p" and tag not in ("button", "select", "svg"):
-                self.close("p")
+                self._pop()
             if self._stack[-1].tag == tag and tag in _SELF_ENDING:
-                self.close(tag)
+                self._pop()
             self._push(tag, attributes)
 
     def close(self, tag: str) -> None:
@@ -152,21 +172,22 @@ class _Reader:
             self._in_link = False
         elif tag in _BLOCKS:
             self.end_block()
-            remaining = self._open_tags[tag] - 1
-            while self._open_tags[tag] > max(remaining, 0):
-                self._open_tags[self._stack.pop().tag] -= 1
-
-    def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        parent, role = self._stack[-1], attributes.get("role")
-        classes = _DIGITS.sub("", attributes.get("class", ""))
-        slot = self._slots.setdefault((parent.slot, tag, classes), len(self._slots) + 1)
-        container, landmark = parent.container, parent.landmark
-        if tag in _CONTAINERS:
-            container = self._n_containers = self._n_containers + 1
-        if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
-            landmark = IN_ARTICLE
-        elif "main" in (tag, role):
-            landmark = max(landmark, IN_MAIN)
-        chrome = parent.chrome + _is_chrome(tag, attributes, landmark)
-        self._stack.append(Place(tag, slot, container, landmark, chrome))
+            remaining = max(self._open_tags[tag] - 1, 0)
+            while self._open_tags[tag] > remaining:
+                self._pop()
+
+    def _push(self, tag: str, attributes: str) -> None:
+        element = (self._stack[-1], tag, attributes)
+        if element not in self._known_places:
+            self._known_places[element] = _child_place(*element)
+        self._stack.append(self._known_places[element])
         self._open_tags[tag] += 1
+        if tag in _CONTAINERS:
+            self._n_containers += 1
+            self._containers.append(self._n_containers)
+
+    def _pop(self) -> None:
+        tag = self._stack.pop().tag
+        self._open_tags[tag] -= 1
+        if tag in _CONTAINERS:
+            self._containers.pop()

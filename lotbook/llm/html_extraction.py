@@ -7,17 +7,26 @@ unique, or a line that many articles quote, which is not; where the markup settl
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.llm.arrays import bounds_of, factorize, ranges, row_sums, run_starts
-from lotbook.llm.html_blocks import OUTSIDE, PAGE, Block, read_blocks
-from lotbook.llm.shards import Columns, map_groups, whole_text
+from lotbook.llm.arrays import (
+    bounds_of,
+    factorize,
+    ranges,
+    row_numbers,
+    row_sums,
+    rows_at,
+    run_starts,
+)
+from lotbook.llm.html_blocks import OUTSIDE, PAGE, Block, Place, read_blocks
+from lotbook.llm.shards import Columns, map_groups, map_shards, whole_text
 from lotbook.llm.staging import stage_table
 from lotbook.llm.suffix_array import STOP, SuffixArray
 from lotbook.llm.words import split_words
@@ -41,7 +50,8 @@ def extract_main_text(
     empty text. Pages whose URL is null or names no host are treated as one host.
 
     A host with more than ``shard_bytes`` of markup is dealt evenly into shards of that size, each
-    with a suffix array of its own, and a repeat is then counted within its shard.
+    with a suffix array of its own. Whole blocks are then also counted across all its shards, so
+    only a part of a block must recur within one shard to be found.
     """
     hosted = pages.select(
         F.col("page_id").cast("long"),
@@ -51,63 +61,111 @@ def extract_main_text(
     )
     n_shards = F.ceil(F.sum(F.octet_length("html") + _BYTES_PER_PAGE) / shard_bytes)
     large = hosted.groupBy("host").agg(n_shards.alias("n_shards")).where("n_shards > 1")
-    sharded = stage_table(large, "large-hosts").attach_to(hosted, ["host"], "left").selectExpr(
-        *hosted.columns, "pmod(xxhash64(page_id, url, html), coalesce(n_shards, 1)) AS shard"
+    large = stage_table(large, "large-hosts")
+    sharded = large.attach_to(hosted, ["host"], "left").selectExpr(
+        "*", "pmod(xxhash64(page_id, url, html), coalesce(n_shards, 1)) AS shard"
     )
+    rows = sharded.selectExpr("* EXCEPT (n_shards)", "bigint(NULL) AS repeated_block")
+    if large.count:
+        repeats = _repeated_blocks(sharded.where("n_shards > 1"), min_tokens, min_pages)
+        rows = rows.unionByName(repeats, allowMissingColumns=True)
     return map_groups(
-        sharded,
+        rows,
         ["host", "shard"],
         lambda shard: _extract(shard, min_tokens, min_pages),
         "page_id long, url string, text string, n_blocks long, n_repeated long",
     )
 
 
+def _repeated_blocks(sharded: DataFrame, min_tokens: int, min_pages: int) -> DataFrame:
+    """Per ``host`` and ``shard``, the digests of its blocks that recur anywhere on the host."""
+
+    def digests(shard: pa.RecordBatch) -> Columns:
+        site = _Site(shard["html"])
+        return {
+            "host": shard["host"].take(site.page_of_block),
+            "shard": shard["shard"].take(site.page_of_block),
+            "repeated_block": site.digests(min_tokens),
+            "edition": site.editions[site.page_of_block],
+        }
+
+    key = ["host", "repeated_block"]
+    schema = "host string, shard long, repeated_block long, edition long"
+    blocks = stage_table(map_shards(sharded, digests, schema), "blocks").rows
+    spread = blocks.groupBy(key).agg(F.count_distinct("edition").alias("n_pages"))
+    recurring = stage_table(spread.where(f"n_pages >= {min_pages}").select(key), "recurring")
+    found = recurring.attach_to(blocks.drop("edition"), key).distinct()
+    return stage_table(found, "repeated-blocks").rows
+
+
 def _extract(shard: pa.RecordBatch, min_tokens: int, min_pages: int) -> Columns:
-    slots: dict[tuple, int] = {}
-    pages = [_Page.of(read_blocks(html.as_py(), slots)) for html in shard["html"]]
-    bounds = bounds_of([len(page.blocks) for page in pages])
-    blocks = [block for page in pages for block in page.blocks]
-    slot = np.array([block.place.slot for block in blocks], np.int64)
-    edition, _ = factorize(pa.array([page.text_of(page.eligible) for page in pages]))
-
-    texts = pa.array([block.text for block in blocks], pa.string())
-    repeated = _repeated(texts, slot, np.repeat(edition, np.diff(bounds)), min_tokens, min_pages)
-    templated = (np.bincount(slot, repeated) >= _MOSTLY * np.bincount(slot))[slot]
+    pages = shard.filter(shard["repeated_block"].is_null())
+    site = _Site(pages["html"])
+    repeated = site.covered(min_tokens, min_pages)
+    if pages.num_rows < shard.num_rows:
+        repeated |= np.isin(site.digests(min_tokens), shard["repeated_block"].drop_null())
+    templated = (np.bincount(site.slot, repeated) >= _MOSTLY * np.bincount(site.slot))[site.slot]
     return {
-        "page_id": shard["page_id"],
-        "url": shard["url"],
+        "page_id": pages["page_id"],
+        "url": pages["url"],
         "text": [
             page.main_text(repeated[start:end], templated[start:end])
-            for page, start, end in zip(pages, bounds, bounds[1:])
+            for page, start, end in zip(site.pages, site.bounds, site.bounds[1:])
         ],
-        "n_blocks": np.diff(bounds),
-        "n_repeated": row_sums(repeated, bounds),
+        "n_blocks": np.diff(site.bounds),
+        "n_repeated": row_sums(repeated, site.bounds),
     }
 
 
-def _repeated(
-    texts: pa.Array, slot: np.ndarray, page: np.ndarray, min_tokens: int, min_pages: int
-) -> np.ndarray:
-    """Whether each block is mostly covered by long substrings that recur on enough pages.
+def _hashes(texts: Iterable[str]) -> np.ndarray:
+    hashes = (xxhash.xxh3_64_intdigest(text.encode().lower()) for text in texts)
+    return np.fromiter(hashes, np.uint64).view(np.int64)
 
-    A block's tokens are its words. A short block is filled up with a token for its slot, so that
-    it is long enough where it recurs whole in the same place.
-    """
-    words = split_words(texts, b" ")
-    codes, vocabulary = factorize(words.tokens)
-    lengths = np.maximum(words.counts, min_tokens)
-    bounds = bounds_of(lengths + 1)
-    tokens = np.repeat(slot + len(vocabulary), lengths + 1).astype(np.int32)
-    tokens[ranges(bounds[:-1], words.counts)] = codes
-    tokens[bounds[1:] - 1] = STOP
-
-    rank = SuffixArray.build(tokens, min_tokens).rank
-    n_pages = page.max(initial=0) + 1
-    sightings = np.sort(rank * n_pages + np.repeat(page, lengths + 1))
-    spread = np.bincount(sightings[run_starts(sightings)] // n_pages)
-    positions = np.arange(len(tokens))
-    reach = np.maximum.accumulate(np.where(spread[rank] >= min_pages, positions + min_tokens, 0))
-    return row_sums(reach > positions, bounds) >= _MOSTLY * lengths
+
+class _Site:
+    """Some pages, and all their blocks in a row. Pages with the same article share an edition."""
+
+    def __init__(self, markup: pa.StringArray):
+        known_places: dict[tuple, Place] = {}
+        self.pages = [_Page.of(read_blocks(html.as_py(), known_places)) for html in markup]
+        self.editions = _hashes(page.text_of(page.eligible) for page in self.pages)
+        self.blocks = [block for page in self.pages for block in page.blocks]
+        self.bounds = bounds_of([len(page.blocks) for page in self.pages])
+        self.page_of_block = row_numbers(self.bounds)
+        self.slot, _ = factorize(np.array([block.place.slot for block in self.blocks], np.uint64))
+
+    def digests(self, min_tokens: int) -> np.ndarray:
+        """A hash of each block's text, and of its slot if it is short."""
+        return _hashes(
+            text if text.count(" ") + 1 >= min_tokens else f"{place.slot}\n{text}"
+            for text, place, *_ in self.blocks
+        )
+
+    def covered(self, min_tokens: int, min_pages: int) -> np.ndarray:
+        """Whether each block is mostly covered by long substrings that recur on enough pages.
+
+        A block's tokens are its words. A short block is filled up with a token for its slot, so
+        that it is long enough where it recurs whole in the same place.
+        """
+        words = split_words(pa.array([block.text for block in self.blocks], pa.string()), b" ")
+        codes, vocabulary = factorize(words.tokens)
+        lengths = np.maximum(words.counts, min_tokens)
+        bounds = bounds_of(lengths + 1)
+        tokens = np.repeat((self.slot + len(vocabulary)).astype(np.int32), lengths + 1)
+        tokens[ranges(bounds[:-1], words.counts)] = codes
+        tokens[bounds[1:] - 1] = STOP
+
+        rank = SuffixArray.build(tokens, min_tokens).rank
+        recurs = np.flatnonzero((np.bincount(rank) >= min_pages)[rank])
+        edition = factorize(self.editions)[0][self.page_of_block[rows_at(bounds, recurs)]]
+        sightings = np.sort(rank[recurs] * len(self.pages) + edition)
+        n_pages = np.bincount(sightings[run_starts(sightings)] // len(self.pages))
+
+        is_covered = np.zeros(len(tokens), bool)
+        starts = recurs[n_pages[rank[recurs]] >= min_pages]
+        for offset in range(min_tokens):
+            is_covered[starts + offset] = True
+        return row_sums(is_covered, bounds) >= _MOSTLY * lengths
 
 
 @dataclass(frozen=True)
@@ -135,27 +193,28 @@ class _Page:
     def main_text(self, repeated: np.ndarray, templated: np.ndarray) -> str:
         """The eligible blocks without the boilerplate among them.
 
-        The element that holds most of the unique text is the article's body and stays whole.
+        The group that holds most of the unique text is the article's body and stays whole.
         Elsewhere a block goes if it is repeated, lies in a slot whose blocks mostly are, or is a
         list of links. Inside a declared article it takes the first two together, and the title
         always stays.
         """
-        unique: Counter[int] = Counter()
-        whole: Counter[int] = Counter()
+        unique: Counter[tuple] = Counter()
+        whole: Counter[tuple] = Counter()
         for number in self.eligible:
             block = self.blocks[number]
-            whole[block.place.container] += len(block.text) * (not block.is_links)
+            whole[block.group] += len(block.text) * (not block.is_links)
             if not (repeated[number] or block.is_links):
-                unique[block.place.container] += len(block.text)
-        body = max(whole, key=lambda container: (unique[container], whole[container]), default=PAGE)
+                unique[block.group] += len(block.text)
+        body = max(whole, key=lambda group: (unique[group], whole[group]), default=None)
 
         def stays(number: int) -> bool:
             block = self.blocks[number]
             if block.place.landmark != OUTSIDE:
                 is_template = repeated[number] and templated[number] and block.place.tag != "h1"
-                return block.place.container == body or not is_template
-            if block.place.container != body:
+                return block.group == body or not is_template
+            if block.group != body:
                 return not (repeated[number] or templated[number] or block.is_links)
-            return (body != PAGE and unique[body] > 0) or not (repeated[number] or block.is_links)
+            is_set_apart = body != (PAGE, "") and unique[body] > 0
+            return is_set_apart or not (repeated[number] or block.is_links)
 
         return self.text_of([number for number in self.eligible if stays(number)])

@@ -14,7 +14,8 @@ QUOTED = "A line that quite a few of the articles on this host have in common."
 
 def extract(spark, pages, **options):
     rows = [(n, f"https://news.example.org/{n}", html) for n, html in enumerate(pages)]
-    return [row.text for row in sorted(extract_main_text(table(spark, rows, PAGES), **options).collect())]
+    found = extract_main_text(table(spark, rows, PAGES), **options).collect()
+    return [row.text for row in sorted(found)]
 
 
 def articles(count):
@@ -61,6 +62,22 @@ def test_a_flat_page_keeps_its_unique_runs(spark):
     assert extract(spark, pages) == [story for (story,) in stories]
 
 
+def test_a_block_on_just_two_pages_is_found_however_the_host_is_sharded(spark):
+    stories = [article[0] for article in articles(40)]
+    shared = [[f"Offer {n // 2}", f"{n // 2} " * 9] for n in range(40)]
+    pages = [paragraphs([story, *others]) for story, others in zip(stories, shared)]
+    assert extract(spark, pages, shard_bytes=1000) == stories
+
+
+def test_paragraphs_of_one_class_are_the_body_even_without_a_container(spark):
+    pages = [
+        "<div class='wrap has-sidebar'><div class=x>Welcome</div>"
+        + "".join(f"<div class=y>{paragraph}</div>" for paragraph in article)
+        for article in articles(9)
+    ]
+    assert extract(spark, pages) == list(map(" ".join, articles(9)))
+
+
 def test_a_declared_article_loses_its_template_but_not_its_quotations(spark):
     rng = random.Random(9)
     pages = [
@@ -69,7 +86,8 @@ def test_a_declared_article_loses_its_template_but_not_its_quotations(spark):
         <div class=z>Send this to a friend</div><div class="AdSlot">{prose(rng, 9)}</div>
         <form>{prose(rng, 4)}</form><p hidden>{prose(rng, 4)}</p></article>
         <section id=comments><article>{prose(rng, 90)}</article></section></main>
-        <aside>{prose(rng, 20)}</aside><div>{prose(rng, 20)}</div><footer>{prose(rng, 4)}</footer>"""
+        <aside>{prose(rng, 20)}</aside><div>{prose(rng, 20)}</div>
+        <footer>{prose(rng, 4)}</footer>"""
         for article in articles(12)
     ]
     assert extract(spark, pages) == [" ".join(["News", *article]) for article in articles(12)]
