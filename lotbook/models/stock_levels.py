@@ -56,7 +56,7 @@ def _period_statistics(
 
 
 def _enough_for(periods: str, service_level: float) -> str:
-    """SQL for the whole units that cover the demand of ``periods``, ``service_level`` of the time."""
+    """SQL for the whole units that last for ``periods``, ``service_level`` of the time."""
     safety = f"{NormalDist().inv_cdf(service_level)!r}D * sqrt(variance * {periods})"
     return f"greatest(ceil(round(mean * {periods} + {safety}, 6)), 0)"
 

@@ -207,7 +207,8 @@ def _from_frontiers(grid: DataFrame, returns: DataFrame) -> DataFrame:
         "IF(drawn_step < frontier, qty, 0) AS arrived",
         "IF(drawn_step < frontier, 0, qty) AS returned",
     )
-    sums = (f"CAST(nvl(sum({name}), 0) AS DECIMAL(30, 0)) AS {name}" for name in ("arrived", "returned"))
+    supplies = ("arrived", "returned")
+    sums = (f"CAST(coalesce(sum({name}), 0) AS DECIMAL(30, 0)) AS {name}" for name in supplies)
     facts = (f"max({fact}) AS {fact}" for fact in _STEP_FACTS)
     return cells.unionByName(coming, True).groupBy(*_CELL).agg(*exprs(*sums, *facts))
 

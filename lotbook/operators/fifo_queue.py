@@ -71,7 +71,7 @@ def _overlaps(events: DataFrame) -> DataFrame:
     pieces = """array(
         struct(draw.columns AS columns, lot.id AS lot_id, lot.cost AS cost,
             start - draw.start AS qty_before,
-            IF(own.stop = start, 0, IF(draw IS NULL, 0, least(lot.stop, draw.stop) - start)) AS qty),
+            IF(own.stop = start OR draw IS NULL, 0, least(lot.stop, draw.stop) - start) AS qty),
         struct(own.columns AS columns, NULL AS lot_id, NULL AS cost,
             own.stop - start AS qty_before, start + own.qty - own.stop AS qty))"""
     return met.selectExpr(f"inline({pieces})").where("qty > 0").select("columns.*", *FILL_COLUMNS)

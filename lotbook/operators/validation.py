@@ -92,7 +92,7 @@ def quarantine(
 
 
 def rejected_records(rejects: DataFrame) -> DataFrame:
-    """The ``Sources.rejects`` in the form of the ``quarantine``. They have no row id and no step."""
+    """The ``Sources.rejects`` in the form of the ``quarantine``, without row id and step."""
     return rejects.selectExpr(
         "sheet AS source",
         "bigint(NULL) AS row_id",

@@ -105,7 +105,7 @@ def restated_items(before: TableStore, after: TableStore) -> DataFrame:
     """Per costed table, the items whose row count, quantity or value differs between two books."""
     tables = ("production_ledger", "production_lots", "event_sales_ledger", "current_inventory")
     sides = (
-        books[table].selectExpr(f"'{table}' AS table_name", "item", "qty", "cost", f"'{age}' AS age")
+        books[table].selectExpr(f"'{table}' table_name", f"'{age}' age", "item", "qty", "cost")
         for age, books in (("old", before), ("new", after))
         for table in tables
     )
@@ -125,7 +125,7 @@ def restated_items(before: TableStore, after: TableStore) -> DataFrame:
 
 
 def stock_after_runs(books: TableStore, run_ids: Iterable[int]) -> DataFrame:
-    """The stock per lot after each of ``run_ids``, from the stored history. Run 0 is the opening."""
+    """The stock per lot after each of ``run_ids``, 0 being the opening, from the history alone."""
     return stock.snapshots_after(books["inventory_history"], run_ids)
 
 

@@ -123,10 +123,11 @@ class ContinuedLedgers(Ledgers):
     def _in_play(self, table: str) -> str:
         """SQL for the partitions in which a changing table can have a row that is touched.
 
-        A closed row changes only if a movement is undone, or if a teardown refills an emptied lot.
+        A closed row changes only if a movement is undone, if a teardown refills an emptied lot, or
+        if its item is edited.
         """
         _, n_returns = self._carried_returns
-        if n_returns and table != "production_lots":
+        if (n_returns or self._changed_items is not None) and table != "production_lots":
             return "true"
         if table == "inventory_history":
             return layout.in_force_from(self._earlier.last_run_id)
@@ -172,7 +173,7 @@ class ContinuedLedgers(Ledgers):
 
     @once
     def _carried_returns(self) -> tuple[DataFrame, int]:
-        """What carried batches give back when torn down, by the stored ledger; and how many rows."""
+        """What torn-down carried batches give back, by the stored ledger; and in how many rows."""
         fates, ledger, lots = in_parallel(
             self.spark,
             lambda: self.fates,

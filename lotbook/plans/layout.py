@@ -2,7 +2,7 @@
 
 A ledger that only grows has a partition per month. A table whose rows change has two: the rows that
 are still open, such as lots with stock left, and the closed ones. A posting rewrites the open
-partitions that it touches and adds to the closed ones, so what it writes does not grow with history.
+partitions that it touches and adds to the closed ones, so its writes do not grow with history.
 """
 
 from pyspark.sql import DataFrame

@@ -18,6 +18,7 @@ from lotbook.plans.books import POSTED_TABLES, EarlierBooks, open_books, stored_
 from lotbook.plans.continuation import ContinuedLedgers
 from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.source_files import TrackedSources
+from lotbook.plans.year_end import reclassified_carried_items
 from lotbook.rules import Rules
 from lotbook.runtime import in_parallel, once, stage, stage_measured
 from lotbook.sources.csv_export import export_books
@@ -28,7 +29,7 @@ logger = logging.getLogger(__name__)
 
 
 class PostingRefusedError(RuntimeError):
-    """A strict posting found problems. ``problems`` maps each kind to the rows that have it."""
+    """A posting found problems. ``problems`` maps each kind to the rows that have it."""
 
     def __init__(self, problems: dict[str, DataFrame]):
         found = ", ".join(f"{rows.count()} {kind}" for kind, rows in problems.items())
@@ -82,8 +83,9 @@ class Posting:
 
     def check(self) -> None:
         """Refuse books that would hold any problem of the strict kind, posted earlier or now."""
+        books = self._books
         quarantine, shortages = (
-            self._books.preview(table, self._change(table)) if self.is_needed else self._books[table]
+            books.preview(table, self._change(table)) if self.is_needed else books[table]
             for table in ("quarantine", "stock_shortages")
         )
         require_none(
@@ -181,6 +183,9 @@ class Posting:
 
     @once
     def _continued(self) -> ContinuedLedgers:
+        if self._changed_items is not None and "carried_ids" in self._books.notes:
+            items = self._target.items.rows
+            require_none(reclassified_carried_items=reclassified_carried_items(self._books, items))
         return ContinuedLedgers(self._target, self._earlier, self._changed_items)
 
     @once
@@ -203,7 +208,8 @@ class Posting:
             case "posted_steps":
                 return self._target.steps
             case "quarantine":
-                rows, rejects = self._failing_rows(self._target.sources), self._target.sources.rejects
+                sources = self._target.sources
+                rows, rejects = self._failing_rows(sources), sources.rejects
                 return rows if rejects is None else rows.union(validation.rejected_records(rejects))
             case "inventory_history":
                 return self._history
@@ -240,7 +246,8 @@ class Posting:
 
 def _post(sources: Sources, books: TableStore, rules: Rules | None, strict: bool) -> TableStore:
     if isinstance(sources, ParquetSources):
-        sources = TrackedSources(sources, books["source_files"] if "source_files" in books else None)
+        known_files = books["source_files"] if "source_files" in books else None
+        sources = TrackedSources(sources, known_files)
     return Posting(Ledgers(sources, rules or stored_rules(books)), books).run(strict)
 
 
@@ -266,7 +273,7 @@ def post_books(
 def refresh_dashboard(
     sources: Sources, books_path: str, export_path: str, strict: bool = False
 ) -> TableStore:
-    """Post what is new, then renew the nine CSV tables under ``export_path`` from that one state."""
+    """Post what is new, then renew the nine CSV tables under ``export_path`` from that state."""
     books = post_books(sources, books_path, strict=strict)
     export_books(sources.spark, books, export_path)
     return books

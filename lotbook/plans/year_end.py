@@ -3,10 +3,12 @@
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.activities import SALES, Step
 from lotbook.functions.amounts import amount
+from lotbook.functions.sql import literal
 from lotbook.operators import stock
 from lotbook.plans.books import POSTED_TABLES, EarlierBooks, require_posted, stored_rules
 from lotbook.plans.layout import whole_table
@@ -62,3 +64,17 @@ def carry_forward_books(books: TableStore, closing_date: date, target_path: str)
         recipes=books.notes["recipes"],
         carried_ids=carried_ids,
     )
+
+
+def reclassified_carried_items(books: TableStore, items: DataFrame) -> DataFrame:
+    """The items with carried lots or batches to which ``items`` gives another kind of stock.
+
+    Their opening balances would have been different. Only the old books can tell how, so such a
+    change must be posted there and carried forward again.
+    """
+    opening = literal(stored_rules(books).opening_date)
+    lots = books["purchase_ledger"].where(f"purchase_date <= {opening}").select("item")
+    batches = books["production_lots"].where(f"made_date <= {opening}").select("item")
+    posted = books["item_dimension"].selectExpr("item", "stock_kind AS posted_kind")
+    changed = posted.join(items, "item", "full").where("NOT posted_kind <=> stock_kind")
+    return changed.join(lots.union(batches), "item", "left_semi")

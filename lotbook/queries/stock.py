@@ -122,7 +122,8 @@ def reorder_from_exports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """From CSV exports to a plan: load the sheets, post them, and tell what to make and buy."""
-    folder, exports = output_folder(spark, out_dir), Sources.parquet(spark, data_dir)["sheet_exports"]
+    folder = output_folder(spark, out_dir)
+    exports = Sources.parquet(spark, data_dir)["sheet_exports"]
     sources = ingested_sources(ingest_exports(exports, f"{folder}/sheets"))
     ledgers = PostedLedgers(build_books(sources, f"{folder}/books"), sources)
     queue = stage(_production_queue(ledgers))
@@ -133,7 +134,8 @@ def buildable_units(spark: SparkSession, data_dir: str, books_dir: str | None =
     """How many units of each product the components on hand would make."""
     ledgers = open_ledgers(spark, data_dir, books_dir)
     on_hand = _item_stock(ledgers)
-    return replenishment.buildable_units(ledgers.items.rows, ledgers.recipes, on_hand, ledgers.rules)
+    items, recipes = ledgers.gather("items", "recipes")
+    return replenishment.buildable_units(items.rows, recipes, on_hand, ledgers.rules)
 
 
 def count_less_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,7 +129,8 @@ def reorder_plan(
     values = item_stock.selectExpr("item", "false AS is_total", "value")
     key = ["item", "is_total"]
     plan = queue.join(orders, key).join(values, key, "left")
-    return plan.select(*key, "qty", "value", "stock_level", "shortfall", "queued", "need", "to_order")
+    figures = ("qty", "value", "stock_level", "shortfall", "queued", "need", "to_order")
+    return plan.select(*key, *figures)
 
 
 def buildable_units(

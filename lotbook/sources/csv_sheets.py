@@ -71,7 +71,7 @@ def csv_sources(spark: SparkSession, folder: str) -> Sources:
 
 
 def as_parquet_folder(spark: SparkSession, folder: str) -> str:
-    """Type the CSV sheets that ``folder`` has into a scratch folder of Parquet tables; return it."""
+    """Type the CSV sheets of ``folder`` into a scratch folder of Parquet tables, and name it."""
     sources, target = CsvSources(spark, folder), scratch_folder(spark, "sheets")
     present = names_in(spark, folder, "")
 
@@ -177,7 +177,7 @@ def _rejected(judged: DataFrame) -> DataFrame:
 
 
 def _typed(judged: DataFrame, table: str) -> DataFrame:
-    """The loaded records of one sheet as its table. The other columns of a wide one become cells."""
+    """The loaded records of one sheet as its table; a wide one's other columns become cells."""
     key, *fields = SOURCE_FIELDS[table]
     columns = [f"{_value(field)} AS {field.name}" for field in fields if field.header]
     if table in WIDE_SHEETS:

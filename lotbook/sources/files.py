@@ -13,10 +13,11 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The sorted names in ``folder`` that start with ``prefix``; none if there is no such folder."""
+    """The sorted names in ``folder`` that start with ``prefix``; none if it does not exist."""
     files, location = locate(spark, folder)
     listed = files.listStatus(location) if files.exists(location) else []
-    return sorted(n for n in (entry.getPath().getName() for entry in listed) if n.startswith(prefix))
+    names = (entry.getPath().getName() for entry in listed)
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
@@ -37,7 +38,8 @@ def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
     options = spark.sparkContext._gateway.new_array(package.Options.Rename, 1)
     options[0] = package.Options.Rename.OVERWRITE
     source, target = (files.makeQualified(place) for place in (package.Path(draft), target))
-    package.FileContext.getFileContext(files.getUri(), files.getConf()).rename(source, target, options)
+    context = package.FileContext.getFileContext(files.getUri(), files.getConf())
+    context.rename(source, target, options)
 
 
 def without_wildcards(path: str) -> str:

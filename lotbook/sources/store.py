@@ -182,7 +182,7 @@ class TableStore:
             if rows.schema.simpleString() != stored:
                 raise ValueError(f"rows added to {table} must be {stored}")
             partition_by, rewritten = entry["partition_by"], self._to_rewrite(table, change)
-            folders = {key: names for key, names in entry["folders"].items() if key not in rewritten}
+            folders = {key: kept for key, kept in entry["folders"].items() if key not in rewritten}
 
         placed = rows.withColumn(PARTITION, F.expr(partition_by or "'all'"))
         if rewritten:

@@ -1,6 +1,10 @@
 """Malformed CSV, all of it made up here, must be accounted for and never posted in part."""
 
+import csv
+import io
 import json
+import re
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -9,12 +13,14 @@ import pytest
 from lotbook import PostingRefusedError, build_books, csv_sources, ingest_exports
 from lotbook.queries import sheets, stock
 from lotbook.sources.csv_records import split_path
-from lotbook.sources.schemas import SHEETS
+from lotbook.sources.schemas import SHEETS, SOURCE_FIELDS, WIDE_SHEETS
 from lotbook.sources.store import TableStore
 from tests.example import example_tables
+from tests.plain_text import to_date, to_number
 from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
+    read_tables,
     settings,
     source_frame,
     tuples,
@@ -26,13 +32,14 @@ COUNTS = "Timestamp,Date of Inventory,Inventory Activity,BOARD,SLEEVE\n"
 
 
 def exports(*files):
-    return [{"file_id": n, "sheet": sheet, "content": text} for n, (sheet, text) in enumerate(files)]
+    return [dict(file_id=n, sheet=sheet, content=text) for n, (sheet, text) in enumerate(files)]
 
 
 def test_long_short_and_broken_records_are_quarantined_and_move_no_stock(spark, tmp_path):
     tables = example_tables()
     lots = tables["purchase_log"]
-    write_sheets(tmp_path, tables | {"purchase_log": [*lots, lots[0], lots[1] | {"purchase_id": ""}]})
+    without_own_id = [lots[0], lots[1] | {"purchase_id": ""}]
+    write_sheets(tmp_path, tables | {"purchase_log": lots + without_own_id})
     records = [",1/6/2025,,5,4", ",1/7/2025,a,b,1,1", ",1/8/2025,", ',1/9/2025,"open,2,2', ",,,3,3"]
     (tmp_path / "count_sheet.csv").write_text(COUNTS + "\n".join(records))
     sources, path = csv_sources(spark, str(tmp_path)), str(tmp_path / "books")
@@ -40,7 +47,8 @@ def test_long_short_and_broken_records_are_quarantined_and_move_no_stock(spark,
     books = build_books(sources, path)
     assert tuples(books["count_lines"], "item", "qty") == [("BOARD", 5), ("SLEEVE", 4)]
     assert books["purchase_ledger"].count() == len(lots)
-    rejected = tuples(books["quarantine"].where("row_id IS NULL"), "source", "problem", "raw_values")
+    rejects = books["quarantine"].where("row_id IS NULL")
+    rejected = tuples(rejects, "source", "problem", "raw_values")
     assert [(problem, json.loads(raw)["text"]) for _, problem, raw in rejected[:4]] == [
         ("broken_quoting", records[4]),
         ("broken_quoting", records[3]),
@@ -63,7 +71,8 @@ def test_one_file_is_split_over_tasks_even_inside_quoted_fields(spark, tmp_path)
 
 
 def test_every_exported_record_is_loaded_or_rejected_once(spark, tmp_path):
-    counts = '\N{BYTE ORDER MARK}Date of Inventory,tape,,tape,Tape\r\n1/2/2025,1,9,"2.5",x\r\n\r\n,,,,'
+    counts = "\N{BYTE ORDER MARK}Date of Inventory,tape,,tape,Tape\r\n"
+    counts += '1/2/2025,1,9,"2.5",x\r\n\r\n,,,,'
     lots = "Quantity Bought,Purchase_ID\n4,700.0\n5, 700\n6,.0\n7\n8,9,10\n,-3"
     files = exports(
         ("count_sheet", counts),
@@ -100,9 +109,57 @@ def test_every_exported_record_is_loaded_or_rejected_once(spark, tmp_path):
     assert ingest_exports(source_frame(spark, "sheet_exports", files), out) == store
 
 
+def record_figures(sheet, header, record):
+    """The date and the quantity of one loaded record."""
+    known = {field.header for field in SOURCE_FIELDS[sheet]}
+    typed = {name: record[header.index(name)] for name in known if name in header}
+    day = next((to_date(typed[name]) for name in typed if name.startswith("Date of")), None)
+    if sheet in WIDE_SHEETS:
+        cells = (text for name, text in zip(header, record) if name and name not in known)
+        return day, sum(to_number(text) or 0 for text in cells)
+    quantities = (typed[name] for name in typed if name.startswith(("Qty", "Quantity")))
+    qty = next(map(to_number, quantities), None)
+    return day, None if sheet == "rework_log" and qty and qty % 1 else qty
+
+
+def read_one_by_one(files):
+    sent, purchase_ids, loaded = set(), set(), Counter()
+    for file_id, sheet, content in sorted((f["file_id"], f["sheet"], f["content"]) for f in files):
+        body = content.removeprefix("\N{BYTE ORDER MARK}")
+        refusals = {
+            "unknown_sheet": sheet not in SHEETS,
+            "repeated_file": (sheet, content) in sent,
+            "broken_quoting": '"' in re.sub(r'(?<![^,\n])"(?:[^"]|"")*+"(?=,|\r?\n|\Z)', "", body),
+        }
+        sent.add((sheet, content))
+        if any(refusals.values()):
+            yield file_id, 0, sheet, next(filter(refusals.get, refusals)), None, None, None
+            continue
+        header, *records = list(filter(None, csv.reader(io.StringIO(body, newline="")))) or [[]]
+        for number, record in enumerate(records, 1):
+            outcome, row_id = "loaded", loaded[sheet] + 1
+            if len(record) != len(header):
+                outcome = "too_short" if len(record) < len(header) else "too_long"
+            elif sheet == "purchase_log":
+                typed = record[header.index("Purchase_ID")] if "Purchase_ID" in header else ""
+                digits = re.fullmatch(r"([+-]?[0-9]+)(\.0*)?", typed.strip(" \t\r\n"))
+                row_id = int(digits[1]) if digits and -(2**63) <= int(digits[1]) < 2**63 else None
+                if row_id is None or row_id in purchase_ids:
+                    outcome = "bad_id" if row_id is None else "repeated_id"
+                purchase_ids.add(row_id)
+            loaded[sheet] += outcome == "loaded"
+            facts = (row_id, *record_figures(sheet, header, record)) if outcome == "loaded" else ()
+            yield file_id, number, sheet, outcome, *(facts or [None] * 3)
+
+
+def test_the_sample_exports_load_as_when_read_one_by_one(spark, sample_dir):
+    expected = list(read_one_by_one(read_tables(sample_dir)["sheet_exports"]))
+    assert tuples(sheets.ingest_sheet_exports(spark, sample_dir)) == expected
+
+
 def test_exports_give_the_same_plan_as_the_tables_they_were_made_from(spark, tmp_path):
     write_sheets(tmp_path, example_tables())
-    files = exports(*((sheet, (tmp_path / f"{sheet}.csv").read_bytes().decode()) for sheet in SHEETS))
+    files = exports(*((name, (tmp_path / f"{name}.csv").read_bytes().decode()) for name in SHEETS))
     files += [{"file_id": 99, "sheet": "count_sheet", "content": COUNTS + ",1/6/2025,"}]
     folder = write_tables(tmp_path, example_tables() | {"sheet_exports": files})
     plan = stock.reorder_from_exports(spark, folder)

@@ -68,12 +68,12 @@ def test_random_histories_match_brute_force(spark, split):
 def test_items_with_rising_ids_and_no_returns_need_no_scan(spark):
     receipts, draws = random_history(9)
     by_step = sorted(receipts, key=lambda receipt: receipt[1])
-    receipts = [(item, step, n, qty, n or None) for n, (item, step, _, qty, _) in enumerate(by_step)]
+    receipts = [(*lot[:2], n, lot[3], n or None) for n, lot in enumerate(by_step)]
     draws = [(*draw[:4], None) for draw in draws]
     rows = [(*receipt, None, None) for receipt in receipts] + [(*draw, None, 0) for draw in draws]
     rows += [("late", 1, 7, 1, 1, None, None), ("late", 2, 6, 1, 1, None, None)]
     rows += [("lent", 1, 1, 1, None, 2, 0)]
-    schema = "item string, step int, seq long, qty long, cost long, return_step int, qty_before long"
+    schema = RECEIPTS.replace("lot_id", "seq") + ", return_step int, qty_before long"
     fills, others = allocate_queues(frame(spark, schema, rows))
     found = tuples(fills, "item", "seq", "qty_before", "lot_id", "qty", "cost")
     assert found == brute_force(receipts, draws)

@@ -1,4 +1,4 @@
-"""What a posting reads and writes must follow the change, and books must keep what they were told."""
+"""What a posting reads and writes must follow the change, and books must keep their rules."""
 
 import os
 import re
@@ -10,6 +10,7 @@ import pytest
 import lotbook
 from lotbook import Rules, Sources
 from lotbook.activities import ACTIVITIES, SALES, Step
+from lotbook.operators.stock import STOCK_KEY
 from lotbook.plans import layout
 from lotbook.plans.audit import audit_books
 from lotbook.queries import analysis, stock
@@ -131,7 +132,7 @@ def test_carried_books_end_where_unbroken_ones_do(spark, tmp_path, tables, closi
     old_path.rename(tmp_path / "archived")
 
     new, whole = lotbook.post_books(sources_of(spark, tables), new_path), Bookkeeper(tables).books
-    on_hand = new["current_inventory"].where("qty != 0").drop("entered_at", "stock_date", "activity")
+    on_hand = new["current_inventory"].where("qty != 0").select(*STOCK_KEY, "qty", "cost")
     assert_same_rows(on_hand, [row for row in whole["current_inventory"] if row["qty"]])
     sales = [row for row in whole["event_sales_ledger"] if row["sales_date"] > closing]
     assert_same_rows(new["event_sales_ledger"], sales)
@@ -139,3 +140,20 @@ def test_carried_books_end_where_unbroken_ones_do(spark, tmp_path, tables, closi
     assert audit_books(new).where("failures > 0").isEmpty()
     with pytest.raises(ValueError, match="carried forward"):
         lotbook.post_books(sources_of(spark, tables), new_path, Rules())
+
+
+def test_carried_books_take_new_recipes_and_names_but_no_other_kind_of_stock(spark, tmp_path):
+    tables, path = example_tables(), str(tmp_path / "new")
+    old = lotbook.build_books(sources_of(spark, tables), str(tmp_path / "old"))
+    lotbook.carry_forward_books(old, date(2025, 1, 2), path)
+    lotbook.post_books(sources_of(spark, tables), path)
+
+    tables["bill_of_materials"].pop()
+    tables["item_master"][8]["subcategory"] = "Mounts"
+    stock_rows = lotbook.post_books(sources_of(spark, tables), path)["current_inventory"]
+    described = stock_rows.select(*STOCK_KEY, "subcategory", "qty", "cost")
+    assert_same_rows(described, Bookkeeper(tables).books["current_inventory"])
+
+    tables["item_master"][8]["input_product"] = False
+    with pytest.raises(lotbook.PostingRefusedError, match="1 reclassified carried items"):
+        lotbook.post_books(sources_of(spark, tables), path)
