@@ -11,7 +11,7 @@ from lotbook.llm.decontamination import drop_contaminated
 from lotbook.llm.exact_dedup import drop_copies
 from lotbook.llm.jaccard_join import drop_near_duplicates
 from lotbook.llm.language import drop_unidentified, fit_languages
-from lotbook.llm.queries import default_vocabulary, held_out, tokens_with_digests
+from lotbook.llm.queries import default_vocabulary, tokens_with_digests
 from lotbook.llm.staging import stage_table
 from lotbook.sources.tables import read_parquet
 
@@ -20,9 +20,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the documents that are more likely than not in one language of the corpus.
 
     Null texts and texts without letters go. A null ``lang`` only keeps a row out of training; if no
-    training row has one, no document can be identified.
+    row has one, there is nothing to judge by and all texts with letters stay.
     """
-    return drop_unidentified(docs, fit_languages(docs.where(~held_out(5))))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    return drop_unidentified(docs, model)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,6 +48,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def is_among(data: bytes, wanted: bytes) -> np.ndarray:
+    """Whether each byte of ``data`` is one of ``wanted``."""
+    return np.frombuffer(data.translate(bytes(byte in wanted for byte in range(256))), bool)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts``, which hold no nulls, and the bounds of each. Copies no text."""
     texts = texts.cast(pa.large_binary())

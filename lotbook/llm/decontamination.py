@@ -5,12 +5,13 @@ benchmark item is binary-searched. The benchmark travels to the shards, in block
 size; the documents are never shuffled for the search.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from lotbook.llm.arrays import (
     run_starts,
     structs,
 )
-from lotbook.llm.shards import Columns, map_tasks, texts_of, whole_text
+from lotbook.llm.shards import Columns, keep_where, map_tasks, texts_of, whole_text
 from lotbook.llm.staging import stage_table, without_ids
 from lotbook.llm.suffix_array import Matches, SuffixArray, with_stops
 from lotbook.llm.words import NON_ALPHANUMERIC, split_words
@@ -58,24 +59,11 @@ def find_contamination(
     A benchmark above ``block_bytes`` is dealt into blocks of about that size, each of which costs
     one pass over the documents.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    size = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0] or 0
-    n_blocks = max(1, math.ceil(size / block_bytes))
+    first, *further = _blocks(benchmark, block_bytes)
     texts = texts_of(docs, F.xxhash64("text").alias("text_key"))
-
-    def block(number: int) -> Broadcast:
-        own = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}")
-        return docs.sparkSession.sparkContext.broadcast(own.toArrow())
-
-    def staged_hits(number: int) -> DataFrame:
-        shared = block(number)
-        hits = stage_table(_search(texts, shared, window).where("size(matches) > 0"), "leaks")
-        shared.destroy()
-        return hits.rows
-
-    found = _search(texts, block(0), window)
-    if n_blocks > 1:
-        found = _merge(found, reduce(DataFrame.union, map(staged_hits, range(1, n_blocks))))
+    found = _search(texts, _broadcast(first), window)
+    if further:
+        found = _merge(found, _hits(texts, further, window))
     return found.selectExpr(
         "doc_id",
         "n_words",
@@ -87,16 +75,59 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without those that ``find_contamination`` marks. Rows of one id go together."""
-    marked = find_contamination(docs, benchmark, window).where("contaminated")
-    return without_ids(docs, stage_table(marked.select("doc_id"), "contaminated"))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20
+) -> DataFrame:
+    """``docs`` without those that ``find_contamination`` marks.
+
+    The first block of the benchmark filters the rows in place. What further blocks hit is removed
+    by id, so rows that share an id then go together.
+    """
+    first, *further = _blocks(benchmark, block_bytes)
+    if further:
+        hits = _hits(texts_of(docs, F.xxhash64("text").alias("text_key")), further, window)
+        docs = without_ids(docs, stage_table(hits.select("doc_id").distinct(), "contaminated"))
+    block = _broadcast(first)
+
+    def are_clean(shards: Iterator[pa.Array]) -> Iterator[pa.BooleanArray]:
+        items = _Items.of(block.value, window)
+        return (pc.equal(items.search_in(texts)["matches"].value_lengths(), 0) for texts in shards)
+
+    return keep_where(docs, are_clean)
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into one or more blocks of about ``block_bytes``."""
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
+    size = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0] or 0
+    count = size // block_bytes + 1
+    return [items.where(f"pmod(xxhash64(item_id, text), {count}) = {n}") for n in range(count)]
+
+
+def _broadcast(block: DataFrame) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(block.toArrow())
 
 
 def _search(texts: DataFrame, block: Broadcast, window: int) -> DataFrame:
-    return map_tasks(
-        texts, lambda shards: map(_Items.of(block.value, window).search_in, shards), _SCHEMA
-    )
+    def search(shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        items = _Items.of(block.value, window)
+        for shard in shards:
+            keys = {name: shard[name] for name in ("doc_id", "text_key")}
+            yield keys | items.search_in(shard["text"])
+
+    return map_tasks(texts, search, _SCHEMA)
+
+
+def _hits(texts: DataFrame, blocks: list[DataFrame], window: int) -> DataFrame:
+    """The rows with matches in each of ``blocks``, of which just one is broadcast at a time."""
+
+    def stored_hits(block: DataFrame) -> DataFrame:
+        shared = _broadcast(block)
+        hits = stage_table(_search(texts, shared, window).where("size(matches) > 0"), "leaks")
+        shared.destroy()
+        return hits.rows
+
+    return reduce(DataFrame.union, map(stored_hits, blocks))
 
 
 def _merge(found: DataFrame, hits: DataFrame) -> DataFrame:
@@ -134,9 +165,9 @@ class _Items:
         ids = items["item_id"].combine_chunks()
         return cls(ids, vocabulary, stream, item, min_length, words.counts.max(initial=1))
 
-    def search_in(self, shard: pa.RecordBatch) -> Columns:
+    def search_in(self, texts: pa.Array) -> Columns:
         """The matches in a shard. A word that no item has is a stop: it can match nothing."""
-        words = split_words(shard["text"], NON_ALPHANUMERIC)
+        words = split_words(texts, NON_ALPHANUMERIC)
         tokens, bounds = with_stops(words.codes_in(self.vocabulary), words.bounds)
         suffixes = SuffixArray.build(tokens, self.longest)
 
@@ -152,11 +183,9 @@ class _Items:
 
         rows, items = np.unique(np.hstack(pairs), axis=1)
         return {
-            "doc_id": shard["doc_id"],
-            "text_key": shard["text_key"],
             "n_words": words.counts,
             "matches": _maximal_matches(match_length, bounds),
-            "item_ids": lists_by_row(self.ids.take(items), rows, shard.num_rows),
+            "item_ids": lists_by_row(self.ids.take(items), rows, len(texts)),
         }
 
     def _rows_and_items(

@@ -1,27 +1,18 @@
 """Exact deduplication behind a two-pass Bloom filter, in Spark SQL functions alone.
 
-The filter is blocked: a digest sets three bits of one 64-bit word. The first pass finds the bits
-that more than one row sets; tasks combine their rows into words before anything is exchanged. The
-second pass tests each row against those bits. A row that fails the test is certainly unique and is
-passed straight through. Only the others are shuffled, without their texts, and compared.
+The first pass finds the bits that more than one row sets; tasks combine their rows into filter
+words before anything is exchanged. The second pass tests each row against those bits. A row that
+fails the test is certainly unique and is passed straight through. Only the others are shuffled,
+without their texts, and compared.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotbook.llm import bloom
 from lotbook.llm.staging import Staged, stage_table, without_ids
 from lotbook.llm.words import WHITE_SPACE
 
-_ROWS_PER_WORD = 2
-_BITS_PER_ROW = 3
-_LANE_WIDTH = 64 // _BITS_PER_ROW
-
-_HASH = "CAST(conv(substr(text_sha256, 1, 15), 16, 10) AS BIGINT)"
-_MASK = " | ".join(
-    f"shiftleft(1L, {lane * _LANE_WIDTH} + pmod(hash(text_sha256, {lane}), {_LANE_WIDTH}))"
-    for lane in range(_BITS_PER_ROW)
-)
-
 # The row of a group whose claim sorts first stays.
 _CLAIM = "struct(-n_chars AS brevity, doc_id IS NULL AS nameless, doc_id, row_key)"
 
@@ -34,7 +25,7 @@ def text_digest(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def find_copies(docs: DataFrame, max_filter_words: int = 1 << 22) -> DataFrame:
+def find_copies(docs: DataFrame, max_filter_words: int = bloom.MAX_WORDS) -> DataFrame:
     """Group the documents by ``text_digest``, and choose the row of each group that stays.
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
@@ -51,11 +42,12 @@ def find_copies(docs: DataFrame, max_filter_words: int = 1 << 22) -> DataFrame:
         _n_chars(F.col("text")).alias("n_chars"),
         F.monotonically_increasing_id().alias("row_key"),
     )
-    tested = mark_suspects(stage_table(digests, "digests"), max_filter_words)
-    unique = tested.where("NOT suspect").selectExpr(
+    stored = stage_table(digests, "digests")
+    suspects, others = repeats_filter(stored, max_filter_words).split(stored.rows, "text_sha256")
+    unique = others.selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256", "n_chars"
     )
-    return unique.unionByName(_compare(tested.where("suspect").drop("suspect")))
+    return unique.unionByName(_compare(suspects))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -79,28 +71,21 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return without_ids(docs, dropped).union(rescued)
 
 
-def mark_suspects(digests: Staged, max_filter_words: int) -> DataFrame:
-    """Add ``suspect``, which is true for every repeated ``text_sha256`` and for few others."""
-    n_words = 1 << (digests.count // _ROWS_PER_WORD).bit_length()
-    n_folded = min(n_words, max_filter_words)
-    placed = digests.rows.selectExpr("*", f"{_HASH} % {n_words} AS word", f"{_MASK} AS mask")
-    words = placed.groupBy("word").agg(
-        F.bit_or("mask").alias("seen"), F.bit_xor("mask").alias("odd"), F.count("*").alias("n_rows")
+def repeats_filter(digests: Staged, max_words: int) -> bloom.BloomFilter:
+    """A filter that holds every repeated ``text_sha256``, and few others."""
+    n_words, bits = bloom.words_for(digests.count), bloom.bits_of("text_sha256")
+    words = digests.rows.groupBy(F.expr(bloom.word_of("text_sha256", n_words)).alias("word")).agg(
+        F.expr(f"bit_or({bits}) AS seen"),
+        F.expr(f"bit_xor({bits}) AS odd"),
+        F.expr(f"count(*) * {bloom.BITS_PER_VALUE} AS times_set"),
     )
     # A bit that was set twice is seen but not odd. If that does not account for all bits that the
     # word's rows set, some bit was set more often still, and it may be any of them.
-    repeated = f"""IF(
-        bit_count(odd) + 2 * bit_count(seen & ~odd) = {_BITS_PER_ROW} * n_rows, seen & ~odd, seen)"""
-    bloom = (
-        words.selectExpr(f"word % {n_folded} AS slot", f"{repeated} AS bits")
-        .where(f"bit_count(bits) >= {_BITS_PER_ROW}")
-        .groupBy("slot")
-        .agg(F.bit_or("bits").alias("bits"))
-    )
-    bloom = F.broadcast(stage_table(bloom, "bloom").rows)
-    return placed.join(bloom, F.expr(f"word % {n_folded} = slot"), "left").selectExpr(
-        *digests.rows.columns, "coalesce(bits, 0) & mask = mask AS suspect"
-    )
+    repeated = "IF(bit_count(odd) + 2 * bit_count(seen & ~odd) = times_set, seen & ~odd, seen)"
+    words = words.selectExpr("word", f"{repeated} AS bits")
+    n_folded = min(n_words, 1 << max_words.bit_length() - 1)
+    folded = bloom.folded(words.where(f"bit_count(bits) >= {bloom.BITS_PER_VALUE}"), n_folded)
+    return bloom.BloomFilter(stage_table(folded, "bloom").rows, n_folded)
 
 
 def _n_chars(text: Column) -> Column:

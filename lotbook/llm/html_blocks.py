@@ -44,6 +44,8 @@ _UNSHOWN_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for ta
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# A number so long is no character, and too long for Python to parse.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{99,};?")
 _DIGITS = re.compile(r"\d+")
 
 OUTSIDE, IN_MAIN, IN_ARTICLE = range(3)
@@ -139,7 +141,7 @@ class _Reader:
         self._link_chars = 0
 
     def text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
+        self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)))
         if self._in_link:
             self._link_chars += len(self._pieces[-1].strip())
 

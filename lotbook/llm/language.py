@@ -5,18 +5,17 @@ sparse matrices, texts by distinct words and distinct words by buckets, and each
 hashed and scored only once.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.llm.arrays import bounds_of, factorize, row_numbers, row_sums, scramble, utf8_bytes
-from lotbook.llm.shards import Columns, map_shards, map_tasks, texts_of, whole_text
-from lotbook.llm.staging import stage_table, without_ids
+from lotbook.llm.shards import Columns, keep_where, map_shards, map_tasks, texts_of, whole_text
 from lotbook.llm.words import NON_ALPHANUMERIC, split_words
 
 UNDETERMINED = "und"
@@ -71,26 +70,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     knows no language. N-grams that no language had are ignored; ties go to the first language in
     sorted order. Every row, repeated or not, gives one row.
     """
-    texts = texts_of(docs)
-    if not model.languages:
-        return texts.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    names, log_priors, max_order = pa.array(model.languages), model.log_priors, model.max_order
-
-    def predict(shard: pa.RecordBatch) -> Columns:
-        ngrams = _Ngrams.of(shard["text"], max_order, matrix.value.shape[1])
-        evidence = np.column_stack([ngrams.text_sums(row) for row in matrix.value])
-        # Each order reads the same characters again, so their evidence is averaged.
-        joint = log_priors + evidence / max_order
-        score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(shard["text"], r"\p{L}")
-        return {
-            "doc_id": shard["doc_id"],
-            "lang_pred": pc.if_else(has_letter, names.take(joint.argmax(axis=1)), UNDETERMINED),
-            "score": pc.if_else(has_letter, score, 0.0),
-        }
-
-    return map_shards(texts, predict, "doc_id long, lang_pred string, score double")
+    predict = _predictor(docs.sparkSession, model)
+    return map_shards(
+        texts_of(docs),
+        lambda shard: {"doc_id": shard["doc_id"], **predict(shard["text"])},
+        "doc_id long, lang_pred string, score double",
+    )
 
 
 def drop_unidentified(
@@ -101,12 +86,39 @@ def drop_unidentified(
 ) -> DataFrame:
     """``docs`` without those that are ``und``, score below ``min_score`` or are not ``wanted``.
 
-    By default all of the model's languages are wanted. Rows of one id go together.
+    By default all of the model's languages are wanted. Each row is judged by its own text.
     """
-    languages = set(model.languages if wanted is None else wanted) - {UNDETERMINED}
-    accepted = F.col("lang_pred").isin(sorted(languages)) & (F.col("score") >= min_score)
-    rejected = identify_languages(docs, model).where(~accepted)
-    return without_ids(docs, stage_table(rejected.select("doc_id"), "unidentified"))
+    languages = sorted(set(model.languages if wanted is None else wanted) - {UNDETERMINED})
+    predict = _predictor(docs.sparkSession, model)
+
+    def accepts(texts: pa.Array) -> pa.BooleanArray:
+        found = predict(texts)
+        is_wanted = pc.is_in(found["lang_pred"], pa.array(languages, pa.string()))
+        return pc.and_(is_wanted, pc.greater_equal(found["score"], min_score))
+
+    return keep_where(docs, lambda shards: map(accepts, shards))
+
+
+def _predictor(spark: SparkSession, model: LanguageModel) -> Callable[[pa.Array], Columns]:
+    """Broadcast the model's matrix, and return what gives texts their language and score."""
+    matrix = spark.sparkContext.broadcast(model.log_probabilities)
+    names, log_priors, max_order = pa.array(model.languages), model.log_priors, model.max_order
+
+    def predict(texts: pa.Array) -> Columns:
+        if not len(names):
+            return {"lang_pred": pa.repeat(UNDETERMINED, len(texts)), "score": np.zeros(len(texts))}
+        ngrams = _Ngrams.of(texts, max_order, matrix.value.shape[1])
+        evidence = np.column_stack([ngrams.text_sums(row) for row in matrix.value])
+        # Each order reads the same characters again, so their evidence is averaged.
+        joint = log_priors + evidence / max_order
+        score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        has_letter = pc.match_substring_regex(texts, r"\p{L}")
+        return {
+            "lang_pred": pc.if_else(has_letter, names.take(joint.argmax(axis=1)), UNDETERMINED),
+            "score": pc.if_else(has_letter, score, 0.0),
+        }
+
+    return predict
 
 
 def _count_ngrams(

@@ -94,7 +94,7 @@ def byte_grams(words: Words, depth: int) -> Keys:
 
 
 def _count(texts: DataFrame, keys_of: Callable[[Words], Keys], key_type: str) -> DataFrame:
-    """Every ``key`` of the corpus with its ``uses`` in all texts and its count ``n`` in training."""
+    """Every ``key`` with its ``uses`` in all texts and its count ``n`` in training."""
 
     def count(shard: pa.RecordBatch) -> Columns:
         keys, bounds = keys_of(split_words(shard["text"], WHITE_SPACE))
@@ -137,7 +137,7 @@ def _look_up(keys: Keys, frequent: pa.Table) -> tuple[Columns, pa.ListArray]:
 def _sum_values(
     texts: DataFrame, words: DataFrame, grams: DataFrame, depth: int, max_keys: int
 ) -> DataFrame:
-    """Per row, its sizes, the sums ``log_p`` and ``known`` of its words and ``bits`` of its grams."""
+    """Per row: its sizes, ``log_p`` and ``known`` summed over its words, ``bits`` over grams."""
     frequent_words = _broadcast_frequent(words, max_keys)
     frequent_grams = _broadcast_frequent(grams, max_keys)
 
@@ -159,7 +159,8 @@ def _sum_values(
     schema = """doc_id long, n_words long, n_bytes long, log_p double, known long, bits double,
         rare_words array<string>, rare_grams array<long>"""
     partial = map_shards(texts.drop("trains"), look_up, schema)
-    partial = stage_table(partial.withColumn("row_key", F.monotonically_increasing_id()), "sums").rows
+    numbered = partial.withColumn("row_key", F.monotonically_increasing_id())
+    partial = stage_table(numbered, "sums").rows
 
     parts = partial.drop("rare_words", "rare_grams")
     for rare, model in (("rare_words", words), ("rare_grams", grams)):

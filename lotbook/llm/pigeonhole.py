@@ -161,7 +161,8 @@ def _allocate(slot: pa.RecordBatch) -> Columns:
     shortened, is_own = entries["shortened"], entries["segment"] != _GUEST
     first_cost = np.where(is_own & ~shortened, entries["n_whole"] - 1, 0)
     second_cost = is_own * np.where(shortened, entries["n_whole"], entries["n_short"])
-    spends = _spent_units(owner, entries["segment"], entries["spare_units"], first_cost, second_cost)
+    costs = (first_cost, second_cost)
+    spends = _spent_units(owner, entries["segment"], entries["spare_units"], *costs)
 
     own_list = np.where(shortened, entries["short_bucket"], entries["whole_bucket"])
     other_list = np.where(shortened, entries["whole_bucket"], entries["short_bucket"])

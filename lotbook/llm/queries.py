@@ -125,7 +125,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of each web page."""
     return extract_main_text(read_parquet(spark, data_dir, "pages")).selectExpr(
-        "page_id", "url", "text", "CAST(length(text) AS BIGINT) AS n_chars", "n_blocks", "n_repeated"
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks", "n_repeated"
     )
 
 

@@ -145,7 +145,7 @@ class _Booster:
         self.odds = np.full(len(labels), base_odds)
         self.thresholds = {name: _thresholds(values) for name, values in features.items()}
         self.bins = {
-            name: np.searchsorted(self.thresholds[name], values) for name, values in features.items()
+            name: np.searchsorted(cuts, features[name]) for name, cuts in self.thresholds.items()
         }
 
     def paths(self, n_trees: int, max_depth: int) -> Iterator[Rule]:
@@ -165,7 +165,8 @@ class _Booster:
             return
         for above in (False, True):
             other = [old for old in path if (old.feature, old.above) != (name, above)]
-            rule = tuple(sorted([*other, Condition(name, above, float(self.thresholds[name][cut]))]))
+            condition = Condition(name, above, float(self.thresholds[name][cut]))
+            rule = tuple(sorted([*other, condition]))
             yield rule
             side = rows[(self.bins[name][rows] > cut) == above]
             yield from self._grow(rule, side, offered, depth - 1)

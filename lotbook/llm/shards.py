@@ -73,6 +73,20 @@ def map_shards(
     return map_tasks(rows, lambda shards: map(work, shards), schema)
 
 
+def keep_where(
+    docs: DataFrame, judge: Callable[[Iterator[pa.Array]], Iterable[pa.BooleanArray]]
+) -> DataFrame:
+    """The rows of ``docs`` whose texts ``judge`` accepts, shard by shard. Nothing is shuffled."""
+    limit_shard_bytes(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_accepted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _reuse_freed_memory()
+        yield from judge(texts)
+
+    return docs.where(is_accepted(whole_text()))
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:

@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotbook.llm import bloom
 from lotbook.operators.skew import salted_join
-from lotbook.runtime import scratch_folder
+from lotbook.runtime import max_group_rows, scratch_folder
 
 MAX_BROADCAST_ROWS = "spark.lotbook.llm.maxBroadcastRows"
 
+_SAMPLED_PER_TASK = 1000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,7 +42,18 @@ class Staged:
         """
         if self.is_small:
             return facts.join(self.side(), list(keys), how)
-        return salted_join(facts, self.rows, keys, how)
+        return join_evenly(facts, self.rows, keys, how)
+
+
+def join_evenly(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``salted_join`` that tells the busy keys from a sample. All rows take part in the join."""
+    limit = max_group_rows(facts.sparkSession)
+    share = min(1.0, _SAMPLED_PER_TASK / limit)
+    tasks = F.ceil(F.count("*") / (share * limit)).alias("tasks")
+    busy = facts.select(*keys).sample(share, seed=0).groupBy(*keys).agg(tasks).where("tasks > 1")
+    return salted_join(facts, lookup, keys, how, busy)
 
 
 @contextmanager
@@ -69,12 +82,25 @@ def stage_table(rows: DataFrame, label: str, measure: str = "0") -> Staged:
 
 def only_ids(docs: DataFrame, ids: Staged) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id``, null included, is among ``ids``."""
-    return _by_id(docs, ids, "left_semi")
+    return _by_id(docs if ids.is_small else _split(docs, ids)[0], ids, "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: Staged) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id``, null included, is not among ``ids``."""
-    return _by_id(docs, ids, "left_anti")
+    if ids.is_small:
+        return _by_id(docs, ids, "left_anti")
+    suspects, others = _split(docs, ids)
+    return others.union(_by_id(suspects, ids, "left_anti"))
+
+
+def _split(docs: DataFrame, ids: Staged) -> tuple[DataFrame, DataFrame]:
+    """Where ``ids`` are too many to broadcast, a filter of them spares most texts the shuffle."""
+    n_words = min(bloom.words_for(ids.count), bloom.MAX_WORDS)
+    words = ids.rows.selectExpr(
+        f"{bloom.word_of('doc_id', n_words)} AS word", f"{bloom.bits_of('doc_id')} AS bits"
+    )
+    stored = stage_table(bloom.folded(words, n_words), "bloom").rows
+    return bloom.BloomFilter(stored, n_words).split(docs, "doc_id")
 
 
 def _by_id(docs: DataFrame, ids: Staged, how: str) -> DataFrame:

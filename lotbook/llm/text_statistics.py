@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lotbook.llm.arrays import factorize, row_numbers, row_sums, run_starts, utf8_bytes
+from lotbook.llm.arrays import factorize, is_among, row_numbers, row_sums, run_starts, utf8_bytes
 from lotbook.llm.shards import Columns, map_shards, texts_of
 from lotbook.llm.words import WHITE_SPACE, Words, split_words
 
@@ -63,10 +63,7 @@ def _means(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _byte_statistics(texts: pa.Array) -> Columns:
     data, bounds = utf8_bytes(texts)
     raw = data.tobytes()
-    shares = {
-        name: _means(np.frombuffer(raw.translate(bytes(b in kind for b in range(256))), bool), bounds)
-        for name, kind in _BYTE_KINDS.items()
-    }
+    shares = {name: _means(is_among(raw, kind), bounds) for name, kind in _BYTE_KINDS.items()}
     return {"n_bytes": np.diff(bounds), **shares}
 
 

@@ -81,7 +81,8 @@ def _link(present: pa.RecordBatch, similarity: Similarity) -> Columns:
         if is_host[visitor]:
             continue
         own = component[visitor]
-        edges = np.searchsorted(keys, shingles[:, None] * len(names) + [0, own, own + 1, len(names)])
+        around_own = [0, own, own + 1, len(names)]
+        edges = np.searchsorted(keys, shingles[:, None] * len(names) + around_own)
         starts, ends = edges.reshape(-1, 2).T
         shared = np.bincount(holders[ranges(starts, ends - starts)])
         met = np.flatnonzero(shared)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from lotbook.llm.arrays import cut_bytes, scramble, utf8_bytes
+from lotbook.llm.arrays import cut_bytes, is_among, scramble, utf8_bytes
 
 # The two kinds of word separators. No character beyond ASCII ever separates words.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -56,7 +56,7 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     """The longest runs of characters other than ``separators``, with A to Z in lower case."""
     data, bounds = utf8_bytes(texts)
     raw = data.tobytes()
-    inside = np.frombuffer(raw.translate(bytes(b not in separators for b in range(256))), bool)
+    inside = ~is_among(raw, separators)
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     text_starts = bounds[bounds < len(raw)]

@@ -19,7 +19,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING = "score kept digest line text_key row_key word key n matches n_chars_ part home".split()
+CLASHING = "score kept digest line text_key row_key word key n matches n_chars bits tested".split()
 
 
 def words_of(text, pattern=SPACED_WORD):

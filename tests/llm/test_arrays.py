@@ -20,7 +20,8 @@ def test_words_are_those_of_the_patterns(texts):
     sliced = pa.array(["before", *texts, "after"])[1:-1]
     for separators, pattern in ((WHITE_SPACE, SPACED_WORD), (NON_ALPHANUMERIC, ALPHANUMERIC_WORD)):
         words = split_words(sliced, separators)
-        assert lists(words.tokens, words.bounds).to_pylist() == [words_of(t, pattern) for t in texts]
+        expected = [words_of(text, pattern) for text in texts]
+        assert lists(words.tokens, words.bounds).to_pylist() == expected
 
 
 @given(TEXTS, st.integers(1, 4))

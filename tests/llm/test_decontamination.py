@@ -60,7 +60,7 @@ def test_matches_are_located_at_full_length_and_never_span_documents(spark, tmp_
     docs = documents(spark, [f"x y {item} z", "x a b c d e", "f g h i j k l", "a b c d e f g h i"])
     benchmark = table(spark, [(10, item), (9, "k l z")], ITEMS)
     found = find_contamination(docs, benchmark).where("contaminated").collect()
-    assert [(row.doc_id, list(map(tuple, row.matches))) for row in found] == [(0, [(2, 12), (12, 3)])]
+    assert [(row.doc_id, row.matches) for row in found] == [(0, [(2, 12), (12, 3)])]
 
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns

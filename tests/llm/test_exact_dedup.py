@@ -7,9 +7,18 @@ from collections import defaultdict
 
 import pytest
 
-from lotbook.llm.exact_dedup import drop_copies, find_copies, mark_suspects
+from lotbook.llm.exact_dedup import drop_copies, find_copies, repeats_filter
 from lotbook.llm.staging import stage_table
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, unordered, with_odd_ids
+from tests.llm.corpus import (
+    AS_IF_LARGE,
+    ODD_TEXTS,
+    documents,
+    prose,
+    settings,
+    table,
+    unordered,
+    with_odd_ids,
+)
 
 
 def groups_of(rows):
@@ -44,9 +53,11 @@ def test_groups_are_those_of_a_dictionary(spark, rows, max_filter_words):
     assert unordered(found) == unordered(expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, rows):
-    docs = table(spark, rows)
-    kept = drop_copies(docs)
+@pytest.mark.parametrize("changed", [{}, AS_IF_LARGE])
+def test_exactly_one_row_of_each_group_stays(spark, rows, changed):
+    docs = table(spark, rows, "doc_id int, text string")
+    with settings(spark, changed):
+        kept = drop_copies(docs)
     assert kept.columns == docs.columns
     expected = [members[0] for members in groups_of(rows).values()]
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(expected)
@@ -54,9 +65,10 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
 
 def test_the_filter_lets_most_unique_rows_pass(spark):
     digests = spark.range(20_000).selectExpr("id", "sha2(string(id % 19000), 256) AS text_sha256")
-    tested = mark_suspects(stage_table(digests, "digests"), 1 << 22)
-    assert tested.where("id % 19000 < 1000 AND NOT suspect").isEmpty()
-    assert tested.where("id % 19000 >= 1000 AND suspect").count() < 0.05 * 18_000
+    bloom = repeats_filter(stage_table(digests, "digests"), 1 << 22)
+    suspects, others = bloom.split(digests, "text_sha256")
+    assert others.where("id % 19000 < 1000").isEmpty()
+    assert suspects.where("id % 19000 >= 1000").count() < 0.05 * 18_000
 
 
 def test_an_empty_table_has_no_copies(spark):

@@ -35,9 +35,10 @@ def paragraphs(article):
         ('<title>t</title><SCRIPT>var s="</p>";</SCRIPT><style>p{}</style>shown', ["shown"]),
         ("<!-- <p>no</p> --><div title='a > b' id=it's>yes</div><!-- never closed", ["yes"]),
         ("<ul><li>one<li>two</ul></div></p>three<a href='x", ["one", "two", "three"]),
+        (f"&#{'9' * 5000}; &#xD800;", ["\N{REPLACEMENT CHARACTER} \N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 5000 + "deep" + "<" * 5000, ["deep" + "<" * 5000]),
     ],
-    ids=["inline", "references", "unshown", "comments", "unbalanced", "deep"],
+    ids=["inline", "references", "unshown", "comments", "unbalanced", "no_characters", "deep"],
 )
 def test_sloppy_markup_is_read_into_blocks(html, blocks):
     assert [block.text for block in read_blocks(html, {})] == blocks

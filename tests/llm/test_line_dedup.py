@@ -29,12 +29,12 @@ def test_the_banded_distance_is_the_edit_distance_up_to_its_bound(spark, k):
 
 
 def removed_by_all_pairs(texts, max_edits):
-    lines = [(d, n, line) for d, text in enumerate(texts) for n, line in enumerate(text.split("\n"))]
+    lines = [(d, *line) for d, text in enumerate(texts) for line in enumerate(text.split("\n"))]
     return duckdb.execute(
         """WITH lines AS (SELECT unnest($1) AS doc, unnest($2) AS n, unnest($3) AS line)
         SELECT DISTINCT b.doc, b.n FROM lines a JOIN lines b ON (a.doc, a.n) < (b.doc, b.n)
         WHERE (a.line = b.line AND length(a.line) >= 10)
-           OR (least(length(a.line), length(b.line)) >= 20 AND levenshtein(a.line, b.line) <= $4)""",
+           OR (least(len(a.line), len(b.line)) >= 20 AND levenshtein(a.line, b.line) <= $4)""",
         [*map(list, zip(*lines)), max_edits],
     ).fetchall()
 

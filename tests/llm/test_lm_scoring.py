@@ -41,7 +41,8 @@ def weighted_probability(events, depth=0):
 def test_code_lengths_are_those_of_the_weighted_tree(spark, depth, max_broadcast_keys):
     texts = ["abab abab é", "AB\tba abba", "", "abab ab", "zé", None]
     trained = [event for text in texts[:3] for event in decisions(text, depth)]
-    scored = score_texts(documents(spark, texts), F.col("doc_id") < 3, depth, 0.1, max_broadcast_keys)
+    docs, trains = documents(spark, texts), F.col("doc_id") < 3
+    scored = score_texts(docs, trains, depth, max_broadcast_keys=max_broadcast_keys)
     for row in scored.collect():
         expected = 0
         for prefix, context, bit in decisions(texts[row.doc_id], depth):
@@ -56,7 +57,8 @@ def test_base_scores_are_those_of_counting_words(spark):
     rng = random.Random(11)
     rows = with_odd_ids([*ODD_TEXTS, prose(rng, 40_000, 900), *(prose(rng, 30) for _ in range(20))])
     tokens = [[*words_of(text), None] for _, text in rows]
-    counts = Counter(t for (doc_id, _), own in zip(rows, tokens) if doc_id and doc_id % 3 for t in own)
+    training = [own for (doc_id, _), own in zip(rows, tokens) if doc_id and doc_id % 3]
+    counts = Counter(token for own in training for token in own)
     total = counts.total() + 0.1 * (len(counts) + 1)
     expected = [
         (doc_id, len(own), sum(token in counts for token in own), counts.total())

@@ -11,14 +11,16 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 def write_tables(spark, folder, rows, items):
     table(spark, rows, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
-    table(spark, items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     rng = random.Random(12)
     clean, item = [prose(rng, n) for n in (80, 80, 3, 30_000)], prose(rng, 25)
-    rows = [(n, text, "en", "web") for n, text in enumerate(clean)] + [(4, prose(rng, 9), None, None)]
+    rows = [(n, text, "en", "web") for n, text in enumerate(clean)]
+    rows += [(4, prose(rng, 9), None, None)]
     rows += [(10, None, "en", "web"), (11, "", "en", "web"), (12, "1234 !!", "en", "web")]
     rows += [(20, clean[0].replace(" ", "\n"), "en", "web"), rows[2]]
     rows += [(30, f"{clean[1]} and so on", "en", "web")]
@@ -42,3 +44,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
     assert tokens.isEmpty() and tokens.columns[:2] == ["doc_id", "n_tokens"]
+
+
+def test_without_any_language_label_all_texts_with_letters_stay(spark):
+    rows = [(n, text, None, None) for n, text in enumerate(["ünlabelled", "12", None])]
+    kept = corpus_pipeline.identify_language(spark, table(spark, rows, DOCUMENTS), "")
+    assert [row.doc_id for row in kept.collect()] == [0]

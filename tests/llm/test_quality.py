@@ -59,7 +59,8 @@ def test_few_rules_learn_a_conjunction_and_compile_to_a_column(spark):
 def test_odd_texts_and_labels_get_scores(spark):
     rows = with_odd_ids([*(["Plain words make a sentence.", "$$$ ### $$$"] * 10), *ODD_TEXTS])
     rows.append((99, "A very long text. " * 50_000))
-    labels = [(n, 1 - n % 2) for n in range(20)] + [(0, 1), (20, None), (None, 0), (777, 0), (21, 5)]
+    labels = [(n, 1 - n % 2) for n in range(20)]
+    labels += [(0, 1), (20, None), (None, 0), (777, 0), (21, 5)]
     docs = table(spark, rows)
     model = fit_quality(docs, table(spark, labels, LABELS))
     scored = score_quality(docs, model).collect()
