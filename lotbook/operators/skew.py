@@ -29,12 +29,18 @@ def has_busy_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None =
     return not busy_groups(rows, keys).isEmpty()
 
 
-def stage_sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+def _stage_sized(rows: DataFrame) -> tuple[DataFrame, bool]:
     """``stage`` the rows, and tell whether they measure little enough to be broadcast."""
     staged, size = stage_measured(rows, "sum(octet_length(to_json(struct(*))))")
     return staged, size <= max_broadcast_bytes(rows.sparkSession)
 
 
+def stage_keys(keys: DataFrame) -> DataFrame:
+    """The distinct rows of ``keys``, computed once. Joins broadcast them if they measure little."""
+    staged, is_small = _stage_sized(keys.distinct())
+    return F.broadcast(staged) if is_small else staged
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -71,7 +77,7 @@ class Dimension:
 
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
-        self.rows, self._is_small = stage_sized(rows)
+        self.rows, self._is_small = _stage_sized(rows)
 
     def attach(self, facts: DataFrame, *attributes: str, on: str | None = None) -> DataFrame:
         """Add ``attributes``, SQL over the dimension, to each fact; null if its key is unknown.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lotbook.activities import COUNT, PRODUCTION
 from lotbook.operators import finished_goods, purchase_lots, stock
-from lotbook.operators.skew import stage_sized
+from lotbook.operators.skew import stage_keys
 from lotbook.plans import layout
 from lotbook.plans.books import EarlierBooks
 from lotbook.plans.ledgers import Ledgers
@@ -14,6 +14,10 @@ from lotbook.runtime import in_parallel, once, stage, stage_measured
 from lotbook.sources.store import Change, with_keys
 
 
+def _all_keys(*keys: DataFrame) -> DataFrame:
+    return stage_keys(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), keys))
+
+
 class ContinuedLedgers(Ledgers):
     """The part of ``whole`` from the cut of ``earlier`` on, worked out from the stored state.
 
@@ -136,21 +140,15 @@ class ContinuedLedgers(Ledgers):
     def _balances(self, partitions: str) -> DataFrame:
         return stock.latest_balances(self._earlier.rows("inventory_history", partitions))
 
-    def _touched(self, *keys: DataFrame) -> DataFrame:
-        """The union of ``keys``, computed once, and broadcast if it measures small."""
-        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), keys)
-        touched, is_small = stage_sized(together.distinct())
-        return touched.hint("broadcast") if is_small else touched
-
     @once
     def _touched_lots(self) -> DataFrame:
         new = (rows.select("purchase_id") for rows in (self.lot_movements, self.purchases))
-        return self._touched(self._earlier.undone_lots(), *new)
+        return _all_keys(self._earlier.undone_lots(), *new)
 
     @once
     def _touched_batches(self) -> DataFrame:
         moved = self.fates.where(f"batch_id > {self.last_batch_id} OR taken_step IS NOT NULL")
-        return self._touched(self._earlier.undone_batches(), moved.select("batch_id"))
+        return _all_keys(self._earlier.undone_batches(), moved.select("batch_id"))
 
     @once
     def _stock_changes(self) -> DataFrame:
@@ -163,7 +161,7 @@ class ContinuedLedgers(Ledgers):
         if self._changed_items is not None:
             described = self._balances("true").join(self._changed_items, "item", "left_semi")
             keys += [described.select(*stock.STOCK_KEY), self._changed_items.select("item")]
-        return self._touched(*keys)
+        return _all_keys(*keys)
 
     @once
     def _carried_batches(self) -> DataFrame:

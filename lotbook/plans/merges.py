@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lotbook.functions.amounts import total_amount
 from lotbook.functions.sql import exprs, literal
-from lotbook.operators.skew import stage_sized
+from lotbook.operators.skew import stage_keys
 from lotbook.operators.stock import IS_OPEN_ROW, STOCK_KEY
 from lotbook.plans import layout
 from lotbook.runtime import stage
@@ -62,8 +62,8 @@ def merged_by_key(
     """
     if table not in store:
         return Change.overwrite(combine(rows), partition_by)
-    rows, is_small = stage_sized(combine(rows))
-    keys = rows.select(*key).hint("broadcast") if is_small else rows.select(*key)
+    rows = stage(combine(rows))
+    keys = stage_keys(rows.select(*key))
     return Change(combine(with_keys(store[table], keys).unionByName(rows)), keys=keys)
 
 
@@ -105,7 +105,7 @@ def upsert_lots(store: TableStore, lot_tables: Mapping[str, DataFrame]) -> Table
         )
         pairs = lots.selectExpr(key, "struct(*) AS new").join(old, key, "left")
         changed = stage(pairs.where(f"NOT ({is_same})").selectExpr(*columns))
-        return Change(changed, keys=changed.select(key))
+        return Change(changed, keys=stage_keys(changed.select(key)))
 
     changes = {table: partial(upsert, table, lots) for table, lots in lot_tables.items()}
     return store.draft(changes).commit()

@@ -71,12 +71,10 @@ class Posting:
         if not self.is_needed:
             logger.info("the books are up to date")
             return self._books
-        draft = self.write()
-        problems, shortages, notes = in_parallel(
-            self._target.spark,
-            draft["quarantine"].count,
-            draft["stock_shortages"].count,
-            lambda: self._notes,
+        spark = self._target.spark
+        draft, notes = in_parallel(spark, self.write, lambda: self._notes)
+        problems, shortages = in_parallel(
+            spark, draft["quarantine"].count, draft["stock_shortages"].count
         )
         logger.info("publishing with %d quarantined problems and %d shortages", problems, shortages)
         return draft.commit(**notes)

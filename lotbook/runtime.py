@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stored table has a folder or two per month; a job to list so few would only take longer.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # One posting compiles a few hundred classes, more than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -10,7 +10,7 @@ from lotbook.activities import COUNT, PURCHASE, SALES, is_step_of, step_date
 from lotbook.functions.amounts import to_ticks, total_amount, total_value
 from lotbook.functions.sql import exprs
 from lotbook.operators import purchase_lots, sheets
-from lotbook.operators.skew import Dimension
+from lotbook.operators.skew import Dimension, stage_keys
 from lotbook.rules import DEFAULT_RULES, Rules
 from lotbook.runtime import stage
 from lotbook.sources.store import PARTITION, Change, TableStore, month_of, with_keys
@@ -76,7 +76,7 @@ def _recost(store: TableStore, arrived: DataFrame) -> dict[str, Change]:
     first_step, first_month = arrived.selectExpr(
         "min(step)", month_of(f"min({step_date()})")
     ).first()
-    replayed, touched = f"{PARTITION} >= '{first_month}'", stage(arrived.select("item").distinct())
+    replayed, touched = f"{PARTITION} >= '{first_month}'", stage_keys(arrived.select("item"))
     events, opening = arrived, arrived.limit(0)
     if "resale_events" in store and first_step is not None:
         later = with_keys(store.where("lot_changes", replayed), touched)
