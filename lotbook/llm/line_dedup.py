@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from lotbook.llm.edit_distance import banded_edit_distance
 from lotbook.llm.shards import texts_of
-from lotbook.llm.staging import Staged, stage_table
+from lotbook.llm.staging import Staged, join_evenly, stage_table
 
-_PLACE = "struct(doc_id, text_key, line_no)"
+_FIRST_USE = "min(struct(place, line_id)) AS first_use"
+
+# So many line numbers in an array take the room of one narrow row.
+_LINES_PER_ROW = 8
 
 
 def dedup_lines(
@@ -45,25 +48,17 @@ def dedup_lines(
         raise ValueError("min_near_chars must exceed max_edits")
     partition = _Partition(max_edits, min_near_chars)
     texts = texts_of(docs, F.xxhash64("text").alias("text_key"))
-    occurrences = (
-        texts.selectExpr("doc_id", "text_key", r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .selectExpr("*", "length(line) AS n", "substr(unhex(sha2(line, 256)), 1, 16) AS digest")
-        .where(f"n >= {max(min_chars, 1)}")
-    )
-    lines = _distinct_lines(occurrences, partition)
-    suspects = _with_texts(_meeting_others(lines), occurrences)
-    echoes = _near_copies(suspects, partition, pairs_per_task).selectExpr("*", "true AS is_echo")
-
-    verdicts = (
-        lines.join(echoes, "line_id", "left")
-        .where("uses > 1 OR is_echo")
-        .selectExpr("digest", "IF(is_echo, NULL, first) AS stays")
-    )
-    judged = stage_table(verdicts, "line-verdicts").attach_to(
-        occurrences.select("digest", "doc_id", "text_key", "line_no"), ["digest"]
-    )
-    removed = judged.where(f"NOT stays <=> {_PLACE}").select("doc_id", "text_key", "line_no")
-    return _without_lines(texts, stage_table(removed, "removed-lines"))
+    signed = _signed_lines(texts, max(min_chars, 1), partition)
+    uses = signed.groupBy("digest").agg(F.count("*").alias("uses"), F.expr(_FIRST_USE))
+    repeated = stage_table(uses.where("uses > 1").drop("uses"), "repeated-lines")
+    lines = repeated.attach_to(signed, ["digest"], "left")
+
+    distinct = lines.where("(first_use.line_id = line_id) IS NOT FALSE")
+    suspects = _with_texts(_meeting_others(distinct), texts)
+    echoes = _near_copies(suspects, partition, pairs_per_task)
+    judged = echoes.attach_to(lines.select("digest", "place", "first_use"), ["digest"], "left")
+    removed = judged.where("is_echo OR place != first_use.place")
+    return _without_lines(texts, removed.select("place.*"))
 
 
 @dataclass(frozen=True)
@@ -103,22 +98,23 @@ def _array(signatures: list[str]) -> str:
     return f"CAST(array({', '.join(signatures)}) AS ARRAY<BIGINT>)"
 
 
-def _distinct_lines(occurrences: DataFrame, partition: _Partition) -> DataFrame:
-    """Each distinct line without its text: id, digest, uses, first place and signatures."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """Every ``line`` with its ``place`` in the corpus and its length ``n``."""
+    lines = texts.selectExpr("*", r"posexplode(split(text, '\n')) AS (line_no, line)")
+    return lines.selectExpr("struct(doc_id, text_key, line_no) AS place", "line", "length(line) n")
+
+
+def _signed_lines(texts: DataFrame, min_chars: int, partition: _Partition) -> DataFrame:
+    """The lines that may be removed, without their text: id, place, digest and signatures."""
     to_shorter = partition.substrings(range(partition.max_edits + 1))
-    signed = occurrences.selectExpr(
-        "digest",
-        f"{_PLACE} AS place",
+    signed = _lines(texts).where(f"n >= {min_chars}").selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "place",
+        "substr(unhex(sha2(line, 256)), 1, 16) AS digest",
         f"IF(n >= {partition.min_chars}, {_array(partition.segments())}, NULL) AS segments",
         f"IF(n >= {partition.min_chars}, {_array(to_shorter)}, NULL) AS substrings",
     )
-    lines = signed.groupBy("digest").agg(
-        F.count("*").alias("uses"),
-        F.min("place").alias("first"),
-        F.first("segments").alias("segments"),
-        F.first("substrings").alias("substrings"),
-    )
-    return stage_table(lines.withColumn("line_id", F.monotonically_increasing_id()), "lines").rows
+    return stage_table(signed, "lines").rows
 
 
 def _meeting_others(lines: DataFrame) -> Staged:
@@ -133,9 +129,9 @@ def _meeting_others(lines: DataFrame) -> Staged:
         .agg(F.min("line_id").alias("holder"), F.count("*").alias("n_holders"))
     )
     lookups = lines.selectExpr("line_id", "explode(concat(segments, substrings)) AS signature")
-    met = lookups.join(index, "signature").where("n_holders > 1 OR holder != line_id")
+    met = join_evenly(lookups, index, ["signature"]).where("n_holders > 1 OR holder != line_id")
     ids = met.selectExpr("explode(array(line_id, holder)) AS line_id").distinct()
-    return stage_table(lines.join(ids, "line_id").select("digest", "line_id", "first"), "suspects")
+    return stage_table(lines.join(ids, "line_id").select("line_id", "place", "digest"), "suspects")
 
 
 def _parities(items: str) -> str:
@@ -143,14 +139,16 @@ def _parities(items: str) -> str:
     return f"aggregate({items}, 0L, (bits, item) -> bits ^ shiftleft(1L, item & 63))"
 
 
-def _with_texts(suspects: Staged, occurrences: DataFrame) -> DataFrame:
+def _with_texts(suspects: Staged, texts: DataFrame) -> DataFrame:
     """The suspects with their text, and the parities of their characters and pairs of them."""
-    found = suspects.attach_to(occurrences.select("digest", "line", "n"), ["digest"])
+    holders = texts.join(suspects.side("place.text_key"), "text_key", "left_semi")
+    found = _lines(holders).join(suspects.side(), "place")
     spelled = found.dropDuplicates(["line_id"]).withColumn("letters", F.split("line", ""))
     pairs = "transform(letters, (c, i) -> hash(c, get(letters, i + 1)))"
     sketched = spelled.selectExpr(
         "line_id",
-        "first",
+        "place",
+        "digest",
         "line",
         "n",
         f"{_parities('transform(letters, c -> ascii(c))')} AS singles",
@@ -159,14 +157,14 @@ def _with_texts(suspects: Staged, occurrences: DataFrame) -> DataFrame:
     return stage_table(sketched, "suspect-texts").rows
 
 
-def _near_copies(suspects: DataFrame, partition: _Partition, pairs_per_task: int) -> DataFrame:
-    """The ``line_id`` of each suspect that has an earlier line within the edits allowed.
+def _near_copies(suspects: DataFrame, partition: _Partition, pairs_per_task: int) -> Staged:
+    """The ``digest`` of each suspect that ``is_echo`` of an earlier line, within the edits allowed.
 
     One such line is enough, so each is first tried against the earliest line of its buckets. That
     settles a crowd of near copies in linear time. Only the rest meet all earlier lines there.
     """
     k = partition.max_edits
-    sketch = "struct(first, line_id, singles, pairs)"
+    sketch = "struct(place, line_id, singles, pairs)"
     every = partition.segments() + partition.substrings(range(-k, k + 1))
 
     def lookups(lines: DataFrame) -> DataFrame:
@@ -185,7 +183,7 @@ def _near_copies(suspects: DataFrame, partition: _Partition, pairs_per_task: int
     crowded = buckets.rows.selectExpr("signature", n_tasks).where("n_tasks > 1")
     crowded = stage_table(crowded, "crowded-buckets").side()
     seekers = (
-        lookups(suspects.join(settled.side(), "line_id", "left_anti"))
+        lookups(suspects.join(settled.side("line_id"), "line_id", "left_anti"))
         .join(crowded, "signature", "left")
         .selectExpr("signature", "later", "pmod(hash(later.line_id), nvl(n_tasks, 1)) AS task")
     )
@@ -193,43 +191,40 @@ def _near_copies(suspects: DataFrame, partition: _Partition, pairs_per_task: int
         "signature", "earlier", "explode(sequence(0L, nvl(n_tasks, 1) - 1)) AS task"
     )
     rest = _verified(seekers.join(sought, ["signature", "task"]), suspects, k)
-    return settled.rows.union(rest.rows)
+    echoes = settled.rows.union(rest.rows).selectExpr("digest", "true AS is_echo")
+    return Staged(echoes, settled.count + rest.count)
 
 
 def _verified(met: DataFrame, suspects: DataFrame, max_edits: int) -> Staged:
-    """The ids of the ``later`` lines that are within ``max_edits`` of an ``earlier`` one they met.
+    """The ``later`` lines that are within ``max_edits`` of an ``earlier`` one they met.
 
     An edit flips at most two parities of characters and four of pairs. The join that ``met`` comes
     from tests this, so lines that merely share a segment never become a row.
     """
-    pairs = met.where(f"""earlier.first < later.first
+    pairs = met.where(f"""earlier.place < later.place
         AND bit_count(earlier.singles ^ later.singles) <= {2 * max_edits}
         AND bit_count(earlier.pairs ^ later.pairs) <= {4 * max_edits}""")
-    spelled = (
-        pairs.selectExpr("later.line_id", "earlier.line_id AS model_id")
-        .distinct()
-        .join(suspects.selectExpr("line_id AS model_id", "line AS model"), "model_id")
-        .join(suspects.select("line_id", "line"), "line_id")
-    )
+    ids = pairs.selectExpr("later.line_id", "earlier.line_id AS model_id").distinct()
+    models = suspects.selectExpr("line_id AS model_id", "line AS model")
+    with_models = join_evenly(stage_table(ids, "line-pairs").rows, models, ["model_id"])
+    spelled = with_models.join(suspects.select("line_id", "digest", "line"), "line_id")
     close = spelled.where(f"{banded_edit_distance('line', 'model', max_edits)} <= {max_edits}")
-    return stage_table(close.select("line_id").distinct(), "near-copies")
+    return stage_table(close.select("line_id", "digest").distinct(), "near-copies")
 
 
-def _without_lines(texts: DataFrame, removed: Staged) -> DataFrame:
-    per_text = removed.rows.groupBy(
+def _without_lines(texts: DataFrame, removed: DataFrame) -> DataFrame:
+    per_text = removed.groupBy(
         F.col("doc_id").alias("removed_id"), F.col("text_key").alias("removed_key")
-    ).agg(F.array_sort(F.collect_set("line_no")).alias("removed_lines"))
-    same_text = F.expr("doc_id <=> removed_id AND text_key = removed_key")
-    marked = texts.join(Staged(per_text, removed.count).side(), same_text, "left").selectExpr(
-        "doc_id",
-        r"IF(text = '', array(), split(text, '\n')) AS lines",
-        "coalesce(removed_lines, array()) AS removed_lines",
-    )
-    kept = "array_except(transform(lines, (line, i) -> i), removed_lines)"
-    return marked.selectExpr(
+    ).agg(F.array_sort(F.collect_set("line_no")).alias("gone"))
+    stored = stage_table(per_text, "removed-lines", "size(gone)")
+    listed = Staged(stored.rows, stored.count + stored.total // _LINES_PER_ROW).side()
+    marked = texts.join(listed, F.expr("doc_id <=> removed_id AND text_key = removed_key"), "left")
+    kept = "array_except(transform(lines, (line, i) -> i), gone)"
+    n_breaks = r"octet_length(text) - octet_length(replace(text, '\n'))"
+    return marked.selectExpr("*", r"IF(gone IS NULL, NULL, split(text, '\n')) AS lines").selectExpr(
         "doc_id",
-        rf"array_join(transform({kept}, i -> lines[i]), '\n') AS text",
-        "CAST(size(lines) AS BIGINT) AS n_lines",
-        "CAST(size(removed_lines) AS BIGINT) AS n_removed",
-        "removed_lines",
+        rf"coalesce(array_join(transform({kept}, i -> lines[i]), '\n'), text) AS text",
+        f"IF(text = '', 0, {n_breaks} + 1L) AS n_lines",
+        "coalesce(array_size(gone), 0L) AS n_removed",
+        "coalesce(gone, array()) AS removed_lines",
     )
