@@ -2,7 +2,8 @@
 
 import random
 import re
-from contextlib import contextmanager
+
+from tests.support import frame
 
 ALPHANUMERIC_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -34,8 +35,8 @@ def prose(rng: random.Random, n_words: int, vocabulary: int = 5000) -> str:
 
 def table(spark, rows, schema="doc_id long, text string"):
     """``rows`` over three partitions, with further columns whose names clash."""
-    frame = spark.createDataFrame(list(rows), schema).coalesce(3)
-    return frame.selectExpr("*", *(f"'other' AS {name}" for name in CLASHING))
+    parts = frame(spark, schema, list(rows)).coalesce(3)
+    return parts.selectExpr("*", *(f"'other' AS {name}" for name in CLASHING))
 
 
 def documents(spark, texts):
@@ -54,19 +55,6 @@ def unordered(rows):
     return sorted(map(tuple, rows), key=repr)
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 # Makes small tables take the ways of large ones: many shards, no broadcasts, salted keys.
 AS_IF_LARGE = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4000",

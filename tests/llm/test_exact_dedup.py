@@ -14,11 +14,11 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
     prose,
-    settings,
     table,
     unordered,
     with_odd_ids,
 )
+from tests.support import settings
 
 
 def groups_of(rows):

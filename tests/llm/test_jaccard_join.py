@@ -14,12 +14,12 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
     prose,
-    settings,
     table,
     unordered,
     with_odd_ids,
     words_of,
 )
+from tests.support import settings
 
 
 def shingles(text, width):

@@ -7,7 +7,8 @@ import pytest
 
 from lotbook.llm.edit_distance import banded_edit_distance
 from lotbook.llm.line_dedup import dedup_lines
-from tests.llm.corpus import AS_IF_LARGE, documents, prose, settings, table, unordered
+from tests.llm.corpus import AS_IF_LARGE, documents, prose, table, unordered
+from tests.support import settings
 
 
 def edited(rng, line, n_edits, alphabet):
