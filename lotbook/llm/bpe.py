@@ -6,7 +6,7 @@ shown to it as one printable character; decoding reverses that table.
 
 import base64
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -21,6 +21,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from lotbook.llm.arrays import bounds_of, cut_bytes, factorize, lists, ranges, utf8_bytes
 from lotbook.llm.shards import Columns, map_tasks, texts_of
 
+_ENCODED = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
 _CHUNKS_PER_CALL = 2048
 
 # The UTF-8 forms of the white space beyond ASCII, as big-endian numbers of two or three bytes.
@@ -79,13 +80,21 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     split over several tokens, each of them covers it. Null and empty texts have no tokens, and the
     names of special tokens are ordinary text. Every row, repeated or not, gives one row.
     """
-    token_sizes = np.diff(utf8_bytes(vocabulary.token_bytes().fill_null(b""))[1])
+    return _map_encoded(docs, vocabulary, lambda ids: {}, _ENCODED)
 
-    def encode_shards(shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return map(_Encoder(vocabulary.definition, token_sizes).encode_shard, shards)
 
-    schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
-    return map_tasks(texts_of(docs), encode_shards, schema)
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like ``encode``, with two more columns that the same Python worker makes from the ids.
+
+    ``packed`` has them as little-endian unsigned 32-bit integers, the form that trainers map into
+    memory, and ``decoded`` has the bytes that they stand for.
+    """
+    token_bytes = vocabulary.token_bytes()
+
+    def derive(ids: pa.ListArray) -> Columns:
+        return {"packed": _pack(ids), "decoded": _decode(ids, token_bytes)}
+
+    return _map_encoded(docs, vocabulary, derive, f"{_ENCODED}, packed binary, decoded binary")
 
 
 def decoded_bytes(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -94,11 +103,7 @@ def decoded_bytes(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        tokens = token_bytes.take(rows.flatten())
-        if tokens.null_count:
-            raise ValueError("a token id is null or not in the vocabulary")
-        data, token_bounds = utf8_bytes(tokens)
-        return cut_bytes(data, token_bounds[_list_bounds(rows)], pa.binary())
+        return _decode(rows, token_bytes)
 
     return decode(ids)
 
@@ -112,15 +117,29 @@ def decoded_text(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.make_valid_utf8(decoded_bytes(ids, vocabulary).cast("string"))
 
 
-def packed_ids(ids: Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form that trainers map."""
+def _map_encoded(
+    docs: DataFrame, vocabulary: Vocabulary, derive: Callable[[pa.ListArray], Columns], schema: str
+) -> DataFrame:
+    token_sizes = np.diff(utf8_bytes(vocabulary.token_bytes().fill_null(b""))[1])
+
+    def encode_shards(shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for encoded in map(_Encoder(vocabulary.definition, token_sizes).encode_shard, shards):
+            yield {**encoded, **derive(encoded["ids"])}
+
+    return map_tasks(texts_of(docs), encode_shards, schema)
+
+
+def _decode(ids: pa.ListArray, token_bytes: pa.BinaryArray) -> pa.BinaryArray:
+    tokens = token_bytes.take(ids.flatten())
+    if tokens.null_count:
+        raise ValueError("a token id is null or not in the vocabulary")
+    data, token_bounds = utf8_bytes(tokens)
+    return cut_bytes(data, token_bounds[_list_bounds(ids)], pa.binary())
 
-    @F.arrow_udf("binary")
-    def pack(rows: pa.Array) -> pa.Array:
-        data = rows.flatten().to_numpy().astype("<u4")
-        return cut_bytes(data, _list_bounds(rows) * data.itemsize, pa.binary())
 
-    return pack(ids)
+def _pack(ids: pa.ListArray) -> pa.BinaryArray:
+    data = ids.flatten().to_numpy().astype("<u4")
+    return cut_bytes(data, _list_bounds(ids) * data.itemsize, pa.binary())
 
 
 def _list_bounds(rows: pa.ListArray) -> np.ndarray:

@@ -39,13 +39,12 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 
 def tokens_with_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Each document's token ids, with digests of them and of the bytes that they decode to."""
-    ids = F.col("ids")
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).selectExpr(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_bytes(ids, vocabulary), 256).alias("decoded_sha256"),
-        ids,
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(packed, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "ids",
     )
 
 
