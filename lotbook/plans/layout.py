@@ -29,7 +29,7 @@ _STEP_OF_ROW = _STEP_OF_LEDGER_ROW | {"purchase_ledger": ("purchase_date", PURCH
 # Later steps never change the rows of these tables.
 APPEND_ONLY_TABLES = tuple(_STEP_OF_LEDGER_ROW)
 
-# Open partitions sort after all closed ones.
+# Closed partitions sort first, then emptied ones, then open ones.
 IN_OPEN_PARTITIONS = f"{PARTITION} >= 'open'"
 
 _RUNS_PER_MONTH = 30 * len(ACTIVITIES)
@@ -40,18 +40,25 @@ def month_of_runs(run_id: str) -> str:
     return f"lpad(string({run_id} DIV {_RUNS_PER_MONTH}), 6, '0')"
 
 
-def open_or_closed(is_open: str, partition: str) -> str:
-    """SQL for a partition that keeps the rows which meet ``is_open`` apart from the others."""
-    return f"IF({is_open}, 'open-', 'closed-') || {partition}"
+def open_or_closed(is_open: str, partition: str, is_emptied: str = "false") -> str:
+    """SQL for a partition that keeps the rows which meet ``is_open`` apart from the others.
+
+    A teardown can refill an emptied lot, so such rows may be kept apart from those closed for good.
+    """
+    return f"IF({is_open}, 'open-', IF({is_emptied}, 'emptied-', 'closed-')) || {partition}"
 
 
 PARTITIONS = {table: month_of(day) for table, (day, _) in _STEP_OF_LEDGER_ROW.items()} | {
     "quarantine": month_of(step_date()),
     "purchase_ledger": open_or_closed("status = 'Active'", month_of("purchase_date")),
     "production_lots": open_or_closed("status = 'Active'", month_of("made_date")),
-    "current_inventory": open_or_closed(IS_OPEN_ROW, month_of("stock_date")),
+    "current_inventory": open_or_closed(
+        IS_OPEN_ROW, month_of("stock_date"), "purchase_id IS NOT NULL"
+    ),
     "inventory_history": open_or_closed(
-        f"next_run_id IS NULL AND {IS_OPEN_ROW}", month_of_runs("coalesce(next_run_id, run_id)")
+        f"next_run_id IS NULL AND {IS_OPEN_ROW}",
+        month_of_runs("coalesce(next_run_id, run_id)"),
+        "next_run_id IS NULL AND purchase_id IS NOT NULL",
     ),
 }
 
