@@ -3,6 +3,7 @@
 import ctypes
 import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -51,6 +52,16 @@ def _reuse_freed_memory() -> None:
             ctypes.CDLL(None).mallopt(option, limit)
 
 
+@contextmanager
+def _task_memory() -> Iterator[None]:
+    """Reuse freed memory during a task and give it back afterwards, as the worker may long idle."""
+    _reuse_freed_memory()
+    yield
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_tasks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -59,9 +70,9 @@ def map_tasks(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _reuse_freed_memory()
-        for columns in work(batch for batch in batches if batch.num_rows):
-            yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
+        with _task_memory():
+            for columns in work(batch for batch in batches if batch.num_rows):
+                yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
@@ -81,8 +92,8 @@ def keep_where(
 
     @F.arrow_udf("boolean")
     def is_accepted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _reuse_freed_memory()
-        yield from judge(texts)
+        with _task_memory():
+            yield from judge(texts)
 
     return docs.where(is_accepted(whole_text()))
 
