@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 from lotbook.llm.arrays import lists, run_starts, scramble
 from lotbook.llm.shards import Columns
@@ -51,8 +52,9 @@ class Exchange:
     def pack_meeting(self, keys: np.ndarray, columns: Mapping[str, np.ndarray]) -> Columns:
         """Like ``pack``, for a ``Meeting``: adds ``key`` (long) and ``crowd`` (float).
 
-        A crowd goes to a slot of its shard's own choosing, so that no key can overfill one. The
-        key's proper slot gets just a notice: an entry whose ``crowd`` is negative.
+        A crowd goes to a slot that depends on its shard and task, so that no key can overfill one,
+        even where many tasks hold nothing but copies of one text. The key's proper slot gets just
+        a notice: an entry whose ``crowd`` is negative.
         """
         order = np.argsort(keys)
         starts = np.flatnonzero(run_starts(keys[order]))
@@ -62,7 +64,7 @@ class Exchange:
 
         sent = np.concatenate([order, order[starts[crowd > 0]]])
         crowd = np.concatenate([np.repeat(crowd, counts), -crowd[crowd > 0]])
-        salt = np.where(crowd > 0, keys.sum(), 0)
+        salt = np.where(crowd > 0, keys.sum() ^ TaskContext.get().partitionId(), 0)
         entries = {name: values[sent] for name, values in {"key": keys, **columns}.items()}
         return self.pack(entries["key"] ^ salt, {**entries, "crowd": crowd})
 
