@@ -116,8 +116,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document's text without the lines that repeat earlier ones within two edits."""
-    cleaned = dedup_lines(read_parquet(spark, data_dir, "documents"))
+    """Give each document's text without the lines that repeat earlier ones.
+
+    An exact repeat goes however short it is, and one within two edits from 20 characters on. Empty
+    lines stay, as they only separate paragraphs.
+    """
+    cleaned = dedup_lines(read_parquet(spark, data_dir, "documents"), min_chars=1)
     return cleaned.withColumn("removed_lines", F.expr("array_join(removed_lines, ',')"))
 
 

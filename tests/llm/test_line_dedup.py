@@ -7,6 +7,7 @@ import pytest
 
 from lotbook.llm.edit_distance import banded_edit_distance
 from lotbook.llm.line_dedup import dedup_lines
+from lotbook.llm.queries import deduplicated_lines
 from tests.llm.corpus import AS_IF_LARGE, documents, prose, table, unordered
 from tests.support import settings
 
@@ -70,5 +71,14 @@ def test_odd_rows_get_their_stated_results(spark):
     )
 
 
+def test_the_query_removes_exact_repeats_however_short(spark, tmp_path):
+    texts = ["Yes.\n\nx\nYes.", "x\n\nYes!\nYes.\ny"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert unordered(deduplicated_lines(spark, str(tmp_path)).collect()) == [
+        (0, "Yes.\n\nx", 4, 1, "3"),
+        (1, "\nYes!\ny", 5, 2, "0,3"),
+    ]
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
