@@ -19,20 +19,23 @@ from pyspark.sql import functions as F
 from lotbook.llm.arrays import (
     bounds_of,
     factorize,
+    lists,
     ranges,
     row_numbers,
     row_sums,
     rows_at,
     run_starts,
+    scramble,
 )
 from lotbook.llm.html_blocks import OUTSIDE, PAGE, Block, Place, read_blocks
-from lotbook.llm.shards import Columns, map_groups, map_shards, whole_text
+from lotbook.llm.shards import Columns, map_groups, whole_text
 from lotbook.llm.staging import stage_table
 from lotbook.llm.suffix_array import STOP, SuffixArray
-from lotbook.llm.words import split_words
+from lotbook.llm.words import Words, split_words
 
 _HOST = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 _BYTES_PER_PAGE = 256
+_BUCKETS_PER_SHARD = 2
 
 # The share of a block's tokens, or of a slot's blocks, from which it counts as repeated.
 _MOSTLY = 0.8
@@ -50,8 +53,8 @@ def extract_main_text(
     empty text. Pages whose URL is null or names no host are treated as one host.
 
     A host with more than ``shard_bytes`` of markup is dealt evenly into shards of that size, each
-    with a suffix array of its own. Whole blocks are then also counted across all its shards, so
-    only a part of a block must recur within one shard to be found.
+    with a suffix array of its own. Substrings are then also counted over all its shards, by their
+    64-bit hashes, so they are found wherever their pages lie.
     """
     hosted = pages.select(
         F.col("page_id").cast("long"),
@@ -65,10 +68,10 @@ def extract_main_text(
     sharded = large.attach_to(hosted, ["host"], "left").selectExpr(
         "*", "pmod(xxhash64(page_id, url, html), coalesce(n_shards, 1)) AS shard"
     )
-    rows = sharded.selectExpr("* EXCEPT (n_shards)", "bigint(NULL) AS repeated_block")
+    rows = sharded.withColumn("windows", F.lit(None).cast("array<long>"))
     if large.count:
-        repeats = _repeated_blocks(sharded.where("n_shards > 1"), min_tokens, min_pages)
-        rows = rows.unionByName(repeats, allowMissingColumns=True)
+        windows = _recurring_windows(sharded.where("n_shards > 1"), min_tokens, min_pages)
+        rows = rows.unionByName(windows, allowMissingColumns=True)
     return map_groups(
         rows,
         ["host", "shard"],
@@ -77,33 +80,76 @@ def extract_main_text(
     )
 
 
-def _repeated_blocks(sharded: DataFrame, min_tokens: int, min_pages: int) -> DataFrame:
-    """Per ``host`` and ``shard``, the digests of its blocks that recur anywhere on the host."""
+def _recurring_windows(sharded: DataFrame, min_tokens: int, min_pages: int) -> DataFrame:
+    """Per ``host`` and ``shard``, its ``windows`` that reach ``min_pages`` only with other shards.
 
-    def digests(shard: pa.RecordBatch) -> Columns:
+    A window is the hash of ``min_tokens`` tokens in a row. They are counted in buckets, of which a
+    larger host has more. A shard names no more editions of a window than it takes to recur, so one
+    that is on every page does not fill its bucket.
+    """
+
+    def send(shard: pa.RecordBatch) -> Columns:
         site = _Site(shard["html"])
-        return {
-            "host": shard["host"].take(site.page_of_block),
-            "shard": shard["shard"].take(site.page_of_block),
-            "repeated_block": site.digests(min_tokens),
-            "edition": site.editions[site.page_of_block],
-        }
-
-    key = ["host", "repeated_block"]
-    schema = "host string, shard long, repeated_block long, edition long"
-    blocks = stage_table(map_shards(sharded, digests, schema), "blocks").rows
-    spread = blocks.groupBy(key).agg(F.count_distinct("edition").alias("n_pages"))
-    recurring = stage_table(spread.where(f"n_pages >= {min_pages}").select(key), "recurring")
-    found = recurring.attach_to(blocks.drop("edition"), key).distinct()
-    return stage_table(found, "repeated-blocks").rows
+        window, block = site.windows(site.words(), min_tokens)
+        edition = site.editions[site.page_of_block[block]]
+        nth, n_pages = _count_editions(window, edition)
+        sent = (0 < nth) & (nth <= min_pages)
+        bucket = window[sent] % (shard["n_shards"][0].as_py() * _BUCKETS_PER_SHARD)
+        buckets, packed = _lists_by(
+            bucket, windows=window[sent], editions=edition[sent], asks=n_pages[sent] < min_pages
+        )
+        return {**_copied(shard, ["host", "shard"], len(buckets)), "bucket": buckets, **packed}
+
+    def answer(bucket: pa.RecordBatch) -> Columns:
+        window = _flat(bucket["windows"])
+        _, n_pages = _count_editions(window, _flat(bucket["editions"]))
+        found = _flat(bucket["asks"]) & (n_pages >= min_pages)
+        sender = np.repeat(bucket["shard"].to_numpy(), bucket["windows"].value_lengths())
+        shards, packed = _lists_by(sender[found], windows=window[found])
+        return {**_copied(bucket, ["host"], len(shards)), "shard": shards, **packed}
+
+    schema = "host string, shard long, windows array<long>"
+    asking = f"{schema}, bucket long, editions array<long>, asks array<boolean>"
+    sightings = map_groups(sharded, ["host", "shard"], send, asking)
+    return stage_table(map_groups(sightings, ["host", "bucket"], answer, schema), "windows").rows
+
+
+def _count_editions(window: np.ndarray, edition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each sighting, its number among the editions of its window, and how many those are.
+
+    Numbers begin at 1. Further sightings in the same edition get 0.
+    """
+    code, _ = factorize(window)
+    nth = np.ones(len(window), np.int64)
+    shared = np.flatnonzero(np.bincount(code)[code] > 1)
+    shared = shared[np.lexsort([edition[shared], code[shared]])]
+    nth[shared] = 0
+    firsts = shared[run_starts(code[shared]) | run_starts(edition[shared])]
+    nth[firsts] = 1 + np.arange(len(firsts)) - np.searchsorted(code[firsts], code[firsts])
+    return nth, np.bincount(code[nth > 0])[code]
+
+
+def _lists_by(keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, Columns]:
+    """The distinct ``keys``, and for each a list of its entries in all ``columns``."""
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(run_starts(keys[order]))
+    bounds = np.append(starts, len(order))
+    packed = {name: lists(values[order], bounds) for name, values in columns.items()}
+    return keys[order[starts]], packed
+
+
+def _copied(group: pa.RecordBatch, keys: Sequence[str], n_rows: int) -> Columns:
+    return {key: pa.repeat(group[key][0], n_rows) for key in keys}
+
+
+def _flat(column: pa.ListArray) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False)
 
 
 def _extract(shard: pa.RecordBatch, min_tokens: int, min_pages: int) -> Columns:
-    pages = shard.filter(shard["repeated_block"].is_null())
+    pages = shard.filter(shard["html"].is_valid())
     site = _Site(pages["html"])
-    repeated = site.covered(min_tokens, min_pages)
-    if pages.num_rows < shard.num_rows:
-        repeated |= np.isin(site.digests(min_tokens), shard["repeated_block"].drop_null())
+    repeated = site.covered(min_tokens, min_pages, _flat(shard["windows"]))
     templated = (np.bincount(site.slot, repeated) >= _MOSTLY * np.bincount(site.slot))[site.slot]
     return {
         "page_id": pages["page_id"],
@@ -132,22 +178,33 @@ class _Site:
         self.blocks = [block for page in self.pages for block in page.blocks]
         self.bounds = bounds_of([len(page.blocks) for page in self.pages])
         self.page_of_block = row_numbers(self.bounds)
-        self.slot, _ = factorize(np.array([block.place.slot for block in self.blocks], np.uint64))
+        slots = np.array([block.place.slot for block in self.blocks], np.uint64)
+        self.slots, self.slot = np.unique(slots.view(np.int64), return_inverse=True)
 
-    def digests(self, min_tokens: int) -> np.ndarray:
-        """A hash of each block's text, and of its slot if it is short."""
-        return _hashes(
-            text if text.count(" ") + 1 >= min_tokens else f"{place.slot}\n{text}"
-            for text, place, *_ in self.blocks
-        )
+    def words(self) -> Words:
+        """The words of each block."""
+        return split_words(pa.array([block.text for block in self.blocks], pa.string()), b" ")
+
+    def windows(self, words: Words, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every ``min_tokens`` tokens in a row, the same in any shard, and its block."""
+        lengths = np.maximum(words.counts, min_tokens)
+        firsts, counts = bounds_of(lengths)[:-1], lengths - min_tokens + 1
+        tokens = np.repeat(self.slots[self.slot].view(np.uint64), lengths)
+        tokens[ranges(firsts, words.counts)] = words.hashes()
+        starts = ranges(firsts, counts)
+        hashes = np.zeros(len(starts), np.uint64)
+        for offset in range(min_tokens):
+            hashes = scramble(hashes + tokens[starts + offset])
+        return hashes.view(np.int64), row_numbers(bounds_of(counts))
 
-    def covered(self, min_tokens: int, min_pages: int) -> np.ndarray:
+    def covered(self, min_tokens: int, min_pages: int, elsewhere: np.ndarray) -> np.ndarray:
         """Whether each block is mostly covered by long substrings that recur on enough pages.
 
         A block's tokens are its words. A short block is filled up with a token for its slot, so
-        that it is long enough where it recurs whole in the same place.
+        that it is long enough where it recurs whole in the same place. ``elsewhere`` has the
+        ``windows`` that recur once the host's other pages are counted too.
         """
-        words = split_words(pa.array([block.text for block in self.blocks], pa.string()), b" ")
+        words = self.words()
         codes, vocabulary = factorize(words.tokens)
         lengths = np.maximum(words.counts, min_tokens)
         bounds = bounds_of(lengths + 1)
@@ -163,6 +220,9 @@ class _Site:
 
         is_covered = np.zeros(len(tokens), bool)
         starts = recurs[n_pages[rank[recurs]] >= min_pages]
+        if len(elsewhere):
+            is_known = np.isin(self.windows(words, min_tokens)[0], elsewhere)
+            starts = np.append(starts, ranges(bounds[:-1], lengths - min_tokens + 1)[is_known])
         for offset in range(min_tokens):
             is_covered[starts + offset] = True
         return row_sums(is_covered, bounds) >= _MOSTLY * lengths

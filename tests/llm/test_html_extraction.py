@@ -70,6 +70,22 @@ def test_a_block_on_just_two_pages_is_found_however_the_host_is_sharded(spark):
     assert extract(spark, pages, shard_bytes=1000) == stories
 
 
+@pytest.mark.parametrize("min_pages", [2, 3])
+def test_a_partly_repeated_block_is_found_however_the_host_is_sharded(spark, min_pages):
+    stories = [article[0] for article in articles(24 + min_pages - 1)]
+    notices = [f"{prose(random.Random(100 + n // min_pages), 14)} {n}" for n in range(len(stories))]
+    # The last notice is one page short of recurring, and a copy of a page does not make up for it.
+    pages = [paragraphs(page) for page in zip(stories, notices)]
+    texts = stories[:24] + [" ".join(page) for page in zip(stories[24:], notices[24:])]
+    for shard_bytes in (8 << 20, 4000, 300):
+        options = {"min_pages": min_pages, "shard_bytes": shard_bytes}
+        assert extract(spark, [*pages, pages[-1], None], **options) == [*texts, texts[-1], ""]
+
+
+def test_a_sharded_host_may_have_no_blocks(spark):
+    assert extract(spark, [None, "", "<p>"], shard_bytes=100) == [""] * 3
+
+
 def test_paragraphs_of_one_class_are_the_body_even_without_a_container(spark):
     pages = [
         "<div class='wrap has-sidebar'><div class=x>Welcome</div>"
