@@ -53,8 +53,8 @@ def extract_main_text(
     empty text. Pages whose URL is null or names no host are treated as one host.
 
     A host with more than ``shard_bytes`` of markup is dealt evenly into shards of that size, each
-    with a suffix array of its own. Substrings are then also counted over all its shards, by their
-    64-bit hashes, so they are found wherever their pages lie.
+    with a suffix array of its own. Substrings, by their 64-bit hashes, and each slot's share of
+    repeated blocks are then counted over all its shards, so no result depends on the size.
     """
     hosted = pages.select(
         F.col("page_id").cast("long"),
@@ -68,10 +68,14 @@ def extract_main_text(
     sharded = large.attach_to(hosted, ["host"], "left").selectExpr(
         "*", "pmod(xxhash64(page_id, url, html), coalesce(n_shards, 1)) AS shard"
     )
-    rows = sharded.withColumn("windows", F.lit(None).cast("array<long>"))
+    no_list = F.lit(None).cast("array<long>")
+    rows = sharded.withColumns({"windows": no_list, "templates": no_list})
     if large.count:
-        windows = _recurring_windows(sharded.where("n_shards > 1"), min_tokens, min_pages)
-        rows = rows.unionByName(windows, allowMissingColumns=True)
+        dealt = sharded.where("n_shards > 1")
+        windows = _recurring_windows(dealt, min_tokens, min_pages)
+        informed = dealt.unionByName(windows, allowMissingColumns=True)
+        for found in (windows, _template_slots(informed, min_tokens, min_pages)):
+            rows = rows.unionByName(found, allowMissingColumns=True)
     return map_groups(
         rows,
         ["host", "shard"],
@@ -146,11 +150,34 @@ def _flat(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False)
 
 
+def _template_slots(sharded: DataFrame, min_tokens: int, min_pages: int) -> DataFrame:
+    """Per ``host`` and ``shard``, its ``templates``: slots that mostly repeat on the whole host."""
+
+    def count(shard: pa.RecordBatch) -> Columns:
+        site = _Site(shard["html"].drop_null())
+        repeated = site.covered(min_tokens, min_pages, _flat(shard["windows"]))
+        n_blocks, n_repeated = site.count_slots(repeated)
+        keys = _copied(shard, ["host", "shard"], len(site.slots))
+        return {**keys, "slot": site.slots, "n_blocks": n_blocks, "n_repeated": n_repeated}
+
+    key = ["host", "slot"]
+    schema = "host string, shard long, slot long, n_blocks long, n_repeated long"
+    counts = stage_table(map_groups(sharded, ["host", "shard"], count, schema), "slots").rows
+    mostly = F.sum("n_repeated") >= _MOSTLY * F.sum("n_blocks")
+    templates = counts.groupBy(key).agg(mostly.alias("mostly")).where("mostly").select(key)
+    found = stage_table(templates, "templates").attach_to(counts, key)
+    return found.groupBy("host", "shard").agg(F.collect_list("slot").alias("templates"))
+
+
 def _extract(shard: pa.RecordBatch, min_tokens: int, min_pages: int) -> Columns:
     pages = shard.filter(shard["html"].is_valid())
     site = _Site(pages["html"])
     repeated = site.covered(min_tokens, min_pages, _flat(shard["windows"]))
-    templated = (np.bincount(site.slot, repeated) >= _MOSTLY * np.bincount(site.slot))[site.slot]
+    if pages["n_shards"][0].is_valid:
+        templated = np.isin(site.slots, _flat(shard["templates"]))[site.slot]
+    else:
+        n_blocks, n_repeated = site.count_slots(repeated)
+        templated = (n_repeated >= _MOSTLY * n_blocks)[site.slot]
     return {
         "page_id": pages["page_id"],
         "url": pages["url"],
@@ -181,6 +208,10 @@ class _Site:
         slots = np.array([block.place.slot for block in self.blocks], np.uint64)
         self.slots, self.slot = np.unique(slots.view(np.int64), return_inverse=True)
 
+    def count_slots(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many blocks each of the ``slots`` has, and how many of them are ``repeated``."""
+        return np.bincount(self.slot), np.bincount(self.slot[repeated], minlength=len(self.slots))
+
     def words(self) -> Words:
         """The words of each block."""
         return split_words(pa.array([block.text for block in self.blocks], pa.string()), b" ")

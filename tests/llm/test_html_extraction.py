@@ -86,6 +86,22 @@ def test_a_sharded_host_may_have_no_blocks(spark):
     assert extract(spark, [None, "", "<p>"], shard_bytes=100) == [""] * 3
 
 
+@pytest.mark.parametrize("shard_bytes", [8 << 20, 300])
+def test_a_quotation_stays_in_a_slot_that_is_mostly_unique_on_the_host(spark, shard_bytes):
+    quotes = [QUOTED] * 2 + [prose(random.Random(100 + n), 12) for n in range(6)]
+    parts = [(article[0], quote) for article, quote in zip(articles(8), quotes)]
+    pages = [f"<article><p>{story}<blockquote class=q>{quote}" for story, quote in parts]
+    assert extract(spark, pages, shard_bytes=shard_bytes) == list(map(" ".join, parts))
+
+
+@pytest.mark.parametrize("shard_bytes", [8 << 20, 300])
+def test_a_unique_block_goes_in_a_slot_that_mostly_repeats_on_the_host(spark, shard_bytes):
+    offers = [QUOTED] * 8 + [prose(random.Random(100 + n), 12) for n in range(2)]
+    stories = [article[0] for article in articles(10)]
+    pages = [f"<div><p>{story}</div><div class=k>{offer}" for story, offer in zip(stories, offers)]
+    assert extract(spark, pages, shard_bytes=shard_bytes) == stories
+
+
 def test_paragraphs_of_one_class_are_the_body_even_without_a_container(spark):
     pages = [
         "<div class='wrap has-sidebar'><div class=x>Welcome</div>"
