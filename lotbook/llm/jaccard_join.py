@@ -26,14 +26,18 @@ from lotbook.llm.pigeonhole import Candidates, Similarity, find_candidates
 from lotbook.llm.shards import Columns, map_groups, map_shards, texts_of
 from lotbook.llm.shingles import ShingleSets, hashed_shingles
 from lotbook.llm.staging import Staged, only_ids, stage_table, without_ids
-from lotbook.llm.verification import assign_homes, verify
+from lotbook.llm.verification import assign_homes, count_similar, verify
 
 _CROWDED_BUCKET = 8
 _BYTES_PER_SET = 256
 
 
 def find_near_duplicates(
-    docs: DataFrame, threshold: float = 0.75, width: int = 5, home_bytes: int = 2 << 20
+    docs: DataFrame,
+    threshold: float = 0.75,
+    width: int = 5,
+    home_bytes: int = 2 << 20,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -43,6 +47,9 @@ def find_near_duplicates(
     with nothing. Rows with a null or repeated id are linked by their texts like any others, and a
     component without any id has a null ``component_id``.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with. This
+    compares all candidates, so its work grows with the square of a group of different near copies.
+
     One task compares about twice ``home_bytes`` of text at a time.
     """
     if not 0 < threshold <= 1:
@@ -59,9 +66,12 @@ def find_near_duplicates(
     components = connected_components(stars.rows.union(search.links_across(stars)))
 
     labels = stage_table(_smallest_ids(members.rows, sets, components), "labels")
-    return labels.attach_to(members.rows, ["digest"], "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
-    )
+    labelled = labels.attach_to(members.rows, ["digest"], "left")
+    columns = ["doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"]
+    if count_links:
+        labelled = search.link_counts(members.rows).attach_to(labelled, ["digest"], "left")
+        columns.append("coalesce(n_links, 0) AS n_links")
+    return labelled.selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -196,6 +206,28 @@ class _Search:
         )
 
     def links_across(self, components: Staged) -> DataFrame:
+        """Compare all candidates that lie in different ``components``."""
+        return self._verify(*self._hosts_and_visits(components))
+
+    def link_counts(self, members: DataFrame) -> Staged:
+        """The ``n_links`` of each ``digest`` that has any: to its own copies and to other sets."""
+        copies = _copies(members).selectExpr("digest", "n_shingles AS size", "n_docs")
+        # Rows with a null or repeated id can bring in one set several times.
+        firsts = self.sets.rows.groupBy("digest").agg(F.min("set_id").alias("set_id"))
+        weights = stage_table(firsts.join(copies, "digest"), "weights")
+        texts = self.sets.rows.select("set_id", "text").join(
+            weights.side("set_id", "size", "n_docs"), "set_id"
+        )
+        unmerged = Staged(weights.rows.selectExpr("set_id AS node", "set_id AS root").limit(0), 0)
+        hosts, visits = self._hosts_and_visits(unmerged)
+        similar = count_similar(hosts, visits, texts, self.similarity, self.home_bytes)
+        similar = similar.join(weights.side("set_id", "digest"), "set_id")
+        counts = copies.join(similar, "digest", "left").selectExpr(
+            "digest", "n_docs - 1 + coalesce(n_similar, 0) AS n_links"
+        )
+        return stage_table(counts.where("n_links > 0"), "link-counts")
+
+    def _hosts_and_visits(self, components: Staged) -> tuple[DataFrame, DataFrame]:
         """Let each set visit every home where one of its buckets holds another component."""
         placed = self.homes.rows.join(components.side("node AS set_id", "root"), "set_id", "left")
         placed = Staged(
@@ -219,7 +251,7 @@ class _Search:
         visits = routes.attach_to(probes, ["bucket", "component"]).drop("bucket")
         sought = Staged(routes.rows.select("bucket", "home").distinct(), routes.count)
         hosts = sought.attach_to(postings, ["bucket", "home"]).drop("bucket")
-        return self._verify(hosts.distinct(), visits.distinct())
+        return hosts.distinct(), visits.distinct()
 
     def _verify(self, hosts: DataFrame, visits: DataFrame) -> DataFrame:
         texts = self.sets.rows.select("set_id", "text")

@@ -2,9 +2,12 @@
 
 Every set has a home, a group of sets of bounded size in which similar sets tend to meet. A set that
 has candidates in some home visits it once, however many they are, and is there compared with all
-hosts together through an inverted index. Only links that join components leave the task.
+hosts together through an inverted index. Only links that join components leave the task, or the
+number of links of each set.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +41,28 @@ def verify(
     ``n_bytes``; ``texts`` has ``set_id`` and ``text``. A home with more than ``home_bytes`` of
     visitors receives them in several parts, each with a copy of the hosts.
     """
+    present = _gathered(hosts, visits, texts, home_bytes)
+    return map_groups(
+        present, ["home", "part"], lambda sets: _link(sets, similarity), "node long, root long"
+    )
+
+
+def count_similar(
+    hosts: DataFrame, visits: DataFrame, texts: DataFrame, similarity: Similarity, home_bytes: int
+) -> DataFrame:
+    """For each ``set_id`` that has similar sets, the sum of their ``n_docs``, as ``n_similar``.
+
+    Takes what ``verify`` does, with every set as its own component. ``texts`` also has each set's
+    ``size`` and ``n_docs``.
+    """
+    present = _gathered(hosts, visits, texts, home_bytes)
+    counts = map_groups(
+        present, ["home", "part"], lambda sets: _count(sets, similarity), "set_id long, n long"
+    )
+    return counts.groupBy("set_id").agg(F.sum("n").alias("n_similar"))
+
+
+def _gathered(hosts: DataFrame, visits: DataFrame, texts: DataFrame, home_bytes: int) -> DataFrame:
     planned = stage_table(visits, "visits", "n_bytes")
     crowded = _oversized(planned, "home", home_bytes)
     columns = ("set_id", "component", "home")
@@ -46,10 +71,7 @@ def verify(
     copies = hosts.join(crowded, "home", "left").selectExpr(
         *columns, "explode(sequence(0L, coalesce(n_parts, 1) - 1)) AS part", "true AS is_host"
     )
-    present = visitors.union(copies).join(texts, "set_id").drop("set_id")
-    return map_groups(
-        present, ["home", "part"], lambda sets: _link(sets, similarity), "node long, root long"
-    )
+    return visitors.union(copies).join(texts, "set_id").drop("set_id")
 
 
 def _oversized(sets: Staged, key: str, limit: int) -> DataFrame:
@@ -63,8 +85,10 @@ def _dealt(sets: DataFrame, oversized: DataFrame, key: str) -> DataFrame:
     return sets.join(oversized, key, "left").withColumn("part", part)
 
 
-def _link(present: pa.RecordBatch, similarity: Similarity) -> Columns:
-    """Count each visitor's overlap with all hosts of other components, and merge the similar."""
+def _similar_hosts(
+    present: pa.RecordBatch, similarity: Similarity
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each visitor's row, and the rows of the hosts in other components that are similar to it."""
     sets = numbered_shingles(present["text"], similarity.width)
     sizes, owner = sets.sizes, row_numbers(sets.bounds)
     is_host = present["is_host"].to_numpy(zero_copy_only=False)
@@ -76,7 +100,6 @@ def _link(present: pa.RecordBatch, similarity: Similarity) -> Columns:
     by_key = np.argsort(keys)
     keys, holders = keys[by_key], owner[hosted][by_key]
 
-    root = np.arange(len(names))
     for visitor, shingles in enumerate(sets):
         if is_host[visitor]:
             continue
@@ -86,8 +109,27 @@ def _link(present: pa.RecordBatch, similarity: Similarity) -> Columns:
         starts, ends = edges.reshape(-1, 2).T
         shared = np.bincount(holders[ranges(starts, ends - starts)])
         met = np.flatnonzero(shared)
-        similar = met[similarity.holds(shared[met], sizes[met], sizes[visitor])]
-        joined = np.unique(root[np.append(component[similar], own)])
+        yield visitor, met[similarity.holds(shared[met], sizes[met], sizes[visitor])]
+
+
+def _count(present: pa.RecordBatch, similarity: Similarity) -> Columns:
+    """Count a link for both its sets where the larger one visits, which happens exactly once."""
+    ids, sizes, n_docs = (present[name].to_numpy() for name in ("component", "size", "n_docs"))
+    rank = np.argsort(np.lexsort([ids, sizes]))
+    counts = np.zeros(len(ids), np.int64)
+    for visitor, similar in _similar_hosts(present, similarity):
+        smaller = similar[rank[similar] < rank[visitor]]
+        counts[visitor] += n_docs[smaller].sum()
+        counts[smaller] += n_docs[visitor]
+    return {"set_id": ids[counts > 0], "n": counts[counts > 0]}
+
+
+def _link(present: pa.RecordBatch, similarity: Similarity) -> Columns:
+    """Merge the components of each visitor and the hosts that are similar to it."""
+    names, component = np.unique(present["component"].to_numpy(), return_inverse=True)
+    root = np.arange(len(names))
+    for visitor, similar in _similar_hosts(present, similarity):
+        joined = np.unique(root[component[np.append(similar, visitor)]])
         if len(joined) > 1:
             root[np.isin(root, joined)] = joined[0]
 

@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs of documents."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -92,6 +93,15 @@ def test_split_homes_and_salted_joins_give_the_same_components(spark):
     assert unordered(found) == unordered(compare_all(rows, Fraction(3, 4), 5))
 
 
+def test_link_counts_are_those_of_comparing_all_pairs(spark):
+    rows = with_odd_ids([*ODD_TEXTS, *edited_texts(4)])
+    pairs = similar_pairs([shingles(text, 5) for _, text in rows], Fraction(3, 4))
+    n_links = Counter(row for pair in pairs for row in pair)
+    expected = [(*row, n_links[n]) for n, row in enumerate(compare_all(rows, Fraction(3, 4), 5))]
+    found = find_near_duplicates(table(spark, rows), home_bytes=20_000, count_links=True).collect()
+    assert unordered(found) == unordered(expected)
+
+
 def test_the_pigeonhole_filter_loses_no_pair_and_keeps_few_others(spark):
     similarity = Similarity(5, Fraction(3, 4))
     texts = [text for text in edited_texts(3) if text]
