@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.llm.staging import stage_table
+from lotbook.llm.staging import shuffled, stage_table
 
 MAX_DEPTH = 6
 
@@ -37,7 +37,7 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     )
     predictions = _mix_downward(_weigh_upward(decisions, depth))
     return (
-        decisions.join(predictions, "node")
+        decisions.join(shuffled(predictions), "node")
         .groupBy("key")
         .agg(F.expr("-sum(log2(IF(bit = 1, p_one, 1 - p_one))) AS bits"))
     )
@@ -100,7 +100,8 @@ def _mix_downward(levels: list[DataFrame]) -> DataFrame:
     path = levels[0].selectExpr("node", f"own_share * {estimate} AS p_one", "1 - own_share AS rest")
     for above, level in enumerate(levels[1:]):
         children = level.withColumn("parent", F.expr(_ancestor(above)))
-        path = children.join(path.withColumnRenamed("node", "parent"), "parent").selectExpr(
+        parents = shuffled(path.withColumnRenamed("node", "parent"))
+        path = children.join(parents, "parent").selectExpr(
             "node",
             f"p_one + rest * own_share * {estimate} AS p_one",
             "rest * (1 - own_share) AS rest",

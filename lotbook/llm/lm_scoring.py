@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lotbook.llm.arrays import factorize, lists, row_sums, utf8_bytes
 from lotbook.llm.context_tree import code_lengths
 from lotbook.llm.shards import Columns, map_shards, texts_of
-from lotbook.llm.staging import stage_table
+from lotbook.llm.staging import shuffled, stage_table
 from lotbook.llm.words import WHITE_SPACE, Words, split_words
 
 Keys = tuple[pa.Array, np.ndarray]
@@ -66,7 +66,8 @@ def score_texts(
         f"log10((n + {smoothing!r}D) / {total!r}D) AS log_p",
         "CAST(n > 0 AS BIGINT) AS known",
     )
-    grams = stage_table(grams.drop("n").join(code_lengths(grams, depth), "key"), "codes").rows
+    codes = grams.drop("n").join(shuffled(code_lengths(grams, depth)), "key")
+    grams = stage_table(codes, "codes").rows
 
     return _sum_values(texts, words, grams, depth, max_broadcast_keys).selectExpr(
         "doc_id",
@@ -164,7 +165,8 @@ def _sum_values(
 
     parts = partial.drop("rare_words", "rare_grams")
     for rare, model in (("rare_words", words), ("rare_grams", grams)):
-        values = partial.select("row_key", F.explode(rare).alias("key")).join(model, "key")
+        keys = partial.select("row_key", F.explode(rare).alias("key"))
+        values = keys.join(shuffled(model), "key")
         parts = parts.unionByName(values.drop("key", "uses"), allowMissingColumns=True)
     sums = [F.sum(name).alias(name) for name in ("n_words", "n_bytes", "log_p", "known", "bits")]
     return parts.groupBy("row_key").agg(F.max("doc_id").alias("doc_id"), *sums)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotbook.llm import queries
 from lotbook.llm.lm_scoring import score_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_odd_ids, words_of
+from tests.support import frame, written_plans
 
 
 def decisions(text, depth):
@@ -84,3 +85,10 @@ def test_without_training_a_byte_costs_eight_bits(spark):
     assert (row.n_tokens, row.n_known, row.train_tokens, row.n_bytes) == (3, 0, 0, 5)
     assert (row.base_score, row.bits_per_byte) == pytest.approx((0, 8))
     assert score_texts(documents(spark, []), F.lit(True), depth=1).isEmpty()
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, monkeypatch):
+    docs = frame(spark, "doc_id long, text string", [(1, "a red fox"), (2, "a grey owl")])
+    with written_plans(spark, monkeypatch) as plans:
+        score_texts(docs, F.lit(True), depth=1, max_broadcast_keys=2).explain()
+    assert "SortMergeJoin" in plans.getvalue() and "Broadcast" not in plans.getvalue()

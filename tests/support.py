@@ -1,7 +1,8 @@
 """Helpers to build small inputs and to compare results."""
 
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -121,3 +122,18 @@ def assert_books_match(books, tables) -> None:
         assert_same_rows(books[table], expected[table], table)
     for table, fields in BOOK_FIELDS.items():
         assert books[table].dtypes == [(field.name, field.type) for field in fields]
+
+
+@contextmanager
+def written_plans(spark, monkeypatch):
+    """Collect as text the plans of all that is staged or written as Parquet in a ``with`` block."""
+    frame_type, printed = type(spark.range(0)), io.StringIO()
+    checkpoint, writer = frame_type.checkpoint, frame_type.write.fget
+
+    def explained(action):
+        return lambda rows: rows.explain() or action(rows)
+
+    with monkeypatch.context() as patch, redirect_stdout(printed):
+        patch.setattr(frame_type, "checkpoint", explained(checkpoint))
+        patch.setattr(frame_type, "write", property(explained(writer)))
+        yield printed
