@@ -16,7 +16,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.llm.staging import shuffled, stage_table
+from lotbook.llm.staging import stage_table
+from lotbook.operators.skew import shuffled
 
 MAX_DEPTH = 6
 

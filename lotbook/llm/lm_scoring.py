@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from lotbook.llm.arrays import factorize, lists, row_sums, utf8_bytes
 from lotbook.llm.context_tree import code_lengths
 from lotbook.llm.shards import Columns, map_shards, texts_of
-from lotbook.llm.staging import shuffled, stage_table
+from lotbook.llm.staging import stage_table
 from lotbook.llm.words import WHITE_SPACE, Words, split_words
+from lotbook.operators.skew import shuffled
 
 Keys = tuple[pa.Array, np.ndarray]
 

@@ -3,8 +3,11 @@
 import time
 from pathlib import Path
 
+import pytest
+
+from lotbook.operators.skew import stage_keys
 from lotbook.runtime import releasing_shuffles, stage
-from lotbook.sources.store import Change, TableStore
+from lotbook.sources.store import Change, TableStore, with_keys
 from tests.support import tuples
 
 
@@ -35,3 +38,12 @@ def test_overlapping_jobs_leave_the_session_as_it_was(spark):
         job.__exit__(None, None, None)
         seen.append(spark.conf.get(setting))
     assert seen == ["true", "false"]
+
+
+@pytest.mark.parametrize("count, is_broadcast", [(100, True), (300_000, False)])
+def test_only_a_few_keys_are_broadcast(spark, capsys, count, is_broadcast):
+    keys = stage_keys(spark.range(count).toDF("purchase_id"))
+    touched = with_keys(spark.range(400_000).toDF("purchase_id"), keys)
+    touched.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert touched.count() == count
