@@ -1,14 +1,19 @@
 """What the jobs leave on disk, shuffle, or send through the driver."""
 
+import re
 import time
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from lotbook.operators.skew import stage_keys
-from lotbook.runtime import releasing_shuffles, stage
+from lotbook.plans.posting import build_books
+from lotbook.plans.year_end import carry_forward_books
+from lotbook.runtime import MAX_BROADCAST_BYTES, releasing_shuffles, stage
 from lotbook.sources.store import Change, TableStore, with_keys
-from tests.support import tuples
+from tests.example import example_tables
+from tests.support import settings, sources_of, tuples, written_plans
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -47,3 +52,11 @@ def test_only_a_few_keys_are_broadcast(spark, capsys, count, is_broadcast):
     touched.explain()
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
     assert touched.count() == count
+
+
+def test_closing_a_year_broadcasts_no_unmeasured_lots_or_batches(spark, tmp_path, monkeypatch):
+    books = build_books(sources_of(spark, example_tables()), str(tmp_path / "old"))
+    with settings(spark, {MAX_BROADCAST_BYTES: "0"}), written_plans(spark, monkeypatch) as plans:
+        carry_forward_books(books, date(2025, 1, 3), str(tmp_path / "new"))
+    joins = re.findall(r"(\w+Join) \[(?:batch|purchase)_id", plans.getvalue())
+    assert set(joins) == {"SortMergeJoin"}
