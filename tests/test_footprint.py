@@ -12,8 +12,9 @@ from lotbook.plans.posting import build_books
 from lotbook.plans.year_end import carry_forward_books
 from lotbook.runtime import MAX_BROADCAST_BYTES, releasing_shuffles, stage
 from lotbook.sources.store import Change, TableStore, with_keys
+from lotbook.sources.tables import Sources
 from tests.example import example_tables
-from tests.support import settings, sources_of, tuples, written_plans
+from tests.support import assert_books_match, settings, sources_of, tuples, written_plans
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -60,3 +61,15 @@ def test_closing_a_year_broadcasts_no_unmeasured_lots_or_batches(spark, tmp_path
         carry_forward_books(books, date(2025, 1, 3), str(tmp_path / "new"))
     joins = re.findall(r"(\w+Join) \[(?:batch|purchase)_id", plans.getvalue())
     assert set(joins) == {"SortMergeJoin"}
+
+
+def test_a_posting_removes_its_own_stages_and_no_others(spark, tmp_path):
+    plain, unrelated = sources_of(spark, example_tables()), stage(spark.range(3))
+    sources = Sources(spark, lambda t: stage(plain[t]) if t == "purchase_log" else plain[t])
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
+    books = build_books(sources, str(tmp_path))
+    assert len(set(folder.glob("rdd-*")) - before) == 1
+    assert tuples(sources["purchase_log"]) == tuples(plain["purchase_log"])
+    assert unrelated.count() == 3
+    assert_books_match(books, example_tables())
