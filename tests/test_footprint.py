@@ -11,10 +11,12 @@ from lotbook.operators.skew import stage_keys
 from lotbook.plans.posting import build_books
 from lotbook.plans.year_end import carry_forward_books
 from lotbook.runtime import MAX_BROADCAST_BYTES, releasing_shuffles, stage
+from lotbook.sources import csv_export
+from lotbook.sources.schemas import BOOK_FIELDS, schema_text
 from lotbook.sources.store import Change, TableStore, with_keys
 from lotbook.sources.tables import Sources
 from tests.example import example_tables
-from tests.support import assert_books_match, settings, sources_of, tuples, written_plans
+from tests.support import assert_books_match, frame, settings, sources_of, tuples, written_plans
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -73,3 +75,23 @@ def test_a_posting_removes_its_own_stages_and_no_others(spark, tmp_path):
     assert tuples(sources["purchase_log"]) == tuples(plain["purchase_log"])
     assert unrelated.count() == 3
     assert_books_match(books, example_tables())
+
+
+def test_a_renewed_export_is_drafted_small_and_comes_out_byte_for_byte(
+    spark, tmp_path, monkeypatch
+):
+    # Made-up item names with all that unpacking line by line could spoil.
+    rows = {"item_dimension": [{"item": f' "é"\r\n\n,\r{n:060d} '} for n in range(2000)]}
+    books = {t: frame(spark, schema_text(f), rows.get(t, [])) for t, f in BOOK_FIELDS.items()}
+    csv_export.export_books(spark, books, str(tmp_path))
+    first = {file: file.read_bytes() for file in tmp_path.glob("*/*.csv")}
+    drafted, put_in_place = [], csv_export.put_in_place
+
+    def measured(*arguments):
+        drafted.append(sum(f.stat().st_size for f in tmp_path.glob("_draft*/*/*") if f.is_file()))
+        put_in_place(*arguments)
+
+    monkeypatch.setattr(csv_export, "put_in_place", measured)
+    csv_export.export_books(spark, books, str(tmp_path))
+    assert 0 < max(drafted) < sum(map(len, first.values())) / 4
+    assert {file: file.read_bytes() for file in tmp_path.glob("*/*.csv")} == first
