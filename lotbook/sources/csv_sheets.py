@@ -15,7 +15,7 @@ from lotbook.activities import ACTIVITIES, PURCHASE
 from lotbook.functions.sql import literal
 from lotbook.functions.text import folded, read_id, read_number, trimmed
 from lotbook.operators.ordering import OrderedGroups
-from lotbook.operators.skew import salted_join
+from lotbook.operators.skew import salted_join, shuffled
 from lotbook.runtime import in_parallel, once, scratch_folder, stage
 from lotbook.sources.csv_records import split_contents, split_path
 from lotbook.sources.files import names_in
@@ -145,7 +145,8 @@ def _judge(records: DataFrame) -> DataFrame:
     """Add each record's ``outcome``, and if that is 'loaded' its ``row_id``.
 
     A purchase goes by its own id. Batch ids and costs depend on the order of entry, so the records
-    of the other sheets are numbered in the order of their files.
+    of the other sheets are numbered in the order of their files. Only their keys are put in that
+    order; the records, which may be thousands of fields wide, stay spread over all tasks.
     """
     is_purchase = f"sheet = {literal(PURCHASE.table)}"
     outcome = f"""CASE
@@ -164,8 +165,10 @@ def _judge(records: DataFrame) -> DataFrame:
         f"IF({place} = first, 'loaded', 'repeated_id') AS outcome",
         f"IF({place} = first, own_id, NULL) AS row_id",
     )
-    in_order = OrderedGroups(sound.where(f"NOT {is_purchase}"), ["sheet"], ["file_id", "record_no"])
-    numbered = in_order.add_sums(earlier="1").rows.selectExpr(
+    others = sound.where(f"NOT {is_purchase}")
+    in_order = OrderedGroups(others.select(*_RECORD_KEY), ["sheet"], ["file_id", "record_no"])
+    places = shuffled(in_order.add_sums(earlier="1").rows)
+    numbered = others.join(places, list(_RECORD_KEY)).selectExpr(
         *records.columns, "'loaded'", "earlier + 1"
     )
     misshapen = shaped.dropna(subset="outcome").selectExpr(*records.columns, "outcome", "NULL")

@@ -7,11 +7,13 @@ from pathlib import Path
 
 import pytest
 
+from lotbook.operators.ordering import OrderedGroups
 from lotbook.operators.skew import stage_keys
 from lotbook.plans.posting import build_books
 from lotbook.plans.year_end import carry_forward_books
 from lotbook.runtime import MAX_BROADCAST_BYTES, releasing_shuffles, stage
 from lotbook.sources import csv_export
+from lotbook.sources.csv_sheets import csv_sources
 from lotbook.sources.schemas import BOOK_FIELDS, schema_text
 from lotbook.sources.store import Change, TableStore, with_keys
 from lotbook.sources.tables import Sources
@@ -95,3 +97,19 @@ def test_a_renewed_export_is_drafted_small_and_comes_out_byte_for_byte(
     csv_export.export_books(spark, books, str(tmp_path))
     assert 0 < max(drafted) < sum(map(len, first.values())) / 4
     assert {file: file.read_bytes() for file in tmp_path.glob("*/*.csv")} == first
+
+
+def test_a_sheet_is_numbered_without_gathering_its_fields(spark, tmp_path, monkeypatch):
+    gathered = set()
+
+    def recorded(rows, *arguments):
+        gathered.update(rows.columns)
+        return OrderedGroups(rows, *arguments)
+
+    monkeypatch.setattr("lotbook.sources.csv_sheets.OrderedGroups", recorded)
+    lines = "".join(f",1/3/2025,,{n}\n" for n in range(1, 41))
+    header = "Timestamp,Date of Inventory,Inventory Activity,tape\n"
+    (tmp_path / "count_sheet.csv").write_text(header + lines)
+    sheet = csv_sources(spark, str(tmp_path))["count_sheet"]
+    assert tuples(sheet, "row_no", "other_cells[0].qty") == [(n, str(n)) for n in range(1, 41)]
+    assert gathered == {"sheet", "file_id", "record_no"}
