@@ -193,7 +193,7 @@ class TableStore:
             # This gathers a small partition in one file, and spreads a large one over tasks.
             placed = placed.hint("rebalance", PARTITION)
         path = f"{self.version.path}/{table}/written={folder}"
-        placed.write.parquet(path, partitionBy=PARTITION)
+        placed.write.parquet(path, partitionBy=PARTITION, compression="zstd")
         for name in names_in(self.version.spark, path, f"{PARTITION}="):
             partition = name.partition("=")[2]
             folders[partition] = [*folders.get(partition, []), folder]

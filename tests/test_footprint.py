@@ -5,6 +5,7 @@ import time
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lotbook.operators.ordering import OrderedGroups
@@ -113,3 +114,9 @@ def test_a_sheet_is_numbered_without_gathering_its_fields(spark, tmp_path, monke
     sheet = csv_sources(spark, str(tmp_path))["count_sheet"]
     assert tuples(sheet, "row_no", "other_cells[0].qty") == [(n, str(n)) for n in range(1, 41)]
     assert gathered == {"sheet", "file_id", "record_no"}
+
+
+def test_stored_tables_are_packed_tightly(spark, tmp_path):
+    TableStore.open(spark, str(tmp_path)).publish({"ids": Change.overwrite(spark.range(1000))})
+    files = (pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
