@@ -55,7 +55,7 @@ def inventory_snapshots(
     """Write the whole stock per lot at each quarter's close, one partition folder per quarter."""
     ledgers = open_ledgers(spark, data_dir, books_dir)
     snapshots = stock.quarterly_snapshots(*ledgers.gather("inventory_history", "steps"))
-    by_quarter = Change.overwrite(snapshots, partition_by="string(quarter_end)")
+    by_quarter = Change(snapshots, partition_by="string(quarter_end)", is_spread=True)
     store = TableStore.open(spark, output_folder(spark, out_dir))
     return store.publish({"inventory_snapshots": by_quarter})["inventory_snapshots"]
 

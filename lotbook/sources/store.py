@@ -47,12 +47,15 @@ class Change:
     That condition may name ``PARTITION``, so that other partitions are not even read. With
     ``keys``, a row must also have one of those to be replaced. ``partition_by`` is SQL for the
     partition of a row, in letters, digits and hyphens; it counts when a table is written whole.
+    Rows are shuffled by partition unless ``is_spread``: then each task writes a file per partition,
+    which suits a table of a few large ones.
     """
 
     rows: DataFrame
     replaces: str = _ALL
     keys: DataFrame | None = None
     partition_by: str | None = None
+    is_spread: bool = False
 
     @classmethod
     def append(cls, rows: DataFrame, partition_by: str | None = None) -> "Change":
@@ -189,7 +192,7 @@ class TableStore:
         if rewritten:
             affected = self._scan(table).where(F.col(PARTITION).isin(sorted(rewritten)))
             placed = placed.union(change.remaining(affected))
-        if rewritten or partition_by not in (None, BY_DAY_WRITTEN):
+        if rewritten or not (change.is_spread or partition_by in (None, BY_DAY_WRITTEN)):
             # This gathers a small partition in one file, and spreads a large one over tasks.
             placed = placed.hint("rebalance", PARTITION)
         path = f"{self.version.path}/{table}/written={folder}"

@@ -120,3 +120,11 @@ def test_stored_tables_are_packed_tightly(spark, tmp_path):
     TableStore.open(spark, str(tmp_path)).publish({"ids": Change.overwrite(spark.range(1000))})
     files = (pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_few_large_partitions_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    change = Change(spark.range(100), partition_by="string(id % 2)", is_spread=True)
+    with written_plans(spark, monkeypatch) as plans:
+        store = TableStore.open(spark, str(tmp_path)).publish({"ids": change})
+    assert "Range" in plans.getvalue() and "Exchange" not in plans.getvalue()
+    assert tuples(store.where("ids", "part = '1'")) == [(n,) for n in range(1, 100, 2)]
