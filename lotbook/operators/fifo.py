@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lotbook.functions.sql import exprs
 from lotbook.operators.fifo_blocks import split_into_blocks
 from lotbook.operators.fifo_queue import allocate_queues
 from lotbook.operators.fifo_scan import FILL_COLUMNS, scan_events
-from lotbook.operators.skew import busy_groups
+from lotbook.operators.skew import Dimension
 from lotbook.runtime import max_group_rows, stage, stage_measured
 
 
@@ -42,14 +43,22 @@ def allocate_lots(receipts: DataFrame, draws: DataFrame) -> DataFrame:
     arrivals = receipts.selectExpr("item", "step", "lot_id AS seq", "qty", "cost")
     both = draws.selectExpr("*", "0L AS qty_before").unionByName(arrivals, allowMissingColumns=True)
     events, event_count = stage_measured(both, "count(*)")
-    if event_count <= max_group_rows(events.sparkSession):
+    limit = max_group_rows(events.sparkSession)
+    if event_count <= limit:
         return _scan(events.selectExpr("*", "0L AS block"))
 
-    busy, busy_count = stage_measured(busy_groups(events, ["item"]), "count(*)")
-    fills, quiet = allocate_queues(events.join(F.broadcast(busy), "item", "left_anti"))
-    to_scan = quiet.selectExpr("*", "0L AS block")
-    if busy_count:
-        hot = stage(events.join(F.broadcast(busy), "item", "left_semi"))
+    # An item with a return is no plain queue, and counting finds that out without sorting it.
+    traits = exprs(f"count(*) > {limit} AS _is_busy", "count(return_step) > 0 AS is_lent")
+    no_queues = Dimension(events.groupBy("item").agg(*traits).where("_is_busy OR is_lent"), "item")
+    routed = no_queues.attach(events, "_is_busy")
+    busy, lent, others = (
+        routed.where(f"_is_busy <=> {value}").drop("_is_busy")
+        for value in ("true", "false", "NULL")
+    )
+    fills, out_of_turn = allocate_queues(others)
+    to_scan = lent.unionByName(out_of_turn).selectExpr("*", "0L AS block")
+    if not no_queues.rows.where("_is_busy").isEmpty():
+        hot = stage(busy)
         blocks = split_into_blocks(hot.where("qty_before IS NULL"), hot.where("qty_before = 0"))
         to_scan, fills = to_scan.unionByName(blocks.events), fills.unionByName(blocks.fills)
     return _scan(to_scan).unionByName(fills)

@@ -139,3 +139,18 @@ def test_no_block_of_a_hot_item_is_larger_than_the_limit(spark):
         blocks = split_into_blocks(receipts, draws)
     assert blocks.events.groupBy("block").count().selectExpr("max(count)").first()[0] <= 500
     assert blocks.events.where("qty_before IS NOT NULL").count() + blocks.fills.count() == 20_000
+
+
+def test_an_item_with_returns_is_not_sorted_to_see_whether_it_is_a_queue(spark, monkeypatch):
+    sorted_items = set()
+
+    def recorded(events):
+        sorted_items.update(tuples(events, "item"))
+        return allocate_queues(events)
+
+    monkeypatch.setattr("lotbook.operators.fifo.allocate_queues", recorded)
+    receipts = [(item, 0, lot_id, 2, 1) for item in ("frame", "mat") for lot_id in range(3)]
+    draws = [("frame", 1, 1, 5, 2), ("frame", 3, 2, 7, None), ("mat", 1, 1, 3, None)]
+    with settings(spark, {MAX_GROUP_ROWS: "6"}):
+        assert allocated(spark, receipts, draws) == brute_force(receipts, draws)
+    assert sorted_items == {("mat",)}
