@@ -11,6 +11,8 @@ from lotbook.runtime import max_broadcast_bytes, max_group_rows, stage, stage_me
 # the driver builds a hash table for each that is several times the size of such short rows.
 _KEYS_SHARE = 1 / 64
 
+_SAMPLED_PER_TASK = 1000
+
 
 def busy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one task may take, and the ``tasks`` each of them needs.
@@ -33,6 +35,14 @@ def has_busy_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None =
     return not busy_groups(rows, keys).isEmpty()
 
 
+def seems_evenly_spread(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether, by a sample, no key has more rows than a task may take. It only picks a plan."""
+    limit = max_group_rows(rows.sparkSession)
+    share = min(1.0, _SAMPLED_PER_TASK / limit)
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    return counts.where(F.col("count") > share * limit).isEmpty()
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """``rows`` as one side of a join of which neither side may be broadcast.
 

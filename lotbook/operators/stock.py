@@ -15,7 +15,7 @@ from lotbook.functions.amounts import amount, total_amount
 from lotbook.functions.sql import exprs, literal
 from lotbook.operators.catalogue import ITEM_ATTRIBUTES
 from lotbook.operators.ordering import earlier_rows
-from lotbook.operators.skew import Dimension
+from lotbook.operators.skew import Dimension, seems_evenly_spread
 from lotbook.operators.steps import with_run_id
 from lotbook.rules import DEFAULT_RULES, Rules
 
@@ -203,20 +203,23 @@ def inventory_history(opening: DataFrame, changes: DataFrame, steps: DataFrame)
 
     A row holds until ``next_run_id``, so the snapshot after any run is a filter, while the table
     grows with the movements and not with steps times lots. Changes are netted per step first,
-    so the window holds at most five rows per day.
+    so the window holds at most five rows per day. One shuffle serves both, unless a stock row has
+    so many changes that they must be netted before they meet in one task.
     """
-    netted = changes.groupBy(*STOCK_KEY, "step").agg(*exprs(*_NET_CHANGE))
-    runs = with_run_id(netted, steps).selectExpr(
-        "* EXCEPT (step)", f"{step_date()} AS stock_date", f"{_STOCK_ACTIVITY} AS activity"
-    )
+    rows = with_run_id(changes, steps).unionByName(opening.drop("next_run_id"), True)
+    if seems_evenly_spread(changes, STOCK_KEY):
+        rows = rows.repartition(*STOCK_KEY)
+    run = ("run_id", "step", "stock_date", "activity")
+    netted = rows.groupBy(*STOCK_KEY, *run).agg(*exprs(*_NET_CHANGE))
     # Leading with the lot's id lets the sort compare numbers instead of a busy item's name.
-    in_order = "PARTITION BY coalesce(purchase_id, batch_id), batch_id, item ORDER BY run_id"
-    return runs.unionByName(opening.drop("next_run_id")).selectExpr(
+    stock_row = "coalesce(purchase_id, batch_id), purchase_id, batch_id, item"
+    in_order = f"PARTITION BY {stock_row} ORDER BY run_id"
+    return netted.selectExpr(
         "run_id",
         f"lead(run_id) OVER ({in_order}) AS next_run_id",
         "entered_at",
-        "stock_date",
-        "activity",
+        f"IF(step IS NULL, stock_date, {step_date()}) AS stock_date",
+        f"IF(step IS NULL, activity, {_STOCK_ACTIVITY}) AS activity",
         *STOCK_KEY,
         f"{amount(f'sum(qty) OVER ({in_order} ROWS UNBOUNDED PRECEDING)')} AS qty",
         "cost",

@@ -227,7 +227,7 @@ class Ledgers:
     def inventory_history(self) -> DataFrame:
         """The balance of each stock row after every run that touched it."""
         adjustments, numbered_steps = self.gather("count_adjustments", "steps")
-        changes = stock.stock_changes(self.stock_entries, adjustments, self.items)
+        changes = stock.stock_changes(self.stock_entries, stage(adjustments), self.items)
         return stock.inventory_history(self.opening_stock, changes, numbered_steps)
 
     @once

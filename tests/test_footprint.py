@@ -8,11 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lotbook.operators import stock
 from lotbook.operators.ordering import OrderedGroups
 from lotbook.operators.skew import stage_keys
 from lotbook.plans.posting import build_books
 from lotbook.plans.year_end import carry_forward_books
-from lotbook.runtime import MAX_BROADCAST_BYTES, releasing_shuffles, stage
+from lotbook.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, releasing_shuffles, stage
 from lotbook.sources import csv_export
 from lotbook.sources.csv_sheets import csv_sources
 from lotbook.sources.schemas import BOOK_FIELDS, schema_text
@@ -128,3 +129,24 @@ def test_a_few_large_partitions_are_written_without_a_shuffle(spark, tmp_path, m
         store = TableStore.open(spark, str(tmp_path)).publish({"ids": change})
     assert "Range" in plans.getvalue() and "Exchange" not in plans.getvalue()
     assert tuples(store.where("ids", "part = '1'")) == [(n,) for n in range(1, 100, 2)]
+
+
+@pytest.mark.parametrize("limit, shuffles", [("100", 1), ("10", 2)])
+def test_history_is_shuffled_once_unless_a_lot_is_busy(spark, capsys, limit, shuffles):
+    changes = spark.range(30).selectExpr(
+        "int(id % 3) AS step",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS entered_at",
+        "'mat' AS item",
+        "CAST(1 AS DECIMAL(18,4)) AS qty",
+        "7L AS purchase_id",
+        "bigint(NULL) AS batch_id",
+        "CAST(2 AS DECIMAL(18,4)) AS cost",
+    )
+    steps = spark.range(3).selectExpr("int(id) AS step", "id + 1 AS run_id")
+    opening = stock.opening_stock(frame(spark, "item string", [("mat",)]))
+    with settings(spark, {MAX_GROUP_ROWS: limit}):
+        history = stock.inventory_history(opening, changes, steps)
+    history.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
+    balances = tuples(history, "run_id", "next_run_id", "qty")
+    assert balances == [(0, None, 0), (1, 2, 10), (2, 3, 20), (3, None, 30)]
