@@ -9,7 +9,7 @@ from lotbook.functions.sql import exprs, literal
 from lotbook.functions.text import filled, read_money
 from lotbook.operators.catalogue import with_components
 from lotbook.operators.ordering import OrderedGroups
-from lotbook.operators.skew import Dimension
+from lotbook.operators.skew import Dimension, shuffled
 from lotbook.rules import DEFAULT_RULES, Rules
 from lotbook.runtime import stage
 
@@ -61,16 +61,16 @@ def batch_cost_breakdown(fates: DataFrame, lot_movements: DataFrame, items: Dime
     )
     parts = (*COST_PARTS, "other_cost")
     consumed = lot_movements.where("move_type = 'Consumption'")
-    per_batch = (
-        items.attach(consumed, f"CASE {cases} END AS part")
-        .selectExpr("batch_id", "coalesce(part, 'other_cost') AS part", "-qty * cost AS value")
-        .groupBy("batch_id")
-        .agg(*exprs(*(f"sum(value) FILTER (WHERE part = '{part}') AS {part}" for part in parts)))
+    values = items.attach(consumed, f"CASE {cases} END AS part").selectExpr(
+        "batch_id", "coalesce(part, 'other_cost') AS part", "qty", "cost"
     )
-    return (
-        fates.join(per_batch, "batch_id", "left")
-        .groupBy(*exprs("item", f"trunc({step_date('made_step')}, 'month') AS month"))
-        .agg(*exprs("count(*) AS units", *(f"{total_value(part)} AS {part}" for part in parts)))
+    made = fates.selectExpr("batch_id", "item", f"trunc({step_date('made_step')}, 'month') month")
+    # A task that holds a common supply meets nearly every batch, so nothing is summed per batch.
+    rows = made.join(shuffled(values), "batch_id").unionByName(made, allowMissingColumns=True)
+    totals = (total_value(f"IF(part = '{part}', -qty * cost, NULL)") for part in parts)
+    return rows.groupBy("item", "month").agg(
+        F.expr("count_if(part IS NULL) AS units"),
+        *(F.expr(total).alias(part) for part, total in zip(parts, totals)),
     )
 
 

@@ -10,9 +10,10 @@ import pytest
 
 from lotbook.operators import stock
 from lotbook.operators.ordering import OrderedGroups
-from lotbook.operators.skew import stage_keys
+from lotbook.operators.skew import Dimension, stage_keys
 from lotbook.plans.posting import build_books
 from lotbook.plans.year_end import carry_forward_books
+from lotbook.reports.costs import batch_cost_breakdown
 from lotbook.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, releasing_shuffles, stage
 from lotbook.sources import csv_export
 from lotbook.sources.csv_sheets import csv_sources
@@ -150,3 +151,17 @@ def test_history_is_shuffled_once_unless_a_lot_is_busy(spark, capsys, limit, shu
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
     balances = tuples(history, "run_id", "next_run_id", "qty")
     assert balances == [(0, None, 0), (1, 2, 10), (2, 3, 20), (3, None, 30)]
+
+
+def test_the_cost_breakdown_keeps_no_totals_per_batch(spark, capsys):
+    made = [(batch_id, "card", 0) for batch_id in (1, 2, 3)]
+    used = [(1, "sleeve", -1, 2), (1, "glue", -2, 3), (2, "sleeve", -1, 5), (2, "glue", -1, None)]
+    movements = frame(spark, "batch_id long, item string, qty long, cost long", used)
+    breakdown = batch_cost_breakdown(
+        frame(spark, "batch_id long, item string, made_step int", made),
+        movements.selectExpr("*", "'Consumption' AS move_type"),
+        Dimension(frame(spark, "item string, subcategory string", [("sleeve", "Sleeve")]), "item"),
+    )
+    breakdown.explain()
+    assert "Aggregate(keys=[batch_id" not in capsys.readouterr().out
+    assert tuples(breakdown, "units", "sleeve", "frame", "other_cost") == [(3, 7, 0, 6)]
