@@ -14,6 +14,7 @@ from lotbook.operators.skew import Dimension, stage_keys
 from lotbook.plans.posting import build_books
 from lotbook.plans.year_end import carry_forward_books
 from lotbook.reports.costs import batch_cost_breakdown
+from lotbook.reports.sales import restated_sales
 from lotbook.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, releasing_shuffles, stage
 from lotbook.sources import csv_export
 from lotbook.sources.csv_sheets import csv_sources
@@ -165,3 +166,14 @@ def test_the_cost_breakdown_keeps_no_totals_per_batch(spark, capsys):
     breakdown.explain()
     assert "Aggregate(keys=[batch_id" not in capsys.readouterr().out
     assert tuples(breakdown, "units", "sleeve", "frame", "other_cost") == [(3, 7, 0, 6)]
+
+
+def test_restated_sales_broadcast_no_unmeasured_events(spark, capsys):
+    schema = "row_no long, item string, sales_date date, qty long, cost long"
+    before = frame(spark, schema, [(1, "card", None, 1, 2)])
+    after = frame(spark, schema, [(1, "card", None, 1, 3), (2, "card", None, 1, 3)])
+    with settings(spark, {MAX_BROADCAST_BYTES: "0"}):
+        restated = restated_sales(before, after, spark.range(2).toDF("row_no"))
+    restated.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert tuples(restated, "row_no", "old_value", "new_value") == [(1, 2, 3)]
