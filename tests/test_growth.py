@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from lotbook.operators import sheets
 from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.posting import build_books
-from lotbook.runtime import stage
+from lotbook.runtime import MAX_BROADCAST_BYTES, stage
 from tests.example import example_tables
-from tests.support import sources_of
+from tests.support import settings, sources_of, tuples
 
 
 def stage_folders(spark) -> set[Path]:
@@ -36,3 +37,19 @@ def test_drawing_lots_keeps_only_its_result(spark):
     before = stage_folders(spark)
     assert not ledgers.lot_draws.isEmpty()
     assert len(stage_folders(spark) - before) == 1
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """The physical plan of some rows, as text."""
+    return lambda rows, mode="simple": rows.explain(mode) or capsys.readouterr().out
+
+
+def test_a_large_item_master_is_not_broadcast_for_the_rework_requests(spark, plan_of):
+    sources = sources_of(spark, example_tables())
+    with settings(spark, {MAX_BROADCAST_BYTES: "4000"}):
+        items = Ledgers(sources).items
+    assert "Broadcast" in plan_of(items.attach(sources["purchase_log"], "style"))
+    requests = sheets.rework_requests(sources["rework_log"], items)
+    assert "Broadcast" not in plan_of(requests)
+    assert tuples(requests) == tuples(Ledgers(sources).rework_requests)
