@@ -1,15 +1,20 @@
 """Work that must not grow with the books: stages kept, shuffles and broadcasts."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
+from lotbook.activities import SALES, Step
 from lotbook.operators import sheets
+from lotbook.plans.books import EarlierBooks
+from lotbook.plans.continuation import ContinuedLedgers
 from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.posting import build_books
 from lotbook.runtime import MAX_BROADCAST_BYTES, stage
 from tests.example import example_tables
-from tests.support import settings, sources_of, tuples
+from tests.support import frame, settings, sources_of, tuples, written_plans
+from tests.test_posting import through
 
 
 def stage_folders(spark) -> set[Path]:
@@ -53,3 +58,25 @@ def test_a_large_item_master_is_not_broadcast_for_the_rework_requests(spark, pla
     requests = sheets.rework_requests(sources["rework_log"], items)
     assert "Broadcast" not in plan_of(requests)
     assert tuples(requests) == tuples(Ledgers(sources).rework_requests)
+
+
+@pytest.fixture(scope="module")
+def first_days(spark, tmp_path_factory):
+    """The example's books before anything is taken apart, and the plans that built them."""
+    last, path = (date(2025, 1, 3), SALES.priority), str(tmp_path_factory.mktemp("first_days"))
+    with written_plans(spark, pytest.MonkeyPatch()) as plans:
+        books = build_books(sources_of(spark, through(example_tables(), last)), path)
+    return EarlierBooks(books, Step(*last).following()), plans.getvalue()
+
+
+def test_an_edited_master_broadcasts_no_unmeasured_items_or_stock(spark, first_days, plan_of):
+    (earlier, _), tables = first_days, example_tables()
+    tables["item_master"] = [row for row in tables["item_master"] if row["item"] != "FOX-Stk"]
+    changed = frame(spark, "item string", [("FOX-Stk",)])
+    continued = ContinuedLedgers(Ledgers(sources_of(spark, tables)), earlier, changed)
+    continued.gather("count_adjustments")
+    with settings(spark, {MAX_BROADCAST_BYTES: "0"}):
+        opening = continued.opening_stock
+    assert "Broadcast" not in plan_of(opening)
+    items = set(tuples(opening, "item"))
+    assert items and ("FOX-Stk",) not in items
