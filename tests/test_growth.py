@@ -80,3 +80,12 @@ def test_an_edited_master_broadcasts_no_unmeasured_items_or_stock(spark, first_d
     assert "Broadcast" not in plan_of(opening)
     items = set(tuples(opening, "item"))
     assert items and ("FOX-Stk",) not in items
+
+
+def test_a_teardown_looks_for_emptied_lots_but_not_through_sold_batches(spark, first_days):
+    earlier, _ = first_days
+    continued = ContinuedLedgers(Ledgers(sources_of(spark, example_tables())), earlier, None)
+    kinds = frame(spark, "kind string", [("closed",), ("emptied",), ("open",)])
+    partitions = kinds.selectExpr("kind", "kind || '-2025-01' AS part")
+    searched = partitions.where(continued.change("current_inventory").replaces)
+    assert tuples(searched, "kind") == [("emptied",), ("open",)]
