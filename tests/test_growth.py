@@ -89,3 +89,9 @@ def test_a_teardown_looks_for_emptied_lots_but_not_through_sold_batches(spark, f
     partitions = kinds.selectExpr("kind", "kind || '-2025-01' AS part")
     searched = partitions.where(continued.change("current_inventory").replaces)
     assert tuples(searched, "kind") == [("emptied",), ("open",)]
+
+
+def test_a_build_takes_the_inventory_from_the_stored_history_without_a_shuffle(first_days):
+    _, plans = first_days
+    (inventory,) = (plan for plan in plans.split("== Physical Plan ==") if "FileScan" in plan)
+    assert "final_product" in inventory and "Exchange hashpartitioning" not in inventory
