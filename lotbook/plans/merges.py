@@ -12,7 +12,7 @@ from lotbook.operators.skew import stage_keys
 from lotbook.operators.stock import IS_OPEN_ROW, STOCK_KEY
 from lotbook.plans import layout
 from lotbook.runtime import stage
-from lotbook.sources.store import PARTITION, Change, TableStore, month_of, with_keys
+from lotbook.sources.store import PARTITION, Change, TableStore, month_of
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -58,13 +58,14 @@ def merged_by_key(
 ) -> Change:
     """Like ``merged``, for a table in which the row of a ``key`` may move to another partition.
 
-    Only the partitions that hold a key of ``rows`` are rewritten.
+    Only the partitions that hold a key of ``rows`` are rewritten. The keys serve only to find
+    those, so they are joined once.
     """
     if table not in store:
         return Change.overwrite(combine(rows), partition_by)
     rows = stage(combine(rows))
-    keys = stage_keys(rows.select(*key))
-    return Change(combine(with_keys(store[table], keys).unionByName(rows)), keys=keys)
+    touched = is_among(PARTITION, store.partitions_with(table, stage_keys(rows.select(*key))))
+    return Change(combine(store.where(table, touched).unionByName(rows)), touched)
 
 
 def merge_stock_deltas(store: TableStore, load: str, movements: DataFrame) -> TableStore:

@@ -120,6 +120,11 @@ class TableStore:
         """The partitions of ``table`` that hold rows, in order."""
         return sorted(self._tables[table]["folders"])
 
+    def partitions_with(self, table: str, keys: DataFrame) -> list[str]:
+        """The partitions of ``table`` that hold a row with one of the ``keys``, in order."""
+        holding = with_keys(self._scan(table), keys).select(PARTITION).distinct().collect()
+        return sorted(partition for (partition,) in holding)
+
     def preview(self, table: str, change: Change) -> DataFrame:
         """The rows that ``table`` would have after ``change``. Nothing is written."""
         if table not in self or change.is_overwrite:

@@ -7,11 +7,13 @@ import pytest
 
 from lotbook.activities import SALES, Step
 from lotbook.operators import sheets
+from lotbook.plans import merges
 from lotbook.plans.books import EarlierBooks
 from lotbook.plans.continuation import ContinuedLedgers
 from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.posting import build_books
 from lotbook.runtime import MAX_BROADCAST_BYTES, stage
+from lotbook.sources.store import TableStore
 from tests.example import example_tables
 from tests.support import frame, settings, sources_of, tuples, written_plans
 from tests.test_posting import through
@@ -95,3 +97,14 @@ def test_a_build_takes_the_inventory_from_the_stored_history_without_a_shuffle(f
     _, plans = first_days
     (inventory,) = (plan for plan in plans.split("== Physical Plan ==") if "FileScan" in plan)
     assert "final_product" in inventory and "Exchange hashpartitioning" not in inventory
+
+
+def test_a_load_is_merged_without_joining_its_keys_again(spark, tmp_path, monkeypatch):
+    lots = spark.range(4).selectExpr("id AS purchase_id", "bigint(NULL) AS batch_id")
+    load = lots.selectExpr("*", "'tape' AS item", "2 AS qty", "3 AS cost", "1L AS run_id")
+    store = TableStore.open(spark, str(tmp_path))
+    store = merges.merge_stock_deltas(store, "first", load.where("purchase_id < 3"))
+    with written_plans(spark, monkeypatch) as plans:
+        store = merges.merge_stock_deltas(store, "second", load.where("purchase_id > 1"))
+    assert "Join" not in plans.getvalue()
+    assert tuples(store["stock"], "purchase_id", "qty") == [(0, 2), (1, 2), (2, 4), (3, 2)]
