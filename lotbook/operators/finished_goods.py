@@ -10,10 +10,14 @@ from lotbook.activities import REWORK, SALES, is_step_of, step_activity, step_da
 from lotbook.functions.amounts import amount
 from lotbook.functions.sql import literal
 from lotbook.operators.ordering import OrderedGroups, count_through
+from lotbook.operators.skew import busy_groups
 from lotbook.rules import DEFAULT_RULES, Rules
+from lotbook.runtime import max_group_rows
 
 SALE_DETAILS = ("event_id", "event_name", "subcategory")
 
+_STRETCHES_PER_TASK = 4
+
 
 def withdrawal_requests(
     rework_orders: DataFrame, sales_lines: DataFrame, rules: Rules = DEFAULT_RULES
@@ -45,40 +49,59 @@ def serve_queue(runs: DataFrame, requests: DataFrame) -> DataFrame:
         "item", "step", "first_batch_id AS seq", "units AS supplied", "0L AS wanted", "entered_at"
     )
     demand = requests.selectExpr("* EXCEPT (row_no)", "row_no AS seq", "0L AS supplied")
+    both = demand.unionByName(supply, allowMissingColumns=True)
+    units_fit = busy_groups(both, ["item"], "sum(greatest(supplied, 1))").isEmpty()
+    at_most = max_group_rows(both.sparkSession) if units_fit else None
     entries = (
-        OrderedGroups(demand.unionByName(supply, True), ["item"], ["step", "wanted = 0", "seq"])
+        OrderedGroups(both, ["item"], ["step", "wanted = 0", "seq"], at_most)
         .add_sums(supplied_before="supplied", wanted_before="wanted")
         .add_peaks(lost_before="wanted_before + wanted - supplied_before - supplied")
         .rows
     )
     taken_before = "(wanted_before - lost_before)"
-    return entries.selectExpr(
+    placed = entries.selectExpr(
         "* EXCEPT (supplied_before, wanted_before, lost_before)",
         f"IF(wanted = 0, supplied_before, {taken_before}) AS position",
         f"least(wanted, supplied_before - {taken_before}) AS served",
     )
+    return placed if units_fit else placed.repartition("item", "seq")
+
 
+def take_units(queue: DataFrame) -> DataFrame:
+    """One row per unit, with the request that took it, and one per request that fell short.
 
-def batch_fates(queue: DataFrame) -> DataFrame:
+    In the order of their places, a request directly follows the unit that it takes. Any stretch of
+    places can be matched on its own, so an item whose queue lies in one task needs no shuffle.
+    What a request did not get is its ``unit`` 0, which takes no place and may lie anywhere.
+    """
+    units = count_through(queue, "IF(served < wanted, 0, 1)", "greatest(supplied, served)", "unit")
+    request = ("step AS taken_step", "entered_at AS taken_at", "seq AS row_no", "unit AS unit_no")
+    taker = f"IF(wanted > 0 AND unit > 0, struct({', '.join((*request, *SALE_DETAILS))}), NULL)"
+    stretch = max(max_group_rows(queue.sparkSession) // _STRETCHES_PER_TASK, 1)
+    by_place = f"PARTITION BY item, place DIV {stretch} ORDER BY place, unit = 0, wanted"
+    own = ("item", "step", "seq", "entered_at", "wanted", "served", "unit")
+    return (
+        units.selectExpr("*", "IF(unit = 0, seq, position + unit) AS place")
+        .selectExpr(*own, f"lead({taker}) OVER ({by_place}) AS taker")
+        .where("wanted = 0 OR unit = 0")
+        .select(*own, "taker.*")
+    )
+
+
+def batch_fates(taken_units: DataFrame) -> DataFrame:
     """One row per batch, with the request that took it; ``taken_step`` is null if none did."""
-    batches = count_through(queue, "1", "supplied", "unit").selectExpr(
+    return taken_units.where("wanted = 0").selectExpr(
         "item",
-        "position + unit AS place",
         "seq + unit - 1 AS batch_id",
         "seq AS first_batch_id",
         "step AS made_step",
-        "entered_at",
+        "* EXCEPT (item, step, seq, wanted, served, unit)",
     )
-    takers = count_through(queue, "1", "served", "unit_no").selectExpr(
-        "item",
-        "position + unit_no AS place",
-        "step AS taken_step",
-        "entered_at AS taken_at",
-        "seq AS row_no",
-        "unit_no",
-        *SALE_DETAILS,
-    )
-    return batches.join(takers, ["place", "item"], "left").drop("place")
+
+
+def short_requests(taken_units: DataFrame) -> DataFrame:
+    """The part of the queue that was not served in full."""
+    return taken_units.where("served < wanted").select("item", "step", "seq", "wanted", "served")
 
 
 def torn_down(fates: DataFrame) -> DataFrame:

@@ -17,14 +17,15 @@ _TINY_SHARE = 1 / 8
 _SAMPLED_PER_TASK = 1000
 
 
-def busy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def busy_groups(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> DataFrame:
     """The keys with more rows than one task may take, and the ``tasks`` each of them needs.
 
     Each result row stands for more than ``max_group_rows`` input rows, so even a trillion rows
-    give at most 250,000 by default. That bound makes the result safe to broadcast.
+    give at most 250,000 by default. That bound makes the result safe to broadcast. ``size`` is the
+    aggregate that counts a key's rows, where one row stands for several.
     """
     limit = max_group_rows(rows.sparkSession)
-    tasks = F.expr(f"(count(*) - 1) DIV {limit} + 1 AS tasks")
+    tasks = F.expr(f"({size} - 1) DIV {limit} + 1 AS tasks")
     return rows.groupBy(*keys).agg(tasks).where("tasks > 1")
 
 

@@ -142,12 +142,17 @@ class Ledgers:
         requests = finished_goods.withdrawal_requests(
             self.rework_orders, self.sales_lines, self.rules
         )
-        return stage(finished_goods.serve_queue(self._runs_on_offer(), requests))
+        return finished_goods.serve_queue(self._runs_on_offer(), requests)
 
     @once
     def fates(self) -> DataFrame:
         """Every batch, with the sale or teardown that took it."""
-        return stage(finished_goods.batch_fates(self.queue))
+        return finished_goods.batch_fates(self._taken_units)
+
+    @once
+    def short_requests(self) -> DataFrame:
+        """The sales lines and teardowns of the ``queue`` that found too few units."""
+        return finished_goods.short_requests(self._taken_units)
 
     @once
     def lot_draws(self) -> DataFrame:
@@ -207,7 +212,7 @@ class Ledgers:
     def stock_shortages(self) -> DataFrame:
         """Every demand that was not fully served."""
         short_of_lots = purchase_lots.lot_shortages(self.lot_draws)
-        return short_of_lots.unionByName(finished_goods.unit_shortages(self.queue))
+        return short_of_lots.unionByName(finished_goods.unit_shortages(self.short_requests))
 
     @once
     def stock_entries(self) -> DataFrame:
@@ -243,6 +248,10 @@ class Ledgers:
         """The ``balances`` with each item's attributes."""
         return stock.current_inventory(self.balances, self.items)
 
+    @once
+    def _taken_units(self) -> DataFrame:
+        return stage(finished_goods.take_units(self.queue))
+
     def _runs_on_offer(self) -> DataFrame:
         return self.runs
 

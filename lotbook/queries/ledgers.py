@@ -31,7 +31,7 @@ def resale_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
 def finished_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch that each unit sold or torn down takes from its item's queue."""
     ledgers = Ledgers.from_parquet(spark, data_dir)
-    return finished_goods.finished_withdrawals(ledgers.queue, ledgers.fates)
+    return finished_goods.finished_withdrawals(ledgers.short_requests, ledgers.fates)
 
 
 def purchase_lot_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +81,5 @@ def event_sales_ledger(spark: SparkSession, data_dir: str, out_dir: str | None =
 def rework_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish which batch became which, and the requests that had nothing to take apart."""
     ledgers = Ledgers.from_parquet(spark, data_dir)
-    short = finished_goods.unit_shortages(ledgers.queue).where("kind = 'teardown'")
+    short = finished_goods.unit_shortages(ledgers.short_requests).where("kind = 'teardown'")
     return stored(out_dir, rework_ledger=ledgers.rework_ledger, short_teardowns=short)

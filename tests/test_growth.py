@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 
 from lotbook.activities import SALES, Step
-from lotbook.operators import sheets
+from lotbook.operators import finished_goods, sheets
 from lotbook.plans import merges
 from lotbook.plans.books import EarlierBooks
 from lotbook.plans.continuation import ContinuedLedgers
 from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.posting import build_books
-from lotbook.runtime import MAX_BROADCAST_BYTES, stage
+from lotbook.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, stage
 from lotbook.sources.store import TableStore
 from tests.example import example_tables
 from tests.support import frame, settings, sources_of, tuples, written_plans
@@ -108,3 +108,19 @@ def test_a_load_is_merged_without_joining_its_keys_again(spark, tmp_path, monkey
         store = merges.merge_stock_deltas(store, "second", load.where("purchase_id > 1"))
     assert "Join" not in plans.getvalue()
     assert tuples(store["stock"], "purchase_id", "qty") == [(0, 2), (1, 2), (2, 4), (3, 2)]
+
+
+@pytest.mark.parametrize("limit, shuffles", [("100", 1), ("6", 3)])
+def test_units_meet_their_requests_in_one_shuffle_unless_too_many(spark, plan_of, limit, shuffles):
+    keys = "item string, step int, entered_at timestamp_ntz"
+    made = [("card", 2, None, 10, 3), ("card", 10, None, 20, 2)]
+    asked = [("card", 1, None, 2, 1), ("card", 4, None, 1, 4), ("card", 12, None, 4, 1)]
+    runs = frame(spark, f"{keys}, first_batch_id long, units long", made)
+    details = "event_id long, event_name string, subcategory string"
+    requests = frame(spark, f"{keys}, row_no long, wanted long, {details}", asked)
+    with settings(spark, {MAX_GROUP_ROWS: limit}):
+        taken = finished_goods.take_units(finished_goods.serve_queue(runs, requests))
+    assert plan_of(taken).count("Exchange") == shuffles
+    fates = tuples(finished_goods.batch_fates(taken), "batch_id", "row_no", "unit_no")
+    assert fates == [(10, 1, 1), (11, 1, 2), (12, 1, 3), (20, 4, 1), (21, None, None)]
+    assert tuples(finished_goods.short_requests(taken), "seq", "served") == [(1, 3), (2, 0)]
