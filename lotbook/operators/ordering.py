@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.sql import exprs
 from lotbook.operators.skew import has_busy_groups
-from lotbook.runtime import stage, stage_measured
+from lotbook.runtime import max_group_rows, stage
 
 SLICE = "_slice"
 
 # monotonically_increasing_id() holds a row's position in its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 _LONGEST_SEQUENCE = 1 << 16
+_FEWEST_ROWS_PER_TASK = 25_000
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -80,13 +85,20 @@ def number_by_period(
 
     Each row takes ``span`` consecutive numbers and shows the first. The periods' own offsets are
     broadcast, since the calendar bounds their number, and only a busy period needs slicing.
+    Every task gets consecutive periods, so the result can be stored by date as it lies.
     """
     totals = rows.groupBy(period).agg(*exprs("count(*) AS _rows", f"sum({span}) AS _span"))
-    offset = f"coalesce(sum(_span) OVER {earlier_rows([], [period])}, 0) AS _offset"
-    offsets, largest = stage_measured(totals.selectExpr(period, "_rows", offset), "max(_rows)")
-    placed = OrderedGroups(rows, [period], order, at_most=largest).add_sums(_within=span).rows
-    number = f"{after + 1}L + _offset + _within AS {name}"
-    return placed.join(F.broadcast(offsets), period).selectExpr(number, *rows.columns)
+    earlier = earlier_rows([], [period])
+    share = f"greatest(sum(_rows) OVER () DIV {_shuffle_tasks(rows)} + 1, {_FEWEST_ROWS_PER_TASK})"
+    offset = f"coalesce(sum(_span) OVER {earlier}, 0) AS _offset"
+    task = f"int(coalesce(sum(_rows) OVER {earlier}, 0) DIV {share}) AS _task"
+    offsets = stage(totals.selectExpr(period, "_rows", offset, task))
+    largest, last_task = (n or 0 for n in offsets.selectExpr("max(_rows)", "max(_task)").first())
+    dealt = rows.join(F.broadcast(offsets.drop("_rows")), period)
+    if largest <= max_group_rows(rows.sparkSession):
+        dealt = dealt.repartitionById(last_task + 1, "_task")
+    placed = OrderedGroups(dealt, [period, "_task"], order, largest).add_sums(_within=span).rows
+    return placed.selectExpr(f"{after + 1}L + _offset + _within AS {name}", *rows.columns)
 
 
 class OrderedGroups:
@@ -125,8 +137,7 @@ class OrderedGroups:
             carried = {name: f"_earlier_{name}" for name in values}
             if not self._is_placed:
                 # Hashing the slices would put several into one task and leave other tasks idle.
-                tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-                rows, self._is_placed = rows.repartitionById(tasks, SLICE), True
+                rows, self._is_placed = rows.repartitionById(_shuffle_tasks(rows), SLICE), True
         window = earlier_rows(keys, self._order)
         added = [
             combine.format(f"{function}({value}) OVER {window}", carried[name]) + f" AS {name}"

@@ -1,5 +1,6 @@
 """Ledgers that go on from stored books instead of starting empty."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,7 +40,8 @@ class ContinuedLedgers(Ledgers):
         if table in layout.APPEND_ONLY_TABLES:
             rows, earlier = getattr(self, table), self._earlier
             undone = layout.posted_from(table, earlier.cut)
-            return Change(rows, undone) if earlier.is_rewound else Change.append(rows)
+            change = Change(rows, undone) if earlier.is_rewound else Change.append(rows)
+            return replace(change, is_spread=table in layout.IN_DATE_ORDER)
         in_play = self._in_play(table)
         match table:
             case "purchase_ledger":

@@ -29,6 +29,9 @@ _STEP_OF_ROW = _STEP_OF_LEDGER_ROW | {"purchase_ledger": ("purchase_date", PURCH
 # Later steps never change the rows of these tables.
 APPEND_ONLY_TABLES = tuple(_STEP_OF_LEDGER_ROW)
 
+# Numbering leaves the rows of these tables in the order of their dates, so storing shuffles none.
+IN_DATE_ORDER = ("event_sales_ledger",)
+
 # Closed partitions sort first, then emptied ones, then open ones.
 IN_OPEN_PARTITIONS = f"{PARTITION} >= 'open'"
 
@@ -72,7 +75,7 @@ PARTITIONS = {table: month_of(day) for table, (day, _) in _STEP_OF_LEDGER_ROW.it
 
 def whole_table(table: str, rows: DataFrame) -> Change:
     """The change that makes ``rows`` all of one table of the books."""
-    return Change.overwrite(rows, PARTITIONS.get(table))
+    return Change(rows, partition_by=PARTITIONS.get(table), is_spread=table in IN_DATE_ORDER)
 
 
 def month_name(step: Step) -> str:

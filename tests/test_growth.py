@@ -1,5 +1,6 @@
 """Work that must not grow with the books: stages kept, shuffles and broadcasts."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from lotbook.activities import SALES, Step
 from lotbook.operators import finished_goods, sheets
+from lotbook.operators.ordering import number_by_period
 from lotbook.plans import merges
 from lotbook.plans.books import EarlierBooks
 from lotbook.plans.continuation import ContinuedLedgers
@@ -124,3 +126,17 @@ def test_units_meet_their_requests_in_one_shuffle_unless_too_many(spark, plan_of
     fates = tuples(finished_goods.batch_fates(taken), "batch_id", "row_no", "unit_no")
     assert fates == [(10, 1, 1), (11, 1, 2), (12, 1, 3), (20, 4, 1), (21, None, None)]
     assert tuples(finished_goods.short_requests(taken), "seq", "served") == [(1, 3), (2, 0)]
+
+
+def test_numbering_leaves_consecutive_periods_together(spark, plan_of):
+    rows = spark.range(60_000).selectExpr("id", "int(id DIV 1000) AS day")
+    numbered = number_by_period(rows, "day", ["id"], "number", after=7)
+    assert len(re.findall(r"\bExchange", plan_of(numbered))) == 1
+    found = numbered.selectExpr("spark_partition_id()", "day", "number - id").distinct()
+    assert tuples(found.toDF("task", "day", "shift")) == [(day // 25, day, 8) for day in range(60)]
+
+
+def test_numbered_sales_are_stored_as_they_lie(first_days):
+    _, plans = first_days
+    (sales,) = (plan for plan in plans.split("== Physical Plan ==") if "sales_id" in plan)
+    assert "REBALANCE" not in sales
