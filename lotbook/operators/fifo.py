@@ -4,7 +4,7 @@
 a high id and an early date. What a draw cannot get is lost, never served later.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from lotbook.operators.fifo_scan import FILL_COLUMNS, scan_events
 from lotbook.operators.skew import Dimension
 from lotbook.runtime import max_group_rows, stage, stage_measured
 
+# An item is small if a task may take this many of its size.
+_SMALL_ITEMS_PER_TASK = 16
+
 
 def allocate_lots(receipts: DataFrame, draws: DataFrame) -> DataFrame:
     """Split every draw over the lots it uses up.
@@ -36,9 +39,9 @@ def allocate_lots(receipts: DataFrame, draws: DataFrame) -> DataFrame:
     Items must not be null. Quantities and costs are 64-bit whole numbers, and quantities are
     positive.
 
-    Few rows are simply scanned. Otherwise an item with more rows than one task may take is cut
-    into independent blocks first, and one that is a plain queue needs no scan at all. The result
-    is the same either way.
+    Small items are simply scanned, which takes one sort. An item with more rows than one task may
+    take is cut into independent blocks first. A large one that is a plain queue goes through
+    windows, which need not hold its open lots in memory. The result is the same either way.
     """
     arrivals = receipts.selectExpr("item", "step", "lot_id AS seq", "qty", "cost")
     both = draws.selectExpr("*", "0L AS qty_before").unionByName(arrivals, allowMissingColumns=True)
@@ -48,20 +51,27 @@ def allocate_lots(receipts: DataFrame, draws: DataFrame) -> DataFrame:
         return _scan(events.selectExpr("*", "0L AS block"))
 
     # An item with a return is no plain queue, and counting finds that out without sorting it.
-    traits = exprs(f"count(*) > {limit} AS _is_busy", "count(return_step) > 0 AS is_lent")
-    no_queues = Dimension(events.groupBy("item").agg(*traits).where("_is_busy OR is_lent"), "item")
-    routed = no_queues.attach(events, "_is_busy")
-    busy, lent, others = (
+    is_large = f"count(*) > {limit // _SMALL_ITEMS_PER_TASK}"
+    traits = (f"count(*) > {limit} AS _is_busy", f"{is_large} AND count(return_step) = 0 AS queues")
+    judged = events.groupBy("item").agg(*exprs(*traits))
+    apart = Dimension(judged.where("_is_busy OR queues"), "item")
+    n_busy, n_large = apart.rows.selectExpr("count_if(_is_busy)", "count_if(NOT _is_busy)").first()
+    routed = apart.attach(events, "_is_busy")
+    busy, large, others = (
         routed.where(f"_is_busy <=> {value}").drop("_is_busy")
         for value in ("true", "false", "NULL")
     )
-    fills, out_of_turn = allocate_queues(others)
-    to_scan = lent.unionByName(out_of_turn).selectExpr("*", "0L AS block")
-    if not no_queues.rows.where("_is_busy").isEmpty():
+    to_scan, fills = others.selectExpr("*", "0L AS block"), []
+    if n_large:
+        queued = allocate_queues(large)
+        to_scan = to_scan.unionByName(queued.other_events.selectExpr("*", "0L AS block"))
+        fills.append(queued.fills)
+    if n_busy:
         hot = stage(busy)
         blocks = split_into_blocks(hot.where("qty_before IS NULL"), hot.where("qty_before = 0"))
-        to_scan, fills = to_scan.unionByName(blocks.events), fills.unionByName(blocks.fills)
-    return _scan(to_scan).unionByName(fills)
+        to_scan = to_scan.unionByName(blocks.events)
+        fills.append(blocks.fills)
+    return reduce(DataFrame.unionByName, fills, _scan(to_scan))
 
 
 def _scan(events: DataFrame) -> DataFrame:

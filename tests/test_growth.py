@@ -8,6 +8,7 @@ import pytest
 
 from lotbook.activities import SALES, Step
 from lotbook.operators import finished_goods, sheets
+from lotbook.operators.fifo_queue import allocate_queues
 from lotbook.operators.ordering import number_by_period
 from lotbook.plans import merges
 from lotbook.plans.books import EarlierBooks
@@ -18,6 +19,7 @@ from lotbook.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, stage
 from lotbook.sources.store import TableStore
 from tests.example import example_tables
 from tests.support import frame, settings, sources_of, tuples, written_plans
+from tests.test_fifo import allocated, brute_force
 from tests.test_posting import through
 
 
@@ -140,3 +142,19 @@ def test_numbered_sales_are_stored_as_they_lie(first_days):
     _, plans = first_days
     (sales,) = (plan for plan in plans.split("== Physical Plan ==") if "sales_id" in plan)
     assert "REBALANCE" not in sales
+
+
+def test_small_items_are_scanned_without_being_tried_as_queues(spark, monkeypatch):
+    tried = set()
+
+    def recorded(events):
+        tried.update(tuples(events, "item"))
+        return allocate_queues(events)
+
+    monkeypatch.setattr("lotbook.operators.fifo.allocate_queues", recorded)
+    items = ["mat"] * 3 + [f"print{n}" for n in range(20)]
+    receipts = [(item, 0, n, 2, 1) for n, item in enumerate(items)]
+    draws = [(item, 1, n, 3, None) for n, item in enumerate(items)]
+    with settings(spark, {MAX_GROUP_ROWS: "32"}):
+        assert allocated(spark, receipts, draws) == brute_force(receipts, draws)
+    assert tried == {("mat",)}
