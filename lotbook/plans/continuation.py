@@ -31,7 +31,7 @@ class ContinuedLedgers(Ledgers):
         super().__init__(whole.sources.since(earlier.cut), whole.rules)
         self.items = whole.items
         self.recipes = whole.recipes
-        self.steps = whole.steps
+        self.steps = self.run_ids = whole.steps
         self._earlier = earlier
         self._changed_items = changed_items
 

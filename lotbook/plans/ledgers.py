@@ -81,6 +81,12 @@ class Ledgers:
         """The numbered steps."""
         return stage(steps.number_steps(self.step_totals, self.rules))
 
+    @once
+    def run_ids(self) -> DataFrame:
+        """Just the numbers of the ``steps``, for which only the dates of the sheets are read."""
+        numbered = steps.number_steps(steps.step_totals(self.sources), self.rules)
+        return stage(numbered.select("run_id", "step"))
+
     @once
     def purchases(self) -> DataFrame:
         """The typed purchases."""

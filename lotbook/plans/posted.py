@@ -25,7 +25,7 @@ class PostedLedgers(Ledgers):
     ledger, a component whose price was unreadable moves at a cost of 0.
     """
 
-    steps = _stored("posted_steps")
+    steps = run_ids = _stored("posted_steps")
     event_ledger = _stored("event_ledger")
     count_lines = _stored("count_lines")
     purchase_ledger = _stored("purchase_ledger")

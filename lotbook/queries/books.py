@@ -195,7 +195,7 @@ def upsert_lot_status(
 def merge_stock_deltas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep balances per lot from monthly loads of movements, one of which is retried."""
     ledgers = Ledgers.from_parquet(spark, data_dir)
-    movements = stage(stock.stock_movements(*ledgers.gather("stock_entries", "steps")))
+    movements = stage(stock.stock_movements(*ledgers.gather("stock_entries", "run_ids")))
     loads = {
         "opening": "step_date <= '2026-09-30'",
         "october": "step_date BETWEEN '2026-10-01' AND '2026-10-31'",

@@ -21,13 +21,13 @@ YEAR_END = date(2026, 12, 31)
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, purchases, production, rework and costed sales as one log."""
     ledgers = Ledgers.from_parquet(spark, data_dir)
-    return stock.activity_log(*ledgers.gather("count_lines", "purchases", "movements", "steps"))
+    return stock.activity_log(*ledgers.gather("count_lines", "purchases", "movements", "run_ids"))
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net signed change of each lot in each step."""
     ledgers = Ledgers.from_parquet(spark, data_dir)
-    return stock.stock_movements(*ledgers.gather("stock_entries", "steps"))
+    return stock.stock_movements(*ledgers.gather("stock_entries", "run_ids"))
 
 
 def count_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:

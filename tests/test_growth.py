@@ -15,10 +15,11 @@ from lotbook.plans.books import EarlierBooks
 from lotbook.plans.continuation import ContinuedLedgers
 from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.posting import build_books
+from lotbook.queries.stock import stock_movements
 from lotbook.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, stage
 from lotbook.sources.store import TableStore
 from tests.example import example_tables
-from tests.support import frame, settings, sources_of, tuples, written_plans
+from tests.support import frame, settings, sources_of, tuples, write_tables, written_plans
 from tests.test_fifo import allocated, brute_force
 from tests.test_posting import through
 
@@ -158,3 +159,9 @@ def test_small_items_are_scanned_without_being_tried_as_queues(spark, monkeypatc
     with settings(spark, {MAX_GROUP_ROWS: "32"}):
         assert allocated(spark, receipts, draws) == brute_force(receipts, draws)
     assert tried == {("mat",)}
+
+
+def test_movements_are_numbered_without_fingerprinting_the_sheets(spark, tmp_path, monkeypatch):
+    with written_plans(spark, monkeypatch) as plans:
+        stock_movements(spark, write_tables(tmp_path, example_tables()))
+    assert "run_id" in plans.getvalue() and "fingerprint" not in plans.getvalue()
