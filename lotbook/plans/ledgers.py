@@ -30,16 +30,19 @@ class Ledgers:
     """The tables derived from one set of sources, starting from empty books.
 
     Asking for a table runs the stages it rests on, and only those. A stage that feeds several
-    tables is computed once and kept in the shared checkpoint folder.
+    tables is computed once and kept in the shared checkpoint folder. The costs of the batches are
+    kept only with ``keeps_costs``, which pays where several tables show them; otherwise a table
+    works them out if it does.
     """
 
     last_batch_id = 0
     last_sales_id = 0
 
-    def __init__(self, sources: Sources, rules: Rules = DEFAULT_RULES):
+    def __init__(self, sources: Sources, rules: Rules = DEFAULT_RULES, keeps_costs: bool = False):
         self.spark = sources.spark
         self.sources = sources
         self.rules = rules
+        self._keeps_costs = keeps_costs
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Ledgers":
@@ -177,7 +180,8 @@ class Ledgers:
     @once
     def batches(self) -> DataFrame:
         """The ``fates`` with each batch's cost."""
-        return stage(self._costed_batches())
+        batches = self._costed_batches()
+        return stage(batches) if self._keeps_costs else batches
 
     @once
     def movements(self) -> DataFrame:

@@ -250,8 +250,9 @@ def _post(sources: Sources, books: TableStore, rules: Rules | None, strict: bool
     if isinstance(sources, ParquetSources):
         known_files = books["source_files"] if "source_files" in books else None
         sources = TrackedSources(sources, known_files)
+    target = Ledgers(sources, rules or stored_rules(books), keeps_costs=True)
     with temporary_stages(sources.spark, PostingRefusedError):
-        return Posting(Ledgers(sources, rules or stored_rules(books)), books).run(strict)
+        return Posting(target, books).run(strict)
 
 
 def build_books(

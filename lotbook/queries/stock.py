@@ -37,7 +37,7 @@ def count_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the stock per item and lot, and beside it the stock that it cannot list."""
-    ledgers = Ledgers.from_parquet(spark, data_dir)
+    ledgers = Ledgers(Sources.parquet(spark, data_dir), keeps_costs=True)
     inventory = ledgers.current_inventory
     unlisted = stock_health.unlisted_stock(ledgers.stock_entries, ledgers.items)
     return stored(out_dir, current_inventory=inventory, unlisted_stock=unlisted)
@@ -151,7 +151,7 @@ def _item_stock(ledgers: Ledgers) -> DataFrame:
 
 
 def _stock_with_print_totals(ledgers: Ledgers) -> DataFrame:
-    return replenishment.style_print_totals(stage(_item_stock(ledgers)))
+    return replenishment.style_print_totals(stage(_item_stock(ledgers).drop("value", "open_lots")))
 
 
 def _production_queue(ledgers: Ledgers) -> DataFrame:

@@ -15,7 +15,7 @@ from lotbook.plans.books import EarlierBooks
 from lotbook.plans.continuation import ContinuedLedgers
 from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.posting import build_books
-from lotbook.queries.stock import stock_movements
+from lotbook.queries.stock import stock_movements, style_print_totals
 from lotbook.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, stage
 from lotbook.sources.store import TableStore
 from tests.example import example_tables
@@ -165,3 +165,10 @@ def test_movements_are_numbered_without_fingerprinting_the_sheets(spark, tmp_pat
     with written_plans(spark, monkeypatch) as plans:
         stock_movements(spark, write_tables(tmp_path, example_tables()))
     assert "run_id" in plans.getvalue() and "fingerprint" not in plans.getvalue()
+
+
+def test_a_report_of_quantities_shuffles_no_costs_per_batch(spark, tmp_path, monkeypatch):
+    with written_plans(spark, monkeypatch) as plans:
+        style_print_totals(spark, write_tables(tmp_path, example_tables()))
+    assert "Aggregate(keys=[item" in plans.getvalue()
+    assert "Aggregate(keys=[batch_id" not in plans.getvalue()
