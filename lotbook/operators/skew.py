@@ -121,3 +121,9 @@ class Dimension:
         if self.is_tiny or (self.is_small and not few):
             return facts.join(F.broadcast(lookup), key, "left")
         return salted_join(facts, shuffled(lookup), [key], "left")
+
+    def attach_to_totals(self, totals: DataFrame, *attributes: str) -> DataFrame:
+        """Like ``attach``, for one row per key: those are few, and no key can be busy."""
+        lookup = self.rows.selectExpr(self.key, *attributes)
+        lookup = F.broadcast(lookup) if self.is_tiny else shuffled(lookup)
+        return totals.join(lookup, self.key, "left")

@@ -18,6 +18,7 @@ from lotbook.operators.ordering import earlier_rows
 from lotbook.operators.skew import Dimension, seems_evenly_spread
 from lotbook.operators.steps import with_run_id
 from lotbook.rules import DEFAULT_RULES, Rules
+from lotbook.runtime import stage
 
 STOCK_KEY = ("item", "purchase_id", "batch_id")
 IS_LISTED_LOT = (
@@ -148,6 +149,25 @@ def latest_adjustments(counts: Dimension, entries: DataFrame) -> DataFrame:
     )
 
 
+def _with_kind_from_lots(changes: DataFrame, items: Dimension) -> DataFrame:
+    """Add the ``stock_kind`` by which each change is listed, without joining it to all ``items``.
+
+    Nearly every item is classified and holds lots of its own kind, so that a lot tells the kind.
+    Only the other items are looked up. A change without a lot is listed alike under either kind.
+    """
+    held = changes.groupBy("item").agg(
+        *exprs("count(purchase_id) > 0 AS has_lots", "count(batch_id) > 0 AS has_batches")
+    )
+    fits = "CASE stock_kind WHEN 'purchased' THEN NOT has_batches WHEN 'made' THEN NOT has_lots END"
+    misfits = items.attach_to_totals(held, "stock_kind").where(f"({fits}) IS NOT TRUE")
+    kind = "IF(misfit IS NULL, IF(purchase_id IS NULL, 'made', 'purchased'), misfit.stock_kind)"
+    return (
+        Dimension(misfits.select("item", "stock_kind"), "item")
+        .attach(changes.where("item IS NOT NULL"), "struct(stock_kind) AS misfit")
+        .selectExpr("* EXCEPT (misfit)", f"{kind} AS stock_kind")
+    )
+
+
 def stock_changes(entries: DataFrame, adjustments: DataFrame, items: Dimension) -> DataFrame:
     """Entries and count variances as changes of the stock rows of classified items.
 
@@ -157,7 +177,10 @@ def stock_changes(entries: DataFrame, adjustments: DataFrame, items: Dimension)
     variances = adjustments.selectExpr(
         f"{COUNT.step()} AS step", "entered_at", "item", "variance AS qty"
     )
-    changes = items.attach(entries.unionByName(variances, allowMissingColumns=True), "stock_kind")
+    if items.is_tiny:
+        changes = items.attach(entries.unionByName(variances, True), "stock_kind")
+    else:
+        changes = _with_kind_from_lots(entries.unionByName(stage(variances), True), items)
     lot_columns = ("purchase_id", "batch_id", "cost")
     return changes.where("stock_kind IS NOT NULL").selectExpr(
         "step",

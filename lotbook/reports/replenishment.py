@@ -29,7 +29,7 @@ def stock_per_item(balances: DataFrame, items: Dimension) -> DataFrame:
             "count_if(qty > 0 AND coalesce(purchase_id, batch_id) IS NOT NULL) AS open_lots",
         )
     )
-    described = items.attach(totals, *ITEM_ATTRIBUTES)
+    described = items.attach_to_totals(totals, *ITEM_ATTRIBUTES)
     return described.selectExpr("item", *ITEM_ATTRIBUTES, "qty", "value", "open_lots")
 
 

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from lotbook.activities import SALES, Step
-from lotbook.operators import finished_goods, sheets
+from lotbook.operators import finished_goods, sheets, stock
 from lotbook.operators.fifo_queue import allocate_queues
 from lotbook.operators.ordering import number_by_period
+from lotbook.operators.skew import Dimension
 from lotbook.plans import merges
 from lotbook.plans.books import EarlierBooks
 from lotbook.plans.continuation import ContinuedLedgers
@@ -172,3 +173,23 @@ def test_a_report_of_quantities_shuffles_no_costs_per_batch(spark, tmp_path, mon
         style_print_totals(spark, write_tables(tmp_path, example_tables()))
     assert "Aggregate(keys=[item" in plans.getvalue()
     assert "Aggregate(keys=[batch_id" not in plans.getvalue()
+
+
+def test_stock_changes_are_not_shuffled_to_meet_a_large_item_master(spark, plan_of):
+    kinds = [("mat", "purchased"), ("card", "made"), ("easel", None), ("tape", "purchased")]
+    kinds += [(f"print{n}", "made") for n in range(30)]
+    master = frame(spark, "item string, stock_kind string", kinds)
+    mixed = ("mat", "card", "easel", "unknown", None)
+    lots = [(item, *ids) for item in mixed for ids in ((1, None), (None, 2))]
+    lots += [("tape", 3, None), ("print0", None, 4)]
+    unknown_time = "CAST(NULL AS TIMESTAMP_NTZ) AS entered_at"
+    entries = frame(spark, "item string, purchase_id long, batch_id long", lots).selectExpr(
+        "*", "9 AS step", unknown_time, "1 AS qty", "2 AS cost"
+    )
+    counted = frame(spark, "item string", [("tape",), ("print1",), ("easel",), ("stray",)])
+    counts = counted.selectExpr("*", "DATE'2025-01-02' count_date", unknown_time, "5 variance")
+    expected = tuples(stock.stock_changes(entries, counts, Dimension(master, "item")))
+    with settings(spark, {MAX_BROADCAST_BYTES: "600"}):
+        changes = stock.stock_changes(entries, counts, Dimension(master, "item"))
+    assert "SortMergeJoin" not in plan_of(changes)
+    assert tuples(changes) == expected and len(expected) == 8
