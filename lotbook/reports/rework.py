@@ -7,22 +7,25 @@ from pyspark.sql import DataFrame
 from lotbook.activities import step_date
 from lotbook.functions.amounts import total_amount
 from lotbook.functions.sql import exprs
-from lotbook.operators.skew import Dimension, salted_join
+from lotbook.operators.skew import Dimension, salted_join, shuffled
 from lotbook.operators.validation import failed_checks
 from lotbook.runtime import stage
 
 
 def rework_cost_uplift(rework_ledger: DataFrame, production_lots: DataFrame) -> DataFrame:
     """Per kind of rework, the material cost that it added and what became of the rebuilt units."""
-    inputs = production_lots.where("status = 'Cannibalized'").selectExpr(
+    ids = ("input_batch_id", "output_batch_id")
+    units = stage(rework_ledger.dropna(subset=ids).select("input_item", "output_item", *ids))
+    reworked = units.selectExpr(f"explode(array({', '.join(ids)})) AS batch_id")
+    lots = production_lots.select("batch_id", "cost", "status")
+    lots = stage(lots.join(shuffled(reworked), "batch_id", "left_semi"))
+    inputs = lots.where("status = 'Cannibalized'").selectExpr(
         "batch_id AS input_batch_id", "cost AS input_cost"
     )
-    outputs = production_lots.selectExpr(
-        "batch_id AS output_batch_id", "cost AS output_cost", "status"
-    )
+    outputs = lots.selectExpr("batch_id AS output_batch_id", "cost AS output_cost", "status")
     return (
-        rework_ledger.join(inputs, "input_batch_id")
-        .join(outputs, "output_batch_id")
+        units.join(shuffled(inputs), "input_batch_id")
+        .join(shuffled(outputs), "output_batch_id")
         .groupBy("input_item", "output_item")
         .agg(
             *exprs(

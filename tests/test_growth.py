@@ -17,6 +17,7 @@ from lotbook.plans.continuation import ContinuedLedgers
 from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.posting import build_books
 from lotbook.queries.stock import stock_movements, style_print_totals
+from lotbook.reports.rework import rework_cost_uplift
 from lotbook.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, stage
 from lotbook.sources.store import TableStore
 from tests.example import example_tables
@@ -193,3 +194,16 @@ def test_stock_changes_are_not_shuffled_to_meet_a_large_item_master(spark, plan_
         changes = stock.stock_changes(entries, counts, Dimension(master, "item"))
     assert "SortMergeJoin" not in plan_of(changes)
     assert tuples(changes) == expected and len(expected) == 8
+
+
+def test_the_cost_uplift_passes_over_all_batches_once(spark, monkeypatch):
+    lots = spark.range(100).selectExpr(
+        "id AS batch_id", "id AS cost", "IF(id < 5, 'Cannibalized', 'Exhausted') AS status"
+    )
+    schema = "input_item string, output_item string, input_batch_id long, output_batch_id long"
+    units = [("mat", "frame", 1, 4), ("mat", "frame", 4, 9), ("mat", "frame", None, 20)]
+    with written_plans(spark, monkeypatch) as plans:
+        uplift = rework_cost_uplift(frame(spark, schema, units), lots)
+        uplift.explain()
+    assert plans.getvalue().count("Range (0, 100") == 1
+    assert tuples(uplift) == [("mat", "frame", 2, 5, 13, 8, 1, 1)]
