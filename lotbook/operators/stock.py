@@ -14,7 +14,6 @@ from lotbook.activities import COUNT, PURCHASE, SALES, is_step_of, step_activity
 from lotbook.functions.amounts import amount, total_amount
 from lotbook.functions.sql import exprs, literal
 from lotbook.operators.catalogue import ITEM_ATTRIBUTES
-from lotbook.operators.ordering import earlier_rows
 from lotbook.operators.skew import Dimension, seems_evenly_spread
 from lotbook.operators.steps import with_run_id
 from lotbook.rules import DEFAULT_RULES, Rules
@@ -37,6 +36,8 @@ _MOMENT = f"step * {_ALL_SECONDS} + coalesce({_SECONDS}, 0)"
 _STOCK_ACTIVITY = f"IF({is_step_of(COUNT)}, 'Hand Count', {step_activity()})"
 _NET_CHANGE = (f"{total_amount()} AS qty", "max(cost) AS cost", "max(entered_at) AS entered_at")
 
+_MOST_COUNTS_SEARCHED = 32
+
 
 def purchase_movements(purchases: DataFrame) -> DataFrame:
     """Purchases as movements. A lot counts as stock whatever status it arrived with."""
@@ -108,11 +109,22 @@ def count_adjustments(count_lines: DataFrame, entries: DataFrame) -> DataFrame:
     """Compare the last count of each item and day with the book quantity of that morning.
 
     ``adjustment`` is counted minus book, and ``variance`` its change since the previous count.
-    Entries are summed per day first, so the window holds one row per item and calendar day.
+    Entries are first summed under the next count of their item, so the window holds one row per
+    count. For an item with too many counts to search, they are summed under the next day instead.
     """
-    moved = entries.selectExpr("item", f"{step_date()} AS count_date", "qty AS moved")
+    lines = stage(count_lines.select("item", "count_date", "row_no", "entered_at", "qty"))
+    counts = lines.groupBy("item").agg(F.expr(f"collect_set({COUNT.step()}) AS counts"))
+    if_few = f"IF(size(counts) <= {_MOST_COUNTS_SEARCHED}, counts, NULL) AS counts"
+    next_count = step_date("array_min(filter(counts, counted -> counted > step))")
+    due = f"IF(counts IS NULL, date_add({step_date()}, 1), {next_count})"
+    moved = (
+        Dimension(counts.selectExpr("item", if_few), "item")
+        .attach(entries.select("item", "step", "qty"), "counts", "true AS is_counted")
+        .where("is_counted AND (step < array_max(counts)) IS NOT FALSE")
+        .selectExpr("item", f"{due} AS count_date", "qty AS moved")
+    )
     days = (
-        count_lines.unionByName(moved, allowMissingColumns=True)
+        lines.unionByName(moved, allowMissingColumns=True)
         .groupBy("item", "count_date")
         .agg(
             *exprs(
@@ -122,7 +134,8 @@ def count_adjustments(count_lines: DataFrame, entries: DataFrame) -> DataFrame:
             )
         )
     )
-    book = amount(f"coalesce(sum(moved) OVER {earlier_rows(['item'], ['count_date'])}, 0)")
+    so_far = "(PARTITION BY item ORDER BY count_date ROWS UNBOUNDED PRECEDING)"
+    book = amount(f"coalesce(sum(moved) OVER {so_far}, 0)")
     variance = "adjustment - lag(adjustment, 1, 0) OVER (PARTITION BY item ORDER BY count_date)"
     return (
         days.selectExpr("item", "count_date", "entered_at", "counted", f"{book} AS book")

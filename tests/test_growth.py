@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from lotbook.activities import SALES, Step
+from lotbook.activities import PURCHASE, SALES, Step
 from lotbook.operators import finished_goods, sheets, stock
 from lotbook.operators.fifo_queue import allocate_queues
 from lotbook.operators.ordering import number_by_period
@@ -207,3 +207,21 @@ def test_the_cost_uplift_passes_over_all_batches_once(spark, monkeypatch):
         uplift.explain()
     assert plans.getvalue().count("Range (0, 100") == 1
     assert tuples(uplift) == [("mat", "frame", 2, 5, 13, 8, 1, 1)]
+
+
+@pytest.mark.parametrize("days_apart, most_rows", [(100, 10), (5, 400)])
+def test_entries_between_two_counts_are_shuffled_as_one_row(spark, plan_of, days_apart, most_rows):
+    days = spark.range(300, numPartitions=2).selectExpr(
+        "id AS row_no",
+        "date_add(DATE'2025-01-01', int(id)) AS count_date",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS entered_at",
+        "2 AS qty",
+    )
+    items = "explode(array('mat', 'uncounted')) AS item"
+    entries = days.selectExpr(items, f"{PURCHASE.step('count_date')} AS step", "qty")
+    counts = days.where(f"row_no % {days_apart} = 0").selectExpr("*", "'mat' AS item")
+    adjustments = stock.count_adjustments(counts, entries)
+    books = sorted((row.count_date, row.book) for row in adjustments.collect())
+    assert [book for _, book in books] == [2 * day for day in range(0, 300, days_apart)]
+    sizes = re.findall(r"ShuffleQueryStage.*rowCount=([^,)]+)", plan_of(adjustments, "formatted"))
+    assert max(map(float, sizes)) <= most_rows
