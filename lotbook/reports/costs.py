@@ -31,15 +31,17 @@ def stock_value_rollforward(entries: DataFrame) -> DataFrame:
     """
     is_purchase, is_sale = is_step_of(PURCHASE), is_step_of(SALES)
     flows = {
-        "purchased": f"IF({is_purchase}, qty * cost, 0)",
-        "goods_sold": f"IF({is_sale}, -qty * cost, 0)",
-        "rounding": f"IF({is_purchase} OR {is_sale}, 0, qty * cost)",
+        "purchased": f"IF({is_purchase}, value, 0)",
+        "goods_sold": f"IF({is_sale}, -value, 0)",
+        "rounding": f"IF({is_purchase} OR {is_sale}, 0, value)",
     }
     last_quiet = "coalesce(add_months(lead(active) OVER (ORDER BY active), -1), active)"
     change = "(purchased - goods_sold + rounding)"
     closing = f"sum({change}) OVER (ORDER BY month)"
     return (
-        entries.groupBy(F.expr(f"trunc({step_date()}, 'month') AS active"))
+        entries.groupBy("step")
+        .agg(F.expr("sum(qty * cost) AS value"))
+        .groupBy(F.expr(f"trunc({step_date()}, 'month') AS active"))
         .agg(*exprs(*(f"{total_value(flow)} AS {name}" for name, flow in flows.items())))
         .selectExpr("*", f"{last_quiet} AS last_quiet")
         .selectExpr("*", "explode(sequence(active, last_quiet, INTERVAL 1 MONTH)) AS month")

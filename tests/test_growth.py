@@ -2,11 +2,12 @@
 
 import re
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from lotbook.activities import PURCHASE, SALES, Step
+from lotbook.activities import PRODUCTION, PURCHASE, SALES, Step
 from lotbook.operators import finished_goods, sheets, stock
 from lotbook.operators.fifo_queue import allocate_queues
 from lotbook.operators.ordering import number_by_period
@@ -17,6 +18,7 @@ from lotbook.plans.continuation import ContinuedLedgers
 from lotbook.plans.ledgers import Ledgers
 from lotbook.plans.posting import build_books
 from lotbook.queries.stock import stock_movements, style_print_totals
+from lotbook.reports.costs import stock_value_rollforward
 from lotbook.reports.rework import rework_cost_uplift
 from lotbook.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, stage
 from lotbook.sources.store import TableStore
@@ -225,3 +227,13 @@ def test_entries_between_two_counts_are_shuffled_as_one_row(spark, plan_of, days
     assert [book for _, book in books] == [2 * day for day in range(0, 300, days_apart)]
     sizes = re.findall(r"ShuffleQueryStage.*rowCount=([^,)]+)", plan_of(adjustments, "formatted"))
     assert max(map(float, sizes)) <= most_rows
+
+
+def test_the_monthly_close_values_each_entry_once(spark, plan_of):
+    kinds = ((PURCHASE.priority, 5), (PRODUCTION.priority, -1), (SALES.priority, -2))
+    rows = [(Step(date(2025, 3, 9), kind).number, Decimal(qty), Decimal(3)) for kind, qty in kinds]
+    entries = frame(spark, "step int, qty decimal(18,4), cost decimal(18,4)", rows * 2)
+    months = stock_value_rollforward(entries)
+    (per_entry,) = re.findall(r"partial_sum.*cost#.*", plan_of(months))
+    assert per_entry.count("partial_sum") == 1
+    assert tuples(months) == [(date(2025, 3, 1), 0, 30, 12, -6, 12)]
