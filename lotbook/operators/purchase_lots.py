@@ -94,21 +94,29 @@ def resale_draws(sales_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 def draw_lots(receipts: DataFrame, materials: DataFrame, resales: DataFrame) -> DataFrame:
     """Serve both kinds of draw from one balance per lot.
 
-    The result has one row per lot and ``ref_id``, which is a batch id or a sales ``row_no``.
-    What was short is a row with a null ``purchase_id``.
+    The result has one row per lot and ``ref_id``, which is the first batch id of a run or a sales
+    ``row_no``. What was short is a row with a null ``purchase_id``.
     """
     fills = allocate_lots(receipts, materials.unionByName(resales, allowMissingColumns=True))
-    units = "sequence(qty_before DIV need, (qty_before + qty - 1) DIV need)"
-    share = "least(qty_before + qty, (unit + 1) * need) - greatest(qty_before, unit * need)"
-    return (
-        fills.selectExpr("* EXCEPT (cost)", f"{from_ticks('cost')} AS cost")
-        .selectExpr("*", f"explode({units}) AS unit")
-        .selectExpr(
-            "* EXCEPT (seq, unit, lot_id, qty, qty_before)",
-            "seq + unit AS ref_id",
-            "lot_id AS purchase_id",
-            f"{from_ticks(share)} AS qty",
-        )
+    return fills.selectExpr(
+        "* EXCEPT (seq, lot_id, qty, cost)",
+        "qty_before + qty AS qty_after",
+        f"{from_ticks('cost')} AS cost",
+        "seq AS ref_id",
+        "lot_id AS purchase_id",
+        f"{from_ticks('qty')} AS qty",
+    )
+
+
+def draws_per_unit(run_draws: DataFrame) -> DataFrame:
+    """Deal what ``draw_lots`` gave each run out to its units; ``ref_id`` becomes their batch id."""
+    units = "sequence(qty_before DIV need, (qty_after - 1) DIV need)"
+    share = "least(qty_after, (unit + 1) * need) - greatest(qty_before, unit * need)"
+    return run_draws.selectExpr("*", f"explode({units}) AS unit").selectExpr(
+        "* EXCEPT (ref_id, unit, purchase_id, qty, qty_before, qty_after)",
+        "ref_id + unit AS ref_id",
+        "purchase_id",
+        f"{from_ticks(share)} AS qty",
     )
 
 

@@ -86,6 +86,11 @@ class ContinuedLedgers(Ledgers):
             f"move_type != 'Production' OR batch_id > {self.last_batch_id}"
         )
 
+    @property
+    def run_movements(self) -> DataFrame:
+        """The ``movements`` as they are, since stored rows do not tell their run."""
+        return self.movements
+
     @once
     def purchase_ledger(self) -> DataFrame:
         """The new lots, and the stored ones that an undone or a new movement changes."""

@@ -164,14 +164,19 @@ class Ledgers:
         return finished_goods.short_requests(self._taken_units)
 
     @once
-    def lot_draws(self) -> DataFrame:
-        """What every batch and resale line took from each purchase lot, or could not get."""
+    def run_draws(self) -> DataFrame:
+        """What every run and resale line took from each purchase lot, or could not get."""
         self.gather("fates", "recipes", "purchases")
         materials = purchase_lots.material_draws(self.runs, self.fates, self.recipes, self.rules)
         resales = purchase_lots.resale_draws(self.sales_lines, self.rules)
         draw = partial(purchase_lots.draw_lots, self._receipts(), materials, resales)
         return stage_result(self.spark, draw)
 
+    @once
+    def lot_draws(self) -> DataFrame:
+        """What every batch and resale line took from each purchase lot, or could not get."""
+        return purchase_lots.draws_per_unit(self.run_draws)
+
     @once
     def lot_movements(self) -> DataFrame:
         """Consumption, returns and resale of purchase lots."""
@@ -188,6 +193,12 @@ class Ledgers:
         """All that production, rework and sales did to lots and batches."""
         return self.lot_movements.unionByName(costing.batch_movements(self.batches))
 
+    @once
+    def run_movements(self) -> DataFrame:
+        """The ``movements`` for adding up: what a run of units took from a lot may be one row."""
+        of_lots = purchase_lots.lot_movements(self.run_draws)
+        return of_lots.unionByName(costing.batch_movements(self.batches))
+
     @once
     def costed_sales(self) -> DataFrame:
         """The rows of the sales ledger without their ids, which most reports do not need."""
@@ -227,7 +238,7 @@ class Ledgers:
     @once
     def stock_entries(self) -> DataFrame:
         """Every signed change of a lot or batch, purchases included."""
-        return stock.stock_entries(*self.gather("purchases", "movements"))
+        return stock.stock_entries(*self.gather("purchases", "run_movements"))
 
     @once
     def count_adjustments(self) -> DataFrame:

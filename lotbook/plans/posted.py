@@ -68,6 +68,11 @@ class PostedLedgers(Ledgers):
         )
         return sold.unionByName(made, allowMissingColumns=True)
 
+    @property
+    def run_movements(self) -> DataFrame:
+        """The ``movements`` as they are, since stored rows do not tell their run."""
+        return self.movements
+
     @once
     def lot_movements(self) -> DataFrame:
         """Consumption, returns and resale of purchase lots."""

@@ -64,5 +64,5 @@ def reorder_points(
 
 
 def _demand(ledgers: Ledgers) -> DataFrame:
-    needed = ledgers.gather("movements", "stock_shortages", "count_adjustments")
+    needed = ledgers.gather("run_movements", "stock_shortages", "count_adjustments")
     return stock_levels.item_demand(*needed)

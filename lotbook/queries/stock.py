@@ -76,7 +76,7 @@ def stock_cover(
 ) -> DataFrame:
     """How many days each item will last, at its use in the 90 days up to ``as_of``."""
     ledgers = open_ledgers(spark, data_dir, books_dir)
-    return stock_health.stock_cover(_item_stock(ledgers), ledgers.movements, as_of)
+    return stock_health.stock_cover(_item_stock(ledgers), ledgers.run_movements, as_of)
 
 
 def stock_aging(

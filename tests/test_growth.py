@@ -237,3 +237,16 @@ def test_the_monthly_close_values_each_entry_once(spark, plan_of):
     (per_entry,) = re.findall(r"partial_sum.*cost#.*", plan_of(months))
     assert per_entry.count("partial_sum") == 1
     assert tuples(months) == [(date(2025, 3, 1), 0, 30, 12, -6, 12)]
+
+
+def test_stock_is_summed_from_one_entry_per_run_and_lot(spark):
+    tables = example_tables() | {"rework_log": []}
+    for lot in tables["purchase_log"]:
+        lot["quantity_bought"] *= 100
+    tables["production_log"] = [tables["production_log"][0] | {"qty_made": "40"}]
+    ledgers = Ledgers(sources_of(spark, tables))
+    consumed = f"purchase_id IS NOT NULL AND step % 8 = {PRODUCTION.priority}"
+    entries = tuples(ledgers.stock_entries.where(consumed), "purchase_id", "qty")
+    assert {qty for _, qty in entries} == {-40}
+    per_unit = tuples(ledgers.movements.where(consumed), "purchase_id", "batch_id", "qty")
+    assert per_unit == [(lot, batch_id, -1) for lot, _ in entries for batch_id in range(1, 41)]
