@@ -27,15 +27,27 @@ _FINAL_RETURN = literal(r"\r\z")
 class SplitFiles(NamedTuple):
     """What some files hold, by ``file_id``. Records count from 1 after the header.
 
-    ``files`` has each file's ``header`` and ``first_broken`` record, if any. ``records`` has the
-    ``text``, ``fields`` and ``header`` of those before that. Where any later record begins cannot
-    be known, so ``broken_lines`` has the ``text`` of each line from there on.
+    ``files`` has each file's ``sheet``, ``header`` and ``first_broken`` record, if any. ``texts``
+    has the ``text`` of each record before that. Where any later record begins cannot be known, so
+    ``broken_lines`` has the ``text`` of each line from there on.
     """
 
-    files: DataFrame
-    records: DataFrame
+    files: Dimension
+    texts: DataFrame
     broken_lines: DataFrame
 
+    @property
+    def records(self) -> DataFrame:
+        """The ``texts`` with their ``header`` and ``fields``: several times as much to shuffle."""
+        headed = self.files.attach(self.texts, "header")
+        return headed.selectExpr("*", f"{split_fields('text')} AS fields")
+
+    def of_sheet(self, sheet: str) -> "SplitFiles":
+        """The files of one sheet alone, so that its records meet no other sheet's headers."""
+        own = f"sheet = {literal(sheet)}"
+        files = Dimension(self.files.rows.where(own), "file_id")
+        return SplitFiles(files, self.texts.where(own), self.broken_lines.where(own))
+
 
 def split_fields(record: str) -> str:
     """SQL for the fields of a well-quoted record, without their quotes."""
@@ -92,17 +104,20 @@ def _split(lines: DataFrame) -> SplitFiles:
     first_broken = """least(
         min(IF(is_sound, NULL, record_no)), IF(sum(quotes) % 2 = 1, max(record_no), NULL))"""
     per_file = placed.groupBy("file_id").agg(
-        *exprs(f"{_joined_lines('record_no = 0')} AS header", f"{first_broken} AS first_broken")
+        *exprs(
+            "min(sheet) AS sheet",
+            f"{_joined_lines('record_no = 0')} AS header",
+            f"{first_broken} AS first_broken",
+        )
     )
     header = f"IF(first_broken = 0, NULL, {split_fields('header')}) AS header"
-    files = Dimension(per_file.selectExpr("file_id", header, "first_broken"), "file_id")
+    files = Dimension(per_file.selectExpr("file_id", "sheet", header, "first_broken"), "file_id")
 
     judged, key = files.attach(placed, "first_broken"), ("file_id", "sheet", "record_no")
-    records = (
+    texts = (
         judged.where("record_no > 0 AND (record_no < first_broken) IS NOT FALSE")
         .groupBy(*key)
         .agg(*exprs(f"{_joined_lines('true')} AS text"))
-        .selectExpr("*", f"{split_fields('text')} AS fields")
     )
     broken_lines = judged.where("record_no >= first_broken").selectExpr(*key, "line AS text")
-    return SplitFiles(files.rows, files.attach(records, "header"), broken_lines)
+    return SplitFiles(files, texts, broken_lines)

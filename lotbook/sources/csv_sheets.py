@@ -15,9 +15,9 @@ from lotbook.activities import ACTIVITIES, PURCHASE
 from lotbook.functions.sql import literal
 from lotbook.functions.text import folded, read_id, read_number, trimmed
 from lotbook.operators.ordering import OrderedGroups
-from lotbook.operators.skew import salted_join, shuffled
+from lotbook.operators.skew import salted_join, shuffled, stage_keys
 from lotbook.runtime import in_parallel, once, scratch_folder, stage
-from lotbook.sources.csv_records import split_contents, split_path
+from lotbook.sources.csv_records import SplitFiles, split_contents, split_fields, split_path
 from lotbook.sources.files import names_in
 from lotbook.sources.schemas import CELLS_COLUMN, SHEETS, SOURCE_FIELDS, WIDE_SHEETS, Field
 from lotbook.sources.store import Change, TableStore
@@ -55,14 +55,14 @@ class CsvSources(Sources):
         path = f"{self._folder}/{table}.csv"
         split = split_path(self.spark, path, table)
         required = [f.header for f in SOURCE_FIELDS[table] if f.header and not f.optional]
-        lacking = split.files.select(F.explode(F.array_except(F.lit(required), "header")))
+        lacking = split.files.rows.select(F.explode(F.array_except(F.lit(required), "header")))
         if missing := {header for (header,) in lacking.distinct().collect()}:
             raise MissingColumnsError(path, [header for header in required if header in missing])
 
-        judged = _judge(split.records)
+        judged = _judge(split)
         broken = split.broken_lines.selectExpr("*", "'broken_quoting' AS outcome")
         self._rejects[table] = _rejected(judged).unionByName(broken)
-        return _typed(judged, table)
+        return stage(_typed(judged, table))
 
 
 def csv_sources(spark: SparkSession, folder: str) -> Sources:
@@ -103,19 +103,30 @@ def ingest_exports(exports: DataFrame, path: str) -> TableStore:
         WHEN file_id > first_id THEN 'repeated_file'
     END AS outcome"""
     files = stage(salted_join(files, firsts, ["sheet", "digest"]).selectExpr("file_id", outcome))
-    split = split_contents(exports.join(files.where("outcome IS NULL"), "file_id", "left_semi"))
-    broken = split.files.where("first_broken IS NOT NULL")
+    accepted = shuffled(files.where("outcome IS NULL"))
+    split = split_contents(exports.join(accepted, "file_id", "left_semi"))
+    broken = split.files.rows.where("first_broken IS NOT NULL")
     refused = files.dropna().union(broken.selectExpr("file_id", "'broken_quoting'"))
-    refused = exports.join(refused, "file_id").selectExpr(
-        "file_id", "sheet", "0L AS record_no", "outcome", "content AS text"
+    # Left to itself, Spark shuffles all contents before it sees how few files are refused, and one
+    # task then reads back all that a task of the scan wrote, however many partitions there are.
+    refused_ids = stage_keys(refused.select("file_id"))
+    refused = (
+        exports.join(refused_ids, "file_id", "left_semi")
+        .join(shuffled(refused), "file_id")
+        .selectExpr("file_id", "sheet", "0L AS record_no", "outcome", "content AS text")
     )
 
-    judged = _judge(split.records.join(broken, "file_id", "left_anti"))
-    tables = {table: conform(table, _typed(judged, table)) for table in SHEETS}
-    tables["loaded_records"] = judged.where("outcome = 'loaded'").select(*_RECORD_KEY, "row_id")
-    tables["rejects"] = _rejected(judged).unionByName(refused)
-    changes = {table: Change.overwrite(rows) for table, rows in tables.items()}
-    return store.publish(changes, files=fingerprint)
+    judged = _judge(split._replace(texts=split.texts.join(refused_ids, "file_id", "left_anti")))
+
+    def load(table: str) -> Change:
+        return Change.overwrite(conform(table, _typed(judged.of_sheet(table), table)))
+
+    loaded = judged.texts.where("outcome = 'loaded'").select(*_RECORD_KEY, "row_id")
+    changes = {table: partial(load, table) for table in SHEETS} | {
+        "loaded_records": Change.overwrite(loaded),
+        "rejects": Change.overwrite(_rejected(judged).unionByName(refused)),
+    }
+    return store.draft(changes).commit(files=fingerprint)
 
 
 def ingested_sources(store: TableStore) -> Sources:
@@ -141,27 +152,34 @@ def _value(field: Field) -> str:
     return read_number(text)
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _judge(split: SplitFiles) -> SplitFiles:
     """Add each record's ``outcome``, and if that is 'loaded' its ``row_id``.
 
     A purchase goes by its own id. Batch ids and costs depend on the order of entry, so the records
     of the other sheets are numbered in the order of their files. Only their keys are put in that
-    order; the records, which may be thousands of fields wide, stay spread over all tasks.
+    order; the records, which may be thousands of fields wide, stay spread over all tasks, and move
+    between them as raw text alone.
     """
     is_purchase = f"sheet = {literal(PURCHASE.table)}"
     outcome = f"""CASE
-        WHEN size(fields) < size(header) THEN 'too_short'
-        WHEN size(fields) > size(header) THEN 'too_long'
+        WHEN size(fields) < width THEN 'too_short'
+        WHEN size(fields) > width THEN 'too_long'
         WHEN {is_purchase} AND own_id IS NULL THEN 'bad_id'
     END AS outcome"""
     own_id = f"IF({is_purchase}, {_value(SOURCE_FIELDS[PURCHASE.table][0])}, NULL) AS own_id"
-    shaped = stage(records.selectExpr("*", own_id).selectExpr("*", outcome))
+    columns, purchase_header = split.texts.columns, f"IF({is_purchase}, header, NULL) AS header"
+    shaped = stage(
+        split.files.attach(split.texts, "size(header) AS width", purchase_header)
+        .selectExpr("*", f"{split_fields('text')} AS fields")
+        .selectExpr("*", own_id)
+        .selectExpr(*columns, "own_id", outcome)
+    )
     sound = shaped.where("outcome IS NULL")
 
     purchases, place = sound.where(is_purchase), "struct(file_id, record_no)"
     firsts = purchases.groupBy("own_id").agg(F.expr(f"min({place}) AS first"))
-    identified = salted_join(purchases, firsts, ["own_id"]).selectExpr(
-        *records.columns,
+    identified = salted_join(purchases, shuffled(firsts), ["own_id"]).selectExpr(
+        *columns,
         f"IF({place} = first, 'loaded', 'repeated_id') AS outcome",
         f"IF({place} = first, own_id, NULL) AS row_id",
     )
@@ -169,17 +187,17 @@ def _judge(records: DataFrame) -> DataFrame:
     in_order = OrderedGroups(others.select(*_RECORD_KEY), ["sheet"], ["file_id", "record_no"])
     places = shuffled(in_order.add_sums(earlier="1").rows)
     numbered = others.join(places, list(_RECORD_KEY)).selectExpr(
-        *records.columns, "'loaded'", "earlier + 1"
+        *columns, "'loaded'", "earlier + 1"
     )
-    misshapen = shaped.dropna(subset="outcome").selectExpr(*records.columns, "outcome", "NULL")
-    return stage(identified.union(numbered).union(misshapen))
+    misshapen = shaped.dropna(subset="outcome").selectExpr(*columns, "outcome", "NULL")
+    return split._replace(texts=stage(identified.union(numbered).union(misshapen)))
 
 
-def _rejected(judged: DataFrame) -> DataFrame:
-    return judged.where("outcome != 'loaded'").select(*_RECORD_KEY, "outcome", "text")
+def _rejected(judged: SplitFiles) -> DataFrame:
+    return judged.texts.where("outcome != 'loaded'").select(*_RECORD_KEY, "outcome", "text")
 
 
-def _typed(judged: DataFrame, table: str) -> DataFrame:
+def _typed(judged: SplitFiles, table: str) -> DataFrame:
     """The loaded records of one sheet as its table; a wide one's other columns become cells."""
     key, *fields = SOURCE_FIELDS[table]
     columns = [f"{_value(field)} AS {field.name}" for field in fields if field.header]
@@ -187,5 +205,5 @@ def _typed(judged: DataFrame, table: str) -> DataFrame:
         known = ", ".join(literal(field.header) for field in fields if field.header)
         cells = "zip_with(header, fields, (item, qty) -> struct(item, nullif(qty, '') AS qty))"
         columns.append(f"filter({cells}, cell -> cell.item NOT IN ('', {known})) AS {CELLS_COLUMN}")
-    loaded = judged.where(f"sheet = {literal(table)} AND outcome = 'loaded'")
+    loaded = judged.records.where("outcome = 'loaded'")
     return loaded.selectExpr(f"row_id AS {key.name}", *columns)

@@ -3,6 +3,7 @@
 import re
 import time
 from datetime import date
+from functools import partialmethod
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from lotbook.reports.costs import batch_cost_breakdown
 from lotbook.reports.sales import restated_sales
 from lotbook.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, releasing_shuffles, stage
 from lotbook.sources import csv_export
-from lotbook.sources.csv_sheets import csv_sources
+from lotbook.sources.csv_sheets import csv_sources, ingest_exports
 from lotbook.sources.schemas import BOOK_FIELDS, schema_text
 from lotbook.sources.store import Change, TableStore, with_keys
 from lotbook.sources.tables import Sources
@@ -119,6 +120,52 @@ def test_a_sheet_is_numbered_without_gathering_its_fields(spark, tmp_path, monke
     assert gathered == {"sheet", "file_id", "record_no"}
 
 
+@pytest.fixture
+def exports(spark):
+    """Exports made up for the tests, with a repeated file, a broken one and two bad records."""
+    counts = "Date of Inventory,tape\n1/2/2025,4\n1/3/2025\n1/4/2025,6"
+    files = [
+        (1, "count_sheet", counts),
+        (2, "count_sheet", counts),
+        (3, "count_sheet", counts + '"'),
+        (4, "count_sheet", "glue,Date of Inventory\n7,1/5/2025"),
+        (5, "purchase_log", "Item,Purchase_ID\ntape,70\nglue,70"),
+    ]
+    return frame(spark, "file_id long, sheet string, content string", files)
+
+
+@pytest.mark.parametrize("allowance", ["0", "1000000"])
+def test_records_are_shuffled_without_fields_or_header(
+    spark, exports, tmp_path, monkeypatch, allowance
+):
+    frame_type = type(exports)
+    monkeypatch.setattr(frame_type, "explain", partialmethod(frame_type.explain, "formatted"))
+    limits = {MAX_BROADCAST_BYTES: allowance}
+    with settings(spark, limits), written_plans(spark, monkeypatch) as plans:
+        store = ingest_exports(exports, str(tmp_path))
+    shuffles = re.findall(r"\) Exchange\nInput.*", plans.getvalue())
+    moved = {name for line in shuffles if "text#" in line for name in re.findall(r"(\w+)#", line)}
+    assert "text" in moved and not moved & {"fields", "header"}
+    cells = tuples(store["count_sheet"], "row_no", "other_cells[0].item", "other_cells[0].qty")
+    assert cells == [(1, "tape", "4"), (2, "tape", "6"), (3, "glue", "7")]
+    assert tuples(store["purchase_log"], "purchase_id", "item") == [(70, "tape")]
+
+
+def test_refused_files_are_picked_out_before_any_shuffle(spark, exports, tmp_path, monkeypatch):
+    no_estimates = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_estimates), written_plans(spark, monkeypatch) as plans:
+        store = ingest_exports(exports, str(tmp_path))
+    down_to_scan = re.search(r"content#\d+ AS text.*?Scan", plans.getvalue(), re.DOTALL)[0]
+    assert "LeftSemi" in down_to_scan.rpartition("Exchange")[2]
+    contents = dict(tuples(exports, "file_id", "content"))
+    assert tuples(store["rejects"], "file_id", "record_no", "outcome", "text") == [
+        (1, 2, "too_short", "1/3/2025"),
+        (2, 0, "repeated_file", contents[2]),
+        (3, 0, "broken_quoting", contents[3]),
+        (5, 2, "repeated_id", "glue,70"),
+    ]
+
+
 def test_stored_tables_are_packed_tightly(spark, tmp_path):
     TableStore.open(spark, str(tmp_path)).publish({"ids": Change.overwrite(spark.range(1000))})
     files = (pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet"))
